@@ -15,3 +15,8 @@ def written_day(text: Column) -> Column:
 def load_day() -> Column:
     """The day on which a landed record arrived."""
     return F.col("loaded_at").cast("date")
+
+
+def to_the_second(moment: Column) -> Column:
+    """A zoneless timestamp as the text yyyy-MM-dd HH:mm:ss."""
+    return F.substring_index(moment.cast("string"), ".", 1)

@@ -10,17 +10,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartloom.functions.dates import written_day
+from cartloom.functions.dates import to_the_second, written_day
 
 PAGE_DIGITS = 6
 
 
 def pull_file_name(entity: Column, started_at: Column, page: Column) -> Column:
     """The name for one page of a pull that started at a zoneless UTC timestamp."""
-    to_the_second = F.substring_index(started_at.cast("string"), ".", 1)
     digits = page.cast("string")
     padded = F.concat(F.repeat(F.lit("0"), PAGE_DIGITS - F.length(digits)), digits)
-    stem = F.concat_ws("_", entity, F.translate(to_the_second, " -:", "_"), padded)
+    stem = F.concat_ws("_", entity, F.translate(to_the_second(started_at), " -:", "_"), padded)
     return F.concat(stem, F.lit(".json"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartloom import tables
 from cartloom.errors import ChecksFailed
+from cartloom.functions.dates import to_the_second
 from cartloom.operators import reports
 from cartloom.plans import modelling
 from cartloom.plans.daily import DailyRun
@@ -34,8 +35,9 @@ def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Run two days, stop the second after staging and restart it; give the user summary."""
     warehouse = new_warehouse(spark)
     responses = read_input(spark, folder, "api_responses")
-    last_start = responses.agg(F.max("run_started_at").cast("string")).first()[0]
-    is_last = F.col("run_started_at") == F.lit(last_start).cast("timestamp_ntz")
+    # A pull is known by its starting second, as in its file names.
+    started = to_the_second(F.col("run_started_at"))
+    is_last = started == responses.agg(F.max(started)).first()[0]
     _run(warehouse, "earlier", responses.where(~is_last))
     _run(warehouse, "last", responses.where(is_last), stop_after="build_staging")
     # Opened anew, the warehouse knows only what the stopped run left in storage.

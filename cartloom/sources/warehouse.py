@@ -9,6 +9,7 @@ the table as it was. Each table is also a view ``<layer>.<name>`` in the session
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from cartloom.sources.journal import Journal
 from cartloom.tables import Table
 
 _REVISION = "_revision"
+# Tables are written from several threads, but replacing a view is not safe to do at the same time.
+_CATALOG_LOCK = threading.Lock()
 
 
 class Warehouse:
@@ -141,9 +144,10 @@ class Warehouse:
                   SELECT *, max({_REVISION}) OVER (PARTITION BY {", ".join(table.keys)}) AS _last
                   FROM parquet.`{folders}`)
                 WHERE {_REVISION} = _last AND {CHANGE} <> '{DELETED}'"""
-        layer_folder = f"{self.root}/{table.layer}".replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer} LOCATION '{layer_folder}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {query}")
+        home = f"{self.root}/{table.layer}".replace("'", r"\'")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer} LOCATION '{home}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {query}")
 
     def _versions(self, table: Table) -> Journal:
         return self.journal(f"{table.layer}/{table.name}/_versions")

@@ -52,4 +52,5 @@ def coverage_by_run(replies: DataFrame) -> DataFrame:
         F.count("*").alias("replies"),
         F.count_if(has_class).alias("with_class"),
         F.count_distinct(F.when(has_class, F.col("user_id"))).alias("users_covered"),
+        F.max("scored_at").alias("ended_at"),
     ).withColumn("passed", F.col("with_class") > 0)

@@ -1,7 +1,7 @@
-"""The business tables: order lines, the per-user summary, category revenue and model features.
+"""The business tables: order lines, the per-user summary and the model's features.
 
 Every aggregate combines in each task before its shuffle, and distinct counts are shuffled by the
-counted value, so neither the guest account nor a dominant category ends up in one task.
+counted value, so the guest account's lines never end up in one task.
 """
 
 from __future__ import annotations
@@ -12,15 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
-from cartloom.operators.joins import among, lookup, stack
-from cartloom.session import materialize
-
-# Distinct counts of the category table, and the column that each one counts.
-CATEGORY_DISTINCTS = {
-    "total_orders": "cart_id",
-    "unique_customers": "user_id",
-    "unique_products_sold": "product_id",
-}
+from cartloom.operators.joins import lookup
+from cartloom.operators.ranking import first_per_key
 
 
 def order_items(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,6 +41,18 @@ def category_preference(items: Column) -> Column:
     return F.struct((-items).alias("fewer"), category.isNull().alias("unnamed"), category)
 
 
+def favorite_categories(lines: DataFrame) -> DataFrame:
+    """The category of which each user bought the most units, and that number."""
+    items = F.col("items_in_category")
+    bought = (
+        lines.dropna(subset="user_id")
+        .groupBy("user_id", "category")
+        .agg(F.sum("quantity").alias("items_in_category"))
+    )
+    best = first_per_key(bought, ["user_id"], [category_preference(items)])
+    return best.withColumnRenamed("category", "favorite_category")
+
+
 def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str]) -> DataFrame:
     """Per key: the order lines' totals, the favourite category and the named distinct counts.
 
@@ -127,109 +132,3 @@ def user_features(summary: DataFrame, users: DataFrame) -> DataFrame:
         "unique_categories_bought",
         "city",
     )
-
-
-def line_counts(weight: Column) -> list[Column]:
-    """Integer aggregates of order lines; a line with weight -1 is taken out again."""
-    quantity = F.col("quantity")
-    return [
-        F.sum(weight).alias("lines"),
-        F.sum(weight * quantity).alias("items"),
-        F.sum(weight * quantity.isNotNull().cast("int")).alias("item_values"),
-    ]
-
-
-def category_sums(is_price_row: Column) -> list[Column]:
-    """The additive totals of a category, from its ``line_counts`` per unit price.
-
-    Wide decimals are thus computed once per price and not once per line. Each sum comes with its
-    number of values, which tells a sum of 0 from a sum of nothing.
-    """
-    price = money.amount("unit_price")
-    priced = F.col("unit_price").isNotNull().cast("int")
-    terms = {
-        "lines": F.col("lines"),
-        "items": F.col("items"),
-        "item_values": F.col("item_values"),
-        "prices": F.col("lines") * price,
-        "price_values": F.col("lines") * priced,
-        "amount": F.col("items") * price,
-        "amount_values": F.col("item_values") * priced,
-    }
-    return [F.sum(F.when(is_price_row, term)).alias(name) for name, term in terms.items()]
-
-
-def category_totals(lines: DataFrame) -> DataFrame:
-    """Exact sums and distinct counts per category, before any rounding, in one pass."""
-    columns = ["unit_price", *CATEGORY_DISTINCTS.values()]
-    parts = lines.groupingSets([["category", c] for c in columns], "category", *columns).agg(
-        (F.grouping("unit_price") == 0).alias("is_price_row"), *line_counts(F.lit(1))
-    )
-    distincts = [F.count(column).alias(name) for name, column in CATEGORY_DISTINCTS.items()]
-    return parts.groupBy("category").agg(*category_sums(F.col("is_price_row")), *distincts)
-
-
-def updated_category_totals(totals: DataFrame, signed: DataFrame, lines: DataFrame) -> DataFrame:
-    """``category_totals`` after order lines were added (``sign`` 1) and taken out (``sign`` -1).
-
-    Sums need the signed lines alone. A distinct count moves only when a cart, user or product gets
-    its first line in a category or loses its last. So just those whose number of lines changed are
-    looked up in ``lines``, the order lines after the change.
-    """
-    sums = (
-        signed.groupBy("category", "unit_price")
-        .agg(*line_counts(F.col("sign")))
-        .groupBy("category")
-        .agg(*category_sums(F.lit(True)))
-    )
-    key = ["category", "kind", "member"]
-    members = F.posexplode(F.array(*CATEGORY_DISTINCTS.values())).alias("kind", "member")
-    moved = materialize(
-        signed.select("category", members, "sign")
-        .dropna(subset="member")
-        .groupBy(*key)
-        .agg(F.sum("sign").alias("gained"))
-        .where(F.col("gained") != 0)
-    )
-    held = among(lines.select("category", members, F.lit(1).alias("line")), moved.select(key))
-    now, before = F.count("line"), F.count("line") - F.sum("gained")
-    distincts = (
-        stack([moved, held])
-        .groupBy(*key)
-        .agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("step"))
-        .groupBy("category")
-        .agg(
-            *[
-                F.sum(F.when(F.col("kind") == kind, F.col("step"))).alias(name)
-                for kind, name in enumerate(CATEGORY_DISTINCTS)
-            ]
-        )
-    )
-    added = [F.sum(name).alias(name) for name in totals.drop("category").columns]
-    updated = stack([totals, sums, distincts]).groupBy("category").agg(*added)
-    return updated.where(F.col("lines") > 0).fillna(0, list(CATEGORY_DISTINCTS))
-
-
-def category_figures(totals: DataFrame) -> DataFrame:
-    """The reported figures for ``category_totals``, which are kept in the column ``totals``."""
-    revenue = F.when(F.col("amount_values") > 0, F.col("amount"))
-    return totals.select(
-        "category",
-        "total_orders",
-        "unique_customers",
-        F.when(F.col("item_values") > 0, F.col("items")).alias("total_items_sold"),
-        money.rounded(revenue).alias("total_revenue"),
-        money.rounded(F.col("prices"), per=F.col("price_values")).alias("avg_product_price"),
-        money.rounded(revenue, per=F.col("unique_customers")).alias("revenue_per_customer"),
-        "unique_products_sold",
-        F.struct(*totals.drop("category").columns).alias("totals"),
-    )
-
-
-def revenue_by_category(lines: DataFrame) -> DataFrame:
-    """Orders, customers, units and revenue per category.
-
-    ``avg_product_price`` is a mean over lines, and ``revenue_per_customer`` divides the revenue
-    before it is rounded.
-    """
-    return category_figures(category_totals(lines)).drop("totals")

@@ -45,11 +45,15 @@ def new_rows(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE) != DELETED).drop(CHANGE, BEFORE)
 
 
+def old_rows(changes: DataFrame) -> DataFrame:
+    """The updated and deleted rows as they were before."""
+    return changes.where(F.col(CHANGE) != INSERTED).select(f"{BEFORE}.*")
+
+
 def signed_rows(changes: DataFrame) -> DataFrame:
     """New rows with ``sign`` 1 and the rows they replace with ``sign`` -1, for updating sums."""
-    removed = changes.where(F.col(CHANGE) != INSERTED).select(f"{BEFORE}.*")
-    added = new_rows(changes)
-    return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    added = new_rows(changes).withColumn("sign", F.lit(1))
+    return added.unionByName(old_rows(changes).withColumn("sign", F.lit(-1)))
 
 
 def _packed(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

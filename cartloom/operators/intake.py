@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.functions import file_names, json_values
+from cartloom.functions.dates import to_the_second
 from cartloom.functions.json_values import json_array, json_value, with_parsed
+from cartloom.operators.joins import stack
 from cartloom.operators.ranking import first_per_key
 from cartloom.sources.inputs import JSON_SCHEMAS, RECORD_SCHEMAS
 from cartloom.tables import ENTITIES
@@ -43,6 +45,21 @@ def responses_to_save(judged: DataFrame) -> DataFrame:
     return first_per_key(described, ["file_name"], [F.desc("response_id")])
 
 
+def pull_completeness(judged: DataFrame) -> DataFrame:
+    """Per endpoint and pull: failed requests, and the pages that a retry saved or that are lost."""
+    started = F.to_timestamp_ntz(to_the_second(F.col("run_started_at"))).alias("run_started_at")
+    pages = judged.groupBy("endpoint", started, "page").agg(
+        F.count("*").alias("requests"), F.count("failure").alias("failures")
+    )
+    requests, failures = F.col("requests"), F.col("failures")
+    return pages.groupBy("endpoint", "run_started_at").agg(
+        F.count("*").alias("pages"),
+        F.sum(failures).alias("failed_requests"),
+        F.count_if((failures > 0) & (failures < requests)).alias("recovered_pages"),
+        F.count_if(failures == requests).alias("lost_pages"),
+    )
+
+
 def route(files: DataFrame) -> DataFrame:
     """The JSON files, unchecked, with the entity and the landing path that their names give."""
     entity = file_names.entity_of(F.col("file_name"))
@@ -127,6 +144,19 @@ def conversion_failures(converted: DataFrame) -> DataFrame:
     return converted.select("file_name", "record_index", F.inline("misfits"))
 
 
+def conversion_summary(files: DataFrame) -> DataFrame:
+    """Per entity and field: how many values do not convert, in how many files, and the least."""
+    failures = stack(
+        conversion_failures(convert_files(files, entity)).withColumn("entity", F.lit(entity))
+        for entity in ENTITIES
+    )
+    return failures.groupBy("entity", "field").agg(
+        F.count("*").alias("failures"),
+        F.count_distinct("file_name").alias("files"),
+        F.min("value").alias("example"),
+    )
+
+
 def record_id(record: Column) -> Column:
     """The id of a record of any entity."""
     return json_values.whole_number_at(record, "$.id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,13 @@ def outside(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
+def within_span(keys: DataFrame, column: str) -> Column:
+    """A filter that a scan can push down and that every value of the keys' column passes."""
+    value = F.col(column)
+    least, greatest, has_null = keys.agg(F.min(value), F.max(value), F.max(value.isNull())).first()
+    return value.between(least, greatest) | (value.isNull() & F.lit(bool(has_null)))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 
 from cartloom.plans import landing, modelling
 from cartloom.plans.data_tests import run_data_tests
-from cartloom.plans.refresh import full_refresh
+from cartloom.plans.refresh import apply_batch, full_refresh
 from cartloom.session import run_together
 from cartloom.sources.files import read_files
 from cartloom.sources.journal import Journal
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
-from cartloom.tables import ENTITIES, USER_FEATURES
+from cartloom.tables import ENTITIES, STAGED, USER_FEATURES
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,12 @@ ATTEMPTS = 2
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One day's run over that day's responses from the shop's service."""
+    """One day's run over that day's responses from the shop's service.
+
+    With ``incremental``, only this run's files are read and merged into the stored tables. The
+    tables end up the same as when they are rebuilt from the whole landing area, provided that every
+    earlier run got through staging.
+    """
 
     warehouse: Warehouse
     landing_root: str
@@ -41,6 +46,7 @@ class DailyRun:
     responses: DataFrame
     scoring: bool = False
     strict: bool = False
+    incremental: bool = False
     retry_delay_seconds: float = 300
 
     def __post_init__(self) -> None:
@@ -92,12 +98,13 @@ class DailyRun:
         landing.route_files(read_files(self.warehouse.spark, self._fetched), self.landing_root)
 
     def build_staging(self) -> None:
-        """Replace the staged tables from all files landed so far."""
+        """Bring the staged tables up to date with the landed files."""
         run_together(self.warehouse.spark, *(partial(self._stage, entity) for entity in ENTITIES))
 
     def build_business(self) -> None:
-        """Replace the business and feature tables from the staged ones."""
-        full_refresh(self.warehouse, landed={})
+        """Bring the business and feature tables up to date with the staged ones."""
+        build = apply_batch if self.incremental else full_refresh
+        build(self.warehouse, landed={})
 
     def test(self) -> None:
         """Fail if any data test does; the tables stay for inspection."""
@@ -122,8 +129,13 @@ class DailyRun:
         return self.warehouse.journal(f"monitoring/_runs/{self.run_id}")
 
     def _stage(self, entity: str) -> None:
-        files = read_files(self.warehouse.spark, f"{self.landing_root}/raw/{entity}")
-        landing.stage_files(self.warehouse, entity, files, self.strict)
+        warehouse = self.warehouse
+        if self.incremental and warehouse.exists(STAGED[entity]):
+            files = read_files(warehouse.spark, self._fetched, f"{entity}_*")
+            landing.merge_files(warehouse, entity, files, self.strict)
+        else:
+            files = read_files(warehouse.spark, f"{self.landing_root}/raw/{entity}")
+            landing.stage_files(warehouse, entity, files, self.strict)
 
     def _attempt(self, name: str, task: Callable[[], object]) -> None:
         for attempt in range(1, ATTEMPTS + 1):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartloom import tables
 from cartloom.errors import ChecksFailed
 from cartloom.operators import business
+from cartloom.operators.categories import revenue_by_category
 from cartloom.operators.checks import (
     Check,
     carts_with_several_users,
@@ -122,7 +123,7 @@ def failing_fixture_tests(spark: SparkSession) -> list[str]:
 
     cases = {
         "order_items": (lines, business.order_items(cart_lines, products)),
-        "revenue_by_category": (categories, business.revenue_by_category(lines)),
+        "revenue_by_category": (categories, revenue_by_category(lines)),
         "user_features": (features, business.user_features(summary, users)),
     }
     differences = stack(

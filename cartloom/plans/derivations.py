@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators import business
-from cartloom.operators.changes import BEFORE, changes_between, new_rows, signed_rows
+from cartloom.operators import business, categories
+from cartloom.operators.changes import BEFORE, changes_between, new_rows, old_rows, signed_rows
 from cartloom.operators.joins import outside, stack
 from cartloom.session import materialize
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import (
+    CATEGORY_MEMBERS,
     ORDER_ITEMS,
     REVENUE_BY_CATEGORY,
     STG_CARTS,
@@ -83,51 +84,74 @@ class Derivation:
 
 
 def _order_item_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
-    """Price the changed cart lines, and all lines of products that are new or shown differently."""
-    lines = [new_rows(changes[STG_CARTS])] if STG_CARTS in changes else []
+    """Price the affected lines as they were and as they are; the fact table itself is not read.
+
+    Affected are the changed cart lines and all lines of products that are new or have another
+    title, price or category.
+    """
+    new_lines, old_lines = [], []
+    new_products = old_products = warehouse.read(STG_PRODUCTS)
+    if STG_CARTS in changes:
+        new_lines, old_lines = [new_rows(changes[STG_CARTS])], [old_rows(changes[STG_CARTS])]
     if STG_PRODUCTS in changes:
-        shown, old = ("title", "price", "category"), F.col(BEFORE)
-        same = old.isNotNull() & F.struct(*shown).eqNullSafe(F.struct(*[old[c] for c in shown]))
-        products = changes[STG_PRODUCTS].where(~same).select("product_id")
-        lines = [outside(changed, products) for changed in lines]
-        lines.append(warehouse.read(STG_CARTS, only=products))
-    new = materialize(business.order_items(stack(lines), warehouse.read(STG_PRODUCTS)))
-    stored = warehouse.read(ORDER_ITEMS, only=new.select(*ORDER_ITEMS.keys))
-    return changes_between(stored, new, ORDER_ITEMS.keys)
+        edits = changes[STG_PRODUCTS]
+        old_products = stack([outside(new_products, edits.select("product_id")), old_rows(edits)])
+        shown, old = ("product_id", "title", "price", "category"), F.col(BEFORE)
+        visible = edits.where(~F.struct(*shown).eqNullSafe(F.struct(*[old[c] for c in shown])))
+        resold = warehouse.read(STG_CARTS, only=visible.select("product_id"))
+        if STG_CARTS in changes:
+            resold = outside(resold, changes[STG_CARTS].select(*STG_CARTS.keys))
+        resold = materialize(resold)
+        new_lines.append(resold)
+        old_lines.append(resold)
+    return changes_between(
+        business.order_items(stack(old_lines), old_products),
+        business.order_items(stack(new_lines), new_products),
+        ORDER_ITEMS.keys,
+    )
+
+
+def _member_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
+    gains = materialize(categories.members(signed_rows(changes[ORDER_ITEMS]), F.col("sign")))
+    stored = warehouse.read(CATEGORY_MEMBERS, only=gains.select(*CATEGORY_MEMBERS.keys))
+    return changes_between(stored, categories.updated_members(stored, gains), CATEGORY_MEMBERS.keys)
 
 
-def _category_table(lines: DataFrame) -> DataFrame:
-    return business.category_figures(business.category_totals(lines))
+def _category_table(lines: DataFrame, members: DataFrame) -> DataFrame:
+    return categories.figures(categories.totals(lines, members))
 
 
 def _category_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
-    """Move each changed order line out of its old category's totals and into its new one's."""
+    """Move each changed order line out of its old category's totals and into its new one's.
+
+    Of the fact table, only the lines of carts that gained or lost one are looked up.
+    """
+    lines = signed_rows(changes[ORDER_ITEMS])
+    gains = materialize(categories.cart_gains(lines))
+    their_lines = warehouse.read(ORDER_ITEMS, only=gains.select("category", "cart_id"))
+    members = [categories.signed_carts(gains, their_lines)]
+    if CATEGORY_MEMBERS in changes:
+        members.append(signed_rows(changes[CATEGORY_MEMBERS]))
     stored = warehouse.read(REVENUE_BY_CATEGORY, bookkeeping=True)
-    totals = business.updated_category_totals(
-        stored.select("category", "totals.*"),
-        signed_rows(changes[ORDER_ITEMS]),
-        warehouse.read(ORDER_ITEMS),
-    )
-    return changes_between(stored, business.category_figures(totals), REVENUE_BY_CATEGORY.keys)
-
-
-DERIVATIONS = {
-    derivation.table: derivation
-    for derivation in (
-        Derivation(
-            ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes
-        ),
-        Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), business.user_purchase_summary),
-        Derivation(REVENUE_BY_CATEGORY, (ORDER_ITEMS,), _category_table, _category_changes),
-        Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features),
-    )
-}
+    totals = categories.updated_totals(stored.select("category", "totals.*"), lines, stack(members))
+    return changes_between(stored, categories.figures(totals), REVENUE_BY_CATEGORY.keys)
+
+
+DERIVATIONS = (
+    Derivation(ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes),
+    Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), business.user_purchase_summary),
+    Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features),
+    Derivation(CATEGORY_MEMBERS, (ORDER_ITEMS,), categories.members, _member_changes),
+    Derivation(
+        REVENUE_BY_CATEGORY, (ORDER_ITEMS, CATEGORY_MEMBERS), _category_table, _category_changes
+    ),
+)
 
 
 def leading_to(*targets: Table) -> list[Derivation]:
     """The derivations that the target tables need, each after those of its inputs."""
     needed = set(targets)
-    for derivation in reversed(DERIVATIONS.values()):
+    for derivation in reversed(DERIVATIONS):
         if derivation.table in needed:
             needed.update(derivation.inputs)
-    return [derivation for table, derivation in DERIVATIONS.items() if table in needed]
+    return [derivation for derivation in DERIVATIONS if derivation.table in needed]

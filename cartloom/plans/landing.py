@@ -66,17 +66,17 @@ def stage_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: boo
     _load_files(warehouse, entity, files, strict, partial(replace_staged, warehouse, entity))
 
 
-def upsert_files(
-    warehouse: Warehouse, entity: str, files: DataFrame, strict: bool = False
-) -> DataFrame:
-    """Merge JSON files into the staged table, treating bad input as ``stage_files`` does.
+def merge_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: bool = False) -> None:
+    """Merge JSON files into the staged table, treating bad input as ``stage_files`` does."""
+    merge = partial(merge_staged, warehouse, entity, whole_files=True)
+    _load_files(warehouse, entity, files, strict, merge)
 
-    Returns the merged table with each row's ``action``: inserted, updated or kept.
-    """
+
+def upsert_files(warehouse: Warehouse, entity: str, files: DataFrame) -> DataFrame:
+    """``merge_files``, giving the table with each row's ``action``: inserted, updated or kept."""
     table = tables.STAGED[entity]
     revision = warehouse.revision(table)
-    merge = partial(merge_staged, warehouse, entity, whole_files=True)
-    _load_files(warehouse, entity, files, strict, merge)
+    merge_files(warehouse, entity, files)
     merged = warehouse.read(table, bookkeeping=True)
     changes = warehouse.changes_since(table, revision)
     if changes is None:

@@ -30,6 +30,8 @@ from cartloom.tables import USER_FEATURES, USER_INTEREST_PREDICTIONS
 log = logging.getLogger(__name__)
 
 MODELS = "ml/user_interest_model"
+TRAINING_LOG = f"{MODELS}/_log"
+SCORING_RUNS = "ml/_scoring_runs"
 PREVIEW_ROWS = 10
 
 
@@ -74,7 +76,7 @@ def train_and_save(
         "holdout_by_class": [row.asDict() for row in classes],
         "importances": model.importances(),
     }
-    warehouse.journal(f"{MODELS}/_log").append(entry)
+    warehouse.journal(TRAINING_LOG).append(entry)
     return entry
 
 
@@ -90,7 +92,7 @@ def training_log(warehouse: Warehouse) -> DataFrame:
             entry["holdout"]["majority_share"],
             entry["holdout"]["accuracy"],
         )
-        for entry in warehouse.journal(f"{MODELS}/_log").notes()
+        for entry in warehouse.journal(TRAINING_LOG).notes()
     ]
     schema = (
         "trained_at timestamp, as_of date, training_users bigint, holdout_users bigint, "
@@ -146,24 +148,32 @@ def stored_predictions(warehouse: Warehouse) -> DataFrame:
 
 
 def validate_predictions(warehouse: Warehouse) -> Verdict:
-    """The stored predictions, which fail if not one of them has a class."""
+    """The stored predictions, which fail if not one has a class. The outcome is noted with them."""
     scored = stored_predictions(warehouse)
     is_blank = scored.dropna(subset="predicted_category").isEmpty()
+    outcome = {
+        "revision": warehouse.revision(USER_INTEREST_PREDICTIONS),
+        "status": "failed" if is_blank else "succeeded",
+    }
+    warehouse.journal(SCORING_RUNS).append(outcome)
     return Verdict(scored, ["no prediction has a class"] if is_blank else [])
 
 
 def validate_replies(model_replies: DataFrame) -> Verdict:
     """The coverage of each outside scoring run; it fails if the newest run gave no class."""
     runs = materialize(replies.coverage_by_run(model_replies))
-    newest = runs.orderBy(F.desc("scored_day"), F.desc("model_version")).first()
+    newest = runs.orderBy(F.desc("ended_at"), F.desc("model_version")).first()
     if newest is None:
-        return Verdict(runs, ["there is no scoring run"])
-    problem = f"run {newest.model_version} of {newest.scored_day} gave no class"
-    return Verdict(runs, [] if newest.passed else [problem])
+        failures = ["there is no scoring run"]
+    elif not newest.passed:
+        failures = [f"run {newest.model_version} of {newest.scored_day} gave no class"]
+    else:
+        failures = []
+    return Verdict(runs.drop("ended_at"), failures)
 
 
 def _entry_in_use(warehouse: Warehouse) -> dict | None:
-    entries = warehouse.journal(f"{MODELS}/_log").notes()
+    entries = warehouse.journal(TRAINING_LOG).notes()
     return next((entry for entry in reversed(entries) if entry["folder"]), None)
 
 

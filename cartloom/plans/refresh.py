@@ -25,11 +25,9 @@ from cartloom.tables import STAGED, Table
 
 log = logging.getLogger(__name__)
 
-ALL_DERIVED = tuple(DERIVATIONS.values())
-
 
 def full_refresh(
-    warehouse: Warehouse, landed: Landed, derived: Iterable[Derivation] = ALL_DERIVED
+    warehouse: Warehouse, landed: Landed, derived: Iterable[Derivation] = DERIVATIONS
 ) -> None:
     """Replace the staged tables of the given entities, and then the derived tables."""
     staged = {STAGED[e]: partial(replace_staged, warehouse, e, rows) for e, rows in landed.items()}
@@ -37,7 +35,7 @@ def full_refresh(
 
 
 def apply_batch(
-    warehouse: Warehouse, landed: Landed, derived: Iterable[Derivation] = ALL_DERIVED
+    warehouse: Warehouse, landed: Landed, derived: Iterable[Derivation] = DERIVATIONS
 ) -> None:
     """Merge newly landed records, leaving the tables as a full refresh over all records would.
 

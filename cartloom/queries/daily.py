@@ -23,26 +23,27 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch, land, build and test; give each table's rows, control total and failed checks."""
     warehouse = new_warehouse(spark)
     _run(warehouse, "daily", read_input(spark, folder, "api_responses"))
-    failed = (
-        warehouse.read(tables.CHECK_RESULTS)
-        .groupBy("table_name")
-        .agg(F.count_if(F.col("status") == "fail").alias("failed_checks"))
-    )
-    return control_totals(warehouse).drop("layer").join(failed, "table_name")
+    return _table_report(warehouse)
+
+
+def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``daily_run``, but the last pull is merged into the tables built from the earlier ones."""
+    warehouse = new_warehouse(spark)
+    earlier, last = _split_off_last_pull(read_input(spark, folder, "api_responses"))
+    _run(warehouse, "earlier", earlier, stop_after="build_business")
+    _run(warehouse, "last", last, incremental=True)
+    return _table_report(warehouse)
 
 
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Run two days, stop the second after staging and restart it; give the user summary."""
     warehouse = new_warehouse(spark)
-    responses = read_input(spark, folder, "api_responses")
-    # A pull is known by its starting second, as in its file names.
-    started = to_the_second(F.col("run_started_at"))
-    is_last = started == responses.agg(F.max(started)).first()[0]
-    _run(warehouse, "earlier", responses.where(~is_last))
-    _run(warehouse, "last", responses.where(is_last), stop_after="build_staging")
+    earlier, last = _split_off_last_pull(read_input(spark, folder, "api_responses"))
+    _run(warehouse, "earlier", earlier)
+    _run(warehouse, "last", last, stop_after="build_staging")
     # Opened anew, the warehouse knows only what the stopped run left in storage.
     reopened = Warehouse(spark, warehouse.root)
-    _run(reopened, "last", responses.where(is_last))
+    _run(reopened, "last", last)
     return reopened.read(tables.USER_PURCHASE_SUMMARY)
 
 
@@ -57,11 +58,27 @@ def _run(
     warehouse: Warehouse,
     run_id: str,
     responses: DataFrame,
-    scoring: bool = False,
     stop_after: str | None = None,
+    **options: bool,
 ) -> None:
     """Run the job. Failed checks are logged and noted by it, and leave the tables readable."""
     landing_root = f"{warehouse.root}/landing"
-    job = DailyRun(warehouse, landing_root, run_id, responses, scoring, retry_delay_seconds=0)
+    job = DailyRun(warehouse, landing_root, run_id, responses, retry_delay_seconds=0, **options)
     with suppress(ChecksFailed):
         job.run(stop_after)
+
+
+def _split_off_last_pull(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A pull is known by its starting second, as in its file names."""
+    started = to_the_second(F.col("run_started_at"))
+    is_last = started == responses.agg(F.max(started)).first()[0]
+    return responses.where(~is_last), responses.where(is_last)
+
+
+def _table_report(warehouse: Warehouse) -> DataFrame:
+    failed = (
+        warehouse.read(tables.CHECK_RESULTS)
+        .groupBy("table_name")
+        .agg(F.count_if(F.col("status") == "fail").alias("failed_checks"))
+    )
+    return control_totals(warehouse).drop("layer").join(failed, "table_name")

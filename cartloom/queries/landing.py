@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ def fetch_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     return landing.save_responses(warehouse, responses, f"{warehouse.root}/landing/fetched")
 
 
+def fetch_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pages of each pull failed, were saved by a retry, or are missing for good."""
+    responses = read_input(spark, folder, "api_responses")
+    return intake.pull_completeness(intake.judge_responses(responses))
+
+
 def landing_route(spark: SparkSession, folder: str) -> DataFrame:
     """Copy a mixed folder of fetched files into one landing folder per entity."""
     return landing.route_files(read_input(spark, folder, "fetched_files"), new_work_folder(spark))
@@ -39,6 +46,11 @@ def landing_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return intake.field_profile(read_input(spark, folder, "fetched_files"))
 
 
+def landing_conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields whose values staging turns into null, to see what strict mode would refuse."""
+    return intake.conversion_summary(read_input(spark, folder, "fetched_files"))
+
+
 def landing_partition_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the landed records out by entity and pull day, and describe what each folder holds."""
     root = new_work_folder(spark)
@@ -51,14 +63,14 @@ def landing_partition_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return loads.day_folder_summary(dict(zip(ENTITIES, written)))
 
 
-def landing_load_one_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the carts by pull day, then stage the last day from its folder alone."""
+def landing_load_one_day(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Land the carts by pull day, then stage one day, by default the last, from its folder."""
     root = new_work_folder(spark)
     carts = read_input(spark, folder, "raw_carts")
-    last_day = carts.select("source_file").distinct().agg(F.max(pull_day(F.col("source_file"))))
-    _, (day,) = run_together(
-        spark, partial(landing.land_by_day, carts, root, "carts"), last_day.first
-    )
+    landing.land_by_day(carts, root, "carts")
+    if day is None:
+        names = carts.select("source_file").distinct()
+        day = names.agg(F.max(pull_day(F.col("source_file")))).first()[0]
     records = landing.read_days(spark, root, "carts", day).where(F.col("dt") == day)
     lines = staging.stage("carts", records).drop("source_file")
     return lines.withColumn("dt", F.lit(day).cast("date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators import business, history, reports, sketches
+from cartloom.operators import business, categories, history, reports, sketches
 from cartloom.queries.common import catalogue, new_warehouse, order_lines, purchase_summary, staged
 from cartloom.sources.inputs import read_input
 from cartloom.tables import DAILY_CATEGORY_REACH
@@ -17,7 +17,7 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """The categories by falling revenue."""
-    return reports.category_report(business.revenue_by_category(order_lines(spark, folder)))
+    return reports.category_report(categories.revenue_by_category(order_lines(spark, folder)))
 
 
 def dashboard_top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,11 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products(staged(spark, folder, "carts"), catalogue(spark, folder))
 
 
+def favorite_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's favourite category and the units bought in it, without the money figures."""
+    return business.favorite_categories(order_lines(spark, folder))
+
+
 def user_category_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All the categories that each user buys from, ranked by units bought."""
     return reports.user_category_ranking(order_lines(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.session import materialize
-from cartloom.sources.filesystem import path_exists, qualified_uri
+from cartloom.sources.filesystem import file_system, hadoop_path, path_exists, qualified_uri
 from cartloom.sources.literals import literal_rows
 
 UPLOADS_PER_TASK = 8
@@ -29,7 +29,9 @@ def write_files(files: DataFrame, root: str, folder: str | None = None) -> DataF
     the same name, so retried tasks and reruns are harmless. Names come from the data and are
     escaped so that none can lead out of the root.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", qualified_uri(files.sparkSession, root))
+    spark = files.sparkSession
+    file_system(spark, root).mkdirs(hadoop_path(spark, root))
+    uri = re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, root))
     manifest = files.drop("body").schema
     kept, uploads = manifest.names, UPLOADS_PER_TASK
 
@@ -70,11 +72,11 @@ def write_files(files: DataFrame, root: str, folder: str | None = None) -> DataF
     return materialize(placed.mapInArrow(write, manifest))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files in a folder; no rows if it is missing. Spark skips hidden and zero-byte files."""
     if not path_exists(spark, folder):
         return literal_rows(spark, "file_name string, body string")
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select(
         _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("content").cast("string").alias("body"),

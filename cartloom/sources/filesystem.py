@@ -23,3 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI that Spark takes the path to mean."""
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toUri().toASCIIString()
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    return file_system(spark, folder).getContentSummary(hadoop_path(spark, folder)).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's direct children."""
+    children = file_system(spark, folder).listStatus(hadoop_path(spark, folder))
+    return [child.getPath().getName() for child in children]

@@ -18,26 +18,28 @@ from pyspark.sql.types import StructType
 
 from cartloom.errors import NotStored
 from cartloom.operators.changes import BEFORE, CHANGE, DELETED
-from cartloom.operators.joins import among, outside
+from cartloom.operators.joins import among, outside, within_span
 from cartloom.operators.ranking import first_per_key
+from cartloom.sources.filesystem import names_in, size_in_bytes
 from cartloom.sources.journal import Journal
 from cartloom.tables import Table
 
+MAX_CHANGE_SETS = 8
+# Changes are folded into a new snapshot once they take up this share of the old one's size.
+REWRITE_SHARE = 0.2
+
 _REVISION = "_revision"
-# Tables are written from several threads, but replacing a view is not safe to do at the same time.
+# Tables are written from several threads, but views cannot safely be replaced at the same time.
 _CATALOG_LOCK = threading.Lock()
 
 
 class Warehouse:
     """The tables under one root folder. A table must have one writer at a time."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, *, publish: bool = True, max_change_sets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, root: str, *, publish: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.publish = publish
-        self.max_change_sets = max_change_sets
         self._journals: dict[str, Journal] = {}
 
     def journal(self, relative_path: str) -> Journal:
@@ -51,7 +53,7 @@ class Warehouse:
         return len(self._versions(table)) > 0
 
     def revision(self, table: Table) -> int:
-        """How many times the table has been replaced or merged into; 0 if it does not exist."""
+        """How many times the table's rows have been replaced or changed; 0 if it is missing."""
         return self._current(table)["revision"] if self.exists(table) else 0
 
     def built_from(self, table: Table) -> dict:
@@ -61,26 +63,35 @@ class Warehouse:
     def read(
         self, table: Table, *, only: DataFrame | None = None, bookkeeping: bool = False
     ) -> DataFrame:
-        """The table's rows, or just those that match a row of ``only`` on all of its columns."""
+        """The table's rows, or just those that match a row of ``only`` on all of its columns.
+
+        If ``only`` has the column that the table is sorted by, Parquet skips all data outside the
+        span of its values.
+        """
         version = self._current(table)
+        prunable = only is not None and table.sorted_by in only.columns
+        in_span = within_span(only, table.sorted_by) if prunable else F.lit(True)
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if only is None else among(rows, only)
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows if only is None else among(rows.where(in_span), only)
 
-        rows = narrow(self._scan(table, _row_schema(version), version["snapshot"]))
+        rows = matching(self._scan(table, _row_schema(version), version["snapshot"]))
         if version["change_sets"]:
             changes = self._scan(table, _change_schema(version), *version["change_sets"])
-            last = first_per_key(changes, table.keys, [F.desc(_REVISION)])
-            alive = last.where(F.col(CHANGE) != DELETED).select(rows.columns)
-            rows = outside(rows, changes.select(*table.keys)).unionByName(narrow(alive))
+            untouched = outside(rows, changes.where(in_span).select(*table.keys))
+            alive = _last_changes(table, changes).where(F.col(CHANGE) != DELETED)
+            rows = untouched.union(matching(alive.select(rows.columns)))
         return rows if bookkeeping else rows.drop(*table.bookkeeping)
 
     def changes_since(self, table: Table, revision: int) -> DataFrame | None:
-        """The change set from that revision to the current one, if one merge lies between them."""
+        """The change set from that revision to now; None unless at most one merge lies between."""
         version = self._current(table)
-        if version["revision"] != revision + 1 or version["last_merge"] is None:
-            return None
-        return self._scan(table, _change_schema(version), version["last_merge"]).drop(_REVISION)
+        schema = _change_schema(version)
+        if version["revision"] == revision:
+            return self._scan(table, schema, version["snapshot"]).limit(0).drop(_REVISION)
+        if version["revision"] == revision + 1 and version["last_merge"]:
+            return self._scan(table, schema, version["last_merge"]).drop(_REVISION)
+        return None
 
     def replace(self, table: Table, rows: DataFrame, built_from: dict | None = None) -> None:
         """Make these rows the whole table."""
@@ -95,41 +106,44 @@ class Warehouse:
         self._commit(table, version)
 
     def merge(self, table: Table, changes: DataFrame, built_from: dict | None = None) -> None:
-        """Apply a change set with at most one row per key.
-
-        When the change sets reach ``max_change_sets``, they are folded into a new snapshot.
-        """
-        previous = self._current(table)
-        revision = previous["revision"] + 1
+        """Apply a change set with at most one row per key. An empty one makes no new revision."""
+        version = {**self._current(table), "built_from": built_from or {}}
+        revision = version["revision"] + 1
         folder = self._write(table, "changes", changes.withColumn(_REVISION, F.lit(revision)))
-        version = {
-            **previous,
-            "revision": revision,
-            "change_sets": [*previous["change_sets"], folder],
-            "last_merge": folder,
-            "built_from": built_from or {},
-        }
+        if not self._scan(table, _change_schema(version), folder).isEmpty():
+            pending = [*version["change_sets"], folder]
+            version |= {"revision": revision, "change_sets": pending, "last_merge": folder}
         self._commit(table, version)
-        if len(version["change_sets"]) >= self.max_change_sets:
-            self.compact(table)
+        if len(version["change_sets"]) >= MAX_CHANGE_SETS:
+            self.compact(table, REWRITE_SHARE)
 
-    def compact(self, table: Table) -> None:
-        """Fold the change sets into a new snapshot, so that reads are plain scans again."""
+    def compact(self, table: Table, rewrite_share: float = 0.0) -> None:
+        """Fold the change sets into the snapshot, or into one if they are under that share of it."""
         version = self._current(table)
-        if version["change_sets"]:
-            folder = self._write(table, "snapshot", self.read(table, bookkeeping=True))
-            self._commit(table, {**version, "snapshot": folder, "change_sets": []})
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Folders that only older versions use, for a retention policy to expire."""
+        snapshot, pending = version["snapshot"], version["change_sets"]
+        if not pending:
+            return
+        sizes = [size_in_bytes(self.spark, self._location(table, f)) for f in (snapshot, *pending)]
+        if sum(sizes[1:]) >= rewrite_share * sizes[0]:
+            snapshot = self._write(table, "snapshot", self.read(table, bookkeeping=True))
+            pending = []
+        else:
+            changes = self._scan(table, _change_schema(version), *pending).drop(BEFORE)
+            pending = [self._write(table, "changes", _last_changes(table, changes))]
+        self._commit(table, {**version, "snapshot": snapshot, "change_sets": pending})
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders left by older versions and failed writes, for a retention policy to expire.
+
+        Ask while no job is writing the table, or its unfinished folder is listed too.
+        """
         version = self._current(table)
-        used = {version["snapshot"], version["last_merge"], *version["change_sets"]}
-        notes = self._versions(table).notes()
-        written = {note[role] for note in notes for role in ("snapshot", "last_merge")} - {None}
-        return [self._location(table, folder) for folder in sorted(written - used)]
+        used = {"_versions", version["snapshot"], version["last_merge"], *version["change_sets"]}
+        present = names_in(self.spark, self._location(table, ""))
+        return [self._location(table, name) for name in sorted(present) if name not in used]
 
     def register(self, table: Table) -> None:
-        """Create or refresh the catalog view ``<layer>.<name>`` for SQL users."""
+        """Create or refresh the catalog view ``<layer>.<name>``, which shows what ``read`` gives."""
         version = self._current(table)
         names = [name for name in _row_schema(version).names if name not in table.bookkeeping]
         columns = ", ".join(f"`{name}`" for name in names)
@@ -166,7 +180,8 @@ class Warehouse:
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> str:
         folder = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._location(table, folder))
+        ordered = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+        ordered.write.parquet(self._location(table, folder))
         return folder
 
     def _commit(self, table: Table, version: dict) -> None:
@@ -175,6 +190,10 @@ class Warehouse:
             self.register(table)
 
 
+def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
+    return first_per_key(changes, table.keys, [F.desc(_REVISION)])
+
+
 def _row_schema(version: dict) -> StructType:
     return StructType.fromJson(json.loads(version["schema"]))
 

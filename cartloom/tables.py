@@ -10,13 +10,15 @@ class Table:
     """A warehouse table.
 
     ``keys`` identify a row, null being a value like any other. ``bookkeeping`` columns are stored
-    so that later batches can be merged, and are hidden from ordinary readers.
+    so that later batches can be merged, and are hidden from ordinary readers. ``sorted_by`` names
+    a key that rises over time; files are sorted by it, so a batch has to read only their tails.
     """
 
     layer: str
     name: str
     keys: tuple[str, ...]
     bookkeeping: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -24,11 +26,12 @@ class Table:
 
 STG_PRODUCTS = Table("staging", "stg_products", ("product_id",), ("source_file",))
 STG_USERS = Table("staging", "stg_users", ("user_id",), ("source_file",))
-STG_CARTS = Table("staging", "stg_carts", ("cart_id", "product_id"), ("source_file",))
+STG_CARTS = Table("staging", "stg_carts", ("cart_id", "product_id"), ("source_file",), "cart_id")
 
-ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"))
+ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"), sorted_by="cart_id")
 USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",))
 REVENUE_BY_CATEGORY = Table("business", "revenue_by_category", ("category",), ("totals",))
+CATEGORY_MEMBERS = Table("business", "category_members", ("category", "user_id", "product_id"))
 DAILY_CATEGORY_REACH = Table("business", "daily_category_reach", ("category", "cart_date"))
 
 USER_FEATURES = Table("ml", "user_features", ("user_id",))
@@ -43,7 +46,7 @@ CHECK_RESULTS = Table("monitoring", "check_results", ("table_name", "column_name
 INCIDENTS = Table("monitoring", "incidents", ("monitor", "subject", "first_day"))
 FILE_ARRIVALS = Table("monitoring", "file_arrivals", ("load_day", "source_file"))
 DAILY_ARRIVALS = Table("monitoring", "daily_arrivals", ("load_day",))
-CART_SIGHTINGS = Table("monitoring", "cart_sightings", ("cart_id", "user_id"))
+CART_SIGHTINGS = Table("monitoring", "cart_sightings", ("cart_id", "user_id"), sorted_by="cart_id")
 CART_OWNER_ALERTS = Table("monitoring", "cart_owner_alerts", ("cart_id",))
 
 CORE_TABLES = (

@@ -6,12 +6,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartloom.queries import sql
+from cartloom.sources.warehouse import Warehouse
+from cartloom.tables import CORE_TABLES, Table
 from tests.odd_shop import SCHEMAS
 
 
@@ -91,6 +94,24 @@ def stated(folder: Path, name: str) -> pa.Table:
     return duck(folder, sql.statement(name))
 
 
+def assert_tables_as_stated(warehouse: Warehouse, folder: Path) -> None:
+    """All seven tables equal a build from the whole of the input tables."""
+    for table in CORE_TABLES:
+        assert_same(warehouse.read(table), stated(folder, table.name.replace("stg_", "stage_")))
+
+
+def dying_on(table: Table):
+    """A made-up crash after the table's new files are written and before they are made visible."""
+    commit = Warehouse._commit
+
+    def die_or_commit(warehouse, target, version):
+        if target == table:
+            raise OSError("made-up crash")
+        commit(warehouse, target, version)
+
+    return mock.patch.object(Warehouse, "_commit", die_or_commit)
+
+
 def side_by_side(jobs: Mapping[object, Callable]) -> dict[object, Future]:
     """Finish many small Spark jobs sooner by overlapping them; each keeps its own outcome."""
     with ThreadPoolExecutor(4) as pool:

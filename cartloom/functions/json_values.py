@@ -8,6 +8,9 @@ exactly one value, so a single pass both validates and parses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
@@ -16,6 +19,8 @@ from cartloom.functions.money import finite
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
+_SHORT_INTEGER = r"\A-?\d{1,18}\z"
+_MISFITS = "array<struct<field:string,value:string>>"
 
 
 def json_array(text: Column) -> Column:
@@ -28,7 +33,7 @@ def json_value(text: Column) -> Column:
     return _unseal(text, "variant", lambda seal: F.try_variant_get(seal, "$[0]", "string"))
 
 
-def _unseal(text: Column, element_type: str, seal_text) -> Column:
+def _unseal(text: Column, element_type: str, seal_text: Callable[[Column], Column]) -> Column:
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
     parsed = F.from_json(envelope, f"array<{element_type}>", _STRICT)
@@ -45,80 +50,127 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def raw_at(value: Column, path: str) -> Column:
+def raw_at(value: Column, path: str | Column) -> Column:
     """Whatever is at a path, as text; null if it is missing or JSON null."""
     return F.try_variant_get(value, path, "string")
 
 
 def string_at(value: Column, path: str) -> Column:
     """The JSON string at a path; null for any other kind of value."""
-    return F.when(_type_at(value, path) == "STRING", raw_at(value, path))
+    return F.when(_kind_at(value, path) == "STRING", raw_at(value, path))
 
 
 def text_at(value: Column, path: str) -> Column:
     """The string at a path unchanged, or the JSON text of any other value."""
-    raw = raw_at(value, path)
-    # A variant prints 18.0 as 18.
-    lost_fraction = raw.rlike(r"\A-?\d{1,18}\z") & _type_at(value, path).startswith("DECIMAL")
-    return F.when(lost_fraction, F.concat(raw, F.lit(".0"))).otherwise(raw)
+    return _text(raw_at(value, path), _kind_at(value, path))
 
 
 def whole_number_at(value: Column, path: str) -> Column:
     """A number or quoted plain decimal, rounded half away from zero; anything else is null."""
-    return _digits_at(value, path).try_cast("decimal(38,0)").try_cast("bigint")
+    return _whole_number(raw_at(value, path), _kind_at(value, path))
 
 
 def real_number_at(value: Column, path: str) -> Column:
     """A number or quoted plain decimal as a finite double; anything else is null."""
-    return finite(_digits_at(value, path).try_cast("double"))
+    return _real_number(raw_at(value, path), _kind_at(value, path))
 
 
-def _digits_at(value: Column, path: str) -> Column:
-    raw = raw_at(value, path)
-    return F.when(raw.rlike(_PLAIN_DECIMAL) | (_type_at(value, path) == "DOUBLE"), raw)
+def with_conformed(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Replace a variant column by ``typed``, its value in the declared schema, and ``misfits``.
 
+    A leaf that does not fit is null on its own, and is listed in ``misfits`` as (field, value).
+    The variant is walked once, into the same shape with text for leaves; it is consulted again
+    only for the few texts whose meaning depends on whether they were quoted.
+    """
+    value, raw = F.col(column), F.col("_raw")
+    return (
+        rows.withColumn("_raw", F.try_variant_get(value, "$", _with_text_leaves(schema)))
+        .withColumn("typed", _conform(_Place(value), raw, schema))
+        .withColumn("misfits", _misfits(_Place(value), raw, F.col("typed"), schema))
+        .drop(column, "_raw")
+    )
 
-def _type_at(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
+@dataclass(frozen=True)
+class _Place:
+    """A position inside a variant: a path in which each ``[]`` stands for one of the indices."""
+
+    root: Column
+    field: str = ""
+    indices: tuple[Column, ...] = ()
 
-def _elements_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "array<variant>")
+    def member(self, name: str) -> _Place:
+        return _Place(self.root, f"{self.field}.{name}".lstrip("."), self.indices)
 
+    def element(self, index: Column) -> _Place:
+        return _Place(self.root, f"{self.field}[]", (*self.indices, index))
 
-_LEAVES = {StringType(): text_at, LongType(): whole_number_at, DoubleType(): real_number_at}
+    @property
+    def path(self) -> str | Column:
+        pattern = "$." + self.field.replace("[]", "[%s]")
+        return F.format_string(pattern, *self.indices) if self.indices else pattern
 
 
-def conform(value: Column, schema: DataType, path: str = "$") -> Column:
-    """Convert a variant to a declared schema. A leaf that does not fit is null on its own."""
+def _with_text_leaves(schema: DataType) -> str:
     if isinstance(schema, StructType):
-        fields = [conform(value, f.dataType, f"{path}.{f.name}").alias(f.name) for f in schema]
-        return F.struct(*fields)
+        members = ", ".join(f"`{f.name}`: {_with_text_leaves(f.dataType)}" for f in schema)
+        return f"struct<{members}>"
     if isinstance(schema, ArrayType):
-        return F.transform(_elements_at(value, path), lambda e: conform(e, schema.elementType))
-    return _LEAVES[schema](value, path)
+        return f"array<{_with_text_leaves(schema.elementType)}>"
+    return "string"
 
 
-def misfits(value: Column, typed: Column, schema: DataType, path: str = "$", field: str = ""):
-    """The (field, value) pairs that the variant holds but ``conform`` had to turn into null."""
+def _conform(place: _Place, raw: Column, schema: DataType) -> Column:
     if isinstance(schema, StructType):
-        return F.concat(
-            *[
-                misfits(value, typed[f.name], f.dataType, f"{path}.{f.name}", f"{field}.{f.name}")
-                for f in schema
-            ]
+        return F.struct(
+            *[_conform(place.member(f.name), raw[f.name], f.dataType).alias(f.name) for f in schema]
         )
-    nothing = F.array().cast("array<struct<field:string,value:string>>")
-    if isinstance(schema, StringType):
-        return nothing
-    raw = raw_at(value, path)
-    itself = F.array(F.struct(F.lit(field.lstrip(".")).alias("field"), raw.alias("value")))
-    found = F.when(typed.isNull() & raw.isNotNull(), itself)
     if isinstance(schema, ArrayType):
-        inside = F.zip_with(
-            _elements_at(value, path),
-            typed,
-            lambda e, converted: misfits(e, converted, schema.elementType, "$", f"{field}[]"),
+        return F.transform(raw, lambda e, i: _conform(place.element(i), e, schema.elementType))
+    convert = {StringType(): _text, LongType(): _whole_number, DoubleType(): _real_number}[schema]
+    return convert(raw, _kind_at(place.root, place.path))
+
+
+def _misfits(place: _Place, raw: Column, typed: Column, schema: DataType) -> Column:
+    nothing = F.array().cast(_MISFITS)
+
+    def itself(text: Column) -> Column:
+        entry = F.struct(F.lit(place.field).alias("field"), text.alias("value"))
+        return F.when(typed.isNull() & text.isNotNull(), F.array(entry)).otherwise(nothing)
+
+    if isinstance(schema, StructType):
+        members = [
+            _misfits(place.member(f.name), raw[f.name], typed[f.name], f.dataType)
+            for f in schema
+            if f.dataType != StringType()
+        ]
+        return F.concat(*members) if members else nothing
+    if isinstance(schema, ArrayType):
+        elements = F.transform(
+            raw, lambda e, i: _misfits(place.element(i), e, typed[i], schema.elementType)
         )
-        found = found.when(typed.isNotNull(), F.flatten(inside))
-    return found.otherwise(nothing)
+        return F.coalesce(F.flatten(elements), itself(raw_at(place.root, place.path)))
+    return itself(raw)
+
+
+def _kind_at(value: Column, path: str | Column) -> Column:
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+
+
+def _text(raw: Column, kind: Column) -> Column:
+    # A variant prints 18.0 as 18.
+    lost_fraction = raw.rlike(_SHORT_INTEGER) & kind.startswith("DECIMAL")
+    return F.when(lost_fraction, F.concat(raw, F.lit(".0"))).otherwise(raw)
+
+
+def _whole_number(raw: Column, kind: Column) -> Column:
+    rounded = _digits(raw, kind).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(raw.rlike(_SHORT_INTEGER), raw.try_cast("bigint")).otherwise(rounded)
+
+
+def _real_number(raw: Column, kind: Column) -> Column:
+    return finite(_digits(raw, kind).try_cast("double"))
+
+
+def _digits(raw: Column, kind: Column) -> Column:
+    return F.when(raw.rlike(_PLAIN_DECIMAL) | (kind == "DOUBLE"), raw)

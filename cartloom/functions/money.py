@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(38,0)"
 _PER_DOLLAR = Decimal(10**18)
 _PER_CENT = Decimal(10**16)
+_PER_MILLIONTH = Decimal(10**12)
 
 
 def finite(number: Column) -> Column:
@@ -26,12 +27,28 @@ def finite(number: Column) -> Column:
 def amount(dollars: str | Column) -> Column:
     """The exact amount that a double stands for."""
     value = F.col(dollars) if isinstance(dollars, str) else dollars
-    return (value.cast("decimal(38,18)") * F.lit(_PER_DOLLAR)).cast(AMOUNT)
+    return F.coalesce(_millionths(value) * F.lit(_PER_MILLIONTH), _from_digits(value))
 
 
 def line_amount(quantity: str = "quantity", price: str = "unit_price") -> Column:
     """Quantity times price as an exact amount; null if either is null."""
-    return F.col(quantity) * amount(price)
+    units, dollars = F.col(quantity), F.col(price)
+    quick = F.try_multiply(units, _millionths(dollars)) * F.lit(_PER_MILLIONTH)
+    return F.coalesce(quick, units * _from_digits(dollars))
+
+
+def _millionths(dollars: Column) -> Column:
+    """The price in whole millionths if that is exact, as it is for nearly all prices; else null.
+
+    No two decimals of up to 15 digits share a double, so one that divides back to the price is
+    its shortest form. This is several times cheaper than printing and parsing the digits.
+    """
+    scaled = F.rint(dollars * 1e6)
+    return F.when((F.abs(dollars) < 1e9) & (scaled / 1e6 == dollars), scaled).cast("bigint")
+
+
+def _from_digits(dollars: Column) -> Column:
+    return (dollars.cast("decimal(38,18)") * F.lit(_PER_DOLLAR)).cast(AMOUNT)
 
 
 def to_dollars(exact: Column) -> Column:

@@ -118,14 +118,9 @@ def convert_files(files: DataFrame, entity: str) -> DataFrame:
     """
     schema = StructType.fromDDL(JSON_SCHEMAS[entity])
     own_files = files.where(file_names.belongs_to(F.col("file_name"), [entity]))
-    record = F.col("record")
-    return (
-        split_records(own_files.select("file_name", "body"))
-        .withColumn("typed", json_values.conform(record, schema))
-        .withColumn("misfits", json_values.misfits(record, F.col("typed"), schema))
-        .withColumn("typed", F.col("typed").cast(StructType.fromDDL(RECORD_SCHEMAS[entity])))
-        .drop("record")
-    )
+    split = split_records(own_files.select("file_name", "body"))
+    landed_names = F.col("typed").cast(StructType.fromDDL(RECORD_SCHEMAS[entity]))
+    return json_values.with_conformed(split, "record", schema).withColumn("typed", landed_names)
 
 
 def typed_records(converted: DataFrame) -> DataFrame:
@@ -141,7 +136,9 @@ def unreadable_files(split: DataFrame) -> DataFrame:
 
 def conversion_failures(converted: DataFrame) -> DataFrame:
     """The values that were present but became null, such as a price of "n/a"."""
-    return converted.select("file_name", "record_index", F.inline("misfits"))
+    # A plain inline would have Catalyst repeat the whole conversion in a filter below it.
+    listed = converted.select("file_name", "record_index", F.inline_outer("misfits"))
+    return listed.dropna(subset="field")
 
 
 def conversion_summary(files: DataFrame) -> DataFrame:

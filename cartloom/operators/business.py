@@ -110,6 +110,15 @@ def user_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def user_spend(lines: DataFrame) -> DataFrame:
+    """The spend and favourite of ``user_totals`` for each user id, without counting orders."""
+    return totals_with_favorite(lines.dropna(subset="user_id"), "user_id", {}).select(
+        "user_id",
+        money.rounded(F.col("amount")).alias("total_spend"),
+        F.col("favorite").alias("favorite_category"),
+    )
+
+
 def user_purchase_summary(lines: DataFrame, users: DataFrame) -> DataFrame:
     """``user_totals`` with each buyer's name, which is null if a part or the user is missing."""
     names = users.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartloom.operators import business, categories
 from cartloom.operators.changes import BEFORE, changes_between, new_rows, old_rows, signed_rows
 from cartloom.operators.joins import outside, stack
-from cartloom.session import materialize
+from cartloom.session import Scratch
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import (
     CATEGORY_MEMBERS,
@@ -46,7 +46,7 @@ class Derivation:
     table: Table
     inputs: tuple[Table, ...]
     build: Callable[..., DataFrame]
-    update: Callable[[Warehouse, Changes], DataFrame] | None = None
+    update: Callable[[Warehouse, Changes, Scratch], DataFrame] | None = None
     edition: str = ""
 
     def rebuild(self, warehouse: Warehouse) -> None:
@@ -69,21 +69,24 @@ class Derivation:
         if any(change_set is None for change_set in changes.values()):
             return self.rebuild(warehouse)
         update = self.update or self._build_touched_keys
-        warehouse.merge(self.table, update(warehouse, changes), current)
+        with Scratch(warehouse.spark) as scratch:
+            warehouse.merge(self.table, update(warehouse, changes, scratch), current)
 
     def _stamp(self, warehouse: Warehouse) -> dict:
         revisions = {str(table): warehouse.revision(table) for table in self.inputs}
         return {"edition": self.edition, **revisions}
 
-    def _build_touched_keys(self, warehouse: Warehouse, changes: Changes) -> DataFrame:
+    def _build_touched_keys(
+        self, warehouse: Warehouse, changes: Changes, scratch: Scratch
+    ) -> DataFrame:
         keys = self.table.keys
         touched = stack(signed_rows(change_set).select(*keys) for change_set in changes.values())
-        touched = materialize(touched.distinct())
+        touched = scratch.materialize(touched.distinct())
         new = self.build(*(warehouse.read(table, only=touched) for table in self.inputs))
         return changes_between(warehouse.read(self.table, only=touched), new, keys)
 
 
-def _order_item_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
+def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
     """Price the affected lines as they were and as they are; the fact table itself is not read.
 
     Affected are the changed cart lines and all lines of products that are new or have another
@@ -101,7 +104,7 @@ def _order_item_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
         resold = warehouse.read(STG_CARTS, only=visible.select("product_id"))
         if STG_CARTS in changes:
             resold = outside(resold, changes[STG_CARTS].select(*STG_CARTS.keys))
-        resold = materialize(resold)
+        resold = scratch.materialize(resold)
         new_lines.append(resold)
         old_lines.append(resold)
     return changes_between(
@@ -111,8 +114,9 @@ def _order_item_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
     )
 
 
-def _member_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
-    gains = materialize(categories.members(signed_rows(changes[ORDER_ITEMS]), F.col("sign")))
+def _member_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
+    lines = signed_rows(changes[ORDER_ITEMS])
+    gains = scratch.materialize(categories.members(lines, F.col("sign")))
     stored = warehouse.read(CATEGORY_MEMBERS, only=gains.select(*CATEGORY_MEMBERS.keys))
     return changes_between(stored, categories.updated_members(stored, gains), CATEGORY_MEMBERS.keys)
 
@@ -121,13 +125,13 @@ def _category_table(lines: DataFrame, members: DataFrame) -> DataFrame:
     return categories.figures(categories.totals(lines, members))
 
 
-def _category_changes(warehouse: Warehouse, changes: Changes) -> DataFrame:
+def _category_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
     """Move each changed order line out of its old category's totals and into its new one's.
 
     Of the fact table, only the lines of carts that gained or lost one are looked up.
     """
     lines = signed_rows(changes[ORDER_ITEMS])
-    gains = materialize(categories.cart_gains(lines))
+    gains = scratch.materialize(categories.cart_gains(lines))
     their_lines = warehouse.read(ORDER_ITEMS, only=gains.select("category", "cart_id"))
     members = [categories.signed_carts(gains, their_lines)]
     if CATEGORY_MEMBERS in changes:

@@ -16,7 +16,7 @@ from cartloom.operators import intake
 from cartloom.operators.changes import CHANGE
 from cartloom.operators.joins import join_null_safe, stack
 from cartloom.plans.refresh import merge_staged, replace_staged
-from cartloom.session import cached, materialize, run_together
+from cartloom.session import Scratch, cached, run_together
 from cartloom.sources.files import write_files
 from cartloom.sources.filesystem import path_exists
 from cartloom.sources.inputs import SCHEMAS
@@ -29,14 +29,15 @@ def save_responses(warehouse: Warehouse, responses: DataFrame, folder: str) -> D
 
     Responses that failed are listed in the table ``intake.failed_responses``.
     """
-    judged = materialize(intake.judge_responses(responses))
-    chosen = intake.responses_to_save(judged)
-    files = chosen.join(responses.select("response_id", "body"), "response_id")
-    saved, _ = run_together(
-        warehouse.spark,
-        lambda: write_files(files, folder),
-        lambda: warehouse.replace(tables.FAILED_RESPONSES, judged.dropna(subset="failure")),
-    )
+    with Scratch(warehouse.spark) as scratch:
+        judged = scratch.materialize(intake.judge_responses(responses))
+        chosen = intake.responses_to_save(judged)
+        files = chosen.join(responses.select("response_id", "body"), "response_id")
+        saved, _ = run_together(
+            warehouse.spark,
+            lambda: write_files(files, folder),
+            lambda: warehouse.replace(tables.FAILED_RESPONSES, judged.dropna(subset="failure")),
+        )
     return saved.select(chosen.columns)
 
 
@@ -92,16 +93,17 @@ def _load_files(
     strict: bool,
     store: Callable[[DataFrame], None],
 ) -> None:
-    converted = materialize(intake.convert_files(files, entity))
-    problems = {
-        tables.unreadable_files(entity): intake.unreadable_files(converted),
-        tables.conversion_failures(entity): intake.conversion_failures(converted),
-    }
-    writes = [partial(warehouse.replace, table, rows) for table, rows in problems.items()]
-    blocking = [str(table) for table, rows in problems.items() if strict and not rows.isEmpty()]
-    if not blocking:
-        writes.append(partial(store, intake.typed_records(converted)))
-    run_together(warehouse.spark, *writes)
+    with Scratch(warehouse.spark) as scratch:
+        converted = scratch.materialize(intake.convert_files(files, entity))
+        problems = {
+            tables.unreadable_files(entity): intake.unreadable_files(converted),
+            tables.conversion_failures(entity): intake.conversion_failures(converted),
+        }
+        writes = [partial(warehouse.replace, table, rows) for table, rows in problems.items()]
+        blocking = [str(table) for table, rows in problems.items() if strict and not rows.isEmpty()]
+        if not blocking:
+            writes.append(partial(store, intake.typed_records(converted)))
+        run_together(warehouse.spark, *writes)
     if blocking:
         raise BadInput(f"the {entity} files have problems, listed in {' and '.join(blocking)}")
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from cartloom.ml import metrics, replies
 from cartloom.ml.model import InterestModel, Settings, fit, holdout_users, scored_users
-from cartloom.operators import business, loads, reports, staging
+from cartloom.operators import loads, reports
 from cartloom.operators.changes import BEFORE
+from cartloom.plans import direct
 from cartloom.plans.data_tests import Verdict
 from cartloom.plans.derivations import Changes, Derivation
-from cartloom.session import materialize, run_together
+from cartloom.session import Scratch, materialize, run_together
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import USER_FEATURES, USER_INTEREST_PREDICTIONS
@@ -35,14 +36,6 @@ SCORING_RUNS = "ml/_scoring_runs"
 PREVIEW_ROWS = 10
 
 
-def features_from_records(landed: loads.Landed) -> DataFrame:
-    """The feature table straight from landed records, without storing the tables in between."""
-    products = staging.stage("products", landed["products"], through="category")
-    lines = business.order_items(staging.stage("carts", landed["carts"]), products)
-    users = staging.stage("users", landed["users"], through="city")
-    return business.user_features(business.user_totals(lines), users)
-
-
 def train_and_save(
     warehouse: Warehouse,
     features: DataFrame,
@@ -107,13 +100,11 @@ def retrain_weekly(warehouse: Warehouse, landed: loads.Landed, weeks: int = 3) -
     if last_day is None:
         return
     days = [last_day - timedelta(weeks=back) for back in reversed(range(weeks))]
-
-    def features_on(day: date) -> DataFrame:
-        return materialize(features_from_records(loads.loaded_through(landed, day)))
-
-    snapshots = run_together(warehouse.spark, *(partial(features_on, day) for day in days))
-    for day, features in zip(days, snapshots):
-        train_and_save(warehouse, features, as_of=day)
+    with Scratch(warehouse.spark) as scratch:
+        known = [direct.features(loads.loaded_through(landed, day)) for day in days]
+        stored = run_together(warehouse.spark, *(partial(scratch.materialize, f) for f in known))
+        for day, features in zip(days, stored, strict=True):
+            train_and_save(warehouse, features, as_of=day)
 
 
 def has_model(warehouse: Warehouse) -> bool:
@@ -131,7 +122,7 @@ def scoring(warehouse: Warehouse) -> Derivation:
     entry = _entry_in_use(warehouse)
     model = _load(warehouse, entry)
 
-    def score_changes(_: Warehouse, changes: Changes) -> DataFrame:
+    def score_changes(_warehouse: Warehouse, changes: Changes, _scratch: Scratch) -> DataFrame:
         return model.score(changes[USER_FEATURES].drop(BEFORE))
 
     edition = entry["folder"] if entry else "untrained"

@@ -19,7 +19,7 @@ from cartloom.operators.checks import exact_total
 from cartloom.operators.joins import stack
 from cartloom.operators.loads import Landed
 from cartloom.plans.derivations import DERIVATIONS, Derivation
-from cartloom.session import materialize
+from cartloom.session import Scratch
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import STAGED, Table
 
@@ -60,9 +60,10 @@ def merge_staged(
     table = STAGED[entity]
     if not warehouse.exists(table):
         return replace_staged(warehouse, entity, records)
-    batch = materialize(staging.stage(entity, records))
-    stored = warehouse.read(table, only=batch.select(*table.keys), bookkeeping=True)
-    warehouse.merge(table, staging.newer_versions(stored, batch, table.keys, whole_files))
+    with Scratch(warehouse.spark) as scratch:
+        batch = scratch.materialize(staging.stage(entity, records))
+        stored = warehouse.read(table, only=batch.select(*table.keys), bookkeeping=True)
+        warehouse.merge(table, staging.newer_versions(stored, batch, table.keys, whole_files))
 
 
 def _write_in_order(
@@ -94,7 +95,8 @@ def _write_in_order(
             awaited = [outcomes[source] for source in inputs if source in outcomes]
             outcomes[table] = pool.submit(attempt, table, awaited, write)
     if errors:
-        raise BuildFailed({str(t): future.result() for t, future in outcomes.items()}) from errors[0]
+        statuses = {str(table): future.result() for table, future in outcomes.items()}
+        raise BuildFailed(statuses) from errors[0]
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -6,18 +6,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators import business, staging
+from cartloom.operators import staging
+from cartloom.plans import direct
 from cartloom.plans.data_tests import Verdict
 from cartloom.session import new_work_folder
-from cartloom.sources.inputs import read_input
+from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, *, publish: bool = True) -> Warehouse:
     """An empty warehouse in the shared folder."""
-    return Warehouse(spark, new_work_folder(spark))
+    return Warehouse(spark, new_work_folder(spark), publish=publish)
 
 
 def staged(spark: SparkSession, folder: str, entity: str, through: str | None = None) -> DataFrame:
@@ -28,18 +29,12 @@ def staged(spark: SparkSession, folder: str, entity: str, through: str | None =
 
 def catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The staged products' titles, prices and categories."""
-    return staged(spark, folder, "products", through="category")
+    return direct.catalogue(read_landed(spark, folder, "products"))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``business.order_items``."""
-    return business.order_items(staged(spark, folder, "carts"), catalogue(spark, folder))
-
-
-def purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``business.user_purchase_summary``."""
-    users = staged(spark, folder, "users", through="last_name")
-    return business.user_purchase_summary(order_lines(spark, folder), users)
+    return direct.order_lines(read_landed(spark, folder, "products", "carts"))
 
 
 def reported(verdict: Verdict, fail: bool) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartloom.ml import metrics
 from cartloom.ml.model import InterestModel, fit, holdout_users, scored_users
 from cartloom.operators import loads, reports
-from cartloom.plans import modelling
+from cartloom.plans import direct, modelling
 from cartloom.queries.common import new_warehouse, reported
 from cartloom.session import materialize, run_together
 from cartloom.sources.inputs import read_landed
@@ -70,14 +70,14 @@ def interest_model_rescore(spark: SparkSession, folder: str, fail: bool = False)
     def train_last_week() -> DataFrame:
         today = loads.last_load_day(landed)
         known = loads.loaded_through(landed, today and today - timedelta(weeks=1))
-        features = materialize(modelling.features_from_records(known))
+        features = materialize(direct.features(known))
         modelling.train_and_save(warehouse, features)
         return features.select("user_id", F.lit(False).alias("is_new"))
 
     earlier_users, _ = run_together(
         spark,
         train_last_week,
-        lambda: warehouse.replace(USER_FEATURES, modelling.features_from_records(landed)),
+        lambda: warehouse.replace(USER_FEATURES, direct.features(landed)),
     )
     modelling.scoring(warehouse).rebuild(warehouse)
     scored = reported(modelling.validate_predictions(warehouse), fail)
@@ -95,7 +95,7 @@ def interest_model_weekly_retrain(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(modelling.features_from_records(read_landed(spark, folder)))
+    return materialize(direct.features(read_landed(spark, folder)))
 
 
 def _scored_holdout(spark: SparkSession, folder: str) -> tuple[InterestModel, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.ml import metrics, replies
 from cartloom.operators import reports
-from cartloom.plans import modelling
+from cartloom.plans import direct, modelling
 from cartloom.queries.common import reported
 from cartloom.sources.inputs import has_input, read_input, read_landed
 from cartloom.sources.literals import literal_rows
@@ -27,31 +27,34 @@ def dashboard_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's last prediction beside the actual favourite; empty if nobody was scored yet."""
     if not has_input(spark, folder, "model_replies"):
         return literal_rows(spark, reports.PREDICTION_REPORT)
-    return reports.prediction_report(_scored(spark, folder))
+    features = direct.features(read_landed(spark, folder))
+    scored = replies.scored_users(read_input(spark, folder, "model_replies"), features)
+    return reports.prediction_report(scored)
 
 
 def prediction_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Users by actual favourite and by the category last predicted for them."""
-    return metrics.confusion_counts(metrics.judgeable(_scored(spark, folder)))
+    return metrics.confusion_counts(_judged(spark, folder))
 
 
 def prediction_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 per category of each user's last prediction."""
-    return metrics.class_metrics(metrics.judgeable(_scored(spark, folder)))
+    return metrics.class_metrics(_judged(spark, folder))
 
 
 def prediction_global_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, macro F1 and log loss of each model version."""
-    scored = metrics.judgeable(_scored(spark, folder, "model_version"))
-    overall = metrics.global_metrics(scored, "model_version")
+    overall = metrics.global_metrics(_judged(spark, folder, "model_version"), "model_version")
     return overall.select("model_version", "user_count", "accuracy", "macro_f1", "log_loss")
 
 
 def prediction_auc_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """How well the probabilities rank each category's own buyers above all other users."""
-    return metrics.auc_by_class(metrics.judgeable(_scored(spark, folder)))
+    return metrics.auc_by_class(_judged(spark, folder))
 
 
-def _scored(spark: SparkSession, folder: str, *by: str) -> DataFrame:
-    features = modelling.features_from_records(read_landed(spark, folder))
-    return replies.scored_users(read_input(spark, folder, "model_replies"), features, *by)
+def _judged(spark: SparkSession, folder: str, *by: str) -> DataFrame:
+    """The users with both a favourite and a class in their last reply."""
+    favorites = direct.labels(read_landed(spark, folder))
+    scored = replies.scored_users(read_input(spark, folder, "model_replies"), favorites, *by)
+    return metrics.judgeable(scored)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators import business, checks, loads, monitors, ownership, staging
-from cartloom.plans import data_tests, monitoring, refresh
+from cartloom.operators import checks, loads, monitors, ownership
+from cartloom.plans import data_tests, direct, monitoring, refresh
 from cartloom.queries.common import new_warehouse, order_lines, reported, staged
 from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
@@ -14,7 +14,7 @@ from cartloom.tables import INCIDENTS, STAGED
 
 def data_test_suite(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
     """Build the tables and run the twenty checks; with ``fail``, raise if any test fails."""
-    return reported(data_tests.run_data_tests(_built(spark, folder)), fail)
+    return reported(data_tests.run_data_tests(_built(spark, folder, publish=True)), fail)
 
 
 def check_not_null_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +43,8 @@ def compare_table_builds(spark: SparkSession, folder: str) -> DataFrame:
     """How today's order lines differ from yesterday's in user, category and quantity."""
     landed = read_landed(spark, folder, "products", "carts")
     earlier = loads.loaded_before(landed, loads.last_load_day(landed))
-    expected = business.order_items(
-        staging.stage("carts", earlier["carts"]),
-        staging.stage("products", earlier["products"], through="category"),
-    )
     columns = ["user_id", "category", "quantity"]
-    return checks.compare_rows(expected, order_lines(spark, folder), columns)
+    return checks.compare_rows(direct.order_lines(earlier), direct.order_lines(landed), columns)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +86,7 @@ def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(INCIDENTS)
 
 
-def _built(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = new_warehouse(spark)
+def _built(spark: SparkSession, folder: str, *, publish: bool = False) -> Warehouse:
+    warehouse = new_warehouse(spark, publish=publish)
     refresh.full_refresh(warehouse, read_landed(spark, folder))
     return warehouse

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators import business, categories, history, reports, sketches
-from cartloom.queries.common import catalogue, new_warehouse, order_lines, purchase_summary, staged
-from cartloom.sources.inputs import read_input
+from cartloom.plans import direct
+from cartloom.queries.common import catalogue, new_warehouse, order_lines, staged
+from cartloom.sources.inputs import read_input, read_landed
 from cartloom.tables import DAILY_CATEGORY_REACH
 
 
@@ -22,7 +23,7 @@ def dashboard_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers who spent most."""
-    return reports.top_customers(purchase_summary(spark, folder))
+    return reports.top_customers(direct.purchase_summary(read_landed(spark, folder)))
 
 
 def category_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of spend for each favourite category."""
-    return sketches.spend_quantiles(business.user_totals(order_lines(spark, folder)))
+    return sketches.spend_quantiles(business.user_spend(order_lines(spark, folder)))
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:

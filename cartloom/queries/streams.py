@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import tables
 from cartloom.operators import reports
-from cartloom.plans import modelling, refresh
+from cartloom.plans import direct, modelling, refresh
 from cartloom.plans.derivations import Derivation, leading_to
 from cartloom.queries.common import new_warehouse
 from cartloom.session import materialize, run_together
@@ -72,7 +72,7 @@ def stream_cart_owner_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_interest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model, then keep features and predictions in step with the arriving carts."""
     warehouse = new_warehouse(spark)
-    features = modelling.features_from_records(read_landed(spark, folder))
+    features = direct.features(read_landed(spark, folder))
     fixed = read_landed(spark, folder, "products", "users")
     run_together(
         spark,

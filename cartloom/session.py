@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Landed JSON files are small, so a task should take hundreds of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,17 +57,41 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/cartloom-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a new Parquet folder, which is removed when the application ends.
+class Scratch:
+    """A new work folder for intermediate results, which outlive any executor.
 
-    The folder outlives any executor. Unlike a checkpoint it also tells the planner the rows' real
-    size, so a small result is broadcast before the other side of a join has been shuffled.
+    As a context manager it removes that folder when its block ends, so that a stream leaves nothing
+    behind batch after batch. Otherwise the folder goes when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_work_folder(spark)
-    rows.write.parquet(folder)
-    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_work_folder(spark)
+        self._files = file_system(spark, self._folder)
+        self._path = hadoop_path(spark, self._folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into Parquet files, and read them from there.
+
+        Unlike a checkpoint this also tells the planner the rows' real size, so a small result is
+        broadcast before the other side of a join has been shuffled.
+        """
+        location = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        self._files.deleteOnExit(self._path)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.materialize`` for rows that are needed until the application ends."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 @contextmanager

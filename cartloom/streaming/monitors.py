@@ -1,67 +1,36 @@
-"""Watching the carts as they arrive. Neither monitor drops a row for being late."""
+"""Watching the carts as they arrive.
 
-from __future__ import annotations
+No row is ever dropped for being late, so what a monitor has seen can never expire. It is therefore
+kept in a table, of which a batch reads only its own span, and not in the executors' memory.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.operators import monitors, ownership
-from cartloom.operators.changes import winning_changes
 from cartloom.plans.derivations import Derivation
-from cartloom.session import materialize
 from cartloom.sources.warehouse import Warehouse
-from cartloom.streaming import runner
+from cartloom.streaming.aggregates import RunningAggregate
 from cartloom.tables import CART_OWNER_ALERTS, CART_SIGHTINGS, DAILY_ARRIVALS, FILE_ARRIVALS
 
-_DAILY_ARRIVALS = Derivation(DAILY_ARRIVALS, (FILE_ARRIVALS,), monitors.daily_arrivals)
-_OWNER_ALERTS = Derivation(CART_OWNER_ALERTS, (CART_SIGHTINGS,), ownership.owner_alerts)
-
 
 def count_arrivals(
     warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``monitoring.daily_arrivals``: files, records and late records per load day.
-
-    The stream's state is one counter per file and day. It emits running totals, not increments,
-    so storing a batch twice does no harm.
-    """
-
-    def store(counts: DataFrame, _: int) -> None:
-        _absorb(warehouse, _DAILY_ARRIVALS, counts, lambda old: F.col("records") > old["records"])
-
-    counts = monitors.file_arrivals(records).writeStream.outputMode("update")
-    return runner.start(counts.foreachBatch(store), warehouse, "arrivals", every)
+    """Keep ``monitoring.daily_arrivals``: files, records and late records per load day."""
+    report = Derivation(DAILY_ARRIVALS, (FILE_ARRIVALS,), monitors.daily_arrivals)
+    arrivals = RunningAggregate(FILE_ARRIVALS, monitors.file_arrivals, {"records": F.sum}, report)
+    return arrivals.follow(warehouse, records, every)
 
 
 def alert_on_second_owners(
     warehouse: Warehouse, cart_records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``monitoring.cart_owner_alerts``: one row per cart that has had several users.
-
-    Any cart can get a second user at any time, so the sightings never expire. They are kept in a
-    table rather than in the executors' state stores.
-    """
-
-    def store(batch: DataFrame, _: int) -> None:
-        seen = ownership.first_sightings(batch)
-        _absorb(warehouse, _OWNER_ALERTS, seen, lambda old: F.col("first_seen") < old["first_seen"])
-
-    return runner.start(cart_records.writeStream.foreachBatch(store), warehouse, "owners", every)
-
-
-def _absorb(
-    warehouse: Warehouse, report: Derivation, rows: DataFrame, beats: Callable[[Column], Column]
-) -> None:
-    """Merge rows into the report's one input table, then update the report where they touch it."""
-    (table,) = report.inputs
-    report.catch_up(warehouse)
-    if warehouse.exists(table):
-        rows = materialize(rows)
-        stored = warehouse.read(table, only=rows.select(*table.keys))
-        warehouse.merge(table, winning_changes(stored, rows, table.keys, beats))
-    else:
-        warehouse.replace(table, rows)
-    report.catch_up(warehouse)
+    """Keep ``monitoring.cart_owner_alerts``: one row per cart that has had several users."""
+    report = Derivation(CART_OWNER_ALERTS, (CART_SIGHTINGS,), ownership.owner_alerts)
+    earliest = {"first_seen": F.min}
+    sightings = RunningAggregate(CART_SIGHTINGS, ownership.first_sightings, earliest, report)
+    return sightings.follow(warehouse, cart_records, every)

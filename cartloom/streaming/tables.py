@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartloom.operators.joins import stack
 from cartloom.plans.derivations import Derivation
 from cartloom.plans.refresh import apply_batch
-from cartloom.session import materialize
+from cartloom.session import Scratch
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import runner
 
@@ -34,10 +34,10 @@ def keep_tables_current(
     entities, derived = sorted(streams), list(derived)
 
     def merge(batch: DataFrame, _: int) -> None:
-        if len(entities) > 1:
-            batch = materialize(batch)
-        landed = {e: batch.where(F.col(e).isNotNull()).select(f"{e}.*") for e in entities}
-        apply_batch(warehouse, landed, derived)
+        with Scratch(warehouse.spark) as scratch:
+            rows = scratch.materialize(batch) if len(entities) > 1 else batch
+            landed = {e: rows.where(F.col(e).isNotNull()).select(f"{e}.*") for e in entities}
+            apply_batch(warehouse, landed, derived)
 
     records = stack(streams[e].select(F.struct("*").alias(e)) for e in entities)
     name = "tables-" + "-".join(entities)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartloom import tables
 from cartloom.ml.model import scored_users
-from cartloom.plans import modelling
+from cartloom.plans import direct, modelling
 from cartloom.plans.derivations import DERIVATIONS, leading_to
 from cartloom.plans.refresh import full_refresh
 from cartloom.session import materialize
@@ -96,7 +96,7 @@ def test_files_are_ingested_once_even_if_a_batch_is_replayed(spark, warehouse, i
 
 def test_streamed_predictions_equal_scoring_in_one_batch(spark, warehouse, inbox, odd_folder):
     landed = read_landed(spark, str(odd_folder))
-    modelling.train_and_save(warehouse, materialize(modelling.features_from_records(landed)))
+    modelling.train_and_save(warehouse, materialize(direct.features(landed)))
     full_refresh(warehouse, {entity: landed[entity] for entity in ("products", "users")}, ())
     derived = [*leading_to(tables.USER_FEATURES), modelling.scoring(warehouse)]
 

@@ -10,21 +10,25 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from cartloom import tables
-from cartloom.errors import CartloomError, NotStored
+from cartloom.errors import BadInput, CartloomError, NotStored
 from cartloom.operators import loads
-from cartloom.plans import dashboard, modelling, monitoring, refresh
+from cartloom.plans import dashboard, landing, modelling, monitoring, refresh
 from cartloom.plans.daily import DailyRun
 from cartloom.plans.data_tests import run_data_tests
 from cartloom.plans.derivations import DERIVATIONS
 from cartloom.queries.catalog import all_queries
 from cartloom.session import build_session
+from cartloom.sources.files import read_files, stream_files
+from cartloom.sources.filesystem import path_exists
 from cartloom.sources.inputs import read_input, read_landed, stream_input
 from cartloom.sources.warehouse import Warehouse
+from cartloom.streaming import ingest, monitors
 from cartloom.streaming.tables import keep_tables_current
 
 log = logging.getLogger("cartloom")
 
 SHOWN_ROWS = 25
+WATCHERS = {"arrivals": monitors.count_arrivals, "owners": monitors.alert_on_second_owners}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -75,6 +79,22 @@ def _daily(options: argparse.Namespace) -> None:
         job.task_log().show(SHOWN_ROWS, truncate=60)
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Copy a folder of fetched JSON files into the landing area, by entity."""
+    files = read_files(build_session(), _existing(options.files))
+    routed = landing.route_files(files, options.landing).groupBy("entity")
+    routed.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).show(SHOWN_ROWS)
+
+
+def _build(options: argparse.Namespace) -> None:
+    """Rebuild all tables from the JSON files in the landing area."""
+    warehouse = _warehouse(options)
+    _existing(f"{options.landing}/raw")
+    landing.stage_landing_area(warehouse, options.landing, options.strict)
+    refresh.full_refresh(warehouse, landed={})
+    refresh.control_totals(warehouse).show(truncate=False)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild all tables from the landed records."""
     warehouse = _warehouse(options)
@@ -101,6 +121,20 @@ def _stream(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Append the records of arriving JSON files to the raw layer, each once."""
+    warehouse = _warehouse(options)
+    files = stream_files(warehouse.spark, _existing(options.files))
+    ingest.ingest_files(warehouse, files, options.every).awaitTermination()
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Count the arriving carts, or raise alerts for those seen with a second user."""
+    warehouse = _warehouse(options)
+    carts = stream_input(warehouse.spark, options.input, "raw_carts")
+    WATCHERS[options.subject](warehouse, carts, options.every).awaitTermination()
+
+
 def _test(options: argparse.Namespace) -> None:
     """Run the data tests."""
     verdict = run_data_tests(_warehouse(options))
@@ -139,6 +173,30 @@ def _dashboard(options: argparse.Namespace) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL query over the stored tables, such as business.order_items."""
+    warehouse = _warehouse(options)
+    for table in filter(warehouse.exists, tables.ALL_TABLES):
+        warehouse.register(table)
+    warehouse.spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold merged changes into the tables, and list the folders that no table needs any more."""
+    warehouse = _warehouse(options)
+    for table in filter(warehouse.exists, tables.ALL_TABLES):
+        warehouse.compact(table)
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
+def _existing(folder: str) -> str:
+    """A mistyped folder must not pass for an empty one and so empty the tables."""
+    if not path_exists(build_session(), folder):
+        raise BadInput(f"there is no folder {folder}")
+    return folder
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
@@ -150,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         "input": "the folder with the input tables",
         "warehouse": "the root folder of the tables",
         "landing": "the root folder of the raw JSON files",
+        "files": "a folder of fetched JSON files",
     }
 
     def command(run, *needed_folders: str) -> argparse.ArgumentParser:
@@ -168,20 +227,27 @@ def _parser() -> argparse.ArgumentParser:
     daily = command(_daily, "input", "warehouse", "landing")
     daily.add_argument("--day", required=True, type=date.fromisoformat, help="the day of the pull")
     daily.add_argument("--scoring", action="store_true", help="score users if the tests pass")
-    daily.add_argument("--strict", action="store_true", help="fail on bad files and values")
     daily.add_argument("--incremental", action="store_true", help="read only this day's files")
     daily.add_argument("--retry-delay", type=float, default=300, help="seconds before the retry")
 
+    command(_land, "files", "landing")
+    for staging in (daily, command(_build, "landing", "warehouse")):
+        staging.add_argument("--strict", action="store_true", help="fail on bad files and values")
+
     full = command(_refresh, "input", "warehouse")
     full.add_argument("--through", type=date.fromisoformat, help="ignore later load days")
 
     load = command(_load, "input", "warehouse")
     load.add_argument("--day", required=True, type=date.fromisoformat, help="the load day")
 
-    stream = command(_stream, "input", "warehouse")
-    stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    streams = [command(_stream, "input", "warehouse"), command(_ingest, "files", "warehouse")]
+    watch = command(_watch, "input", "warehouse")
+    watch.add_argument("subject", choices=WATCHERS)
+    for stream in (*streams, watch):
+        stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
 
     command(_monitor, "input", "warehouse")
-    for run in (_test, _train, _score, _dashboard):
+    for run in (_test, _train, _score, _dashboard, _compact):
         command(run, "warehouse")
+    command(_sql, "warehouse").add_argument("statement")
     return parser

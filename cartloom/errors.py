@@ -6,7 +6,7 @@ class CartloomError(Exception):
 
 
 class BadInput(CartloomError):
-    """Strict staging met an unreadable file or a value that does not convert."""
+    """The data is unfit for the job, as when strict staging meets an unreadable file."""
 
 
 class BuildFailed(CartloomError):

@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.errors import BadInput
 from cartloom.operators.joins import join_null_safe
 from cartloom.session import cached, materialize
 
@@ -31,6 +32,8 @@ NUMBERS = (
     "unique_categories_bought",
 )
 HOLDOUT_EVERY = 5
+# The labels are part of every task's plan and of every tree node, so their number is checked.
+MAX_LABELS = 500
 PREDICTION = "struct<class:string,probability:map<string,double>>"
 
 _USERS_PER_TASK = 250_000
@@ -112,7 +115,9 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
     on the training users alone, not on the cluster or on how the table is split into files.
     """
     training = training_users(features)
-    label_counts = dict(training.groupBy(LABEL).count().collect())
+    label_counts = dict(training.groupBy(LABEL).count().take(MAX_LABELS + 1))
+    if len(label_counts) > MAX_LABELS:
+        raise BadInput(f"the users have over {MAX_LABELS} different favourites; clean them first")
     if not label_counts:
         return InterestModel()
     labels = sorted(label_counts)

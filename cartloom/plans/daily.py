@@ -21,6 +21,7 @@ from cartloom.plans.data_tests import run_data_tests
 from cartloom.plans.refresh import apply_batch, full_refresh
 from cartloom.session import run_together
 from cartloom.sources.files import read_files
+from cartloom.sources.filesystem import names_in
 from cartloom.sources.journal import Journal
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
@@ -35,9 +36,8 @@ ATTEMPTS = 2
 class DailyRun:
     """One day's run over that day's responses from the shop's service.
 
-    With ``incremental``, only this run's files are read and merged into the stored tables. The
-    tables end up the same as when they are rebuilt from the whole landing area, provided that every
-    earlier run got through staging.
+    With ``incremental``, the stored tables take in only the files of this run and of earlier runs
+    that stopped before staging, and end up as a rebuild from the whole landing area leaves them.
     """
 
     warehouse: Warehouse
@@ -91,15 +91,25 @@ class DailyRun:
 
     def fetch(self) -> None:
         """Save the good responses as files in a folder of this run's own."""
-        landing.save_responses(self.warehouse, self.responses, self._fetched)
+        landing.save_responses(self.warehouse, self.responses, self._fetched_by(self.run_id))
 
     def land(self) -> None:
         """Copy this run's files to their entities' folders."""
-        landing.route_files(read_files(self.warehouse.spark, self._fetched), self.landing_root)
+        files = read_files(self.warehouse.spark, self._fetched_by(self.run_id))
+        landing.route_files(files, self.landing_root)
 
     def build_staging(self) -> None:
         """Bring the staged tables up to date with the landed files."""
-        run_together(self.warehouse.spark, *(partial(self._stage, entity) for entity in ENTITIES))
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        progress = warehouse.journal("monitoring/_staged_runs")
+        runs = names_in(spark, self._fetched_by(""))
+        if self.incremental and all(map(warehouse.exists, STAGED.values())):
+            staged = set((progress.latest() or {"runs": []})["runs"]) - {self.run_id}
+            folders = [self._fetched_by(run_id) for run_id in runs if run_id not in staged]
+            run_together(spark, *(partial(self._merge, entity, folders) for entity in ENTITIES))
+        else:
+            landing.stage_landing_area(warehouse, self.landing_root, self.strict)
+        progress.append({"runs": runs})
 
     def build_business(self) -> None:
         """Bring the business and feature tables up to date with the staged ones."""
@@ -120,22 +130,16 @@ class DailyRun:
         """Fail if no prediction has a class."""
         modelling.validate_predictions(self.warehouse).raise_if_failed()
 
-    @property
-    def _fetched(self) -> str:
-        return f"{self.landing_root}/fetched/{self.run_id}"
+    def _fetched_by(self, run_id: str) -> str:
+        return f"{self.landing_root}/fetched/{run_id}"
 
     @property
     def _journal(self) -> Journal:
         return self.warehouse.journal(f"monitoring/_runs/{self.run_id}")
 
-    def _stage(self, entity: str) -> None:
-        warehouse = self.warehouse
-        if self.incremental and warehouse.exists(STAGED[entity]):
-            files = read_files(warehouse.spark, self._fetched, f"{entity}_*")
-            landing.merge_files(warehouse, entity, files, self.strict)
-        else:
-            files = read_files(warehouse.spark, f"{self.landing_root}/raw/{entity}")
-            landing.stage_files(warehouse, entity, files, self.strict)
+    def _merge(self, entity: str, folders: list[str]) -> None:
+        files = read_files(self.warehouse.spark, *folders, pattern=f"{entity}_*")
+        landing.merge_files(self.warehouse, entity, files, self.strict)
 
     def _attempt(self, name: str, task: Callable[[], object]) -> None:
         for attempt in range(1, ATTEMPTS + 1):

@@ -17,7 +17,7 @@ from cartloom.operators.changes import CHANGE
 from cartloom.operators.joins import join_null_safe, stack
 from cartloom.plans.refresh import merge_staged, replace_staged
 from cartloom.session import Scratch, cached, run_together
-from cartloom.sources.files import write_files
+from cartloom.sources.files import read_files, write_files
 from cartloom.sources.filesystem import path_exists
 from cartloom.sources.inputs import SCHEMAS
 from cartloom.sources.literals import literal_rows
@@ -67,6 +67,16 @@ def stage_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: boo
     _load_files(warehouse, entity, files, strict, partial(replace_staged, warehouse, entity))
 
 
+def stage_landing_area(warehouse: Warehouse, landing: str, strict: bool = False) -> None:
+    """``stage_files`` for all three entities, from everything under ``<landing>/raw/<entity>/``."""
+
+    def stage(entity: str) -> None:
+        files = read_files(warehouse.spark, f"{landing}/raw/{entity}")
+        stage_files(warehouse, entity, files, strict)
+
+    run_together(warehouse.spark, *(partial(stage, entity) for entity in tables.ENTITIES))
+
+
 def merge_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: bool = False) -> None:
     """Merge JSON files into the staged table, treating bad input as ``stage_files`` does."""
     merge = partial(merge_staged, warehouse, entity, whole_files=True)

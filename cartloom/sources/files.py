@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from cartloom.session import materialize
 from cartloom.sources.filesystem import file_system, hadoop_path, path_exists, qualified_uri
+from cartloom.sources.inputs import file_stream
 from cartloom.sources.literals import literal_rows
 
 UPLOADS_PER_TASK = 8
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Characters that cannot be part of a name on every file system. The percent sign comes first
 # because it starts the escapes of the others.
 _ESCAPED = "%/\\:\0"
@@ -72,15 +75,28 @@ def write_files(files: DataFrame, root: str, folder: str | None = None) -> DataF
     return materialize(placed.mapInArrow(write, manifest))
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files in a folder; no rows if it is missing. Spark skips hidden and zero-byte files."""
-    if not path_exists(spark, folder):
+def read_files(spark: SparkSession, *folders: str, pattern: str = "*") -> DataFrame:
+    """The files in those of the folders that exist. Spark skips hidden and zero-byte files."""
+    present = [folder for folder in folders if path_exists(spark, folder)]
+    if not present:
         return literal_rows(spark, "file_name string, body string")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present)
+    return files.select(*_name_and_body())
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The files that a folder has and gets, each with the UTC time at which it was saved."""
+    files = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(folder)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    saved_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    return files.select(*_name_and_body(), saved_at.alias("saved_at"))
+
+
+def _name_and_body() -> list[Column]:
+    return [
         _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("content").cast("string").alias("body"),
-    )
+    ]
 
 
 def _escape(name: Column) -> Column:

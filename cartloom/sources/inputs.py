@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartloom.sources.filesystem import path_exists
 from cartloom.tables import ENTITIES
@@ -72,6 +73,15 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One input table as a stream of the Parquet files that it has and gets."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes every one, however old its modification time is.
+
+    By default Spark ignores a file that is over a week older than the newest it has seen.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)

@@ -44,7 +44,9 @@ FILES_TO_ARCHIVE = Table("intake", "files_to_archive", ("entity", "source_file")
 
 CHECK_RESULTS = Table("monitoring", "check_results", ("table_name", "column_name", "check_name"))
 INCIDENTS = Table("monitoring", "incidents", ("monitor", "subject", "first_day"))
-FILE_ARRIVALS = Table("monitoring", "file_arrivals", ("load_day", "source_file"))
+FILE_ARRIVALS = Table(
+    "monitoring", "file_arrivals", ("load_day", "source_file"), sorted_by="load_day"
+)
 DAILY_ARRIVALS = Table("monitoring", "daily_arrivals", ("load_day",))
 CART_SIGHTINGS = Table("monitoring", "cart_sightings", ("cart_id", "user_id"), sorted_by="cart_id")
 CART_OWNER_ALERTS = Table("monitoring", "cart_owner_alerts", ("cart_id",))
@@ -71,3 +73,23 @@ def unreadable_files(entity: str) -> Table:
 def conversion_failures(entity: str) -> Table:
     """Where staging reports the entity's values that do not fit their column."""
     return Table("intake", f"{entity}_conversion_failures", ("file_name", "record_index", "field"))
+
+
+ALL_TABLES = (
+    *CORE_TABLES,
+    CATEGORY_MEMBERS,
+    DAILY_CATEGORY_REACH,
+    USER_INTEREST_PREDICTIONS,
+    FAILED_RESPONSES,
+    QUARANTINED_FILES,
+    ACCEPTED_FILES,
+    FILES_TO_ARCHIVE,
+    *map(unreadable_files, ENTITIES),
+    *map(conversion_failures, ENTITIES),
+    CHECK_RESULTS,
+    INCIDENTS,
+    FILE_ARRIVALS,
+    DAILY_ARRIVALS,
+    CART_SIGHTINGS,
+    CART_OWNER_ALERTS,
+)

@@ -1,11 +1,34 @@
+import json
+import os
+from datetime import datetime, timezone
+
+from cartloom import tables
 from cartloom.cli import main
 from cartloom.sources.warehouse import Warehouse
-from tests.helpers import assert_same, assert_tables_as_stated, stated
+from cartloom.streaming import ingest
+from tests.helpers import assert_same, assert_tables_as_stated, stated, tuples
+from tests.odd_shop import SKIPPED_TIME
+
+# One pull of a shop that is made up for the tests.
+PULL = {
+    "products": [{"id": 1, "price": 2.5, "category": "toys"}],
+    "users": [{"id": 7, "name": {"firstname": "Ann", "lastname": "Lee"}}],
+    "carts": [{"id": 3, "userId": 7, "products": [{"productId": 1, "quantity": 3}]}],
+}
+
+
+def save(folder, entity, saved_at=SKIPPED_TIME):
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{entity}_20260312_120000.json"
+    path.write_text(json.dumps(PULL[entity], indent=2))
+    seconds = saved_at.replace(tzinfo=timezone.utc).timestamp()
+    os.utime(path, (seconds, seconds))
 
 
 def test_a_query_is_written_where_asked(spark, odd_folder, tmp_path):
     output = str(tmp_path / "history")
-    assert main(["query", "product_price_history", f"--input={odd_folder}", "--output", output]) == 0
+    command = ["query", "product_price_history", f"--input={odd_folder}", f"--output={output}"]
+    assert main(command) == 0
     assert_same(spark.read.parquet(output), stated(odd_folder, "product_price_history"))
 
 
@@ -20,3 +43,32 @@ def test_the_jobs_build_on_each_other_and_report_failures(spark, odd_folder, tmp
     for command in (["train"], ["score"], ["monitor", source], ["dashboard"]):
         assert main([*command, target]) == 0
     assert "predicted_category" in capsys.readouterr().out
+    assert main(["compact", target]) == 0
+    assert "order_items/snapshot-" in capsys.readouterr().out
+    assert_tables_as_stated(Warehouse(spark, str(tmp_path)), odd_folder)
+
+
+def test_a_folder_of_json_files_becomes_tables_for_sql(spark, tmp_path, capsys):
+    for entity in PULL:
+        save(tmp_path / "files", entity)
+    area, target = f"--landing={tmp_path}/landing", f"--warehouse={tmp_path}/tables"
+    assert main(["build", area, target]) == 1
+    assert main(["land", f"--files={tmp_path}/files", area]) == 0
+    assert main(["build", area, target, "--strict"]) == 0
+    question = "select full_name || ': ' || total_spend from business.user_purchase_summary"
+    assert main(["sql", target, question]) == 0
+    assert "Ann Lee: 7.5" in capsys.readouterr().out
+
+
+def test_a_file_is_ingested_however_long_ago_it_was_saved(spark, warehouse, tmp_path):
+    arrivals = {"carts": SKIPPED_TIME, "users": datetime(2020, 1, 1)}
+    for entity, saved_at in arrivals.items():
+        save(tmp_path / "files", entity, saved_at)
+        assert main(["ingest", f"--files={tmp_path}/files", f"--warehouse={warehouse.root}"]) == 0
+    assert dict(tuples(ingest.raw_records(warehouse), "entity", "loaded_at")) == arrivals
+
+
+def test_watching_the_arrivals(spark, warehouse, odd_folder):
+    folders = f"--input={odd_folder}", f"--warehouse={warehouse.root}"
+    assert main(["watch", "arrivals", *folders]) == 0
+    assert_same(warehouse.read(tables.DAILY_ARRIVALS), stated(odd_folder, "stream_volume_monitor"))

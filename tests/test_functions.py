@@ -23,6 +23,9 @@ def test_money_equals_decimal_arithmetic(spark):
     dice, exact = random.Random(3), Context(prec=60)
     prices = [1.005, -1.005, 2.675, 0.1 + 0.2, 1.0049999999999997, 0.004999, 99999999.995, 0.0]
     cases = [(price, 1, 1) for price in prices] + [(0.015, 10**12 + 1, 3), (0.01, 1, 2)]
+    # On both sides of the limits within which whole millionths are exact.
+    cases += [(999999999.999999, 3, 1), (1000000000.005, 1, 1), (1e-6, 5000, 1), (1e-7, 50000, 1)]
+    cases += [(5000.125, 2 * 10**9 + 1, 1)]
     cases += [
         (dice.randrange(-5000, 5000) / 1000, dice.randrange(-3, 9), dice.randrange(1, 9))
         for _ in range(500)

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.errors import ChecksFailed
+from cartloom.errors import BadInput, ChecksFailed
 from cartloom.ml import metrics, model
 from cartloom.plans import modelling
 from cartloom.queries.catalog import all_queries
@@ -147,6 +147,12 @@ def test_one_label_is_always_predicted_and_none_never(spark):
     assert predictions(nobody, features) == [(1, None, None), (5, None, None)]
 
 
+def test_too_many_labels_are_refused_rather_than_dropped(spark):
+    features = buyers(spark, [(n, 1.0, f"label {n}", None) for n in range(2 * model.MAX_LABELS)])
+    with pytest.raises(BadInput):
+        model.fit(features)
+
+
 def test_the_saved_model_outlives_failed_fits_until_a_new_one_replaces_it(spark, warehouse):
     features = two_tastes(spark)
     warehouse.replace(USER_FEATURES, features)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom import tables
 from cartloom.errors import BadInput, CartloomError, NotStored
+from cartloom.ml.evaluation import Evaluation
 from cartloom.operators import loads
 from cartloom.plans import dashboard, landing, modelling, monitoring, refresh
 from cartloom.plans.daily import DailyRun
-from cartloom.plans.data_tests import run_data_tests
+from cartloom.plans.data_tests import run_advisory_checks, run_data_tests
 from cartloom.plans.derivations import DERIVATIONS
 from cartloom.queries.catalog import all_queries
 from cartloom.session import build_session
@@ -136,9 +138,10 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _test(options: argparse.Namespace) -> None:
-    """Run the data tests."""
-    verdict = run_data_tests(_warehouse(options))
-    verdict.results.show(SHOWN_ROWS, truncate=False)
+    """Run the data tests, and the advisory checks that never fail the job."""
+    warehouse = _warehouse(options)
+    verdict = run_data_tests(warehouse)
+    _show({"data tests": verdict.results, "advisory checks": run_advisory_checks(warehouse)})
     verdict.raise_if_failed()
 
 
@@ -157,20 +160,30 @@ def _train(options: argparse.Namespace) -> None:
     modelling.training_log(warehouse).orderBy(F.desc("trained_at")).show(SHOWN_ROWS)
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    """Show the saved model's quality on today's held-out users, and what it relies on."""
+    warehouse = _warehouse_with_model(options)
+    evaluation = Evaluation(modelling.load_model(warehouse), warehouse.read(tables.USER_FEATURES))
+    _show(
+        {
+            "overall": evaluation.overall(),
+            "by class": evaluation.by_class().orderBy(F.desc("support")),
+            "confusion matrix": evaluation.confusion_matrix().orderBy(F.desc("user_count")),
+            "importances": evaluation.importances(),
+        }
+    )
+
+
 def _score(options: argparse.Namespace) -> None:
     """Score the users whose features or model changed, and validate the predictions."""
-    warehouse = _warehouse(options)
-    if not modelling.has_model(warehouse):
-        raise NotStored(f"no model has been trained under {warehouse.root}")
+    warehouse = _warehouse_with_model(options)
     modelling.scoring(warehouse).catch_up(warehouse)
     modelling.validate_predictions(warehouse).raise_if_failed()
 
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Show the dashboard's panels."""
-    for name, rows in dashboard.panels(_warehouse(options)).items():
-        print(name)
-        rows.show(SHOWN_ROWS, truncate=False)
+    _show(dashboard.panels(_warehouse(options)))
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -201,6 +214,19 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _warehouse_with_model(options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(options)
+    if not modelling.has_model(warehouse):
+        raise NotStored(f"no model has been trained under {warehouse.root}")
+    return warehouse
+
+
+def _show(sections: Mapping[str, DataFrame]) -> None:
+    for title, rows in sections.items():
+        print(title)
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartloom", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -247,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
 
     command(_monitor, "input", "warehouse")
-    for run in (_test, _train, _score, _dashboard, _compact):
+    for run in (_test, _train, _evaluate, _score, _dashboard, _compact):
         command(run, "warehouse")
     command(_sql, "warehouse").add_argument("statement")
     return parser

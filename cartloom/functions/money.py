@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,0)"
 _PER_DOLLAR = Decimal(10**18)
-_PER_CENT = Decimal(10**16)
+_PER_HALF_CENT = Decimal(5 * 10**15)
 _PER_MILLIONTH = Decimal(10**12)
 
 
@@ -56,29 +56,31 @@ def to_dollars(exact: Column) -> Column:
     return F.concat(exact.cast("string"), F.lit("E-18")).cast("double")
 
 
-def cents(exact: Column, per: Column | None = None) -> Column:
-    """An amount, optionally divided by a count, in whole cents rounded half away from zero.
+def rounded(exact: Column, per: Column | None = None) -> Column:
+    """An amount, optionally divided by a count, as dollars rounded half away from zero to cents.
 
     The division is done in integers, so the result is rounded once. A count of 0 gives null.
     """
-    divisor = F.lit(_PER_CENT)
-    if per is not None:
-        divisor = divisor * F.when(per != 0, per)
-    half_cents = F.call_function("div", exact * 2, divisor)
-    return half_cents - F.call_function("div", half_cents, F.lit(2))
+    return _cents(_half_cents(exact), per) / 100
 
 
-def from_cents(whole_cents: Column) -> Column:
-    """The amount of a whole number of cents."""
-    return whole_cents * F.lit(_PER_CENT)
-
-
-def rounded(exact: Column, per: Column | None = None) -> Column:
-    """An amount, optionally divided by a count, as dollars rounded to cents."""
-    return cents(exact, per) / 100
+def rounded_twice(exact: Column, per: Column) -> Column:
+    """As ``rounded``, but the amount is rounded to cents before the division as well."""
+    return _cents(_cents(_half_cents(exact)) * 2, per) / 100
 
 
 def label(exact: Column) -> Column:
     """An amount for display, such as ``$1,234.50`` or ``$-7.00``."""
-    dollars = cents(exact).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+    dollars = _cents(_half_cents(exact)).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
     return F.concat(F.lit("$"), F.format_number(dollars, 2))
+
+
+def _half_cents(exact: Column) -> Column:
+    """The only wide division, which Spark computes once for all figures of the same amount."""
+    return F.call_function("div", exact, F.lit(_PER_HALF_CENT))
+
+
+def _cents(half_cents: Column, per: Column | None = None) -> Column:
+    if per is not None:
+        half_cents = F.call_function("div", half_cents, F.when(per != 0, per))
+    return half_cents - F.call_function("div", half_cents, F.lit(2))

@@ -64,6 +64,22 @@ def global_metrics(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, *by: str) -> DataFrame:
+    """Claimed against real accuracy, for each tenth of the range of ``prediction_confidence``."""
+    confidence = F.col("prediction_confidence")
+    tenth = (F.least(F.floor(confidence * 10), F.lit(9)) / 10).alias("confidence_from")
+    right = F.count_if(F.col("actual_category") == F.col("predicted_category"))
+    return (
+        scored.where(confidence.between(0, 1))
+        .groupBy(*by, tenth)
+        .agg(
+            F.count("*").alias("user_count"),
+            F.avg(confidence).alias("mean_confidence"),
+            (right / F.count("*")).alias("accuracy"),
+        )
+    )
+
+
 def _mentions(scored: DataFrame, *by: str) -> DataFrame:
     """Each user once under the actual category and once under the predicted one."""
     actual, predicted = map(F.col, _PAIR)

@@ -95,14 +95,13 @@ def user_totals(lines: DataFrame) -> DataFrame:
     spend after it has been rounded to cents.
     """
     spend = F.col("amount")
-    rounded_spend = money.from_cents(money.cents(spend))
     return totals_with_favorite(lines, "user_id", {"total_orders": "cart_id"}).select(
         "user_id",
         "total_orders",
         F.col("lines").alias("total_items_purchased"),
         money.rounded(spend).alias("total_spend"),
         money.rounded(spend, per=F.col("priced_lines")).alias("avg_item_spend"),
-        money.rounded(rounded_spend, per=F.col("total_orders")).alias("avg_order_value"),
+        money.rounded_twice(spend, per=F.col("total_orders")).alias("avg_order_value"),
         F.col("categories").alias("unique_categories_bought"),
         F.when(F.col("user_id").isNotNull(), F.col("favorite")).alias("favorite_category"),
         F.col("first_date").alias("first_order_date"),

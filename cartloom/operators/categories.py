@@ -85,7 +85,7 @@ def cart_gains(signed_lines: DataFrame) -> DataFrame:
 
 
 def signed_carts(gains: DataFrame, their_lines: DataFrame) -> DataFrame:
-    """Sign 1 for carts that entered a category and -1 for those that left, given their lines now."""
+    """Sign 1 for carts that entered a category and -1 for those that left, from their lines now."""
     now = F.count("line")
     before = now - F.sum("gained")
     held = their_lines.select("category", "cart_id", F.lit(1).alias("line"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartloom.functions import money
 from cartloom.operators.joins import stack
 from cartloom.operators.loads import Landed, all_entities
+from cartloom.operators.ranking import first_per_key
 from cartloom.sources.literals import literal_rows
 from cartloom.tables import (
     ORDER_ITEMS,
@@ -55,9 +56,14 @@ def not_null(table: Table, column: str) -> Check:
     return Check(table, column, "not_null", lambda rows: rows.where(F.col(column).isNull()))
 
 
-def unique(table: Table, column: str) -> Check:
-    """No value occurs twice in the column; nulls may."""
-    return Check(table, column, "unique", lambda rows: repeated(rows, [column]))
+def unique(table: Table, *columns: str) -> Check:
+    """No value, or combination of values, occurs twice in the columns; nulls may."""
+    return Check(table, ", ".join(columns), "unique", lambda rows: repeated(rows, columns))
+
+
+def satisfies(table: Table, column: str, name: str, condition: str) -> Check:
+    """A SQL condition is false for no row. Where it is null, that is left to ``not_null``."""
+    return Check(table, column, name, lambda rows: rows.where(~F.expr(condition)))
 
 
 def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,6 +106,25 @@ def dangling_ids(cart_lines: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     return named.join(known.distinct(), ["column_name", "missing_id"], "left_anti")
 
 
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values that differ from a commoner one only in case, outer blanks or Unicode form.
+
+    Reports count each such spelling as a category or city of its own.
+    """
+    spellings = (
+        rows.groupBy(F.col(column).alias("spelling"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("word", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    )
+    commonest = first_per_key(spellings, ["word"], [F.desc("row_count"), F.asc("spelling")])
+    return (
+        spellings.join(commonest.toDF("usual_spelling", "usual_row_count", "word"), "word")
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select(F.lit(column).alias("column_name"), "*")
+        .drop("word")
+    )
+
+
 def run_checks(read: Reader, checks: Iterable[Check]) -> DataFrame:
     """One row per check with its number of failures, computed in a single Spark action.
 

@@ -75,6 +75,19 @@ def revenue_at_order_date(
     )
 
 
+def removed_line_revenue(cart_records: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's lines and revenue, and the part that later versions of the carts dropped."""
+    lines = staging.stage_carts_marking_removals(cart_records)
+    priced = lookup(lines, products.select("product_id", "category", "price"), "product_id")
+    revenue = money.line_amount(price="price")
+    return priced.groupBy("category").agg(
+        F.count("*").alias("line_count"),
+        F.count_if("is_removed").alias("removed_lines"),
+        money.rounded(F.sum(revenue)).alias("total_revenue"),
+        money.rounded(F.sum(F.when(F.col("is_removed"), revenue))).alias("removed_revenue"),
+    )
+
+
 def category_revenue_by_month_end(product_records: DataFrame, cart_records: DataFrame) -> DataFrame:
     """Category revenue as a rebuild at the end of each month with loads would have given it.
 

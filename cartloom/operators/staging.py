@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.dates import written_day
 from cartloom.functions.money import finite
 from cartloom.operators.changes import winning_changes
-from cartloom.operators.joins import among
+from cartloom.operators.joins import among, join_null_safe
 from cartloom.operators.ranking import first_per_key
 from cartloom.tables import STAGED
 
@@ -101,8 +101,19 @@ def stage(entity: str, records: DataFrame, through: str | None = None) -> DataFr
 
 def stage_whole_carts(records: DataFrame) -> DataFrame:
     """Staged cart lines where a cart's newest file replaces it whole, so dropped lines go."""
-    last_files = records.groupBy("id").agg(F.max("source_file").alias("source_file"))
-    return stage("carts", among(records, last_files))
+    return stage("carts", among(records, _newest_files(records)))
+
+
+def stage_carts_marking_removals(records: DataFrame) -> DataFrame:
+    """The staged cart lines, with ``is_removed`` for those that their cart's newest file lacks."""
+    newest_files = _newest_files(records).toDF("cart_id", "newest_file")
+    lines = join_null_safe(stage("carts", records), newest_files, ["cart_id"])
+    is_removed = F.col("source_file") < F.col("newest_file")
+    return lines.withColumn("is_removed", is_removed).drop("newest_file")
+
+
+def _newest_files(records: DataFrame) -> DataFrame:
+    return records.groupBy("id").agg(F.max("source_file").alias("source_file"))
 
 
 def newer_versions(

@@ -17,6 +17,7 @@ from cartloom.operators.checks import (
     compare_rows,
     not_null,
     run_checks,
+    satisfies,
     unique,
 )
 from cartloom.operators.joins import stack
@@ -47,6 +48,18 @@ CHECKS = (
     not_null(tables.USER_FEATURES, "favorite_category"),
 )
 
+# Rules whose breach distorts the reports, but is no reason to stop the daily job.
+ADVISORY_CHECKS = (
+    satisfies(tables.STG_PRODUCTS, "price", "positive", "price > 0"),
+    satisfies(tables.STG_PRODUCTS, "rating", "zero_to_five", "rating BETWEEN 0 AND 5"),
+    unique(tables.STG_USERS, "email"),
+    unique(tables.STG_CARTS, "cart_id", "product_id"),
+    satisfies(tables.STG_CARTS, "quantity", "positive", "quantity > 0"),
+    not_null(tables.STG_CARTS, "cart_date"),
+    satisfies(tables.STG_CARTS, "cart_date", "after_1970", "cart_date > DATE '1970-12-31'"),
+    unique(tables.ORDER_ITEMS, "cart_id", "product_id"),
+)
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -81,6 +94,11 @@ def run_data_tests(warehouse: Warehouse, checks: tuple[Check, ...] = CHECKS) ->
     return Verdict(results, sorted(failures) + [f"fixture test of {name}" for name in broken])
 
 
+def run_advisory_checks(warehouse: Warehouse) -> DataFrame:
+    """One row per advisory check, with the status pass or warn."""
+    return run_checks(warehouse.read, ADVISORY_CHECKS).replace("fail", "warn", "status")
+
+
 def failing_fixture_tests(spark: SparkSession) -> list[str]:
     """The tables whose logic gives wrong rows for a few made-up inputs worked out by hand."""
     cart_lines = literal_rows(

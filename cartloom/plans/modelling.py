@@ -16,8 +16,9 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.ml import metrics, replies
-from cartloom.ml.model import InterestModel, Settings, fit, holdout_users, scored_users
+from cartloom.ml import replies
+from cartloom.ml.evaluation import Evaluation
+from cartloom.ml.model import InterestModel, Settings, fit, scored_users
 from cartloom.operators import loads, reports
 from cartloom.operators.changes import BEFORE
 from cartloom.plans import direct
@@ -51,11 +52,11 @@ def train_and_save(
         lambda: model.forest.save(f"{location}/forest"),
         lambda: model.cities.write.parquet(f"{location}/cities"),
     ]
-    scored = scored_users(model.score(holdout_users(features)))
+    evaluation = Evaluation(model, features)
     overall, classes, *_ = run_together(
         warehouse.spark,
-        metrics.global_metrics(scored).first,
-        metrics.class_metrics(scored, model.labels).collect,
+        evaluation.overall().first,
+        evaluation.by_class().collect,
         *(saves if folder else ()),
     )
     entry = {
@@ -80,7 +81,7 @@ def training_log(warehouse: Warehouse) -> DataFrame:
             entry["trained_at"],
             entry["as_of"],
             entry["training_users"],
-            entry["holdout"]["user_count"],
+            entry["holdout"]["holdout_users"],
             len(entry["label_counts"]),
             entry["holdout"]["majority_share"],
             entry["holdout"]["accuracy"],

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.operators import staging
 from cartloom.plans import direct
 from cartloom.plans.data_tests import Verdict
-from cartloom.session import new_work_folder
+from cartloom.session import Scratch, new_work_folder
 from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def new_warehouse(spark: SparkSession, *, publish: bool = True) -> Warehouse:
-    """An empty warehouse in the shared folder."""
-    return Warehouse(spark, new_work_folder(spark), publish=publish)
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder, whose tables appear in the session's catalog."""
+    return Warehouse(spark, new_work_folder(spark))
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse for tables that only serve one answer; it goes with the application."""
+    return Warehouse(spark, Scratch(spark).folder, publish=False)
 
 
 def staged(spark: SparkSession, folder: str, entity: str, through: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.ml import metrics
-from cartloom.ml.model import InterestModel, fit, holdout_users, scored_users
+from cartloom.ml import drift
+from cartloom.ml.evaluation import Evaluation
+from cartloom.ml.model import fit
 from cartloom.operators import loads, reports
 from cartloom.plans import direct, modelling
 from cartloom.queries.common import new_warehouse, reported
@@ -38,29 +39,22 @@ def interest_model_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def interest_model_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The model's precision, recall and F1 per category on held-out users."""
-    model, scored = _scored_holdout(spark, folder)
-    return metrics.class_metrics(scored, model.labels)
+    return _evaluation(spark, folder).by_class()
 
 
 def interest_model_global_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The model's overall quality on held-out users, beside the share of the commonest label."""
-    model, scored = _scored_holdout(spark, folder)
-    overall = metrics.global_metrics(scored).withColumnRenamed("user_count", "holdout_users")
-    return overall.select(F.lit(model.training_users).cast("bigint").alias("training_users"), "*")
+    return _evaluation(spark, folder).overall()
 
 
 def interest_model_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out users by actual and predicted category."""
-    model, scored = _scored_holdout(spark, folder)
-    return metrics.confusion_matrix(scored, model.labels)
+    return _evaluation(spark, folder).confusion_matrix()
 
 
 def interest_model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The model's seven inputs, ranked by how much its splits gain from them."""
-    importances = fit(_features(spark, folder)).importances()
-    ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
-    rows = [(feature, importances[feature], rank) for rank, feature in enumerate(ranked, 1)]
-    return literal_rows(spark, "feature string, importance double, importance_rank int", rows)
+    return _evaluation(spark, folder).importances()
 
 
 def interest_model_rescore(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
@@ -68,9 +62,7 @@ def interest_model_rescore(spark: SparkSession, folder: str, fail: bool = False)
     warehouse, landed = new_warehouse(spark), read_landed(spark, folder)
 
     def train_last_week() -> DataFrame:
-        today = loads.last_load_day(landed)
-        known = loads.loaded_through(landed, today and today - timedelta(weeks=1))
-        features = materialize(direct.features(known))
+        features = materialize(_last_weeks_features(landed))
         modelling.train_and_save(warehouse, features)
         return features.select("user_id", F.lit(False).alias("is_new"))
 
@@ -94,11 +86,21 @@ def interest_model_weekly_retrain(spark: SparkSession, folder: str) -> DataFrame
     return modelling.training_log(warehouse).drop("trained_at")
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each of the model's inputs has shifted in a week, to tell when to train again."""
+    landed = read_landed(spark, folder)
+    return drift.feature_drift(_last_weeks_features(landed), direct.features(landed))
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(direct.features(read_landed(spark, folder)))
 
 
-def _scored_holdout(spark: SparkSession, folder: str) -> tuple[InterestModel, DataFrame]:
+def _last_weeks_features(landed: loads.Landed) -> DataFrame:
+    today = loads.last_load_day(landed)
+    return direct.features(loads.loaded_through(landed, today and today - timedelta(weeks=1)))
+
+
+def _evaluation(spark: SparkSession, folder: str) -> Evaluation:
     features = _features(spark, folder)
-    model = fit(features)
-    return model, scored_users(model.score(holdout_users(features)))
+    return Evaluation(fit(features), features)

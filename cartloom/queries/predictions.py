@@ -53,6 +53,11 @@ def prediction_auc_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.auc_by_class(_judged(spark, folder))
 
 
+def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each model version is right as often as its confidence claims."""
+    return metrics.calibration(_judged(spark, folder, "model_version"), "model_version")
+
+
 def _judged(spark: SparkSession, folder: str, *by: str) -> DataFrame:
     """The users with both a favourite and a class in their last reply."""
     favorites = direct.labels(read_landed(spark, folder))

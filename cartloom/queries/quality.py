@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators import checks, loads, monitors, ownership
 from cartloom.plans import data_tests, direct, monitoring, refresh
+from cartloom.plans.derivations import leading_to
 from cartloom.queries.common import new_warehouse, order_lines, reported, staged
 from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
-from cartloom.tables import INCIDENTS, STAGED
+from cartloom.tables import INCIDENTS, ORDER_ITEMS, STAGED
 
 
 def data_test_suite(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
     """Build the tables and run the twenty checks; with ``fail``, raise if any test fails."""
-    return reported(data_tests.run_data_tests(_built(spark, folder, publish=True)), fail)
+    return reported(data_tests.run_data_tests(_built(new_warehouse(spark), folder)), fail)
+
+
+def advisory_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Implausible prices, quantities and dates, shared emails and repeated lines, as warnings."""
+    warehouse = scratch_warehouse(spark)
+    refresh.full_refresh(warehouse, read_landed(spark, folder), leading_to(ORDER_ITEMS))
+    return data_tests.run_advisory_checks(warehouse)
 
 
 def check_not_null_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows behind every failed not-null check, so that they can be fixed at the source."""
-    return checks.rows_with_nulls(_built(spark, folder).read, data_tests.CHECKS)
+    return checks.rows_with_nulls(_built(scratch_warehouse(spark), folder).read, data_tests.CHECKS)
 
 
 def check_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +47,14 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return checks.dangling_ids(staged(spark, folder, "carts", through="user_id"), parents)
 
 
+def check_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories and cities that are only another spelling of a commoner one."""
+    products = staged(spark, folder, "products", through="category")
+    users = staged(spark, folder, "users", through="city")
+    categories = checks.spelling_variants(products, "category")
+    return categories.union(checks.spelling_variants(users, "city"))
+
+
 def compare_table_builds(spark: SparkSession, folder: str) -> DataFrame:
     """How today's order lines differ from yesterday's in user, category and quantity."""
     landed = read_landed(spark, folder, "products", "carts")
@@ -50,7 +66,7 @@ def compare_table_builds(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue in every layer, showing what staging and the joins drop."""
     carts = read_input(spark, folder, "raw_carts")
-    return checks.reconcile_revenue(carts, _built(spark, folder).read)
+    return checks.reconcile_revenue(carts, _built(scratch_warehouse(spark), folder).read)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +102,6 @@ def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(INCIDENTS)
 
 
-def _built(spark: SparkSession, folder: str, *, publish: bool = False) -> Warehouse:
-    warehouse = new_warehouse(spark, publish=publish)
-    refresh.full_refresh(warehouse, read_landed(spark, folder))
+def _built(warehouse: Warehouse, folder: str) -> Warehouse:
+    refresh.full_refresh(warehouse, read_landed(warehouse.spark, folder))
     return warehouse

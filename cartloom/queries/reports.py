@@ -42,6 +42,11 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products(staged(spark, folder, "carts"), catalogue(spark, folder))
 
 
+def user_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's purchase figures alone, for readers who may not see the user records."""
+    return business.user_totals(order_lines(spark, folder))
+
+
 def favorite_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's favourite category and the units bought in it, without the money figures."""
     return business.favorite_categories(order_lines(spark, folder))
@@ -63,6 +68,12 @@ def revenue_at_order_date(spark: SparkSession, folder: str) -> DataFrame:
     return history.revenue_at_order_date(lines, catalogue(spark, folder), periods)
 
 
+def removed_line_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each category's revenue comes from lines since taken out of their carts."""
+    carts = read_input(spark, folder, "raw_carts")
+    return history.removed_line_revenue(carts, catalogue(spark, folder))
+
+
 def rebuild_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Category revenue from the landed history as it stood at the end of each month."""
     products, carts = (read_input(spark, folder, name) for name in ("raw_products", "raw_carts"))

@@ -65,9 +65,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_work_folder(spark)
-        self._files = file_system(spark, self._folder)
-        self._path = hadoop_path(spark, self._folder)
+        self.folder = new_work_folder(spark)
+        self._files = file_system(spark, self.folder)
+        self._path = hadoop_path(spark, self.folder)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once into Parquet files, and read them from there.
@@ -75,9 +77,8 @@ class Scratch:
         Unlike a checkpoint this also tells the planner the rows' real size, so a small result is
         broadcast before the other side of a join has been shuffled.
         """
-        location = f"{self._folder}/{uuid.uuid4().hex}"
+        location = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(location)
-        self._files.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> Scratch:

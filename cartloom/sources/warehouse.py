@@ -118,7 +118,7 @@ class Warehouse:
             self.compact(table, REWRITE_SHARE)
 
     def compact(self, table: Table, rewrite_share: float = 0.0) -> None:
-        """Fold the change sets into the snapshot, or into one if they are under that share of it."""
+        """Fold the change sets into the snapshot, or into one while under that share of it."""
         version = self._current(table)
         snapshot, pending = version["snapshot"], version["change_sets"]
         if not pending:
@@ -143,20 +143,21 @@ class Warehouse:
         return [self._location(table, name) for name in sorted(present) if name not in used]
 
     def register(self, table: Table) -> None:
-        """Create or refresh the catalog view ``<layer>.<name>``, which shows what ``read`` gives."""
+        """Create or refresh the catalog view ``<layer>.<name>`` of the rows that ``read`` gives."""
         version = self._current(table)
         names = [name for name in _row_schema(version).names if name not in table.bookkeeping]
         columns = ", ".join(f"`{name}`" for name in names)
         query = f"SELECT {columns} FROM parquet.`{self._location(table, version['snapshot'])}` s"
         if version["change_sets"]:
             folders = self._location(table, "{" + ",".join(version["change_sets"]) + "}")
-            query += f"""
-                LEFT ANTI JOIN parquet.`{folders}` c
-                  ON {" AND ".join(f"s.{key} <=> c.{key}" for key in table.keys)}
+            same_key = " AND ".join(f"s.{key} <=> c.{key}" for key in table.keys)
+            query = f"""
+                WITH changes AS (SELECT * FROM parquet.`{folders}`)
+                {query} LEFT ANTI JOIN changes c ON {same_key}
                 UNION ALL
                 SELECT {columns} FROM (
                   SELECT *, max({_REVISION}) OVER (PARTITION BY {", ".join(table.keys)}) AS _last
-                  FROM parquet.`{folders}`)
+                  FROM changes)
                 WHERE {_REVISION} = _last AND {CHANGE} <> '{DELETED}'"""
         home = f"{self.root}/{table.layer}".replace("'", r"\'")
         with _CATALOG_LOCK:

@@ -7,6 +7,9 @@ from cartloom.session import build_session
 from cartloom.sources.warehouse import Warehouse
 from tests import odd_shop
 
+# The tests run thousands of tiny jobs, whose generated code is not worth optimising.
+SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

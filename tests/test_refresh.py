@@ -1,5 +1,6 @@
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -9,16 +10,7 @@ from cartloom.plans.derivations import DERIVATIONS, Derivation
 from cartloom.plans.refresh import apply_batch, full_refresh
 from cartloom.sources.warehouse import Warehouse
 from tests import odd_shop
-from tests.helpers import (
-    assert_tables_as_stated,
-    cart,
-    dying_on,
-    landed,
-    product,
-    settings,
-    tuples,
-    user,
-)
+from tests.helpers import assert_tables_as_stated, cart, dying_on, landed, product, tuples, user
 
 
 def odd_batches(spark, count):
@@ -90,14 +82,14 @@ def test_a_renamed_user_changes_one_summary_row_and_nothing_else(spark, warehous
     assert changed == [tables.STG_USERS, tables.USER_PURCHASE_SUMMARY]
 
 
-def test_a_batch_leaves_no_scratch_files_behind(spark, warehouse, tmp_path):
-    shared = tmp_path / "shared"
-    (shared / "someone else's").mkdir(parents=True)
+def test_a_batch_leaves_no_scratch_files_behind(spark, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "someone else's").mkdir()
     full_refresh(warehouse, small_shop(spark))
+    before = set(shared.iterdir())
     batch = landed(spark, products=[product(1, 4.0, file="x")], carts=[cart(3, 8, [(2, 1)])])
-    with settings(spark, {"spark.checkpoint.dir": str(shared)}):
-        apply_batch(warehouse, batch)
-    assert [path.name for path in shared.iterdir()] == ["someone else's"]
+    apply_batch(warehouse, batch)
+    assert set(shared.iterdir()) == before
 
 
 def test_a_table_that_missed_several_batches_is_built_anew(spark, warehouse):

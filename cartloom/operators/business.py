@@ -1,19 +1,11 @@
-"""The business tables: order lines, the per-user summary and the model's features.
-
-Every aggregate combines in each task before its shuffle, and distinct counts are shuffled by the
-counted value, so the guest account's lines never end up in one task.
-"""
+"""The fact table of order lines, and the model's feature table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions import money
 from cartloom.operators.joins import lookup
-from cartloom.operators.ranking import first_per_key
 
 
 def order_items(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,101 +24,6 @@ def order_items(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def category_preference(items: Column) -> Column:
-    """A sort key under which the best-liked category comes first.
-
-    More items come first, an unknown number before any; ties go to the smallest name, null last.
-    """
-    category = F.col("category")
-    return F.struct((-items).alias("fewer"), category.isNull().alias("unnamed"), category)
-
-
-def favorite_categories(lines: DataFrame) -> DataFrame:
-    """The category of which each user bought the most units, and that number."""
-    items = F.col("items_in_category")
-    bought = (
-        lines.dropna(subset="user_id")
-        .groupBy("user_id", "category")
-        .agg(F.sum("quantity").alias("items_in_category"))
-    )
-    best = first_per_key(bought, ["user_id"], [category_preference(items)])
-    return best.withColumnRenamed("category", "favorite_category")
-
-
-def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str]) -> DataFrame:
-    """Per key: the order lines' totals, the favourite category and the named distinct counts.
-
-    One pass with grouping sets gives a row per category and a row per counted value; a second,
-    much smaller aggregation folds those into one row per key. No self-join is needed.
-    """
-    counted = list(distincts.values())
-    sets = [[key, column] for column in ("category", *counted)]
-    parts = (
-        lines.withColumn("amount", money.line_amount())
-        .groupingSets(sets, key, "category", *counted)
-        .agg(
-            (F.grouping("category") == 0).alias("is_category"),
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("items"),
-            F.count("amount").alias("priced_lines"),
-            F.sum("amount").alias("amount"),
-            F.min("cart_date").alias("first_date"),
-            F.max("cart_date").alias("last_date"),
-        )
-    )
-
-    def of_categories(column: Column) -> Column:
-        return F.when(F.col("is_category"), column)
-
-    return parts.groupBy(key).agg(
-        *[F.count(column).alias(name) for name, column in distincts.items()],
-        *[F.sum(of_categories(F.col(c))).alias(c) for c in ("lines", "priced_lines", "amount")],
-        F.count("category").alias("categories"),
-        F.min(of_categories(category_preference(F.col("items"))))["category"].alias("favorite"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-
-
-def user_totals(lines: DataFrame) -> DataFrame:
-    """What each buyer bought. Lines without a user form one row, which has no favourite.
-
-    ``total_items_purchased`` counts lines rather than units, and ``avg_order_value`` divides the
-    spend after it has been rounded to cents.
-    """
-    spend = F.col("amount")
-    return totals_with_favorite(lines, "user_id", {"total_orders": "cart_id"}).select(
-        "user_id",
-        "total_orders",
-        F.col("lines").alias("total_items_purchased"),
-        money.rounded(spend).alias("total_spend"),
-        money.rounded(spend, per=F.col("priced_lines")).alias("avg_item_spend"),
-        money.rounded_twice(spend, per=F.col("total_orders")).alias("avg_order_value"),
-        F.col("categories").alias("unique_categories_bought"),
-        F.when(F.col("user_id").isNotNull(), F.col("favorite")).alias("favorite_category"),
-        F.col("first_date").alias("first_order_date"),
-        F.col("last_date").alias("last_order_date"),
-    )
-
-
-def user_spend(lines: DataFrame) -> DataFrame:
-    """The spend and favourite of ``user_totals`` for each user id, without counting orders."""
-    return totals_with_favorite(lines.dropna(subset="user_id"), "user_id", {}).select(
-        "user_id",
-        money.rounded(F.col("amount")).alias("total_spend"),
-        F.col("favorite").alias("favorite_category"),
-    )
-
-
-def user_purchase_summary(lines: DataFrame, users: DataFrame) -> DataFrame:
-    """``user_totals`` with each buyer's name, which is null if a part or the user is missing."""
-    names = users.select(
-        "user_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name")
-    )
-    totals = user_totals(lines)
-    return totals.join(names, "user_id", "left").select("user_id", "full_name", *totals.columns[1:])
-
-
 def user_features(summary: DataFrame, users: DataFrame) -> DataFrame:
     """The model's inputs and label for every buyer who has a user record."""
     return summary.join(users.select("user_id", "city"), "user_id").select(

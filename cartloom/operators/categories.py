@@ -78,21 +78,6 @@ def updated_members(stored: DataFrame, gains: DataFrame) -> DataFrame:
     return summed.where(F.col("lines") > 0)
 
 
-def cart_gains(signed_lines: DataFrame) -> DataFrame:
-    """How many lines each cart gained or lost in each category. A new price moves none."""
-    by_cart = signed_lines.dropna(subset="cart_id").groupBy("category", "cart_id")
-    return by_cart.agg(F.sum("sign").alias("gained")).where(F.col("gained") != 0)
-
-
-def signed_carts(gains: DataFrame, their_lines: DataFrame) -> DataFrame:
-    """Sign 1 for carts that entered a category and -1 for those that left, from their lines now."""
-    now = F.count("line")
-    before = now - F.sum("gained")
-    held = their_lines.select("category", "cart_id", F.lit(1).alias("line"))
-    by_cart = stack([gains, held]).groupBy("category", "cart_id")
-    return by_cart.agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("sign"))
-
-
 def updated_totals(old: DataFrame, signed_lines: DataFrame, signed_members: DataFrame) -> DataFrame:
     """The totals after lines, and carts, users and products, came (``sign`` 1) and went (-1)."""
     sums = (

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators.joins import join_null_safe
+from cartloom.operators.joins import join_null_safe, stack
 
 CHANGE = "_change"
 BEFORE = "_before"
@@ -40,6 +40,12 @@ def winning_changes(
     return paired.select(*offered.columns, change.alias(CHANGE), BEFORE).dropna(subset=CHANGE)
 
 
+def differs_in(columns: Sequence[str]) -> Column:
+    """Whether a change adds or deletes its row, or alters one of these columns."""
+    before = F.struct(*[F.col(BEFORE)[name].alias(name) for name in columns])
+    return (F.col(CHANGE) != UPDATED) | (F.struct(*columns) != before)
+
+
 def new_rows(changes: DataFrame) -> DataFrame:
     """The inserted and updated rows, with the table's own columns."""
     return changes.where(F.col(CHANGE) != DELETED).drop(CHANGE, BEFORE)
@@ -56,5 +62,24 @@ def signed_rows(changes: DataFrame) -> DataFrame:
     return added.unionByName(old_rows(changes).withColumn("sign", F.lit(-1)))
 
 
+def net_gains(signed: DataFrame, group: str, member: str) -> DataFrame:
+    """How many rows each member of each group ``gained``, or lost if negative; nulls left out."""
+    by_member = signed.dropna(subset=member).groupBy(group, member)
+    return by_member.agg(F.sum("sign").alias("gained")).where(F.col("gained") != 0)
+
+
+def signed_members(gains: DataFrame, their_rows: DataFrame) -> DataFrame:
+    """Sign 1 for the members that entered a group and -1 for those that left it.
+
+    ``their_rows`` are the rows that the members with ``net_gains`` have now. The signs of a group
+    sum to the change in its distinct count.
+    """
+    keys = gains.drop("gained").columns
+    now = F.count("held")
+    before = now - F.sum("gained")
+    by_member = stack([gains, their_rows.select(*keys, F.lit(1).alias("held"))]).groupBy(*keys)
+    return by_member.agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("sign"))
+
+
 def _packed(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, F.struct(*columns).alias(BEFORE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
-from cartloom.operators.business import category_preference, totals_with_favorite
+from cartloom.operators.customers import category_preference, totals_with_favorite
 from cartloom.operators.joins import lookup
 from cartloom.operators.ranking import top_per_key
 

@@ -7,16 +7,25 @@ between two tables is finished by simply running it again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators import business, categories
-from cartloom.operators.changes import BEFORE, changes_between, new_rows, old_rows, signed_rows
+from cartloom.operators import business, categories, customers
+from cartloom.operators.changes import (
+    changes_between,
+    differs_in,
+    net_gains,
+    new_rows,
+    old_rows,
+    signed_members,
+    signed_rows,
+)
 from cartloom.operators.joins import outside, stack
-from cartloom.session import Scratch
+from cartloom.session import Scratch, run_together
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import (
     CATEGORY_MEMBERS,
@@ -80,12 +89,28 @@ class Derivation:
         self, warehouse: Warehouse, changes: Changes, scratch: Scratch
     ) -> DataFrame:
         keys = self.table.keys
-        touched = stack(signed_rows(change_set).select(*keys) for change_set in changes.values())
-        touched = scratch.materialize(touched.distinct())
+        touched = _touched_keys(changes, keys, scratch)
         new = self.build(*(warehouse.read(table, only=touched) for table in self.inputs))
         return changes_between(warehouse.read(self.table, only=touched), new, keys)
 
 
+def _touched_keys(changes: Changes, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The keys that the changed rows have or had."""
+    named = stack(signed_rows(change_set).select(*keys) for change_set in changes.values())
+    return scratch.materialize(named.distinct())
+
+
+def _signed_carts(
+    warehouse: Warehouse, signed_lines: DataFrame, group: str, scratch: Scratch
+) -> DataFrame:
+    """The carts that each category or user won or lost.
+
+    Of the fact table, only the lines of carts that gained or lost one are looked up.
+    """
+    gains = scratch.materialize(net_gains(signed_lines, group, "cart_id"))
+    return signed_members(gains, warehouse.read(ORDER_ITEMS, only=gains.drop("gained")))
+
+
 def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
     """Price the affected lines as they were and as they are; the fact table itself is not read.
 
@@ -99,8 +124,7 @@ def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch
     if STG_PRODUCTS in changes:
         edits = changes[STG_PRODUCTS]
         old_products = stack([outside(new_products, edits.select("product_id")), old_rows(edits)])
-        shown, old = ("product_id", "title", "price", "category"), F.col(BEFORE)
-        visible = edits.where(~F.struct(*shown).eqNullSafe(F.struct(*[old[c] for c in shown])))
+        visible = edits.where(differs_in(["title", "price", "category"]))
         resold = warehouse.read(STG_CARTS, only=visible.select("product_id"))
         if STG_CARTS in changes:
             resold = outside(resold, changes[STG_CARTS].select(*STG_CARTS.keys))
@@ -114,6 +138,32 @@ def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch
     )
 
 
+def _summary_table(lines: DataFrame, users: DataFrame) -> DataFrame:
+    return customers.with_names(customers.updatable_totals(lines), users)
+
+
+def _summary_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
+    """Recompute the affected users' rows from their stored sums and their changed lines."""
+    keys = USER_PURCHASE_SUMMARY.keys
+    affected = _touched_keys(changes, keys, scratch)
+    stored = warehouse.read(USER_PURCHASE_SUMMARY, only=affected, bookkeeping=True)
+    totals = stored.drop("full_name")
+    if ORDER_ITEMS in changes:
+        lines = signed_rows(changes[ORDER_ITEMS])
+        stored, carts = run_together(
+            warehouse.spark,
+            partial(scratch.materialize, stored),
+            partial(_signed_carts, warehouse, lines, "user_id", scratch),
+        )
+        dates = customers.updated_order_dates(stored, lines)
+        in_doubt = scratch.materialize(dates.where("in_doubt").select(*keys))
+        looked_up = customers.order_dates(warehouse.read(ORDER_ITEMS, only=in_doubt))
+        dates = stack([dates.where("NOT in_doubt"), looked_up])
+        totals = customers.updated_totals(stored, lines, carts, dates)
+    new = customers.with_names(totals, warehouse.read(STG_USERS, only=affected))
+    return changes_between(stored, new, keys)
+
+
 def _member_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
     lines = signed_rows(changes[ORDER_ITEMS])
     gains = scratch.materialize(categories.members(lines, F.col("sign")))
@@ -126,14 +176,9 @@ def _category_table(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _category_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    """Move each changed order line out of its old category's totals and into its new one's.
-
-    Of the fact table, only the lines of carts that gained or lost one are looked up.
-    """
+    """Move each changed order line out of its old category's totals and into its new one's."""
     lines = signed_rows(changes[ORDER_ITEMS])
-    gains = scratch.materialize(categories.cart_gains(lines))
-    their_lines = warehouse.read(ORDER_ITEMS, only=gains.select("category", "cart_id"))
-    members = [categories.signed_carts(gains, their_lines)]
+    members = [_signed_carts(warehouse, lines, "category", scratch)]
     if CATEGORY_MEMBERS in changes:
         members.append(signed_rows(changes[CATEGORY_MEMBERS]))
     stored = warehouse.read(REVENUE_BY_CATEGORY, bookkeeping=True)
@@ -143,7 +188,7 @@ def _category_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch)
 
 DERIVATIONS = (
     Derivation(ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes),
-    Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), business.user_purchase_summary),
+    Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), _summary_table, _summary_changes),
     Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features),
     Derivation(CATEGORY_MEMBERS, (ORDER_ITEMS,), categories.members, _member_changes),
     Derivation(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators import business, staging
+from cartloom.operators import business, customers, staging
 from cartloom.operators.loads import Landed
 
 
@@ -25,17 +25,17 @@ def order_lines(landed: Landed) -> DataFrame:
 def purchase_summary(landed: Landed) -> DataFrame:
     """The rows of ``business.user_purchase_summary``."""
     users = staging.stage("users", landed["users"], through="last_name")
-    return business.user_purchase_summary(order_lines(landed), users)
+    return customers.user_purchase_summary(order_lines(landed), users)
 
 
 def features(landed: Landed) -> DataFrame:
     """The rows of ``ml.user_features``."""
     users = staging.stage("users", landed["users"], through="city")
-    return business.user_features(business.user_totals(order_lines(landed)), users)
+    return business.user_features(customers.user_totals(order_lines(landed)), users)
 
 
 def labels(landed: Landed) -> DataFrame:
     """``user_id`` and ``favorite_category`` of ``features``, without counting orders or money."""
     known = landed["users"].select(F.col("id").alias("user_id")).distinct()
-    favorites = business.favorite_categories(order_lines(landed))
+    favorites = customers.favorite_categories(order_lines(landed))
     return favorites.join(known, "user_id").select("user_id", "favorite_category")

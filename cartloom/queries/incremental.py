@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators import loads
-from cartloom.operators.changes import BEFORE, CHANGE
+from cartloom.operators.changes import BEFORE, CHANGE, differs_in
 from cartloom.operators.joins import join_null_safe
 from cartloom.plans import landing, refresh
 from cartloom.plans.derivations import leading_to
@@ -40,7 +40,8 @@ def incremental_user_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The user summary after the last day's loads, marking the users whom they changed."""
     table = USER_PURCHASE_SUMMARY
     summary, changes = _apply_last_day(read_landed(spark, folder), table)
-    marked = join_null_safe(summary, changes.select(*table.keys, CHANGE), table.keys, "left")
+    visible = changes.where(differs_in(summary.columns)).select(*table.keys, CHANGE)
+    marked = join_null_safe(summary, visible, table.keys, "left")
     return marked.select(*summary.columns, F.col(CHANGE).isNotNull().alias("is_changed"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators import business, categories, history, reports, sketches
+from cartloom.operators import categories, customers, history, reports, sketches
 from cartloom.plans import direct
 from cartloom.queries.common import catalogue, new_warehouse, order_lines, staged
 from cartloom.sources.inputs import read_input, read_landed
@@ -44,12 +44,12 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's purchase figures alone, for readers who may not see the user records."""
-    return business.user_totals(order_lines(spark, folder))
+    return customers.user_totals(order_lines(spark, folder))
 
 
 def favorite_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's favourite category and the units bought in it, without the money figures."""
-    return business.favorite_categories(order_lines(spark, folder))
+    return customers.favorite_categories(order_lines(spark, folder))
 
 
 def user_category_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of spend for each favourite category."""
-    return sketches.spend_quantiles(business.user_spend(order_lines(spark, folder)))
+    return sketches.spend_quantiles(customers.user_spend(order_lines(spark, folder)))
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:

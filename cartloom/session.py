@@ -17,6 +17,7 @@ from cartloom.sources.filesystem import file_system, hadoop_path
 T = TypeVar("T")
 
 SETTINGS = {
+    "spark.app.name": "cartloom",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,8 +32,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("cartloom").config(map={**SETTINGS, **(settings or {})})
+    """The running session, or a new one with the recommended settings, which no result needs."""
+    recommended = {} if SparkSession.getActiveSession() else SETTINGS
+    builder = SparkSession.builder.config(map={**recommended, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

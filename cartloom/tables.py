@@ -29,7 +29,7 @@ STG_USERS = Table("staging", "stg_users", ("user_id",), ("source_file",))
 STG_CARTS = Table("staging", "stg_carts", ("cart_id", "product_id"), ("source_file",), "cart_id")
 
 ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"), sorted_by="cart_id")
-USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",))
+USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",), ("by_category",))
 REVENUE_BY_CATEGORY = Table("business", "revenue_by_category", ("category",), ("totals",))
 CATEGORY_MEMBERS = Table("business", "category_members", ("category", "user_id", "product_id"))
 DAILY_CATEGORY_REACH = Table("business", "daily_category_reach", ("category", "cart_date"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartloom.queries import sql
+from cartloom.sources import inputs
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import CORE_TABLES, Table
 from tests.odd_shop import SCHEMAS
@@ -39,7 +40,7 @@ def _landed(file, day):
 
 def frame(spark, table: str, rows: list[dict]) -> DataFrame:
     """Rows in the shape of one of the input tables; missing fields are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]), inputs.SCHEMAS[table])
 
 
 def landed(spark, **records: list[dict]) -> dict[str, DataFrame]:

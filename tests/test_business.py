@@ -1,4 +1,4 @@
-from cartloom.operators import business, categories, staging
+from cartloom.operators import business, categories, customers, staging
 from cartloom.sources.literals import literal_rows
 from tests.helpers import cart, landed, product, tuples, user
 
@@ -18,7 +18,7 @@ def order_lines(spark, products, carts):
 
 def summary_and_users(spark, products, carts, users):
     staged = staging.stage("users", landed(spark, users=users)["users"])
-    return business.user_purchase_summary(order_lines(spark, products, carts), staged), staged
+    return customers.user_purchase_summary(order_lines(spark, products, carts), staged), staged
 
 
 def test_revenue_is_quantity_times_price(spark):
@@ -58,7 +58,7 @@ def test_lines_of_null_and_unknown_products_are_dropped(spark):
 def test_order_value_divides_rounded_spend_but_customer_revenue_the_exact_sum(spark):
     one_buyer = [cart(1, 1, [(1, 1)]), cart(2, 1, [(1, 0)])]
     two_buyers = [cart(1, 1, [(1, 1)]), cart(2, 2, [(1, 0)])]
-    totals = business.user_totals(order_lines(spark, [product(1, 0.005)], one_buyer))
+    totals = customers.user_totals(order_lines(spark, [product(1, 0.005)], one_buyer))
     revenue = categories.revenue_by_category(order_lines(spark, [product(1, 0.005)], two_buyers))
     assert tuples(totals, "total_spend", "avg_item_spend", "avg_order_value") == [(0.01, 0.0, 0.01)]
     assert tuples(revenue, "total_revenue", "revenue_per_customer") == [(0.01, 0.0)]
@@ -72,7 +72,7 @@ def test_favourite_ties_and_nulls(spark):
         cart(3, 3, [(1, 1), (3, 2)]),
         cart(4, None, [(1, 1)]),
     ]
-    totals = business.user_totals(order_lines(spark, products, carts))
+    totals = customers.user_totals(order_lines(spark, products, carts))
     expected = [(None, None), (1, "B"), (2, "a"), (3, None)]
     assert tuples(totals, "user_id", "favorite_category") == expected
 

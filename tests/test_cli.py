@@ -30,6 +30,7 @@ def test_a_query_is_written_where_asked(spark, odd_folder, tmp_path):
     command = ["query", "product_price_history", f"--input={odd_folder}", f"--output={output}"]
     assert main(command) == 0
     assert_same(spark.read.parquet(output), stated(odd_folder, "product_price_history"))
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
 def test_the_jobs_build_on_each_other_and_report_failures(spark, odd_folder, tmp_path, capsys):
@@ -43,6 +44,8 @@ def test_the_jobs_build_on_each_other_and_report_failures(spark, odd_folder, tmp
     for command in (["train"], ["score"], ["monitor", source], ["dashboard"]):
         assert main([*command, target]) == 0
     assert "predicted_category" in capsys.readouterr().out
+    assert main(["evaluate", target]) == 0
+    assert "avg_item_spend" in capsys.readouterr().out
     assert main(["compact", target]) == 0
     assert "order_items/snapshot-" in capsys.readouterr().out
     assert_tables_as_stated(Warehouse(spark, str(tmp_path)), odd_folder)

@@ -73,6 +73,20 @@ def test_moved_lines_empty_their_old_category_and_owner(spark, warehouse):
     assert tuples(warehouse.read(tables.USER_FEATURES), "user_id", "total_spend") == [(7, 15.0)]
 
 
+def test_order_dates_retreat_only_when_their_last_line_is_gone(spark, warehouse):
+    def order(number, buyer, day, file="a"):
+        return cart(number, buyer, [(1, 1)], file=file, date=f"2026-01-0{day}")
+
+    carts = [order(1, 7, 1), order(2, 7, 3), order(3, 7, 5), order(4, 7, 5)]
+    carts += [order(5, None, 2), order(6, None, 4)]
+    full_refresh(warehouse, landed(spark, products=[product(1)], users=[], carts=carts))
+    moved = [order(1, 8, 1, "b"), order(4, 8, 5, "b"), order(6, None, 1, "b")]
+    apply_batch(warehouse, landed(spark, carts=moved))
+    summary = warehouse.read(tables.USER_PURCHASE_SUMMARY)
+    days = ["user_id", "total_orders", "day(first_order_date)", "day(last_order_date)"]
+    assert tuples(summary.selectExpr(*days)) == [(None, 2, 1, 2), (7, 2, 3, 5), (8, 2, 1, 5)]
+
+
 def test_a_renamed_user_changes_one_summary_row_and_nothing_else(spark, warehouse):
     full_refresh(warehouse, small_shop(spark))
     apply_batch(warehouse, landed(spark, users=[user(8, first="Bo", file="x")]))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom import tables
-from cartloom.operators import business, loads, staging
+from cartloom.operators import customers, loads, staging
 from cartloom.operators.joins import among, lookup
 from cartloom.operators.ranking import with_total_before
 from cartloom.plans.refresh import replace_staged
@@ -70,7 +70,7 @@ def test_reports_read_no_product_descriptions(spark, odd_folder):
 
 def test_the_user_summary_scans_the_order_lines_once(spark, odd_folder):
     lines = materialize(reports.order_lines(spark, str(odd_folder)))
-    plan = final_plan(business.user_totals(lines))
+    plan = final_plan(customers.user_totals(lines))
     assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
 
 

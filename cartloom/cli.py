@@ -17,7 +17,7 @@ from cartloom.operators import loads
 from cartloom.plans import dashboard, landing, modelling, monitoring, refresh
 from cartloom.plans.daily import DailyRun
 from cartloom.plans.data_tests import run_advisory_checks, run_data_tests
-from cartloom.plans.derivations import DERIVATIONS
+from cartloom.plans.derivations import DERIVATIONS, Derivation
 from cartloom.queries.catalog import all_queries
 from cartloom.session import build_session
 from cartloom.sources.files import read_files, stream_files
@@ -25,7 +25,7 @@ from cartloom.sources.filesystem import path_exists
 from cartloom.sources.inputs import read_input, read_landed, stream_input
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import ingest, monitors
-from cartloom.streaming.tables import keep_tables_current
+from cartloom.streaming.tables import follow_files, keep_tables_current
 
 log = logging.getLogger("cartloom")
 
@@ -93,7 +93,7 @@ def _build(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     _existing(f"{options.landing}/raw")
     landing.stage_landing_area(warehouse, options.landing, options.strict)
-    refresh.full_refresh(warehouse, landed={})
+    refresh.rebuild_derived(warehouse)
     refresh.control_totals(warehouse).show(truncate=False)
 
 
@@ -118,9 +118,15 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep all tables current as records arrive, and the predictions too if a model is saved."""
     warehouse = _warehouse(options)
     streams = {e: stream_input(warehouse.spark, options.input, f"raw_{e}") for e in tables.ENTITIES}
-    scoring = [modelling.scoring(warehouse)] if modelling.has_model(warehouse) else []
-    query = keep_tables_current(warehouse, streams, [*DERIVATIONS, *scoring], options.every)
-    query.awaitTermination()
+    derived = _with_predictions(warehouse)
+    keep_tables_current(warehouse, streams, derived, options.every).awaitTermination()
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Do as the stream command does, but straight from a folder of arriving JSON files."""
+    warehouse = _warehouse(options)
+    files = stream_files(warehouse.spark, _existing(options.files))
+    follow_files(warehouse, files, _with_predictions(warehouse), options.every).awaitTermination()
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -221,6 +227,11 @@ def _warehouse_with_model(options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _with_predictions(warehouse: Warehouse) -> list[Derivation]:
+    scoring = [modelling.scoring(warehouse)] if modelling.has_model(warehouse) else []
+    return [*DERIVATIONS, *scoring]
+
+
 def _show(sections: Mapping[str, DataFrame]) -> None:
     for title, rows in sections.items():
         print(title)
@@ -266,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, "input", "warehouse")
     load.add_argument("--day", required=True, type=date.fromisoformat, help="the load day")
 
-    streams = [command(_stream, "input", "warehouse"), command(_ingest, "files", "warehouse")]
+    streams = [command(_stream, "input", "warehouse")]
+    streams += [command(run, "files", "warehouse") for run in (_follow, _ingest)]
     watch = command(_watch, "input", "warehouse")
     watch.add_argument("subject", choices=WATCHERS)
     for stream in (*streams, watch):

@@ -1,8 +1,8 @@
 """A random forest that predicts a user's favourite category from purchase figures and city.
 
-A city enters the forest as the shares of the categories among its training users. That keeps the
-number of inputs small however many cities there are, and gives unknown cities a natural stand-in:
-the shares among all training users.
+A city enters the forest as the shares of the main categories among its training users. That keeps
+the number of inputs small however many cities there are, and gives unknown cities a natural
+stand-in: the shares among all training users.
 
 The inputs summarise the same purchases that define the label, so the model describes a user's
 present taste; quality is measured on held-out users, not on future purchases.
@@ -11,7 +11,7 @@ present taste; quality is measured on held-out users, not on future purchases.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,6 +34,7 @@ NUMBERS = (
 HOLDOUT_EVERY = 5
 # The labels are part of every task's plan and of every tree node, so their number is checked.
 MAX_LABELS = 500
+MAIN_LABELS = 16
 PREDICTION = "struct<class:string,probability:map<string,double>>"
 
 _USERS_PER_TASK = 250_000
@@ -64,6 +65,11 @@ class InterestModel:
         """The categories that can be predicted, in the forest's order."""
         return sorted(self.label_counts)
 
+    @property
+    def main_labels(self) -> list[str]:
+        """The commonest labels, whose shares describe a city."""
+        return sorted(sorted(self.labels, key=self.label_counts.get)[-MAIN_LABELS:])
+
     @property
     def training_users(self) -> int:
         """How many users the model learned from."""
@@ -92,7 +98,7 @@ class InterestModel:
 
     def with_inputs(self, features: DataFrame) -> DataFrame:
         """Add the vector ``_inputs``: the six numbers followed by the city's category shares."""
-        overall = [self.label_counts[label] / self.training_users for label in self.labels]
+        overall = [self.label_counts[label] / self.training_users for label in self.main_labels]
         numbers = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in NUMBERS])
         inputs = array_to_vector(F.concat(numbers, F.coalesce("shares", F.lit(overall))))
         return join_null_safe(features, self.cities, ["city"], "left").withColumn("_inputs", inputs)
@@ -120,15 +126,16 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
         raise BadInput(f"the users have over {MAX_LABELS} different favourites; clean them first")
     if not label_counts:
         return InterestModel()
-    labels = sorted(label_counts)
+    unfitted = InterestModel(label_counts)
+    labels = unfitted.labels
 
-    shares = F.array(*[F.count_if(F.col(LABEL) == label) / F.count("*") for label in labels])
+    shares = F.array(*[F.count_if(F.col(LABEL) == c) / F.count("*") for c in unfitted.main_labels])
     by_city = training.groupBy("city").agg(shares.alias("shares"), F.count("*").alias("users"))
     cities = materialize(by_city.where(F.col("users") >= settings.min_city_users).drop("users"))
 
     position = (F.array_position(F.lit(labels), F.col(LABEL)) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-    unfitted = InterestModel(label_counts, cities)
+    unfitted = replace(unfitted, cities=cities)
     tasks = max(_FEWEST_TASKS, math.ceil(unfitted.training_users / _USERS_PER_TASK))
     examples = (
         unfitted.with_inputs(training)
@@ -149,7 +156,7 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
         seed=settings.seed,
     )
     with cached(examples):
-        return InterestModel(label_counts, cities, learner.fit(examples))
+        return replace(unfitted, forest=learner.fit(examples))
 
 
 def scored_users(predictions: DataFrame) -> DataFrame:

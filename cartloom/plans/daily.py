@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from cartloom.plans import landing, modelling
 from cartloom.plans.data_tests import run_data_tests
-from cartloom.plans.refresh import apply_batch, full_refresh
+from cartloom.plans.refresh import rebuild_derived, update_derived
 from cartloom.session import run_together
 from cartloom.sources.files import read_files
 from cartloom.sources.filesystem import names_in
@@ -113,8 +113,8 @@ class DailyRun:
 
     def build_business(self) -> None:
         """Bring the business and feature tables up to date with the staged ones."""
-        build = apply_batch if self.incremental else full_refresh
-        build(self.warehouse, landed={})
+        build = update_derived if self.incremental else rebuild_derived
+        build(self.warehouse)
 
     def test(self) -> None:
         """Fail if any data test does; the tables stay for inspection."""

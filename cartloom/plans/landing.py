@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -13,7 +12,7 @@ from cartloom import tables
 from cartloom.errors import BadInput
 from cartloom.functions.file_names import pull_day
 from cartloom.operators import intake
-from cartloom.operators.changes import CHANGE
+from cartloom.operators.changes import CHANGE, changes_between
 from cartloom.operators.joins import join_null_safe, stack
 from cartloom.plans.refresh import merge_staged, replace_staged
 from cartloom.session import Scratch, cached, run_together
@@ -64,7 +63,7 @@ def stage_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: boo
     Unreadable files and values that do not convert are reported in the ``intake`` layer. With
     ``strict``, either raises ``BadInput`` and the staged table stays as it was.
     """
-    _load_files(warehouse, entity, files, strict, partial(replace_staged, warehouse, entity))
+    _load_files(warehouse, entity, files, strict=strict, merge=False)
 
 
 def stage_landing_area(warehouse: Warehouse, landing: str, strict: bool = False) -> None:
@@ -78,9 +77,11 @@ def stage_landing_area(warehouse: Warehouse, landing: str, strict: bool = False)
 
 
 def merge_files(warehouse: Warehouse, entity: str, files: DataFrame, strict: bool = False) -> None:
-    """Merge JSON files into the staged table, treating bad input as ``stage_files`` does."""
-    merge = partial(merge_staged, warehouse, entity, whole_files=True)
-    _load_files(warehouse, entity, files, strict, merge)
+    """Merge JSON files into the staged table, treating bad input as ``stage_files`` does.
+
+    The problems of these files are added to those reported for earlier ones.
+    """
+    _load_files(warehouse, entity, files, strict=strict, merge=True)
 
 
 def upsert_files(warehouse: Warehouse, entity: str, files: DataFrame) -> DataFrame:
@@ -97,22 +98,27 @@ def upsert_files(warehouse: Warehouse, entity: str, files: DataFrame) -> DataFra
 
 
 def _load_files(
-    warehouse: Warehouse,
-    entity: str,
-    files: DataFrame,
-    strict: bool,
-    store: Callable[[DataFrame], None],
+    warehouse: Warehouse, entity: str, files: DataFrame, *, strict: bool, merge: bool
 ) -> None:
+    store = partial(merge_staged, whole_files=True) if merge else replace_staged
     with Scratch(warehouse.spark) as scratch:
         converted = scratch.materialize(intake.convert_files(files, entity))
+
+        def report(table: tables.Table, rows: DataFrame) -> None:
+            if merge and warehouse.exists(table):
+                earlier = warehouse.read(table, only=converted.select("file_name").distinct())
+                warehouse.merge(table, changes_between(earlier, rows, table.keys))
+            else:
+                warehouse.replace(table, rows)
+
         problems = {
             tables.unreadable_files(entity): intake.unreadable_files(converted),
-            tables.conversion_failures(entity): intake.conversion_failures(converted),
+            tables.conversion_failures(entity): intake.conversion_failures(converted).distinct(),
         }
-        writes = [partial(warehouse.replace, table, rows) for table, rows in problems.items()]
+        writes = [partial(report, table, rows) for table, rows in problems.items()]
         blocking = [str(table) for table, rows in problems.items() if strict and not rows.isEmpty()]
         if not blocking:
-            writes.append(partial(store, intake.typed_records(converted)))
+            writes.append(partial(store, warehouse, entity, intake.typed_records(converted)))
         run_together(warehouse.spark, *writes)
     if blocking:
         raise BadInput(f"the {entity} files have problems, listed in {' and '.join(blocking)}")

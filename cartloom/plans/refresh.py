@@ -43,11 +43,21 @@ def apply_batch(
     and whatever an interrupted earlier call left undone is finished first.
     """
     derived = list(derived)
-    _write_in_order(warehouse, {}, derived, Derivation.catch_up)
+    update_derived(warehouse, derived)
     staged = {STAGED[e]: partial(merge_staged, warehouse, e, rows) for e, rows in landed.items()}
     _write_in_order(warehouse, staged, derived, Derivation.catch_up)
 
 
+def rebuild_derived(warehouse: Warehouse, derived: Iterable[Derivation] = DERIVATIONS) -> None:
+    """Replace the derived tables with ones built from the staged tables as they are."""
+    _write_in_order(warehouse, {}, derived, Derivation.rebuild)
+
+
+def update_derived(warehouse: Warehouse, derived: Iterable[Derivation] = DERIVATIONS) -> None:
+    """Pass what has changed in the staged tables on to the derived ones."""
+    _write_in_order(warehouse, {}, derived, Derivation.catch_up)
+
+
 def replace_staged(warehouse: Warehouse, entity: str, records: DataFrame) -> None:
     """Make the entity's staged table hold the newest versions among these records."""
     warehouse.replace(STAGED[entity], staging.stage(entity, records))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.operators import checks, loads, monitors, ownership
 from cartloom.plans import data_tests, direct, monitoring, refresh
 from cartloom.plans.derivations import leading_to
-from cartloom.queries.common import new_warehouse, order_lines, reported, staged
+from cartloom.queries.common import new_warehouse, order_lines, reported, scratch_warehouse, staged
 from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import INCIDENTS, ORDER_ITEMS, STAGED

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom import tables
 from cartloom.operators import reports
 from cartloom.plans import direct, modelling, refresh
-from cartloom.plans.derivations import Derivation, leading_to
+from cartloom.plans.derivations import DERIVATIONS, Derivation, leading_to
 from cartloom.queries.common import new_warehouse
 from cartloom.session import materialize, run_together
 from cartloom.sources.inputs import read_landed, stream_input
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import ingest, monitors
-from cartloom.streaming.tables import keep_tables_current
+from cartloom.streaming.tables import follow_files, keep_tables_current
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +26,13 @@ def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("file_name", "record_index", "entity", "record_id", "loaded_at")
 
 
+def stream_json_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep all seven tables current straight from arriving JSON files; give the control totals."""
+    warehouse, files = new_warehouse(spark), stream_input(spark, folder, "fetched_files")
+    follow_files(warehouse, files, DERIVATIONS).awaitTermination()
+    return refresh.control_totals(warehouse)
+
+
 def stream_stage_products(spark: SparkSession, folder: str) -> DataFrame:
     """The staged products, kept current as product records arrive."""
     warehouse = new_warehouse(spark)

@@ -7,6 +7,7 @@ and a batch that is replayed after a stop changes nothing that it had already ch
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.operators.joins import stack
 from cartloom.plans.derivations import Derivation
-from cartloom.plans.refresh import apply_batch
-from cartloom.session import Scratch
+from cartloom.plans.landing import merge_files
+from cartloom.plans.refresh import apply_batch, update_derived
+from cartloom.session import Scratch, run_together
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import runner
+from cartloom.tables import ENTITIES
 
 
 def keep_tables_current(
@@ -42,3 +45,22 @@ def keep_tables_current(
     records = stack(streams[e].select(F.struct("*").alias(e)) for e in entities)
     name = "tables-" + "-".join(entities)
     return runner.start(records.writeStream.foreachBatch(merge), warehouse, name, every)
+
+
+def follow_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    derived: Iterable[Derivation] = (),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Merge a stream of JSON files, as (file_name, body), into the warehouse batch by batch."""
+    derived = list(derived)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            arrived = scratch.materialize(batch)
+            merges = [partial(merge_files, warehouse, entity, arrived) for entity in ENTITIES]
+            run_together(warehouse.spark, *merges)
+        update_derived(warehouse, derived)
+
+    return runner.start(files.writeStream.foreachBatch(merge), warehouse, "tables-files", every)

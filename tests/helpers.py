@@ -62,7 +62,7 @@ def tuples(result, *columns: str, ordered: bool = False) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if type(value) is float else value) for value in row]
+    return [(cell is not None, round(cell, 6) if type(cell) is float else cell) for cell in row]
 
 
 def assert_same(actual, expected, ordered: bool = False) -> None:

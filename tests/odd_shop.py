@@ -44,7 +44,8 @@ SCHEMAS = {name: pa.schema(columns) for name, columns in _COLUMNS.items()}
 
 CATEGORIES = ["toys", "Toys", "toys ", "café", "café", 'a."b', "", "～", "\U0001f600"]
 PRICES = [0.0, -0.0, 0.005, 0.015, 1.005, 2.675, 0.1, 19.99, -3.335, 1234567.891, 0.000125]
-DATES = ["2026-02-30", "unknown", "", "1970-01-01T00:00:00Z", "2026-3-04", "2026-03-02T23:30:00-05:00"]
+DATES = ["2026-02-30", "unknown", "", "1970-01-01T00:00:00Z", "2026-3-04"]
+DATES += ["2026-03-02T23:30:00-05:00"]
 # The clocks in New York skip this half hour, so it does not exist in the tests' session zone.
 SKIPPED_TIME = datetime(2026, 3, 8, 2, 30, 0, 500_000)
 
@@ -109,11 +110,11 @@ class _Shop(random.Random):
             "address": self.maybe(address),
         }
 
+    def line(self) -> dict:
+        return {"product_id": self.one_of(range(28)), "quantity": self.one_of(range(-1, 4))}
+
     def cart(self) -> dict:
-        lines = [
-            self.maybe({"product_id": self.one_of(range(28)), "quantity": self.one_of(range(-1, 4))})
-            for _ in range(self.randrange(4))
-        ]
+        lines = [self.maybe(self.line()) for _ in range(self.randrange(4))]
         day = f"{SKIPPED_TIME + timedelta(days=self.randrange(-12, 30)):%Y-%m-%d}"
         return {
             "id": self.one_of(range(2**40, 2**40 + 450)),
@@ -154,7 +155,8 @@ class _Shop(random.Random):
         record = {"products": self.product, "users": self.user}.get(entity, self.cart)
         records = [self.maybe(self.sloppy(record())) for _ in range(self.randrange(12))]
         text = json.dumps(records, indent=indent, ensure_ascii=self.random() < 0.5)
-        broken = [text[:-3], text + "]", text + "[]", text + ",[1]", "", "null", '{"status":"error"}']
+        broken = [text[:-3], text + "]", text + "[]", text + ",[1]"]
+        broken += ["", "null", '{"status":"error"}']
         return self.choice([text] * 25 + [f" {text}\n"] + broken)
 
     def file(self, number: int) -> dict:
@@ -181,10 +183,11 @@ class _Shop(random.Random):
         probability = {name: self.choice(chances) for name in self.sample(CATEGORIES, 7)}
         reply = {"class": self.one_of([*CATEGORIES, "other", 3]), "probability": probability}
         text = json.dumps(reply, ensure_ascii=self.random() < 0.5)
+        broken = [text[:-1], text + "x", "[]", '{"class":"x"}']
         return {
             "reply_id": number,
             "user_id": self.randrange(-3, 75),
             "model_version": self.choice(["m1", "m2"]),
             "scored_at": SKIPPED_TIME + timedelta(hours=self.randrange(60)),
-            "predictions": self.one_of([text] * 20 + [text[:-1], text + "x", "[]", '{"class":"x"}']),
+            "predictions": self.one_of([text] * 20 + broken),
         }

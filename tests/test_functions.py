@@ -46,7 +46,8 @@ def test_money_divided_by_nobody_is_null(spark):
 
 
 def test_money_labels(spark):
-    labels = {"1234.5": "$1,234.50", "-7": "$-7.00", "0.125": "$0.13", "-0.001": "$0.00", None: None}
+    labels = {"1234.5": "$1,234.50", "-7": "$-7.00", "0.125": "$0.13", "-0.001": "$0.00"}
+    labels[None] = None
     assert apply(spark, lambda t: money.label(money.amount(t.cast("double"))), labels) == labels
 
 
@@ -81,13 +82,15 @@ def test_only_whole_strict_json_arrays_are_accepted(spark):
 
 def test_the_last_of_a_repeated_key_counts(spark):
     texts = {'{"a": 1, "a": 2}': 2, '{"a": 1, "a": "x"}': None, '{"A": 1}': None}
-    assert convert(spark, lambda value, _: json_values.whole_number_at(value, "$.a"), texts) == texts
+    found = convert(spark, lambda value, _: json_values.whole_number_at(value, "$.a"), texts)
+    assert found == texts
 
 
 def test_whole_numbers(spark):
     numbers = {"3": 3, '"3"': 3, "2.5": 3, '"-2.5"': -3, "2.49": 2, "1e2": 100, '"007"': 7}
     numbers |= {"9007199254740993.0": 9007199254740993, "9223372036854775808": None}
-    numbers |= dict.fromkeys(['"1e2"', '" 3"', '"3\\n"', '"+3"', '"3."', '""', "true", "[3]", "null"])
+    numbers |= dict.fromkeys(['"1e2"', '" 3"', '"3\\n"', '"+3"', '"3."', '""'])
+    numbers |= dict.fromkeys(["true", "[3]", "null"])
     assert convert(spark, json_values.whole_number_at, numbers) == numbers
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.errors import BadInput, ChecksFailed
-from cartloom.ml import metrics, model
+from cartloom.ml import drift, metrics, model
 from cartloom.plans import modelling
 from cartloom.queries.catalog import all_queries
 from cartloom.sources.literals import literal_rows
@@ -39,7 +39,8 @@ def predictions(fitted, features):
 
 
 def margin_over_majority(rows):
-    held_out = [r for r in rows if r.user_id % 5 == 0 and r.actual_category and r.predicted_category]
+    judged = [row for row in rows if row.actual_category and row.predicted_category]
+    held_out = [row for row in judged if row.user_id % 5 == 0]
     assert len(held_out) >= 200
     right = sum(row.actual_category == row.predicted_category for row in held_out)
     majority = max(Counter(row.actual_category for row in held_out).values())
@@ -137,7 +138,8 @@ def test_neither_held_out_users_nor_partitioning_influence_the_model(spark):
     features = buyers(spark, rows)
     label = F.when(F.col("user_id") % 5 == 0, "z").otherwise(F.col(model.LABEL))
     relabelled = features.withColumn(model.LABEL, label).repartition(7)
-    assert predictions(model.fit(relabelled), features) == predictions(model.fit(features), features)
+    expected = predictions(model.fit(features), features)
+    assert predictions(model.fit(relabelled), features) == expected
 
 
 def test_one_label_is_always_predicted_and_none_never(spark):
@@ -147,6 +149,21 @@ def test_one_label_is_always_predicted_and_none_never(spark):
     assert predictions(nobody, features) == [(1, None, None), (5, None, None)]
 
 
+def test_labels_beyond_the_main_ones_are_predicted_too(spark):
+    labels = range(model.MAIN_LABELS + 4)
+    features = buyers(spark, [(n, n // 50, f"c{n // 50}", None) for n in range(50 * len(labels))])
+    fitted = model.fit(features, model.Settings(max_depth=20))
+    assert {guess for _, guess, _ in predictions(fitted, features)} == {f"c{n}" for n in labels}
+
+
+def test_only_the_input_that_shifted_has_drifted(spark):
+    earlier = two_tastes(spark)
+    moved = earlier.withColumn("city", F.when(F.col("user_id") < 150, "Leeds"))
+    indices = drift.feature_drift(earlier, moved)
+    assert tuples(indices.where("has_drifted"), "feature") == [("city",)]
+    assert tuples(indices.where("stability_index != 0"), "feature") == [("city",)]
+
+
 def test_too_many_labels_are_refused_rather_than_dropped(spark):
     features = buyers(spark, [(n, 1.0, f"label {n}", None) for n in range(2 * model.MAX_LABELS)])
     with pytest.raises(BadInput):
@@ -184,7 +201,8 @@ def test_auc_equals_counting_all_pairs(spark):
         wins = sum((x > y) + (x == y) / 2 for x in own for y in rest)
         expected.append((category, len(own), len(rest), wins / (len(own) * len(rest))))
     assert tuples(metrics.auc_by_class(scored)) == expected
-    assert tuples(metrics.auc_by_class(scored.where("actual_category = 'a'"))) == [("a", 30, 0, None)]
+    one_class = scored.where("actual_category = 'a'")
+    assert tuples(metrics.auc_by_class(one_class)) == [("a", 30, 0, None)]
 
 
 def test_only_the_newest_scoring_run_decides_the_coverage_check(spark):

@@ -19,8 +19,8 @@ def contents(folder: Path) -> dict[str, bytes]:
 
 
 def response(number, page, status, body):
-    request = {"endpoint": "carts", "run_started_at": datetime(2026, 3, 8, 2, 30, 5, 9), "page": page}
-    return {"response_id": number, "http_status": status, "body": body, **request}
+    request = {"endpoint": "carts", "run_started_at": datetime(2026, 3, 8, 2, 30, 5, 9)}
+    return {"response_id": number, "page": page, "http_status": status, "body": body, **request}
 
 
 def test_the_last_good_response_is_saved_unchanged_and_only_once(spark, warehouse, tmp_path):
@@ -35,7 +35,8 @@ def test_the_last_good_response_is_saved_unchanged_and_only_once(spark, warehous
     for _ in range(2):
         landing.save_responses(warehouse, frame(spark, "api_responses", attempts), str(folder))
     assert contents(folder) == {"carts_20260308_023005_000000.json": attempts[1]["body"].encode()}
-    failed = tuples(warehouse.read(tables.FAILED_RESPONSES), "response_id", "http_status", "failure")
+    listed = warehouse.read(tables.FAILED_RESPONSES)
+    failed = tuples(listed, "response_id", "http_status", "failure")
     assert failed == [(3, 503, "error_status"), (4, None, "timeout"), (5, 200, "bad_body")]
 
 
@@ -90,6 +91,17 @@ def test_strict_staging_fails_and_leaves_the_table(spark, warehouse, problem):
     assert tuples(warehouse.read(tables.STG_CARTS), "cart_id") == [(1,)]
 
 
+def test_merges_keep_earlier_problems_until_their_file_is_repaired(spark, warehouse):
+    def merge(bodies):
+        landing.merge_files(warehouse, "carts", files(spark, bodies))
+        reports = (tables.unreadable_files("carts"), tables.conversion_failures("carts"))
+        return [row.file_name for table in reports for row in warehouse.read(table).collect()]
+
+    assert merge(CUT_OFF) == [*CUT_OFF]
+    assert merge(WORDY) == [*CUT_OFF, *WORDY]
+    assert merge(dict.fromkeys(CUT_OFF, '[{"id": 2}]')) == [*WORDY]
+
+
 def test_upserting_the_same_files_again_keeps_every_row(spark, warehouse):
     def upsert(bodies):
         merged = landing.upsert_files(warehouse, "products", files(spark, bodies))

@@ -111,7 +111,8 @@ def test_a_table_that_missed_several_batches_is_built_anew(spark, warehouse):
     for number in (3, 4):
         apply_batch(warehouse, landed(spark, carts=[cart(number, 8, [(2, 1)])]), derived=())
     apply_batch(warehouse, {})
-    assert tuples(warehouse.read(tables.USER_FEATURES), "user_id", "total_orders") == [(7, 1), (8, 3)]
+    features = warehouse.read(tables.USER_FEATURES)
+    assert tuples(features, "user_id", "total_orders") == [(7, 1), (8, 3)]
 
 
 def test_a_failed_table_stops_only_those_that_depend_on_it(spark, warehouse):

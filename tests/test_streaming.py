@@ -11,11 +11,11 @@ from cartloom import tables
 from cartloom.ml.model import scored_users
 from cartloom.plans import direct, modelling
 from cartloom.plans.derivations import DERIVATIONS, leading_to
-from cartloom.plans.refresh import full_refresh
+from cartloom.plans.refresh import control_totals, full_refresh
 from cartloom.session import materialize
 from cartloom.sources.inputs import read_landed, stream_input
 from cartloom.streaming import ingest, monitors
-from cartloom.streaming.tables import keep_tables_current
+from cartloom.streaming.tables import follow_files, keep_tables_current
 from tests import odd_shop
 from tests.helpers import assert_same, assert_tables_as_stated, cart, dying_on, stated, tuples
 
@@ -59,6 +59,16 @@ def test_all_tables_follow_three_streams(spark, warehouse, inbox):
     assert_tables_as_stated(warehouse, inbox)
 
 
+def test_all_tables_follow_arriving_json_files(spark, warehouse, inbox):
+    def start():
+        return follow_files(warehouse, stream(spark, inbox, "fetched_files"), DERIVATIONS)
+
+    run_with_a_crash(inbox, start, tables.STG_USERS)
+    assert_same(control_totals(warehouse), stated(inbox, "stream_json_tables"))
+    for entity, table in tables.STAGED.items():
+        assert_same(warehouse.read(table), stated(inbox, f"json_stage_{entity}"))
+
+
 @pytest.mark.parametrize(
     ("monitor", "table", "statement"),
     [

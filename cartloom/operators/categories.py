@@ -61,23 +61,16 @@ def totals(lines: DataFrame, known_members: DataFrame | None = None) -> DataFram
     return parts.groupBy("category").agg(*_sums(F.col("is_price_row")), *distincts)
 
 
-def members(lines: DataFrame, weight: Column | None = None) -> DataFrame:
-    """The number of ``lines`` of each user and of each product in a category.
+def members(lines: DataFrame, weight: Column) -> DataFrame:
+    """The ``lines`` of each user and of each product in a category; one counts ``weight`` times.
 
     A row has either a user or a product. Stored, these counts tell when a distinct count moves.
     """
     sets = [["category", "user_id"], ["category", "product_id"]]
-    total = F.sum(F.lit(1) if weight is None else weight)
-    counted = lines.groupingSets(sets, *MEMBER_KEY).agg(total.alias("lines"))
+    counted = lines.groupingSets(sets, *MEMBER_KEY).agg(F.sum(weight).alias("lines"))
     return counted.dropna(how="all", subset=["user_id", "product_id"]).where(F.col("lines") != 0)
 
 
-def updated_members(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """Stored ``members`` after gaining or losing lines; those left with none are gone."""
-    summed = stack([stored, gains]).groupBy(*MEMBER_KEY).agg(F.sum("lines").alias("lines"))
-    return summed.where(F.col("lines") > 0)
-
-
 def updated_totals(old: DataFrame, signed_lines: DataFrame, signed_members: DataFrame) -> DataFrame:
     """The totals after lines, and carts, users and products, came (``sign`` 1) and went (-1)."""
     sums = (

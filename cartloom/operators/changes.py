@@ -40,6 +40,16 @@ def winning_changes(
     return paired.select(*offered.columns, change.alias(CHANGE), BEFORE).dropna(subset=CHANGE)
 
 
+def additions(old: DataFrame, gains: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The change set that adds gains to rows of sums. A row whose ``count`` falls to 0 goes."""
+    values = gains.drop(*keys).columns
+    sums = {name: F.col(name) + F.coalesce(F.col(BEFORE)[name], F.lit(0)) for name in values}
+    change = F.when(F.col(BEFORE).isNull(), INSERTED).when(F.col(count) == 0, DELETED)
+    paired = join_null_safe(gains, _packed(old, gains.columns, keys), keys, "left")
+    added = paired.withColumns(sums).withColumn(CHANGE, change.otherwise(UPDATED))
+    return added.where(differs_in(values)).select(*gains.columns, CHANGE, BEFORE)
+
+
 def differs_in(columns: Sequence[str]) -> Column:
     """Whether a change adds or deletes its row, or alters one of these columns."""
     before = F.struct(*[F.col(BEFORE)[name].alias(name) for name in columns])

@@ -1,9 +1,9 @@
 """What each buyer bought: computed from all order lines, or updated from the changed ones.
 
 Every aggregate combines in each task before its shuffle, and distinct counts are shuffled by the
-counted value, so the guest account's lines never end up in one task. The stored summary keeps each
-buyer's exact sums per category in ``by_category``. A batch adds to those, and so does not have to
-read again all that the guest account ever bought.
+counted value, so the guest account's lines never end up in one task. The warehouse also keeps each
+buyer's ``category_sums``. A batch adds to those, and so does not have to read again all that the
+guest account ever bought.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from cartloom.operators.changes import net_gains
 from cartloom.operators.joins import stack
 from cartloom.operators.ranking import first_per_key
 
-# Each sum comes with its number of values, which tells a sum of 0 from a sum of nothing.
-_SUMS = ("lines", "items", "item_values", "amount", "amount_values")
-
 
 def user_purchase_summary(lines: DataFrame, users: DataFrame) -> DataFrame:
     """``user_totals`` with each buyer's name."""
@@ -33,11 +30,6 @@ def user_totals(lines: DataFrame) -> DataFrame:
     ``total_items_purchased`` counts lines rather than units, and ``avg_order_value`` divides the
     spend after it has been rounded to cents.
     """
-    return updatable_totals(lines).drop("by_category")
-
-
-def updatable_totals(lines: DataFrame) -> DataFrame:
-    """``user_totals`` with the column ``by_category``, which ``updated_totals`` needs."""
     return _figures(totals_with_favorite(lines, "user_id", {"total_orders": "cart_id"}))
 
 
@@ -93,7 +85,6 @@ def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str
             (F.grouping("category") == 0).alias("is_category"),
             F.count("*").alias("lines"),
             F.sum("quantity").alias("items"),
-            F.count("quantity").alias("item_values"),
             F.sum("amount").alias("amount"),
             F.count("amount").alias("amount_values"),
             *_date_range(),
@@ -102,13 +93,48 @@ def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str
     return _fold(parts, key, [F.count(column).alias(name) for name, column in distincts.items()])
 
 
-def order_dates(lines: DataFrame) -> DataFrame:
-    """Each buyer's first and last order date."""
-    return lines.groupBy("user_id").agg(*_date_range())
+def category_sums(lines: DataFrame, weight: Column) -> DataFrame:
+    """Each buyer's lines, units and exact spend per category; a line counts ``weight`` times.
+
+    Each sum comes with its number of values, which tells a sum of 0 from a sum of nothing.
+    """
+    terms = {
+        "lines": weight,
+        "items": F.col("units"),
+        "item_values": F.when(F.col("units").isNotNull(), weight),
+        "amount": money.line_amount(quantity="units"),
+        "amount_values": F.when(F.col("revenue").isNotNull(), weight),
+    }
+    return (
+        lines.withColumn("units", weight * F.col("quantity"))
+        .groupBy("user_id", "category")
+        .agg(*[F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items()])
+    )
+
+
+def order_history(lines: DataFrame) -> DataFrame:
+    """Each buyer's number of ``orders``, and their ``first_date`` and ``last_date``."""
+    return lines.groupBy("user_id").agg(F.count_distinct("cart_id").alias("orders"), *_date_range())
+
+
+def totals_from(sums: DataFrame, history: DataFrame) -> DataFrame:
+    """``user_totals`` of the buyers in ``category_sums``.
+
+    ``history`` is their ``order_history``, which may be split over any number of rows per buyer.
+    """
+    categories = sums.withColumns(
+        {
+            "is_category": F.lit(True),
+            "items": F.when(F.col("item_values") > 0, F.col("items")),
+            "amount": F.when(F.col("amount_values") > 0, F.col("amount")),
+        }
+    )
+    orders = F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders")
+    return _figures(_fold(stack([categories, history]), "user_id", [orders]).dropna(subset="lines"))
 
 
 def updated_order_dates(stored: DataFrame, signed_lines: DataFrame) -> DataFrame:
-    """``order_dates`` after lines came and went, worked out from the stored dates.
+    """The first and last order dates after lines came and went, from the stored summary's.
 
     They are ``in_doubt`` for the few buyers who lost a line on either date, since only their other
     lines can tell whether one is left on it.
@@ -121,41 +147,6 @@ def updated_order_dates(stored: DataFrame, signed_lines: DataFrame) -> DataFrame
     return days.groupBy("user_id").agg(*_date_range(), in_doubt.alias("in_doubt"))
 
 
-def updated_totals(
-    stored: DataFrame, signed_lines: DataFrame, signed_carts: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """``updatable_totals`` after lines and carts came (``sign`` 1) and went (-1).
-
-    ``dates`` are the buyers' new ``order_dates``. Buyers who are left without lines are gone.
-    """
-    sign = F.col("sign")
-    moved = signed_lines.withColumn("amount", money.line_amount()).select(
-        "user_id",
-        "category",
-        sign.alias("lines"),
-        (sign * F.col("quantity")).alias("items"),
-        (sign * F.col("quantity").isNotNull().cast("int")).alias("item_values"),
-        (sign * F.col("amount")).alias("amount"),
-        (sign * F.col("amount").isNotNull().cast("int")).alias("amount_values"),
-    )
-    settled = {
-        "is_category": F.lit(True),
-        "items": F.when(F.col("item_values") > 0, F.col("items")),
-        "amount": F.when(F.col("amount_values") > 0, F.col("amount")),
-    }
-    by_category = (
-        stack([stored.select("user_id", F.inline("by_category")), moved])
-        .groupBy("user_id", "category")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .where(F.col("lines") > 0)
-        .withColumns(settled)
-    )
-    old_carts = stored.select("user_id", F.col("total_orders").alias("sign"))
-    parts = stack([by_category, old_carts, signed_carts, dates])
-    orders = F.coalesce(F.sum(sign), F.lit(0)).alias("total_orders")
-    return _figures(_fold(parts, "user_id", [orders]).dropna(subset="lines"))
-
-
 def _date_range() -> list[Column]:
     return [F.min("cart_date").alias("first_date"), F.max("cart_date").alias("last_date")]
 
@@ -166,7 +157,6 @@ def _fold(parts: DataFrame, key: str, distincts: Iterable[Column]) -> DataFrame:
     def of_categories(column: Column) -> Column:
         return F.when(F.col("is_category"), column)
 
-    by_category = F.collect_list(of_categories(F.struct("category", *_SUMS)))
     return parts.groupBy(key).agg(
         *distincts,
         *[F.sum(of_categories(F.col(c))).alias(c) for c in ("lines", "amount", "amount_values")],
@@ -174,7 +164,6 @@ def _fold(parts: DataFrame, key: str, distincts: Iterable[Column]) -> DataFrame:
         F.min(of_categories(category_preference(F.col("items"))))["category"].alias("favorite"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.sort_array(by_category).alias("by_category"),
     )
 
 
@@ -191,5 +180,4 @@ def _figures(totals: DataFrame) -> DataFrame:
         F.when(F.col("user_id").isNotNull(), F.col("favorite")).alias("favorite_category"),
         F.col("first_date").alias("first_order_date"),
         F.col("last_date").alias("last_order_date"),
-        "by_category",
     )

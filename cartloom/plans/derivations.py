@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators import business, categories, customers
 from cartloom.operators.changes import (
+    additions,
     changes_between,
     differs_in,
     net_gains,
@@ -34,6 +34,7 @@ from cartloom.tables import (
     STG_CARTS,
     STG_PRODUCTS,
     STG_USERS,
+    USER_CATEGORIES,
     USER_FEATURES,
     USER_PURCHASE_SUMMARY,
     Table,
@@ -138,37 +139,52 @@ def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch
     )
 
 
-def _summary_table(lines: DataFrame, users: DataFrame) -> DataFrame:
-    return customers.with_names(customers.updatable_totals(lines), users)
+def _tally(table: Table, count: Callable[[DataFrame, Column], DataFrame]) -> Derivation:
+    """A table of sums over weighted order lines, which a batch adds its signed lines to."""
+
+    def update(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
+        gains = scratch.materialize(count(signed_rows(changes[ORDER_ITEMS]), F.col("sign")))
+        stored = warehouse.read(table, only=gains.select(*table.keys))
+        return additions(stored, gains, table.keys, count="lines")
+
+    return Derivation(table, (ORDER_ITEMS,), lambda lines: count(lines, F.lit(1)), update)
+
+
+def _summary_table(lines: DataFrame, sums: DataFrame, users: DataFrame) -> DataFrame:
+    return customers.with_names(customers.totals_from(sums, customers.order_history(lines)), users)
 
 
 def _summary_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    """Recompute the affected users' rows from their stored sums and their changed lines."""
+    """Recompute the affected users' rows from their sums per category and their changed lines."""
     keys = USER_PURCHASE_SUMMARY.keys
     affected = _touched_keys(changes, keys, scratch)
-    stored = warehouse.read(USER_PURCHASE_SUMMARY, only=affected, bookkeeping=True)
+    stored = scratch.materialize(warehouse.read(USER_PURCHASE_SUMMARY, only=affected))
     totals = stored.drop("full_name")
     if ORDER_ITEMS in changes:
-        lines = signed_rows(changes[ORDER_ITEMS])
-        stored, carts = run_together(
-            warehouse.spark,
-            partial(scratch.materialize, stored),
-            partial(_signed_carts, warehouse, lines, "user_id", scratch),
-        )
-        dates = customers.updated_order_dates(stored, lines)
-        in_doubt = scratch.materialize(dates.where("in_doubt").select(*keys))
-        looked_up = customers.order_dates(warehouse.read(ORDER_ITEMS, only=in_doubt))
-        dates = stack([dates.where("NOT in_doubt"), looked_up])
-        totals = customers.updated_totals(stored, lines, carts, dates)
+        history = _order_history(warehouse, stored, signed_rows(changes[ORDER_ITEMS]), scratch)
+        totals = customers.totals_from(warehouse.read(USER_CATEGORIES, only=affected), history)
     new = customers.with_names(totals, warehouse.read(STG_USERS, only=affected))
     return changes_between(stored, new, keys)
 
 
-def _member_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    lines = signed_rows(changes[ORDER_ITEMS])
-    gains = scratch.materialize(categories.members(lines, F.col("sign")))
-    stored = warehouse.read(CATEGORY_MEMBERS, only=gains.select(*CATEGORY_MEMBERS.keys))
-    return changes_between(stored, categories.updated_members(stored, gains), CATEGORY_MEMBERS.keys)
+def _order_history(
+    warehouse: Warehouse, summary: DataFrame, signed_lines: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The users' orders and dates once the signed lines are added to those in the summary."""
+    dates = customers.updated_order_dates(summary, signed_lines)
+    in_doubt, carts = run_together(
+        warehouse.spark,
+        lambda: scratch.materialize(dates.where("in_doubt").select("user_id")),
+        lambda: _signed_carts(warehouse, signed_lines, "user_id", scratch),
+    )
+    return stack(
+        [
+            summary.select("user_id", F.col("total_orders").alias("orders")),
+            carts.select("user_id", F.col("sign").alias("orders")),
+            dates.where("NOT in_doubt"),
+            customers.order_history(warehouse.read(ORDER_ITEMS, only=in_doubt)).drop("orders"),
+        ]
+    )
 
 
 def _category_table(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -188,9 +204,15 @@ def _category_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch)
 
 DERIVATIONS = (
     Derivation(ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes),
-    Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), _summary_table, _summary_changes),
+    _tally(USER_CATEGORIES, customers.category_sums),
+    Derivation(
+        USER_PURCHASE_SUMMARY,
+        (ORDER_ITEMS, USER_CATEGORIES, STG_USERS),
+        _summary_table,
+        _summary_changes,
+    ),
     Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features),
-    Derivation(CATEGORY_MEMBERS, (ORDER_ITEMS,), categories.members, _member_changes),
+    _tally(CATEGORY_MEMBERS, categories.members),
     Derivation(
         REVENUE_BY_CATEGORY, (ORDER_ITEMS, CATEGORY_MEMBERS), _category_table, _category_changes
     ),

@@ -29,9 +29,12 @@ STG_USERS = Table("staging", "stg_users", ("user_id",), ("source_file",))
 STG_CARTS = Table("staging", "stg_carts", ("cart_id", "product_id"), ("source_file",), "cart_id")
 
 ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"), sorted_by="cart_id")
-USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",), ("by_category",))
+USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",))
 REVENUE_BY_CATEGORY = Table("business", "revenue_by_category", ("category",), ("totals",))
+# Sums between the order lines and the two tables above, which let a batch add to those.
+USER_CATEGORIES = Table("business", "user_categories", ("user_id", "category"))
 CATEGORY_MEMBERS = Table("business", "category_members", ("category", "user_id", "product_id"))
+# Sketches of each day's users and carts.
 DAILY_CATEGORY_REACH = Table("business", "daily_category_reach", ("category", "cart_date"))
 
 USER_FEATURES = Table("ml", "user_features", ("user_id",))
@@ -77,6 +80,7 @@ def conversion_failures(entity: str) -> Table:
 
 ALL_TABLES = (
     *CORE_TABLES,
+    USER_CATEGORIES,
     CATEGORY_MEMBERS,
     DAILY_CATEGORY_REACH,
     USER_INTEREST_PREDICTIONS,

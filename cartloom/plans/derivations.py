@@ -69,7 +69,7 @@ class Derivation:
         reflected, current = warehouse.built_from(self.table), self._stamp(warehouse)
         if reflected == current or not all(map(warehouse.exists, self.inputs)):
             return
-        if reflected.get("edition") != self.edition:
+        if reflected.keys() != current.keys() or reflected["edition"] != self.edition:
             return self.rebuild(warehouse)
         changes = {
             table: warehouse.changes_since(table, reflected[str(table)])

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where each partition of a join's smaller side fits this, the order lines need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Landed JSON files are small, so a task should take hundreds of them.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -22,6 +22,15 @@ def test_unique_ignores_nulls_and_not_null_accepts_empty_text(spark):
     ]
 
 
+def test_spellings_are_matched_to_the_commonest_but_accents_count(spark):
+    cities = ["Malm\u00f6"] * 2 + ["Malmo\u0308", " MALM\u00d6", "Malmo", None]
+    rows = literal_rows(spark, "city string", [[city] for city in cities])
+    assert tuples(checks.spelling_variants(rows, "city"), "spelling", "usual_spelling") == [
+        (" MALM\u00d6", "Malm\u00f6"),
+        ("Malmo\u0308", "Malm\u00f6"),
+    ]
+
+
 def test_fixture_tests_notice_wrong_logic(spark, monkeypatch):
     assert data_tests.failing_fixture_tests(spark) == []
     right = business.order_items

@@ -12,6 +12,7 @@ from cartloom.operators.ranking import with_total_before
 from cartloom.plans.refresh import replace_staged
 from cartloom.queries import predictions, quality, reports
 from cartloom.session import materialize
+from cartloom.sources import inputs
 from cartloom.sources.inputs import read_landed
 from cartloom.sources.literals import literal_rows
 from tests.helpers import final_plan, settings, tuples
@@ -74,6 +75,15 @@ def test_the_user_summary_scans_the_order_lines_once(spark, odd_folder):
     assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
 
 
+def test_json_text_is_shuffled_only_if_its_table_is_small(spark, odd_folder, monkeypatch):
+    def plan():
+        return final_plan(inputs.read_input(spark, str(odd_folder), "fetched_files"))
+
+    assert "Exchange" in plan()
+    monkeypatch.setattr(inputs, "JSON_BYTES_PER_CORE", 1)
+    assert "Exchange" not in plan()
+
+
 def test_a_load_day_is_filtered_in_the_scan(spark, odd_folder):
     landed = read_landed(spark, str(odd_folder))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -7,8 +7,14 @@ from cartloom.session import build_session
 from cartloom.sources.warehouse import Warehouse
 from tests import odd_shop
 
-# The tests run thousands of tiny jobs, whose generated code is not worth optimising.
-SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs, so their time goes into what each job costs to set up.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+LESS_OVERHEAD = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -20,10 +26,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | LESS_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -115,7 +115,7 @@ def dying_on(table: Table):
 
 def side_by_side(jobs: Mapping[object, Callable]) -> dict[object, Future]:
     """Finish many small Spark jobs sooner by overlapping them; each keeps its own outcome."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {key: pool.submit(job) for key, job in jobs.items()}
 
 

@@ -1,4 +1,6 @@
 import random
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -61,6 +63,22 @@ def test_a_cart_keeps_its_written_day(spark):
     assert apply(spark, dates.written_day, days) == days
 
 
+def test_written_days_equal_strict_parsing_of_garbled_texts(spark):
+    def strictly(text):
+        with suppress(ValueError):
+            if re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+                return date.fromisoformat(text[:10])
+        return None
+
+    dice, texts = random.Random(6), set()
+    for _ in range(20_000):
+        characters = list("2024-02-19T00:00Z")
+        for _ in range(dice.randrange(4)):
+            characters[dice.randrange(11)] = dice.choice(["", "00", *"0139-+ T\t٣"])
+        texts.add("".join(characters))
+    assert apply(spark, dates.written_day, texts) == {text: strictly(text) for text in texts}
+
+
 def test_pull_day_follows_the_first_underscore(spark):
     days = {
         "carts_20260302_010203_000001.json": date(2026, 3, 2),

@@ -12,8 +12,9 @@ class BadInput(CartloomError):
 class BuildFailed(CartloomError):
     """Some tables could not be written; ``statuses`` says what became of each."""
 
-    def __init__(self, statuses: dict[str, str]):
-        super().__init__(", ".join(f"{table}: {status}" for table, status in statuses.items()))
+    def __init__(self, statuses: dict[str, str], cause: Exception | None = None):
+        outcomes = ", ".join(f"{table}: {status}" for table, status in statuses.items())
+        super().__init__(f"{cause} ({outcomes})" if isinstance(cause, BadInput) else outcomes)
         self.statuses = statuses
 
 

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import ArithmeticException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.errors import BadInput
+from cartloom.operators.changes import AFTER, BEFORE
 from cartloom.operators.joins import lookup
 
+# What an order line takes from its cart line, and what it shows of its product.
+BOUGHT = ("cart_id", "user_id", "cart_date", "product_id", "quantity")
+SHOWN = ("title", "category", "price")
+
 
 def order_items(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Cart lines priced with their product's newest version. Unknown products drop out."""
-    catalogue = products.select("product_id", "title", "category", "price")
-    return lookup(cart_lines, catalogue, "product_id").select(
-        "cart_id",
-        "user_id",
-        "cart_date",
-        "product_id",
-        F.col("title").alias("product_name"),
-        "category",
-        F.col("price").alias("unit_price"),
-        "quantity",
-        (F.col("quantity") * F.col("price")).alias("revenue"),
-    )
+    catalogue = products.select("product_id", *SHOWN)
+    return lookup(cart_lines, catalogue, "product_id").select(_order_line(F.col, F.col))
+
+
+def order_item_pairs(line_pairs: DataFrame, product_pairs: DataFrame) -> DataFrame:
+    """``order_items`` before and after a batch at once, from such pairs of lines and products."""
+    products = product_pairs.select("product_id", F.struct(BEFORE, AFTER).alias("product"))
+
+    def priced(side: str) -> Column:
+        line, product = F.col(side), F.col("product")[side]
+        row = F.struct(_order_line(line.getField, product.getField))
+        return F.when(line.isNotNull() & product.isNotNull(), row).alias(side)
+
+    paired = lookup(line_pairs, products, "product_id")
+    return paired.select("cart_id", "product_id", priced(BEFORE), priced(AFTER))
+
+
+def _order_line(line: Callable[[str], Column], product: Callable[[str], Column]) -> list[Column]:
+    columns = {
+        **{name: line(name) for name in ("cart_id", "user_id", "cart_date", "product_id")},
+        "product_name": product("title"),
+        "category": product("category"),
+        "unit_price": product("price"),
+        "quantity": line("quantity"),
+        "revenue": line("quantity") * product("price"),
+    }
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def user_features(summary: DataFrame, users: DataFrame) -> DataFrame:
@@ -37,3 +62,20 @@ def user_features(summary: DataFrame, users: DataFrame) -> DataFrame:
         "unique_categories_bought",
         "city",
     )
+
+
+@contextmanager
+def naming_overflows(lines: Callable[[], DataFrame]) -> Iterator[None]:
+    """Turn an overflow of exact money into ``BadInput`` that names the line with the most revenue.
+
+    The order lines are asked for and searched only after a failure.
+    """
+    try:
+        yield
+    except ArithmeticException as error:
+        size = F.greatest(F.abs("revenue"), F.abs("unit_price"))
+        worst = lines().orderBy(size.desc_nulls_last(), "product_id").first()
+        raise BadInput(
+            f"revenue is too large to sum exactly: product {worst.product_id} sells "
+            f"{worst.quantity} at {worst.unit_price} in cart {worst.cart_id}"
+        ) from error

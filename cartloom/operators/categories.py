@@ -6,11 +6,14 @@ can be added to, which the rounded figures cannot.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
 from cartloom.operators.joins import stack
+from cartloom.operators.line_totals import of_kind
 
 # The distinct counts, and the column that each one counts.
 DISTINCTS = {
@@ -18,7 +21,6 @@ DISTINCTS = {
     "unique_customers": "user_id",
     "unique_products_sold": "product_id",
 }
-MEMBER_KEY = ("category", "user_id", "product_id")
 
 
 def revenue_by_category(lines: DataFrame) -> DataFrame:
@@ -46,57 +48,41 @@ def figures(category_totals: DataFrame) -> DataFrame:
     )
 
 
-def totals(lines: DataFrame, known_members: DataFrame | None = None) -> DataFrame:
-    """The totals in one pass over the lines, which is cheaper if their ``members`` are known.
+def totals(lines: DataFrame, counted: Iterable[str] = DISTINCTS) -> DataFrame:
+    """The totals in one pass over the lines. Each distinct count costs, and is 0 unless counted.
 
     The shuffle is keyed by category and counted value, so a dominant category is spread out.
     """
-    columns = ["unit_price", *(DISTINCTS.values() if known_members is None else ["cart_id"])]
-    parts = lines.groupingSets([["category", c] for c in columns], "category", *columns).agg(
-        (F.grouping("unit_price") == 0).alias("is_price_row"), *_line_counts(F.lit(1))
+    sets = [["category", column] for column in ("unit_price", *map(DISTINCTS.get, counted))]
+    parts = lines.groupingSets(sets, "category", *(column for _, column in sets)).agg(
+        (F.grouping("unit_price") == 0).alias("is_price_row"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("items"),
+        F.count("quantity").alias("item_values"),
     )
-    if known_members is not None:
-        parts = stack([parts, known_members.select(*MEMBER_KEY)])
-    distincts = [F.count(column).alias(name) for name, column in DISTINCTS.items()]
+    distincts = [
+        F.count(column if column in parts.columns else F.lit(None)).alias(name)
+        for name, column in DISTINCTS.items()
+    ]
     return parts.groupBy("category").agg(*_sums(F.col("is_price_row")), *distincts)
 
 
-def members(lines: DataFrame, weight: Column) -> DataFrame:
-    """The ``lines`` of each user and of each product in a category; one counts ``weight`` times.
-
-    A row has either a user or a product. Stored, these counts tell when a distinct count moves.
-    """
-    sets = [["category", "user_id"], ["category", "product_id"]]
-    counted = lines.groupingSets(sets, *MEMBER_KEY).agg(F.sum(weight).alias("lines"))
-    return counted.dropna(how="all", subset=["user_id", "product_id"]).where(F.col("lines") != 0)
-
-
-def updated_totals(old: DataFrame, signed_lines: DataFrame, signed_members: DataFrame) -> DataFrame:
-    """The totals after lines, and carts, users and products, came (``sign`` 1) and went (-1)."""
-    sums = (
-        signed_lines.groupBy("category", "unit_price")
-        .agg(*_line_counts(F.col("sign")))
-        .groupBy("category")
-        .agg(*_sums(F.lit(True)))
+def totals_from(signed_line_totals: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The totals after rows of ``business.line_totals`` came (``sign`` 1) and went (-1)."""
+    sums = ("items", "item_values", "prices", "price_values", "amount", "amount_values")
+    terms = {
+        "lines": of_kind("spend", "count"),
+        **{name: F.col(name) for name in sums},
+        "total_orders": of_kind("category_orders", "count"),
+        "unique_customers": of_kind("spend", F.col("user_id").isNotNull().cast("bigint")),
+        "unique_products_sold": of_kind("product", F.lit(1)),
+    }
+    has_category = F.col("kind").isin("spend", "product", "category_orders")
+    steps = signed_line_totals.where(has_category).select(
+        "category", *[(F.col("sign") * F.zeroifnull(t)).alias(name) for name, t in terms.items()]
     )
-    steps = [
-        F.sum(F.when(F.col(column).isNotNull(), F.col("sign"))).alias(name)
-        for name, column in DISTINCTS.items()
-        if column in signed_members.columns
-    ]
-    distincts = signed_members.groupBy("category").agg(*steps)
-    added = [F.sum(name).alias(name) for name in old.drop("category").columns]
-    updated = stack([old, sums, distincts]).groupBy("category").agg(*added)
-    return updated.where(F.col("lines") > 0).fillna(0, list(DISTINCTS))
-
-
-def _line_counts(weight: Column) -> list[Column]:
-    quantity = F.col("quantity")
-    return [
-        F.sum(weight).alias("lines"),
-        F.sum(weight * quantity).alias("items"),
-        F.sum(weight * quantity.isNotNull().cast("int")).alias("item_values"),
-    ]
+    added = stack([steps, *earlier]).groupBy("category").agg(*[F.sum(n).alias(n) for n in terms])
+    return added.where(F.col("lines") > 0)
 
 
 def _sums(is_price_row: Column) -> list[Column]:

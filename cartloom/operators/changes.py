@@ -6,90 +6,75 @@ kind of change in ``_change``, and the old row as a struct in ``_before``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators.joins import join_null_safe, stack
+from cartloom.operators.joins import stack
 
 CHANGE = "_change"
-BEFORE = "_before"
+BEFORE, AFTER = "_before", "_after"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that turns the old rows into the new ones. Equal rows are left out."""
-    paired = join_null_safe(
-        new.withColumn("_present", F.lit(True)), _packed(old, new.columns, keys), keys, "full"
-    )
-    change = (
-        F.when(F.col(BEFORE).isNull(), INSERTED)
-        .when(F.col("_present").isNull(), DELETED)
-        .when(~F.col(BEFORE).eqNullSafe(F.struct(*new.columns)), UPDATED)
-    )
-    return paired.select(*new.columns, change.alias(CHANGE), BEFORE).dropna(subset=CHANGE)
+    return from_pairs(_paired(old, new, keys), keys)
 
 
 def winning_changes(
-    old: DataFrame, offered: DataFrame, keys: Sequence[str], beats: Callable[[Column], Column]
+    old: DataFrame, offered: DataFrame, keys: Sequence[str], deciding: Sequence[str]
 ) -> DataFrame:
-    """The change set of offered rows that have a new key or for which ``beats(old_row)`` holds."""
-    paired = join_null_safe(offered, _packed(old, offered.columns, keys), keys, "left")
-    change = F.when(F.col(BEFORE).isNull(), INSERTED).when(beats(F.col(BEFORE)), UPDATED)
-    return paired.select(*offered.columns, change.alias(CHANGE), BEFORE).dropna(subset=CHANGE)
+    """The change set of offered rows that have a new key or greater ``deciding`` columns."""
+    wins = F.col(BEFORE).isNull() | (_fields(AFTER, deciding) > _fields(BEFORE, deciding))
+    return from_pairs(_paired(old, offered, keys).where(wins), keys)
 
 
 def additions(old: DataFrame, gains: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """The change set that adds gains to rows of sums. A row whose ``count`` falls to 0 goes."""
-    values = gains.drop(*keys).columns
-    sums = {name: F.col(name) + F.coalesce(F.col(BEFORE)[name], F.lit(0)) for name in values}
-    change = F.when(F.col(BEFORE).isNull(), INSERTED).when(F.col(count) == 0, DELETED)
-    paired = join_null_safe(gains, _packed(old, gains.columns, keys), keys, "left")
-    added = paired.withColumns(sums).withColumn(CHANGE, change.otherwise(UPDATED))
-    return added.where(differs_in(values)).select(*gains.columns, CHANGE, BEFORE)
 
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.col(BEFORE)[name]) + F.zeroifnull(F.col(AFTER)[name])
 
-def differs_in(columns: Sequence[str]) -> Column:
-    """Whether a change adds or deletes its row, or alters one of these columns."""
-    before = F.struct(*[F.col(BEFORE)[name].alias(name) for name in columns])
-    return (F.col(CHANGE) != UPDATED) | (F.struct(*columns) != before)
-
+    added = F.struct(*[name if name in keys else total(name).alias(name) for name in gains.columns])
+    paired = _paired(old, gains, keys).withColumn(AFTER, F.when(total(count) != 0, added))
+    return from_pairs(paired, keys)
 
-def new_rows(changes: DataFrame) -> DataFrame:
-    """The inserted and updated rows, with the table's own columns."""
-    return changes.where(F.col(CHANGE) != DELETED).drop(CHANGE, BEFORE)
 
+def as_pairs(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each change's keys, with these columns as they were and are; null where there is no row."""
+    before = F.when(F.col(CHANGE) != INSERTED, _fields(BEFORE, columns))
+    after = F.when(F.col(CHANGE) != DELETED, F.struct(*columns))
+    return changes.select(*keys, before.alias(BEFORE), after.alias(AFTER))
 
-def old_rows(changes: DataFrame) -> DataFrame:
-    """The updated and deleted rows as they were before."""
-    return changes.where(F.col(CHANGE) != INSERTED).select(f"{BEFORE}.*")
 
+def from_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change set of those pairs, shaped as by ``as_pairs``, whose two rows differ."""
+    before, after = F.col(BEFORE), F.col(AFTER)
+    change = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
+    columns = [n if n in keys else after[n].alias(n) for n in pairs.schema[AFTER].dataType.names]
+    return pairs.where(~before.eqNullSafe(after)).select(*columns, change.alias(CHANGE), BEFORE)
 
-def signed_rows(changes: DataFrame) -> DataFrame:
-    """New rows with ``sign`` 1 and the rows they replace with ``sign`` -1, for updating sums."""
-    added = new_rows(changes).withColumn("sign", F.lit(1))
-    return added.unionByName(old_rows(changes).withColumn("sign", F.lit(-1)))
 
+def differs_in(columns: Sequence[str]) -> Column:
+    """Whether a change adds or deletes its row, or alters one of these columns."""
+    return (F.col(CHANGE) != UPDATED) | (F.struct(*columns) != _fields(BEFORE, columns))
 
-def net_gains(signed: DataFrame, group: str, member: str) -> DataFrame:
-    """How many rows each member of each group ``gained``, or lost if negative; nulls left out."""
-    by_member = signed.dropna(subset=member).groupBy(group, member)
-    return by_member.agg(F.sum("sign").alias("gained")).where(F.col("gained") != 0)
 
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """New rows with ``sign`` 1 and the rows they replace with ``sign`` -1, for updating sums."""
+    came = changes.where(F.col(CHANGE) != DELETED).drop(CHANGE, BEFORE)
+    went = changes.where(F.col(CHANGE) != INSERTED).select(f"{BEFORE}.*")
+    return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
 
-def signed_members(gains: DataFrame, their_rows: DataFrame) -> DataFrame:
-    """Sign 1 for the members that entered a group and -1 for those that left it.
 
-    ``their_rows`` are the rows that the members with ``net_gains`` have now. The signs of a group
-    sum to the change in its distinct count.
-    """
-    keys = gains.drop("gained").columns
-    now = F.count("held")
-    before = now - F.sum("gained")
-    by_member = stack([gains, their_rows.select(*keys, F.lit(1).alias("held"))]).groupBy(*keys)
-    return by_member.agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("sign"))
+def _fields(side: str, columns: Sequence[str]) -> Column:
+    return F.struct(*[F.col(side)[name].alias(name) for name in columns])
 
 
-def _packed(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys, F.struct(*columns).alias(BEFORE))
+def _paired(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's old and new row side by side. Grouping takes one shuffle, a join two."""
+    sides = {BEFORE: old, AFTER: new}
+    both = stack(rows.select(*keys, F.struct(*new.columns).alias(s)) for s, rows in sides.items())
+    return both.groupBy(*keys).agg(*[F.any_value(side, True).alias(side) for side in sides])

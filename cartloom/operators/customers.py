@@ -1,9 +1,7 @@
-"""What each buyer bought: computed from all order lines, or updated from the changed ones.
+"""What each buyer bought: computed from the order lines, or from their stored totals.
 
 Every aggregate combines in each task before its shuffle, and distinct counts are shuffled by the
-counted value, so the guest account's lines never end up in one task. The warehouse also keeps each
-buyer's ``category_sums``. A batch adds to those, and so does not have to read again all that the
-guest account ever bought.
+counted value, so the guest account's lines never end up in one task.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
-from cartloom.operators.changes import net_gains
-from cartloom.operators.joins import stack
+from cartloom.operators.line_totals import of_kind
 from cartloom.operators.ranking import first_per_key
 
 
@@ -87,68 +84,27 @@ def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str
             F.sum("quantity").alias("items"),
             F.sum("amount").alias("amount"),
             F.count("amount").alias("amount_values"),
-            *_date_range(),
+            F.min("cart_date").alias("first_date"),
+            F.max("cart_date").alias("last_date"),
         )
     )
     return _fold(parts, key, [F.count(column).alias(name) for name, column in distincts.items()])
 
 
-def category_sums(lines: DataFrame, weight: Column) -> DataFrame:
-    """Each buyer's lines, units and exact spend per category; a line counts ``weight`` times.
-
-    Each sum comes with its number of values, which tells a sum of 0 from a sum of nothing.
-    """
-    terms = {
-        "lines": weight,
-        "items": F.col("units"),
-        "item_values": F.when(F.col("units").isNotNull(), weight),
-        "amount": money.line_amount(quantity="units"),
-        "amount_values": F.when(F.col("revenue").isNotNull(), weight),
-    }
-    return (
-        lines.withColumn("units", weight * F.col("quantity"))
-        .groupBy("user_id", "category")
-        .agg(*[F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items()])
-    )
-
-
-def order_history(lines: DataFrame) -> DataFrame:
-    """Each buyer's number of ``orders``, and their ``first_date`` and ``last_date``."""
-    return lines.groupBy("user_id").agg(F.count_distinct("cart_id").alias("orders"), *_date_range())
-
-
-def totals_from(sums: DataFrame, history: DataFrame) -> DataFrame:
-    """``user_totals`` of the buyers in ``category_sums``.
-
-    ``history`` is their ``order_history``, which may be split over any number of rows per buyer.
-    """
-    categories = sums.withColumns(
+def totals_from(line_totals: DataFrame) -> DataFrame:
+    """``user_totals`` from the buyers' rows of ``business.line_totals``."""
+    parts = line_totals.where(F.col("kind").isin("spend", "day", "user_orders")).withColumns(
         {
-            "is_category": F.lit(True),
+            "is_category": F.col("kind") == "spend",
+            "lines": F.col("count"),
             "items": F.when(F.col("item_values") > 0, F.col("items")),
             "amount": F.when(F.col("amount_values") > 0, F.col("amount")),
+            "first_date": F.col("cart_date"),
+            "last_date": F.col("cart_date"),
         }
     )
-    orders = F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders")
-    return _figures(_fold(stack([categories, history]), "user_id", [orders]).dropna(subset="lines"))
-
-
-def updated_order_dates(stored: DataFrame, signed_lines: DataFrame) -> DataFrame:
-    """The first and last order dates after lines came and went, from the stored summary's.
-
-    They are ``in_doubt`` for the few buyers who lost a line on either date, since only their other
-    lines can tell whether one is left on it.
-    """
-    day = F.col("cart_date")
-    ends = F.explode(F.array("first_order_date", "last_order_date")).alias("cart_date")
-    days = stack([net_gains(signed_lines, "user_id", "cart_date"), stored.select("user_id", ends)])
-    loss = F.when(F.col("gained") < 0, day)
-    in_doubt = F.coalesce((F.min(loss) == F.min(day)) | (F.max(loss) == F.max(day)), F.lit(False))
-    return days.groupBy("user_id").agg(*_date_range(), in_doubt.alias("in_doubt"))
-
-
-def _date_range() -> list[Column]:
-    return [F.min("cart_date").alias("first_date"), F.max("cart_date").alias("last_date")]
+    orders = F.zeroifnull(F.sum(of_kind("user_orders", "count"))).alias("total_orders")
+    return _figures(_fold(parts, "user_id", [orders]))
 
 
 def _fold(parts: DataFrame, key: str, distincts: Iterable[Column]) -> DataFrame:

@@ -125,8 +125,4 @@ def newer_versions(
     brings nothing new. Otherwise ties within a file are broken across batches as within one.
     """
     deciding = ["source_file"] if whole_files else precedence(staged.columns, keys)
-
-    def beats(old: Column) -> Column:
-        return F.struct(*deciding) > F.struct(*[old[c].alias(c) for c in deciding])
-
-    return winning_changes(stored, staged, keys, beats)
+    return winning_changes(stored, staged, keys, deciding)

@@ -10,31 +10,30 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators import business, categories, customers
+from cartloom.operators import business, categories, customers, line_totals
 from cartloom.operators.changes import (
+    AFTER,
+    BEFORE,
     additions,
+    as_pairs,
     changes_between,
     differs_in,
-    net_gains,
-    new_rows,
-    old_rows,
-    signed_members,
+    from_pairs,
     signed_rows,
 )
-from cartloom.operators.joins import outside, stack
-from cartloom.session import Scratch, run_together
+from cartloom.operators.joins import stack
+from cartloom.session import Scratch
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import (
-    CATEGORY_MEMBERS,
+    LINE_TOTALS,
     ORDER_ITEMS,
     REVENUE_BY_CATEGORY,
     STG_CARTS,
     STG_PRODUCTS,
     STG_USERS,
-    USER_CATEGORIES,
     USER_FEATURES,
     USER_PURCHASE_SUMMARY,
     Table,
@@ -61,8 +60,9 @@ class Derivation:
 
     def rebuild(self, warehouse: Warehouse) -> None:
         """Replace the table with one built from the stored inputs."""
-        rows = self.build(*map(warehouse.read, self.inputs))
-        warehouse.replace(self.table, rows, self._stamp(warehouse))
+        inputs = list(map(warehouse.read, self.inputs))
+        ids = inputs[0] if self.table.sorted_by else None
+        warehouse.replace(self.table, self.build(*inputs), self._stamp(warehouse), ids)
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Bring the table in line with its inputs by the least work that is safe."""
@@ -86,136 +86,87 @@ class Derivation:
         revisions = {str(table): warehouse.revision(table) for table in self.inputs}
         return {"edition": self.edition, **revisions}
 
-    def _build_touched_keys(
-        self, warehouse: Warehouse, changes: Changes, scratch: Scratch
-    ) -> DataFrame:
+    def _build_touched_keys(self, warehouse: Warehouse, changes: Changes, _: Scratch) -> DataFrame:
         keys = self.table.keys
-        touched = _touched_keys(changes, keys, scratch)
+        named = stack(signed_rows(change_set).select(*keys) for change_set in changes.values())
+        touched = named.distinct()
         new = self.build(*(warehouse.read(table, only=touched) for table in self.inputs))
         return changes_between(warehouse.read(self.table, only=touched), new, keys)
 
 
-def _touched_keys(changes: Changes, keys: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The keys that the changed rows have or had."""
-    named = stack(signed_rows(change_set).select(*keys) for change_set in changes.values())
-    return scratch.materialize(named.distinct())
+def _order_item_changes(warehouse: Warehouse, changes: Changes, _: Scratch) -> DataFrame:
+    """Price the affected lines as they were and as they are; the fact table itself is not read.
 
+    Affected are the changed cart lines, and all lines of products that are new or have another
+    title, price or category. Only the latter cost a scan of the staged lines.
+    """
 
-def _signed_carts(
-    warehouse: Warehouse, signed_lines: DataFrame, group: str, scratch: Scratch
-) -> DataFrame:
-    """The carts that each category or user won or lost.
+    def pairs(table: Table, columns: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        rest = warehouse.read(table, only=only, without_last_merge=table in changes)
+        same = rest.select(*table.keys, *(F.struct(*columns).alias(s) for s in (BEFORE, AFTER)))
+        changed = [as_pairs(changes[table], table.keys, columns)] if table in changes else []
+        return stack([same, *changed])
 
-    Of the fact table, only the lines of carts that gained or lost one are looked up.
-    """
-    gains = scratch.materialize(net_gains(signed_lines, group, "cart_id"))
-    return signed_members(gains, warehouse.read(ORDER_ITEMS, only=gains.drop("gained")))
+    if STG_PRODUCTS in changes:
+        visible = changes[STG_PRODUCTS].where(differs_in(business.SHOWN))
+        lines = pairs(STG_CARTS, business.BOUGHT, only=visible.select("product_id"))
+    else:
+        lines = as_pairs(changes[STG_CARTS], STG_CARTS.keys, business.BOUGHT)
+    products = pairs(STG_PRODUCTS, business.SHOWN)
+    return from_pairs(business.order_item_pairs(lines, products), ORDER_ITEMS.keys)
 
 
-def _order_item_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    """Price the affected lines as they were and as they are; the fact table itself is not read.
+def _line_total_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
+    """Add the changed order lines to the totals, once for both the users and the categories.
 
-    Affected are the changed cart lines and all lines of products that are new or have another
-    title, price or category.
+    Of the fact table, only the carts in which a line came, went or moved are read. A new price or
+    quantity moves none.
     """
-    new_lines, old_lines = [], []
-    new_products = old_products = warehouse.read(STG_PRODUCTS)
-    if STG_CARTS in changes:
-        new_lines, old_lines = [new_rows(changes[STG_CARTS])], [old_rows(changes[STG_CARTS])]
-    if STG_PRODUCTS in changes:
-        edits = changes[STG_PRODUCTS]
-        old_products = stack([outside(new_products, edits.select("product_id")), old_rows(edits)])
-        visible = edits.where(differs_in(["title", "price", "category"]))
-        resold = warehouse.read(STG_CARTS, only=visible.select("product_id"))
-        if STG_CARTS in changes:
-            resold = outside(resold, changes[STG_CARTS].select(*STG_CARTS.keys))
-        resold = scratch.materialize(resold)
-        new_lines.append(resold)
-        old_lines.append(resold)
-    return changes_between(
-        business.order_items(stack(old_lines), old_products),
-        business.order_items(stack(new_lines), new_products),
-        ORDER_ITEMS.keys,
-    )
-
-
-def _tally(table: Table, count: Callable[[DataFrame, Column], DataFrame]) -> Derivation:
-    """A table of sums over weighted order lines, which a batch adds its signed lines to."""
-
-    def update(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-        gains = scratch.materialize(count(signed_rows(changes[ORDER_ITEMS]), F.col("sign")))
-        stored = warehouse.read(table, only=gains.select(*table.keys))
-        return additions(stored, gains, table.keys, count="lines")
-
-    return Derivation(table, (ORDER_ITEMS,), lambda lines: count(lines, F.lit(1)), update)
-
-
-def _summary_table(lines: DataFrame, sums: DataFrame, users: DataFrame) -> DataFrame:
-    return customers.with_names(customers.totals_from(sums, customers.order_history(lines)), users)
-
-
-def _summary_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    """Recompute the affected users' rows from their sums per category and their changed lines."""
-    keys = USER_PURCHASE_SUMMARY.keys
-    affected = _touched_keys(changes, keys, scratch)
-    stored = scratch.materialize(warehouse.read(USER_PURCHASE_SUMMARY, only=affected))
-    totals = stored.drop("full_name")
-    if ORDER_ITEMS in changes:
-        history = _order_history(warehouse, stored, signed_rows(changes[ORDER_ITEMS]), scratch)
-        totals = customers.totals_from(warehouse.read(USER_CATEGORIES, only=affected), history)
-    new = customers.with_names(totals, warehouse.read(STG_USERS, only=affected))
-    return changes_between(stored, new, keys)
-
-
-def _order_history(
-    warehouse: Warehouse, summary: DataFrame, signed_lines: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The users' orders and dates once the signed lines are added to those in the summary."""
-    dates = customers.updated_order_dates(summary, signed_lines)
-    in_doubt, carts = run_together(
-        warehouse.spark,
-        lambda: scratch.materialize(dates.where("in_doubt").select("user_id")),
-        lambda: _signed_carts(warehouse, signed_lines, "user_id", scratch),
-    )
-    return stack(
-        [
-            summary.select("user_id", F.col("total_orders").alias("orders")),
-            carts.select("user_id", F.col("sign").alias("orders")),
-            dates.where("NOT in_doubt"),
-            customers.order_history(warehouse.read(ORDER_ITEMS, only=in_doubt)).drop("orders"),
-        ]
-    )
-
-
-def _category_table(lines: DataFrame, members: DataFrame) -> DataFrame:
-    return categories.figures(categories.totals(lines, members))
-
-
-def _category_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> DataFrame:
-    """Move each changed order line out of its old category's totals and into its new one's."""
-    lines = signed_rows(changes[ORDER_ITEMS])
-    members = [_signed_carts(warehouse, lines, "category", scratch)]
-    if CATEGORY_MEMBERS in changes:
-        members.append(signed_rows(changes[CATEGORY_MEMBERS]))
+    moved = changes[ORDER_ITEMS].where(differs_in(["user_id", "category"]))
+    their_carts = warehouse.read(ORDER_ITEMS, only=moved.select("cart_id"))
+    gains = scratch.materialize(line_totals.gains(signed_rows(changes[ORDER_ITEMS]), their_carts))
+    stored = warehouse.read(LINE_TOTALS, only=gains.select(*LINE_TOTALS.keys))
+    return additions(stored, gains, LINE_TOTALS.keys, "count")
+
+
+def _summary_table(totals: DataFrame, users: DataFrame) -> DataFrame:
+    return customers.with_names(customers.totals_from(totals), users)
+
+
+def _category_table(totals: DataFrame) -> DataFrame:
+    return categories.figures(categories.totals_from(totals.withColumn("sign", F.lit(1))))
+
+
+def _category_changes(warehouse: Warehouse, changes: Changes, _: Scratch) -> DataFrame:
     stored = warehouse.read(REVENUE_BY_CATEGORY, bookkeeping=True)
-    totals = categories.updated_totals(stored.select("category", "totals.*"), lines, stack(members))
+    earlier = stored.select("category", "totals.*")
+    totals = categories.totals_from(signed_rows(changes[LINE_TOTALS]), earlier)
     return changes_between(stored, categories.figures(totals), REVENUE_BY_CATEGORY.keys)
 
 
+def _categories_of_lines(lines: DataFrame) -> DataFrame:
+    return categories.figures(categories.totals(lines))
+
+
+_FACTS = Derivation(
+    ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes
+)
+_FEATURES = Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features)
+
 DERIVATIONS = (
-    Derivation(ORDER_ITEMS, (STG_CARTS, STG_PRODUCTS), business.order_items, _order_item_changes),
-    _tally(USER_CATEGORIES, customers.category_sums),
-    Derivation(
-        USER_PURCHASE_SUMMARY,
-        (ORDER_ITEMS, USER_CATEGORIES, STG_USERS),
-        _summary_table,
-        _summary_changes,
-    ),
-    Derivation(USER_FEATURES, (USER_PURCHASE_SUMMARY, STG_USERS), business.user_features),
-    _tally(CATEGORY_MEMBERS, categories.members),
-    Derivation(
-        REVENUE_BY_CATEGORY, (ORDER_ITEMS, CATEGORY_MEMBERS), _category_table, _category_changes
-    ),
+    _FACTS,
+    Derivation(LINE_TOTALS, (ORDER_ITEMS,), line_totals.of_lines, _line_total_changes),
+    Derivation(USER_PURCHASE_SUMMARY, (LINE_TOTALS, STG_USERS), _summary_table),
+    Derivation(REVENUE_BY_CATEGORY, (LINE_TOTALS,), _category_table, _category_changes),
+    _FEATURES,
+)
+
+# The same rows for a build that no batch will follow, which needs no totals to add to.
+ONE_OFF = (
+    _FACTS,
+    Derivation(USER_PURCHASE_SUMMARY, (ORDER_ITEMS, STG_USERS), customers.user_purchase_summary),
+    Derivation(REVENUE_BY_CATEGORY, (ORDER_ITEMS,), _categories_of_lines),
+    _FEATURES,
 )
 
 

@@ -15,6 +15,7 @@ from cartloom import tables
 from cartloom.errors import BuildFailed
 from cartloom.functions import money
 from cartloom.operators import staging
+from cartloom.operators.business import naming_overflows
 from cartloom.operators.checks import exact_total
 from cartloom.operators.joins import stack
 from cartloom.operators.loads import Landed
@@ -60,7 +61,9 @@ def update_derived(warehouse: Warehouse, derived: Iterable[Derivation] = DERIVAT
 
 def replace_staged(warehouse: Warehouse, entity: str, records: DataFrame) -> None:
     """Make the entity's staged table hold the newest versions among these records."""
-    warehouse.replace(STAGED[entity], staging.stage(entity, records))
+    table = STAGED[entity]
+    ids = records.select(F.col("id").alias(table.sorted_by)) if table.sorted_by else None
+    warehouse.replace(table, staging.stage(entity, records), ids=ids)
 
 
 def merge_staged(
@@ -92,7 +95,8 @@ def _write_in_order(
         if any(future.result() != "written" for future in inputs):
             return "skipped"
         try:
-            write()
+            with naming_overflows(partial(warehouse.read, tables.ORDER_ITEMS)):
+                write()
         except Exception as error:
             log.error("writing %s failed: %s", table, error)
             errors.append(error)
@@ -106,7 +110,7 @@ def _write_in_order(
             outcomes[table] = pool.submit(attempt, table, awaited, write)
     if errors:
         statuses = {str(table): future.result() for table, future in outcomes.items()}
-        raise BuildFailed(statuses) from errors[0]
+        raise BuildFailed(statuses, errors[0]) from errors[0]
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -16,14 +16,14 @@ from cartloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, for_batches: bool = False) -> Warehouse:
     """An empty warehouse in the shared folder, whose tables appear in the session's catalog."""
-    return Warehouse(spark, new_work_folder(spark))
+    return Warehouse(spark, new_work_folder(spark), ranged=for_batches)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse for tables that only serve one answer; it goes with the application."""
-    return Warehouse(spark, Scratch(spark).folder, publish=False)
+    return Warehouse(spark, Scratch(spark).folder, publish=False, ranged=False)
 
 
 def staged(spark: SparkSession, folder: str, entity: str, through: str | None = None) -> DataFrame:

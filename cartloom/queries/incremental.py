@@ -62,14 +62,14 @@ def incremental_load_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     refresh.replace_staged(warehouse, entity, read_input(spark, folder, f"raw_{entity}"))
     return landing.upsert_files(warehouse, entity, read_input(spark, folder, "fetched_files"))
 
 
 def _apply_last_day(landed: loads.Landed, table: Table) -> tuple[DataFrame, DataFrame]:
     """Build the table without the last load day, apply that day, and give its rows and changes."""
-    warehouse = new_warehouse(landed["carts"].sparkSession)
+    warehouse = new_warehouse(landed["carts"].sparkSession, for_batches=True)
     day, derived = loads.last_load_day(landed), leading_to(table)
     refresh.full_refresh(warehouse, loads.loaded_before(landed, day), derived)
     revision = warehouse.revision(table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators import checks, loads, monitors, ownership
 from cartloom.plans import data_tests, direct, monitoring, refresh
-from cartloom.plans.derivations import leading_to
+from cartloom.plans.derivations import ONE_OFF, leading_to
 from cartloom.queries.common import new_warehouse, order_lines, reported, scratch_warehouse, staged
 from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
@@ -103,5 +103,5 @@ def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(warehouse: Warehouse, folder: str) -> Warehouse:
-    refresh.full_refresh(warehouse, read_landed(warehouse.spark, folder))
+    refresh.full_refresh(warehouse, read_landed(warehouse.spark, folder), ONE_OFF)
     return warehouse

@@ -18,7 +18,8 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """The categories by falling revenue."""
-    return reports.category_report(categories.revenue_by_category(order_lines(spark, folder)))
+    totals = categories.totals(order_lines(spark, folder), counted=["unique_customers"])
+    return reports.category_report(categories.figures(totals))
 
 
 def dashboard_top_customers(spark: SparkSession, folder: str) -> DataFrame:

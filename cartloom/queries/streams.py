@@ -20,7 +20,7 @@ from cartloom.streaming.tables import follow_files, keep_tables_current
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the fetched JSON files, each ingested exactly once."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     ingest.ingest_files(warehouse, stream_input(spark, folder, "fetched_files")).awaitTermination()
     records = ingest.raw_records(warehouse)
     return records.select("file_name", "record_index", "entity", "record_id", "loaded_at")
@@ -28,35 +28,36 @@ def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_json_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Keep all seven tables current straight from arriving JSON files; give the control totals."""
-    warehouse, files = new_warehouse(spark), stream_input(spark, folder, "fetched_files")
+    warehouse = new_warehouse(spark, for_batches=True)
+    files = stream_input(spark, folder, "fetched_files")
     follow_files(warehouse, files, DERIVATIONS).awaitTermination()
     return refresh.control_totals(warehouse)
 
 
 def stream_stage_products(spark: SparkSession, folder: str) -> DataFrame:
     """The staged products, kept current as product records arrive."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     _stream(warehouse, folder, ["products"])
     return warehouse.read(tables.STG_PRODUCTS, bookkeeping=True)
 
 
 def stream_stage_carts(spark: SparkSession, folder: str) -> DataFrame:
     """The staged cart lines, kept current as cart records arrive."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     _stream(warehouse, folder, ["carts"])
     return warehouse.read(tables.STG_CARTS, bookkeeping=True)
 
 
 def stream_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, kept current while both carts and products keep arriving."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     _stream(warehouse, folder, ["carts", "products"], leading_to(tables.ORDER_ITEMS))
     return warehouse.read(tables.ORDER_ITEMS)
 
 
 def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The category figures, kept current as carts arrive while the products stay fixed."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     refresh.full_refresh(warehouse, read_landed(spark, folder, "products"), derived=())
     _stream(warehouse, folder, ["carts"], leading_to(tables.REVENUE_BY_CATEGORY))
     return warehouse.read(tables.REVENUE_BY_CATEGORY)
@@ -64,21 +65,22 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving cart files and records per day, and how many of them came late."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     monitors.count_arrivals(warehouse, stream_input(spark, folder, "raw_carts")).awaitTermination()
     return warehouse.read(tables.DAILY_ARRIVALS)
 
 
 def stream_cart_owner_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each cart as soon as it has been seen with a second user."""
-    warehouse, carts = new_warehouse(spark), stream_input(spark, folder, "raw_carts")
+    warehouse = new_warehouse(spark, for_batches=True)
+    carts = stream_input(spark, folder, "raw_carts")
     monitors.alert_on_second_owners(warehouse, carts).awaitTermination()
     return warehouse.read(tables.CART_OWNER_ALERTS)
 
 
 def stream_interest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model, then keep features and predictions in step with the arriving carts."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     features = direct.features(read_landed(spark, folder))
     fixed = read_landed(spark, folder, "products", "users")
     run_together(

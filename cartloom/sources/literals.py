@@ -1,11 +1,11 @@
-"""Small DataFrames written out in code."""
+"""Small DataFrames and arrays written out in code."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -16,3 +16,8 @@ def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A list as one constant in the plan, where ``F.lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

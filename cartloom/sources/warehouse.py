@@ -4,6 +4,9 @@ A table is a snapshot folder plus the few change sets merged since. A merge ther
 the rows that changed, and the change set doubles as the input for the tables downstream. Every
 write goes to a new folder and becomes visible through one journal note, so a job that dies leaves
 the table as it was. Each table is also a view ``<layer>.<name>`` in the session's catalog.
+
+The snapshots of the line tables are partitioned by ranges of cart ids, of which a batch lists and
+reads only those that it touches.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ import json
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.errors import NotStored
-from cartloom.operators.changes import BEFORE, CHANGE, DELETED
-from cartloom.operators.joins import among, outside, within_span
+from cartloom.functions.ranges import range_of, range_starts
+from cartloom.operators.changes import BEFORE, CHANGE, DELETED, changes_between
+from cartloom.operators.joins import among, outside
 from cartloom.operators.ranking import first_per_key
 from cartloom.sources.filesystem import names_in, size_in_bytes
 from cartloom.sources.journal import Journal
@@ -29,17 +33,24 @@ MAX_CHANGE_SETS = 8
 REWRITE_SHARE = 0.2
 
 _REVISION = "_revision"
+_RANGE = "id_range"
 # Tables are written from several threads, but views cannot safely be replaced at the same time.
 _CATALOG_LOCK = threading.Lock()
 
 
 class Warehouse:
-    """The tables under one root folder. A table must have one writer at a time."""
+    """The tables under one root folder. A table must have one writer at a time.
+
+    Tables that no batch will be merged into need not be ``ranged``, which saves a shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, *, publish: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, *, publish: bool = True, ranged: bool = True
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.publish = publish
+        self.ranged = ranged
         self._journals: dict[str, Journal] = {}
 
     def journal(self, relative_path: str) -> Journal:
@@ -61,26 +72,37 @@ class Warehouse:
         return self._current(table)["built_from"] if self.exists(table) else {}
 
     def read(
-        self, table: Table, *, only: DataFrame | None = None, bookkeeping: bool = False
+        self,
+        table: Table,
+        *,
+        only: DataFrame | None = None,
+        bookkeeping: bool = False,
+        without_last_merge: bool = False,
     ) -> DataFrame:
         """The table's rows, or just those that match a row of ``only`` on all of its columns.
 
-        If ``only`` has the column that the table is sorted by, Parquet skips all data outside the
-        span of its values.
+        If ``only`` has the column that the table is sorted by, just the ranges with its values are
+        read, and in those Parquet skips what lies outside the values' span. ``without_last_merge``
+        leaves out the rows that are in the last change set.
         """
         version = self._current(table)
-        prunable = only is not None and table.sorted_by in only.columns
-        in_span = within_span(only, table.sorted_by) if prunable else F.lit(True)
+        folders, in_span = [version["snapshot"]], F.lit(True)
+        if only is not None and table.sorted_by in only.columns:
+            folders, in_span = self._touched_by(only, table, version)
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows if only is None else among(rows.where(in_span), only)
 
-        rows = matching(self._scan(table, _row_schema(version), version["snapshot"]))
-        if version["change_sets"]:
-            changes = self._scan(table, _change_schema(version), *version["change_sets"])
+        rows = matching(self._scan(table, _row_schema(version), *folders))
+        pending, last = version["change_sets"], version["last_merge"]
+        if pending and not (without_last_merge and pending == [last]):
+            changes = self._scan(table, _change_schema(version), *pending)
             untouched = outside(rows, changes.where(in_span).select(*table.keys))
-            alive = _last_changes(table, changes).where(F.col(CHANGE) != DELETED)
-            rows = untouched.union(matching(alive.select(rows.columns)))
+            final = _last_changes(table, changes) if len(pending) > 1 else changes
+            alive = final.where(F.col(CHANGE) != DELETED).select(rows.columns)
+            rows = untouched.union(matching(alive))
+        if without_last_merge:
+            rows = outside(rows, self._scan(table, _row_schema(version), last).select(*table.keys))
         return rows if bookkeeping else rows.drop(*table.bookkeeping)
 
     def changes_since(self, table: Table, revision: int) -> DataFrame | None:
@@ -88,17 +110,27 @@ class Warehouse:
         version = self._current(table)
         schema = _change_schema(version)
         if version["revision"] == revision:
-            return self._scan(table, schema, version["snapshot"]).limit(0).drop(_REVISION)
+            return self._scan(table, schema).drop(_REVISION)
         if version["revision"] == revision + 1 and version["last_merge"]:
             return self._scan(table, schema, version["last_merge"]).drop(_REVISION)
         return None
 
-    def replace(self, table: Table, rows: DataFrame, built_from: dict | None = None) -> None:
-        """Make these rows the whole table."""
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        built_from: dict | None = None,
+        ids: DataFrame | None = None,
+    ) -> None:
+        """Make these rows the whole table.
+
+        It is partitioned into ranges if ``ids`` is given: rows that are cheap to read and whose
+        values in the table's ``sorted_by`` column are spread as the table's are.
+        """
         version = {
             "revision": self.revision(table) + 1,
             "schema": rows.schema.toNullable().json(),
-            "snapshot": self._write(table, "snapshot", rows),
+            **self._write_snapshot(table, rows, ids if self.ranged else None),
             "change_sets": [],
             "last_merge": None,
             "built_from": built_from or {},
@@ -108,15 +140,23 @@ class Warehouse:
     def merge(self, table: Table, changes: DataFrame, built_from: dict | None = None) -> None:
         """Apply a change set with at most one row per key. An empty one makes no new revision."""
         version = {**self._current(table), "built_from": built_from or {}}
-        revision = version["revision"] + 1
-        folder = self._write(table, "changes", changes.withColumn(_REVISION, F.lit(revision)))
-        if not self._scan(table, _change_schema(version), folder).isEmpty():
+        revision, written = version["revision"] + 1, Observation()
+        counted = _in_order(table, changes).observe(written, F.count("*").alias("rows"))
+        folder = self._write(table, "changes", counted.withColumn(_REVISION, F.lit(revision)))
+        if written.get["rows"]:
             pending = [*version["change_sets"], folder]
             version |= {"revision": revision, "change_sets": pending, "last_merge": folder}
         self._commit(table, version)
         if len(version["change_sets"]) >= MAX_CHANGE_SETS:
             self.compact(table, REWRITE_SHARE)
 
+    def replace_part(self, table: Table, rows: DataFrame, part: DataFrame) -> None:
+        """Put these rows in the place of those that match a row of ``part`` on all its columns."""
+        if self.exists(table):
+            self.merge(table, changes_between(self.read(table, only=part), rows, table.keys))
+        else:
+            self.replace(table, rows)
+
     def compact(self, table: Table, rewrite_share: float = 0.0) -> None:
         """Fold the change sets into the snapshot, or into one while under that share of it."""
         version = self._current(table)
@@ -125,12 +165,14 @@ class Warehouse:
             return
         sizes = [size_in_bytes(self.spark, self._location(table, f)) for f in (snapshot, *pending)]
         if sum(sizes[1:]) >= rewrite_share * sizes[0]:
-            snapshot = self._write(table, "snapshot", self.read(table, bookkeeping=True))
-            pending = []
+            rows = self.read(table, bookkeeping=True)
+            ids = None if version.get("range_starts") is None else rows
+            folded = {**self._write_snapshot(table, rows, ids), "change_sets": []}
         else:
             changes = self._scan(table, _change_schema(version), *pending).drop(BEFORE)
-            pending = [self._write(table, "changes", _last_changes(table, changes))]
-        self._commit(table, {**version, "snapshot": snapshot, "change_sets": pending})
+            final = _in_order(table, _last_changes(table, changes))
+            folded = {"change_sets": [self._write(table, "changes", final)]}
+        self._commit(table, version | folded)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders left by older versions and failed writes, for a retention policy to expire.
@@ -177,12 +219,46 @@ class Warehouse:
         return f"{self.root}/{table.layer}/{table.name}/{folder}"
 
     def _scan(self, table: Table, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self._location(table, f) for f in folders))
-
-    def _write(self, table: Table, kind: str, rows: DataFrame) -> str:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(self._location(table, folder) for folder in folders))
+
+    def _touched_by(self, keys: DataFrame, table: Table, version: dict) -> tuple[list[str], Column]:
+        """The snapshot's folders that can hold these keys, and a filter for a scan to push down."""
+        value, starts, seen = F.col(table.sorted_by), version.get("range_starts"), Observation()
+        keys.observe(
+            seen,
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+            (F.count(value) < F.count("*")).alias("has_null"),
+            F.collect_set(range_of(value, starts) if starts else F.lit(0)).alias("ranges"),
+        ).write.format("noop").mode("append").save()
+        found = seen.get
+
+        folders = [version["snapshot"]] if found["ranges"] else []
+        if starts:
+            present = set(names_in(self.spark, self._location(table, version["snapshot"])))
+            wanted = sorted(present & {f"{_RANGE}={number}" for number in found["ranges"]})
+            folders = [f"{version['snapshot']}/{name}" for name in wanted]
+        in_span = value.between(found["least"], found["greatest"])
+        return folders, in_span | (value.isNull() & F.lit(found["has_null"]))
+
+    def _write_snapshot(self, table: Table, rows: DataFrame, ids: DataFrame | None) -> dict:
+        starts = None if ids is None else range_starts(ids, table.sorted_by)
+        if starts is None:
+            folder = self._write(table, "snapshot", _in_order(table, rows))
+        else:
+            placed = rows.withColumn(_RANGE, range_of(F.col(table.sorted_by), starts))
+            ordered = placed.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, table.sorted_by)
+            folder = self._write(table, "snapshot", ordered, _RANGE)
+            location = self._location(table, folder)
+            # Without rows no partition is written, but SQL needs a file to take the columns from.
+            if not any(name.startswith(_RANGE) for name in names_in(self.spark, location)):
+                rows.limit(0).write.parquet(f"{location}/{_RANGE}=0")
+        return {"snapshot": folder, "range_starts": starts}
+
+    def _write(self, table: Table, kind: str, rows: DataFrame, *partitions: str) -> str:
         folder = f"{kind}-{uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
-        ordered.write.parquet(self._location(table, folder))
+        rows.write.partitionBy(*partitions).parquet(self._location(table, folder))
         return folder
 
     def _commit(self, table: Table, version: dict) -> None:
@@ -191,6 +267,10 @@ class Warehouse:
             self.register(table)
 
 
+def _in_order(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+
+
 def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
     return first_per_key(changes, table.keys, [F.desc(_REVISION)])
 

@@ -11,7 +11,7 @@ class Table:
 
     ``keys`` identify a row, null being a value like any other. ``bookkeeping`` columns are stored
     so that later batches can be merged, and are hidden from ordinary readers. ``sorted_by`` names
-    a key that rises over time; files are sorted by it, so a batch has to read only their tails.
+    a key that rises over time; rows are laid out by it, so a batch reads only its own part.
     """
 
     layer: str
@@ -32,8 +32,9 @@ ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"), sorted
 USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",))
 REVENUE_BY_CATEGORY = Table("business", "revenue_by_category", ("category",), ("totals",))
 # Sums between the order lines and the two tables above, which let a batch add to those.
-USER_CATEGORIES = Table("business", "user_categories", ("user_id", "category"))
-CATEGORY_MEMBERS = Table("business", "category_members", ("category", "user_id", "product_id"))
+LINE_TOTALS = Table(
+    "business", "line_totals", ("kind", "user_id", "category", "product_id", "cart_date")
+)
 # Sketches of each day's users and carts.
 DAILY_CATEGORY_REACH = Table("business", "daily_category_reach", ("category", "cart_date"))
 
@@ -47,6 +48,11 @@ FILES_TO_ARCHIVE = Table("intake", "files_to_archive", ("entity", "source_file")
 
 CHECK_RESULTS = Table("monitoring", "check_results", ("table_name", "column_name", "check_name"))
 INCIDENTS = Table("monitoring", "incidents", ("monitor", "subject", "first_day"))
+# What the daily job's own monitors keep. Volumes without a run_started_at predate the job.
+PULL_VOLUMES = Table("monitoring", "pull_volumes", ("entity", "pull_day", "run_started_at"))
+LOST_PAGES = Table("monitoring", "lost_pages", ("endpoint", "run_started_at", "page"))
+PULL_ALERTS = Table("monitoring", "pull_alerts", ("entity", "pull_day"))
+PULL_INCIDENTS = Table("monitoring", "pull_incidents", INCIDENTS.keys)
 FILE_ARRIVALS = Table(
     "monitoring", "file_arrivals", ("load_day", "source_file"), sorted_by="load_day"
 )
@@ -54,6 +60,13 @@ DAILY_ARRIVALS = Table("monitoring", "daily_arrivals", ("load_day",))
 CART_SIGHTINGS = Table("monitoring", "cart_sightings", ("cart_id", "user_id"), sorted_by="cart_id")
 CART_OWNER_ALERTS = Table("monitoring", "cart_owner_alerts", ("cart_id",))
 
+PANELS = {
+    "overview": Table("dashboard", "overview", ()),
+    "categories": Table("dashboard", "categories", ("category",)),
+    "top_customers": Table("dashboard", "top_customers", ("user_id",)),
+    "predictions": Table("dashboard", "predictions", ("user_id",)),
+}
+
 CORE_TABLES = (
     STG_PRODUCTS,
     STG_USERS,
@@ -80,8 +93,7 @@ def conversion_failures(entity: str) -> Table:
 
 ALL_TABLES = (
     *CORE_TABLES,
-    USER_CATEGORIES,
-    CATEGORY_MEMBERS,
+    LINE_TOTALS,
     DAILY_CATEGORY_REACH,
     USER_INTEREST_PREDICTIONS,
     FAILED_RESPONSES,
@@ -92,8 +104,13 @@ ALL_TABLES = (
     *map(conversion_failures, ENTITIES),
     CHECK_RESULTS,
     INCIDENTS,
+    PULL_VOLUMES,
+    LOST_PAGES,
+    PULL_ALERTS,
+    PULL_INCIDENTS,
     FILE_ARRIVALS,
     DAILY_ARRIVALS,
     CART_SIGHTINGS,
     CART_OWNER_ALERTS,
+    *PANELS.values(),
 )

@@ -16,7 +16,7 @@ from cartloom.queries import sql
 from cartloom.sources import inputs
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import CORE_TABLES, Table
-from tests.odd_shop import SCHEMAS
+from tests.odd_shop import SCHEMAS, write
 
 
 def product(id, price=1.0, category="tools", file="products_20260101", title="Thing", day=1):
@@ -138,3 +138,17 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan with which the rows were really computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shop_folder(folder: Path, **rows: list[dict]) -> str:
+    """Write all input tables; those that are not given are empty."""
+    write(folder, {name: rows.get(name, []) for name in SCHEMAS})
+    return str(folder)
+
+
+def jobs_run_by(spark, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts, in whichever threads."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before

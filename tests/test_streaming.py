@@ -55,7 +55,7 @@ def test_all_tables_follow_three_streams(spark, warehouse, inbox):
         streams = {entity: stream(spark, inbox, f"raw_{entity}") for entity in tables.ENTITIES}
         return keep_tables_current(warehouse, streams, DERIVATIONS)
 
-    run_with_a_crash(inbox, start, tables.CATEGORY_MEMBERS)
+    run_with_a_crash(inbox, start, tables.LINE_TOTALS)
     assert_tables_as_stated(warehouse, inbox)
 
 

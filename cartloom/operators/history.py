@@ -6,6 +6,8 @@ size is bounded by the calendar however often a key occurs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,10 +95,11 @@ def category_revenue_by_month_end(product_records: DataFrame, cart_records: Data
 
     Instead of one rebuild per month, every version of an order line gets the span of month ends
     [since, until) at which it was current. Spans are aggregated, and only the few aggregated rows
-    are spread over their months, so the cost does not grow with the number of months.
+    are spread over their months. A line is thus met once per change of its product's price or
+    category, not once per month.
     """
-    lines = _spans("carts", cart_records)
-    products = _spans("products", product_records, through="category").select(
+    lines = month_spans("carts", cart_records, ["user_id", "quantity"])
+    products = month_spans("products", product_records, ["price", "category"]).select(
         "product_id",
         "category",
         F.col("price").alias("unit_price"),
@@ -155,17 +158,23 @@ def category_revenue_by_month_end(product_records: DataFrame, cart_records: Data
     )
 
 
-def _spans(entity: str, records: DataFrame, through: str | None = None) -> DataFrame:
-    """The entity's staged rows over time: each was current at the month ends in [since, until)."""
+def month_spans(entity: str, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some staged columns over time: their values held at the month ends in [since, until).
+
+    The columns must be given in their staged order. A span lasts until one of them changes.
+    """
     keys = STAGED[entity].keys
     versions = staging.FLATTEN[entity](records, F.last_day(load_day()).alias("since"))
-    monthly = staging.newest(versions, [*keys, "since"], through)
+    monthly = staging.newest(versions, [*keys, "since"], through=columns[-1])
     months = Window.partitionBy(*keys).orderBy("since")
     version = F.struct(*staging.precedence(monthly.columns, [*keys, "since"]))
+    current = monthly.select(*keys, "since", F.max(version).over(months).alias("current"))
+    values = F.struct(*[F.col("current")[name] for name in columns])
+    starts = current.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(months)))
     end_of_time = F.lit("9999-12-31").cast("date") + 1
-    return monthly.select(
+    return starts.where("changed").select(
         *keys,
         "since",
         F.coalesce(F.lead("since").over(months), end_of_time).alias("until"),
-        F.max(version).over(months).alias("current"),
-    ).select(*keys, "since", "until", "current.*")
+        *[f"current.{name}" for name in columns],
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartloom.operators.joins import stack
 from cartloom.operators.ranking import with_total_before
 from cartloom.session import materialize
-from cartloom.sources.literals import literal_rows
+from cartloom.sources.literals import literal_array, literal_rows
 
 LEAST_PROBABILITY = 1e-15
 _PAIR = ["actual_category", "predicted_category"]
@@ -32,15 +32,19 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     """For each actual category a row per label that the model can predict, zeros included."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(label), F.count_if(F.col("predicted_category") == label))
-            for label in labels
-        ]
-    ).cast("array<struct<predicted_category:string,user_count:bigint>>")
-    by_actual = scored.groupBy("actual_category")
-    rows = by_actual.agg(cells.alias("cells"), F.count("*").alias("actual_total"))
-    return rows.select("actual_category", F.inline("cells"), "actual_total")
+    guess = F.when(F.col("predicted_category").isNotNull(), F.struct(*_PAIR[1:], "user_count"))
+    by_actual = confusion_counts(scored).groupBy("actual_category")
+    rows = by_actual.agg(
+        F.map_from_entries(F.collect_list(guess)).alias("guesses"),
+        F.sum("user_count").alias("actual_total"),
+    )
+
+    def cell(label: Column) -> Column:
+        users = F.zeroifnull(F.try_element_at("guesses", label))
+        return F.struct(label.alias("predicted_category"), users.alias("user_count"))
+
+    cells = F.transform(literal_array(labels, "string"), cell)
+    return rows.select("actual_category", F.inline(cells), "actual_total")
 
 
 def class_metrics(scored: DataFrame, labels: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,9 @@
 """A random forest that predicts a user's favourite category from purchase figures and city.
 
-A city enters the forest as the shares of the main categories among its training users. That keeps
-the number of inputs small however many cities there are, and gives unknown cities a natural
-stand-in: the shares among all training users.
+A city enters the forest as the shares of the labels among its training users, drawn towards the
+shares among all training users: the more so the smaller it is, and fully if it is unknown. Labels
+are dealt over a fixed number of inputs in order of frequency, so each takes part and the common
+ones stay apart, while the number of inputs grows with neither the cities nor the labels.
 
 The inputs summarise the same purchases that define the label, so the model describes a user's
 present taste; quality is measured on held-out users, not on future purchases.
@@ -11,6 +12,7 @@ present taste; quality is measured on held-out users, not on future purchases.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -18,9 +20,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.errors import BadInput
 from cartloom.operators.joins import join_null_safe
 from cartloom.session import cached, materialize
+from cartloom.sources.literals import literal_array
 
 LABEL = "favorite_category"
 NUMBERS = (
@@ -32,23 +34,25 @@ NUMBERS = (
     "unique_categories_bought",
 )
 HOLDOUT_EVERY = 5
-# The labels are part of every task's plan and of every tree node, so their number is checked.
-MAX_LABELS = 500
-MAIN_LABELS = 16
+CITY_INPUTS = 16
 PREDICTION = "struct<class:string,probability:map<string,double>>"
 
-_USERS_PER_TASK = 250_000
-_FEWEST_TASKS = 4
-
 
 @dataclass(frozen=True)
 class Settings:
-    """How to fit. A city needs ``min_city_users`` training users to be told from the rest."""
+    """How to fit.
+
+    A city's shares are smoothed as if it had ``prior_users`` more users of the overall taste. The
+    fit takes a task per ``users_per_task`` users and at least ``fewest_tasks``; that layout is part
+    of the settings, and not of the cluster, because the forest's samples depend on it.
+    """
 
     trees: int = 12
     max_depth: int = 6
     min_leaf_users: int = 5
-    min_city_users: int = 20
+    prior_users: float = 20.0
+    users_per_task: int = 20_000
+    fewest_tasks: int = 8
     seed: int = 7
 
 
@@ -66,9 +70,18 @@ class InterestModel:
         return sorted(self.label_counts)
 
     @property
-    def main_labels(self) -> list[str]:
-        """The commonest labels, whose shares describe a city."""
-        return sorted(sorted(self.labels, key=self.label_counts.get)[-MAIN_LABELS:])
+    def city_inputs(self) -> dict[str, int]:
+        """For each label, which of a city's inputs its share is added to."""
+        by_frequency = sorted(self.labels, key=self.label_counts.get, reverse=True)
+        return {label: rank % CITY_INPUTS for rank, label in enumerate(by_frequency)}
+
+    @property
+    def overall_shares(self) -> list[float]:
+        """The inputs of a city about which nothing is known."""
+        users = Counter()
+        for label, place in self.city_inputs.items():
+            users[place] += self.label_counts[label]
+        return [count / self.training_users for count in users.values()]
 
     @property
     def training_users(self) -> int:
@@ -76,10 +89,24 @@ class InterestModel:
         return sum(self.label_counts.values())
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add ``predictions``: the class and each label's probability, null if a number is."""
+        """Add ``predictions``: the class and each label's probability, null if a number is.
+
+        For readers of SQL, the actual and predicted category and the confidence follow as columns.
+        """
+        category = F.col("predictions.class")
+        confidence = F.round(F.try_element_at("predictions.probability", category), 3)
+        return self._with_predictions(features).withColumns(
+            {
+                "actual_category": F.col(LABEL),
+                "predicted_category": category,
+                "prediction_confidence": confidence,
+            }
+        )
+
+    def _with_predictions(self, features: DataFrame) -> DataFrame:
         if self.forest is None:
             return features.withColumn("predictions", F.lit(None).cast(PREDICTION))
-        labels = F.lit(self.labels)
+        labels = literal_array(self.labels, "string")
         chances = F.slice(vector_to_array("_probability"), 1, len(self.labels))
         best = F.array_position("_chances", F.array_max("_chances")).cast("int")
         prediction = F.struct(
@@ -98,9 +125,9 @@ class InterestModel:
 
     def with_inputs(self, features: DataFrame) -> DataFrame:
         """Add the vector ``_inputs``: the six numbers followed by the city's category shares."""
-        overall = [self.label_counts[label] / self.training_users for label in self.main_labels]
+        overall = literal_array(self.overall_shares, "double")
         numbers = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in NUMBERS])
-        inputs = array_to_vector(F.concat(numbers, F.coalesce("shares", F.lit(overall))))
+        inputs = array_to_vector(F.concat(numbers, F.coalesce("shares", overall)))
         return join_null_safe(features, self.cities, ["city"], "left").withColumn("_inputs", inputs)
 
 
@@ -121,27 +148,23 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
     on the training users alone, not on the cluster or on how the table is split into files.
     """
     training = training_users(features)
-    label_counts = dict(training.groupBy(LABEL).count().take(MAX_LABELS + 1))
-    if len(label_counts) > MAX_LABELS:
-        raise BadInput(f"the users have over {MAX_LABELS} different favourites; clean them first")
+    label_counts = dict(training.groupBy(LABEL).count().collect())
     if not label_counts:
         return InterestModel()
     unfitted = InterestModel(label_counts)
     labels = unfitted.labels
 
-    shares = F.array(*[F.count_if(F.col(LABEL) == c) / F.count("*") for c in unfitted.main_labels])
-    by_city = training.groupBy("city").agg(shares.alias("shares"), F.count("*").alias("users"))
-    cities = materialize(by_city.where(F.col("users") >= settings.min_city_users).drop("users"))
+    position = (F.array_position(literal_array(labels, "string"), F.col(LABEL)) - 1).cast("int")
+    cities = _city_shares(training, unfitted, position, settings.prior_users)
+    unfitted = replace(unfitted, cities=materialize(cities))
 
-    position = (F.array_position(F.lit(labels), F.col(LABEL)) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-    unfitted = replace(unfitted, cities=cities)
-    tasks = max(_FEWEST_TASKS, math.ceil(unfitted.training_users / _USERS_PER_TASK))
+    tasks = max(settings.fewest_tasks, math.ceil(unfitted.training_users / settings.users_per_task))
     examples = (
         unfitted.with_inputs(training)
         .repartition(tasks, "user_id")
         .sortWithinPartitions("user_id")
-        .select("_inputs", position.alias("_label", metadata=classes))
+        .select("_inputs", position.cast("double").alias("_label", metadata=classes))
     )
     learner = RandomForestClassifier(
         featuresCol="_inputs",
@@ -160,16 +183,28 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
 
 
 def scored_users(predictions: DataFrame) -> DataFrame:
-    """Unpack the output of ``score`` into the columns that reports and metrics take."""
-    probability = F.col("predictions.probability")
-    category = F.col("predictions.class")
-    unpacked = {
-        "predicted_category": category,
-        "prediction_confidence": F.round(F.try_element_at(probability, category), 3),
-        "probability": probability,
-    }
-    flat = predictions.withColumns(unpacked).drop("predictions")
-    return flat.withColumnRenamed(LABEL, "actual_category")
+    """The output of ``score`` with the ``probability`` map that the metrics take."""
+    unpacked = predictions.withColumn("probability", F.col("predictions.probability"))
+    return unpacked.drop("predictions", LABEL)
+
+
+def _city_shares(
+    training: DataFrame, model: InterestModel, position: Column, prior_users: float
+) -> DataFrame:
+    """Every city's smoothed ``shares``. ``position`` is a user's label's among the model's."""
+    places = literal_array(map(model.city_inputs.get, model.labels), "int")
+    counted = training.groupBy("city", F.get(places, position).alias("place")).count()
+    cities = counted.groupBy("city").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
+        F.sum("count").alias("users"),
+    )
+
+    def smoothed(overall: Column, place: Column) -> Column:
+        users = F.zeroifnull(F.try_element_at("counts", place))
+        return (users + prior_users * overall) / (F.col("users") + prior_users)
+
+    shares = F.transform(literal_array(model.overall_shares, "double"), smoothed)
+    return cities.select("city", shares.alias("shares"))
 
 
 def _has_numbers() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartloom.ml import replies
 from cartloom.ml.evaluation import Evaluation
-from cartloom.ml.model import InterestModel, Settings, fit, scored_users
+from cartloom.ml.model import LABEL, InterestModel, Settings, fit
 from cartloom.operators import loads, reports
 from cartloom.operators.changes import BEFORE
 from cartloom.plans import direct
@@ -46,34 +46,43 @@ def train_and_save(
     """Fit a model, measure it on the held-out users, put it in use, and return its log entry."""
     log.info("training on rows such as %s", features.take(PREVIEW_ROWS))
     model = fit(features, settings)
-    folder = f"model-{uuid.uuid4().hex}" if model.forest else None
-    location = f"{warehouse.root}/{MODELS}/{folder}"
+    name = f"model-{uuid.uuid4().hex}"
+    location = f"{warehouse.root}/{MODELS}/{name}"
     saves = [
         lambda: model.forest.save(f"{location}/forest"),
         lambda: model.cities.write.parquet(f"{location}/cities"),
     ]
     evaluation = Evaluation(model, features)
-    overall, classes, *_ = run_together(
+    overall, *_ = run_together(
         warehouse.spark,
         evaluation.overall().first,
-        evaluation.by_class().collect,
-        *(saves if folder else ()),
+        lambda: evaluation.by_class().write.parquet(f"{location}/classes"),
+        *(saves if model.forest else ()),
     )
     entry = {
         "trained_at": datetime.now(timezone.utc).isoformat(),
         "as_of": as_of,
-        "folder": folder,
+        "folder": name if model.forest else None,
         "settings": asdict(settings),
         "training_users": model.training_users,
         "label_counts": model.label_counts,
         "holdout": overall.asDict(),
-        "holdout_by_class": [row.asDict() for row in classes],
+        "holdout_by_class": f"{name}/classes",
         "importances": model.importances(),
     }
     warehouse.journal(TRAINING_LOG).append(entry)
     return entry
 
 
+def class_report(warehouse: Warehouse, entry: dict) -> DataFrame:
+    """A fit's measures per label on the held-out users, with the label's ``training_users``."""
+    location = f"{warehouse.root}/{MODELS}/{entry['holdout_by_class']}"
+    measured = warehouse.spark.read.parquet(location)
+    schema = "category string, training_users bigint"
+    trained = literal_rows(warehouse.spark, schema, entry["label_counts"].items())
+    return measured.join(trained, "category", "left").fillna({"training_users": 0})
+
+
 def training_log(warehouse: Warehouse) -> DataFrame:
     """One row per fit, with its row counts and its quality on held-out users."""
     rows = [
@@ -132,11 +141,18 @@ def scoring(warehouse: Warehouse) -> Derivation:
     )
 
 
+def store_replies(warehouse: Warehouse, model_replies: DataFrame) -> None:
+    """Make an outside service's last reply per user the predictions, as received and as parsed."""
+    received = model_replies.withColumn("raw_prediction", F.col("predictions"))
+    scored = replies.scored_users(received, warehouse.read(USER_FEATURES))
+    warehouse.replace(USER_INTEREST_PREDICTIONS, scored.withColumn(LABEL, F.col("actual_category")))
+
+
 def stored_predictions(warehouse: Warehouse) -> DataFrame:
-    """The predictions table, unpacked for reports; no rows if users have not been scored yet."""
+    """The predictions table; no rows if users have not been scored yet."""
     if not warehouse.exists(USER_INTEREST_PREDICTIONS):
         return literal_rows(warehouse.spark, reports.PREDICTION_REPORT)
-    return scored_users(warehouse.read(USER_INTEREST_PREDICTIONS))
+    return warehouse.read(USER_INTEREST_PREDICTIONS)
 
 
 def validate_predictions(warehouse: Warehouse) -> Verdict:

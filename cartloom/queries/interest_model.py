@@ -15,19 +15,19 @@ from cartloom.plans import direct, modelling
 from cartloom.queries.common import new_warehouse, reported
 from cartloom.session import materialize, run_together
 from cartloom.sources.inputs import read_landed
-from cartloom.sources.literals import literal_rows
 from cartloom.tables import USER_FEATURES, USER_INTEREST_PREDICTIONS
 
 
 def interest_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the model; give each label's training, held-out and rightly scored users."""
-    entry = modelling.train_and_save(new_warehouse(spark), _features(spark, folder))
-    rows = [
-        (c["category"], entry["label_counts"].get(c["category"], 0), c["support"], c["correct"])
-        for c in entry["holdout_by_class"]
-    ]
-    schema = "category string, training_users bigint, holdout_users bigint, holdout_correct bigint"
-    return literal_rows(spark, schema, rows)
+    warehouse = new_warehouse(spark)
+    entry = modelling.train_and_save(warehouse, _features(spark, folder))
+    return modelling.class_report(warehouse, entry).select(
+        "category",
+        "training_users",
+        F.col("support").alias("holdout_users"),
+        F.col("correct").alias("holdout_correct"),
+    )
 
 
 def interest_model_predict(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,15 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.errors import BadInput, ChecksFailed
+from cartloom.errors import ChecksFailed
 from cartloom.ml import drift, metrics, model
 from cartloom.plans import modelling
 from cartloom.queries.catalog import all_queries
+from cartloom.queries.interest_model import interest_model_rescore
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
 from cartloom.tables import USER_FEATURES
-from tests.helpers import frame, side_by_side, stated, tuples
+from tests.helpers import cart, frame, product, shop_folder, side_by_side, stated, tuples, user
 from tests.odd_shop import SKIPPED_TIME
 
 FEATURES = (
@@ -149,8 +150,8 @@ def test_one_label_is_always_predicted_and_none_never(spark):
     assert predictions(nobody, features) == [(1, None, None), (5, None, None)]
 
 
-def test_labels_beyond_the_main_ones_are_predicted_too(spark):
-    labels = range(model.MAIN_LABELS + 4)
+def test_labels_that_share_a_city_input_are_all_predicted(spark):
+    labels = range(model.CITY_INPUTS + 4)
     features = buyers(spark, [(n, n // 50, f"c{n // 50}", None) for n in range(50 * len(labels))])
     fitted = model.fit(features, model.Settings(max_depth=20))
     assert {guess for _, guess, _ in predictions(fitted, features)} == {f"c{n}" for n in labels}
@@ -164,10 +165,53 @@ def test_only_the_input_that_shifted_has_drifted(spark):
     assert tuples(indices.where("stability_index != 0"), "feature") == [("city",)]
 
 
-def test_too_many_labels_are_refused_rather_than_dropped(spark):
-    features = buyers(spark, [(n, 1.0, f"label {n}", None) for n in range(2 * model.MAX_LABELS)])
-    with pytest.raises(BadInput):
-        model.fit(features)
+def test_six_hundred_labels_train_and_get_a_row_each(spark, warehouse, caplog):
+    features = buyers(spark, [(n, 1.0, f"label {n}", f"city {n % 7}") for n in range(750)])
+    with caplog.at_level("INFO", "cartloom"):
+        entry = modelling.train_and_save(warehouse, features)
+    assert caplog.text.count("Row(user_id=") == 10
+    report = tuples(modelling.class_report(warehouse, entry), "training_users", "support")
+    assert Counter(report) == {(1, 0): 600, (0, 1): 150}
+
+
+def test_the_smallest_city_and_the_rarest_label_take_part(spark):
+    rows = [(5 * n + 1, 1.0, f"c{n // 2:02}", "Leeds") for n in range(2 * model.CITY_INPUTS)]
+    features = buyers(spark, [*rows, (2, 1.0, "rare", "Wells")])
+    fitted = model.fit(features, model.Settings(prior_users=1))
+    overall = [3 / 33] + [2 / 33] * 15
+    assert fitted.overall_shares == pytest.approx(overall)
+    expected = [(share + (place == 0)) / 2 for place, share in enumerate(overall)]
+    assert dict(fitted.cities.collect())["Wells"] == pytest.approx(expected)
+
+
+def test_rescoring_marks_new_users_and_learns_nothing_from_the_last_week(spark, tmp_path):
+    carts = [cart(1, 1, [(1, 1)], day=3)] + [cart(n, n, [(2, 1)], day=n + 2) for n in (2, 3, 8)]
+    folder = shop_folder(
+        tmp_path,
+        raw_products=[product(1, 1.0, "toys"), product(2, 9.0, "tools")],
+        raw_users=[user(n) for n in range(9)],
+        raw_carts=carts,
+    )
+    assert tuples(interest_model_rescore(spark, folder, fail=True)) == [
+        (1, "toys", False, "toys", 1.0),
+        *((n, "tools", True, "toys", 1.0) for n in (2, 3, 8)),
+    ]
+
+
+@pytest.mark.parametrize("shop", ["odd", "empty"])
+def test_models_and_estimates_cope_with_odd_and_empty_shops(spark, odd_folder, tmp_path, shop):
+    folder = str(odd_folder) if shop == "odd" else shop_folder(tmp_path)
+    jobs = {
+        name: lambda query=query: query(spark, folder).collect()
+        for name, query in all_queries().items()
+        if "interest" in name or name.startswith("approx_") or name.endswith("_scoring")
+    }
+    rows = {name: outcome.result() for name, outcome in side_by_side(jobs).items()}
+    users = len(stated(folder, "user_features"))
+    scoring = ("interest_model_predict", "interest_model_rescore", "stream_interest_scoring")
+    assert [len(rows[name]) for name in scoring] == [users] * 3
+    assert len(rows["interest_model_feature_importance"]) == 7
+    assert len(rows["interest_model_global_metrics"]) == len(rows["approx_overview"]) == 1
 
 
 def test_the_saved_model_outlives_failed_fits_until_a_new_one_replaces_it(spark, warehouse):

@@ -20,6 +20,7 @@ from cartloom.functions.money import finite
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
 _SHORT_INTEGER = r"\A-?\d{1,18}\z"
+_FRAGILE_NUMBER = r"-0|-?(?:0|[1-9]\d*)(?:\.\d*0|(?:\.\d+)?[eE][+-]?\d+)"
 _MISFITS = "array<struct<field:string,value:string>>"
 
 
@@ -42,14 +43,21 @@ def _unseal(text: Column, element_type: str, seal_text: Callable[[Column], Colum
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a ``json_array`` or ``json_value`` column in which a repeated key's last value counts.
+    """Add a ``json_array`` or ``json_value`` column; see also ``allow_repeated_json_keys``.
 
     The one-element explode keeps Catalyst from copying the parse into filters on the column.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def json_type(value: Column) -> Column:
+    """Which of JSON's six types a variant has, as told by the first character of its text."""
+    types = {"{": "object", "[": "array", '"': "string", "n": "null"}
+    types |= dict.fromkeys("tf", "boolean")
+    by_opening = F.create_map(*[F.lit(part) for pair in types.items() for part in pair])
+    return F.coalesce(by_opening[F.left(F.to_json(value), F.lit(1))], F.lit("number"))
+
+
 def raw_at(value: Column, path: str | Column) -> Column:
     """Whatever is at a path, as text; null if it is missing or JSON null."""
     return F.try_variant_get(value, path, "string")
@@ -75,10 +83,21 @@ def real_number_at(value: Column, path: str) -> Column:
     return _real_number(raw_at(value, path), _kind_at(value, path))
 
 
+def quote_fragile_numbers(text: Column, schema: StructType) -> Column:
+    """Quote those numbers under the schema's text keys whose written form parsing would lose.
+
+    A variant keeps a number's value only, so -37.3150 would come back as -37.315 and 1e2 as 100.0.
+    """
+    names = "|".join(_text_keys(schema))
+    key = rf'("(?:{names})"\s*:\s*)'
+    return F.regexp_replace(text, rf"{key}({_FRAGILE_NUMBER})(?=\s*[,}}])", '$1"$2"')
+
+
 def with_conformed(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Replace a variant column by ``typed``, its value in the declared schema, and ``misfits``.
 
-    A leaf that does not fit is null on its own, and is listed in ``misfits`` as (field, value).
+    A value that does not fit is null on its own, and is listed in ``misfits`` as (field, value),
+    where the field ``$`` is the record itself.
     The variant is walked once, into the same shape with text for leaves; it is consulted again
     only for the few texts whose meaning depends on whether they were quoted.
     """
@@ -107,7 +126,7 @@ class _Place:
 
     @property
     def path(self) -> str | Column:
-        pattern = "$." + self.field.replace("[]", "[%s]")
+        pattern = f"$.{self.field}".rstrip(".").replace("[]", "[%s]")
         return F.format_string(pattern, *self.indices) if self.indices else pattern
 
 
@@ -134,9 +153,9 @@ def _conform(place: _Place, raw: Column, schema: DataType) -> Column:
 def _misfits(place: _Place, raw: Column, typed: Column, schema: DataType) -> Column:
     nothing = F.array().cast(_MISFITS)
 
-    def itself(text: Column) -> Column:
-        entry = F.struct(F.lit(place.field).alias("field"), text.alias("value"))
-        return F.when(typed.isNull() & text.isNotNull(), F.array(entry)).otherwise(nothing)
+    def itself(converted: Column, text: Column) -> Column:
+        entry = F.struct(F.lit(place.field or "$").alias("field"), text.alias("value"))
+        return F.when(converted.isNull() & text.isNotNull(), F.array(entry)).otherwise(nothing)
 
     if isinstance(schema, StructType):
         members = [
@@ -144,13 +163,22 @@ def _misfits(place: _Place, raw: Column, typed: Column, schema: DataType) -> Col
             for f in schema
             if f.dataType != StringType()
         ]
-        return F.concat(*members) if members else nothing
+        return F.concat(itself(raw, raw_at(place.root, place.path)), *members)
     if isinstance(schema, ArrayType):
         elements = F.transform(
             raw, lambda e, i: _misfits(place.element(i), e, typed[i], schema.elementType)
         )
-        return F.coalesce(F.flatten(elements), itself(raw_at(place.root, place.path)))
-    return itself(raw)
+        return F.coalesce(F.flatten(elements), itself(raw, raw_at(place.root, place.path)))
+    return itself(typed, raw)
+
+
+def _text_keys(schema: DataType) -> list[str]:
+    """The names of the text leaves at any depth of a schema."""
+    if isinstance(schema, ArrayType):
+        return _text_keys(schema.elementType)
+    fields = schema if isinstance(schema, StructType) else ()
+    own = [field.name for field in fields if field.dataType == StringType()]
+    return own + [key for field in fields for key in _text_keys(field.dataType)]
 
 
 def _kind_at(value: Column, path: str | Column) -> Column:

@@ -15,9 +15,14 @@ from cartloom.functions.dates import to_the_second
 from cartloom.functions.json_values import json_array, json_value, with_parsed
 from cartloom.operators.joins import stack
 from cartloom.operators.ranking import first_per_key
+from cartloom.session import Scratch
 from cartloom.sources.inputs import JSON_SCHEMAS, RECORD_SCHEMAS
 from cartloom.tables import ENTITIES
 
+DAY_FOLDER = "dt="
+
+_LEVELS_PER_PASS = 3
+
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Each response without its body, with its file name, record count and ``failure``, if any."""
@@ -29,15 +34,20 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(~answered, "error_status")
         .when(F.col("records").isNull(), "bad_body")
     )
-    name = file_names.pull_file_name(F.col("endpoint"), F.col("run_started_at"), F.col("page"))
     return parsed.select(
         *responses.drop("body").columns,
-        name.alias("file_name"),
+        response_file_name(),
         F.array_size("records").cast("bigint").alias("record_count"),
         failure.alias("failure"),
     )
 
 
+def response_file_name() -> Column:
+    """The ``file_name`` under which a response is saved."""
+    parts = map(F.col, ("endpoint", "run_started_at", "page"))
+    return file_names.pull_file_name(*parts).alias("file_name")
+
+
 def responses_to_save(judged: DataFrame) -> DataFrame:
     """The last good attempt at each page of each pull."""
     good = judged.where(F.col("failure").isNull())
@@ -45,13 +55,20 @@ def responses_to_save(judged: DataFrame) -> DataFrame:
     return first_per_key(described, ["file_name"], [F.desc("response_id")])
 
 
-def pull_completeness(judged: DataFrame) -> DataFrame:
-    """Per endpoint and pull: failed requests, and the pages that a retry saved or that are lost."""
+def page_outcomes(judged: DataFrame) -> DataFrame:
+    """The ``requests`` and ``failures`` of each page of each pull; it is lost if they are equal."""
     started = F.to_timestamp_ntz(to_the_second(F.col("run_started_at"))).alias("run_started_at")
-    pages = judged.groupBy("endpoint", started, "page").agg(
-        F.count("*").alias("requests"), F.count("failure").alias("failures")
+    good_id = F.when(F.col("failure").isNull(), F.col("response_id"))
+    return judged.groupBy("endpoint", started, "page").agg(
+        F.count("*").alias("requests"),
+        F.count("failure").alias("failures"),
+        F.max_by("record_count", good_id).alias("records"),
     )
-    requests, failures = F.col("requests"), F.col("failures")
+
+
+def pull_completeness(judged: DataFrame) -> DataFrame:
+    """Per endpoint and pull: failed requests, and the pages that a retry saved or that are lost."""
+    pages, requests, failures = page_outcomes(judged), F.col("requests"), F.col("failures")
     return pages.groupBy("endpoint", "run_started_at").agg(
         F.count("*").alias("pages"),
         F.sum(failures).alias("failed_requests"),
@@ -60,21 +77,35 @@ def pull_completeness(judged: DataFrame) -> DataFrame:
     )
 
 
-def route(files: DataFrame) -> DataFrame:
-    """The JSON files, unchecked, with the entity and the landing path that their names give."""
-    entity = file_names.entity_of(F.col("file_name"))
+def route(files: DataFrame, by_day: bool = False) -> DataFrame:
+    """The JSON files, unchecked, with the entity and the landing path that their names give.
+
+    They may have bodies, or be rows of ``list_files``.
+    """
+    folders = landing_folders(by_day)
+    size = F.octet_length("body").cast("bigint").alias("size_bytes")
     return files.where(file_names.is_json(F.col("file_name"))).select(
         "file_name",
-        entity.alias("entity"),
-        F.concat_ws("/", F.lit("raw"), entity, "file_name").alias("target_path"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        "body",
+        folders[0].alias("entity"),
+        F.concat_ws("/", F.lit("raw"), *folders, "file_name").alias("target_path"),
+        *([size, "body"] if "body" in files.columns else ["size_bytes", "uri", "path"]),
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and its ``records``, which are null if the file is unusable."""
-    body, records = F.col("body"), F.col("records")
+def landing_folders(by_day: bool) -> list[Column]:
+    """The folder of a file's entity and, with ``by_day``, that of its pull day within it."""
+    name = F.col("file_name")
+    day = F.coalesce(file_names.pull_day(name).cast("string"), F.lit("unknown"))
+    return [file_names.entity_of(name), *([F.concat(F.lit(DAY_FOLDER), day)] if by_day else [])]
+
+
+def parse_files(files: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add each file's ``status`` and its ``records``, which are null if the file is unusable.
+
+    ``text`` is what to parse in place of the body.
+    """
+    body, records = F.col("_text"), F.col("records")
+    files = files.withColumn("_text", F.col("body") if text is None else text)
     well_named = file_names.belongs_to(F.col("file_name"), ENTITIES)
     status = (
         F.when(~well_named, "bad_name")
@@ -84,7 +115,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     parsed = with_parsed(files, "records", F.when(well_named, json_array(body)))
-    return parsed.withColumn("status", status)
+    return parsed.withColumn("status", status).drop("_text")
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -97,13 +128,13 @@ def validate_files(files: DataFrame) -> DataFrame:
     return parse_files(files).withColumns(counts).drop("records")
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, text: Column | None = None) -> DataFrame:
     """A row with ``record_index`` and ``record`` per record, and one per unusable file.
 
     Only the rows of unusable files keep a ``body``, along with the ``reason`` for rejecting it.
     """
     unusable = F.col("records").isNull()
-    judged = parse_files(files).withColumns(
+    judged = parse_files(files, text).withColumns(
         {"body": F.when(unusable, F.col("body")), "reason": F.when(unusable, F.col("status"))}
     )
     elements = F.posexplode_outer("records").alias("record_index", "record")
@@ -118,7 +149,8 @@ def convert_files(files: DataFrame, entity: str) -> DataFrame:
     """
     schema = StructType.fromDDL(JSON_SCHEMAS[entity])
     own_files = files.where(file_names.belongs_to(F.col("file_name"), [entity]))
-    split = split_records(own_files.select("file_name", "body"))
+    as_written = json_values.quote_fragile_numbers(F.col("body"), schema)
+    split = split_records(own_files.select("file_name", "body"), as_written)
     landed_names = F.col("typed").cast(StructType.fromDDL(RECORD_SCHEMAS[entity]))
     return json_values.with_conformed(split, "record", schema).withColumn("typed", landed_names)
 
@@ -162,47 +194,57 @@ def record_id(record: Column) -> Column:
 def field_profile(files: DataFrame) -> DataFrame:
     """Every field path and JSON type that the files hold, per entity, without a declared schema.
 
-    Spark has no expression that descends to an unknown depth, so a small Python step counts the
-    members of each file. Only those counts are shuffled.
+    Each body is parsed once, and its variants are opened level by level. One pass goes as deep as
+    the usual records do. Whatever lies deeper is carried into further passes, until none is left.
     """
-
-    # Self-contained, so that executors do not need this package installed.
-    def count_members(batches):
-        import json
-        from collections import Counter
-
-        import pyarrow as pa
-
-        kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-        for batch in batches:
-            found = []
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                counts = Counter()
-                pending = [(None, r) for r in json.loads(body.as_py()) if isinstance(r, dict)]
-                while pending:
-                    path, value = pending.pop()
-                    if isinstance(value, list):
-                        pending.extend((f"{path}[]", element) for element in value)
-                    elif isinstance(value, dict):
-                        for key, member in value.items():
-                            inner = key if path is None else f"{path}.{key}"
-                            counts[inner, kinds.get(type(member), "number")] += 1
-                            if isinstance(member, (dict, list)):
-                                pending.append((inner, member))
-                found += [(name, p.encode(errors="replace"), t, n) for (p, t), n in counts.items()]
-            if found:
-                yield pa.record_batch(list(zip(*found)), ["file_name", "path", "json_type", "n"])
-
     name = F.col("file_name")
     named = files.where(name.contains("_") & file_names.is_json(name))
-    checked = with_parsed(named, "readable", json_array(F.col("body")).isNotNull())
-    readable = checked.where("readable").select("file_name", "body")
-    per_file = readable.mapInArrow(
-        count_members, "file_name string, path binary, json_type string, n bigint"
+    records = with_parsed(named, "records", json_array(F.col("body")))
+    nothing = F.lit(None).cast("string")
+    nodes = records.select("file_name", F.explode("records").alias("unopened")).withColumns(
+        {"path": nothing, "json_type": nothing, "n": F.lit(1)}
     )
-    path = F.col("path").cast("string").alias("path")
-    return per_file.groupBy(file_names.entity_of(name).alias("entity"), path, "json_type").agg(
+    scratch, passes = Scratch(files.sparkSession), []
+    while not passes or not nodes.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _open_one_level(nodes)
+        alike = nodes.groupBy("file_name", "path", "json_type", F.to_json("unopened").alias("rest"))
+        counted = scratch.materialize(alike.agg(F.sum("n").alias("n")))
+        passes.append(counted.where(F.col("rest").isNull()))
+        nodes = counted.dropna(subset="rest").withColumn("unopened", F.parse_json("rest"))
+
+    members = stack(passes).dropna(subset="json_type")
+    return members.groupBy(file_names.entity_of(name).alias("entity"), "path", "json_type").agg(
         F.sum("n").alias("occurrences"),
-        F.count("*").alias("files"),
+        F.count_distinct("file_name").alias("files"),
         F.min("file_name").alias("first_file"),
     )
+
+
+def _open_one_level(nodes: DataFrame) -> DataFrame:
+    """Put the members and elements of each ``unopened`` value beside it. Elements have no type."""
+    path, value = F.col("path"), F.col("unopened")
+
+    def node(at: Column, json_type: Column | None, unopened: Column | None) -> Column:
+        return F.struct(
+            at.alias("path"),
+            F.lit(json_type).cast("string").alias("json_type"),
+            F.lit(unopened).cast("variant").alias("unopened"),
+        )
+
+    def member(entry: Column) -> Column:
+        at = F.concat_ws(".", path, entry["key"])
+        return node(at, json_values.json_type(entry["value"]), entry["value"])
+
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    elements = F.when(path.isNotNull(), F.try_variant_get(value, "$", "array<variant>"))
+    inside = F.coalesce(
+        F.transform(members, member),
+        F.transform(elements, lambda element: node(F.concat(path, F.lit("[]")), None, element)),
+        F.array(),
+    )
+    itself = F.array(node(path, F.col("json_type"), None))
+    opened = nodes.select("file_name", "n", F.inline(F.concat(itself, inside)))
+    may_hold_more = F.coalesce(F.col("json_type").isin("object", "array"), F.lit(True))
+    trimmed = opened.withColumn("unopened", F.when(may_hold_more, value))
+    return trimmed.where(F.col("json_type").isNotNull() | value.isNotNull())

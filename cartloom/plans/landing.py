@@ -12,10 +12,10 @@ from cartloom import tables
 from cartloom.errors import BadInput
 from cartloom.functions.file_names import pull_day
 from cartloom.operators import intake
-from cartloom.operators.changes import CHANGE, changes_between
+from cartloom.operators.changes import CHANGE
 from cartloom.operators.joins import join_null_safe, stack
 from cartloom.plans.refresh import merge_staged, replace_staged
-from cartloom.session import Scratch, cached, run_together
+from cartloom.session import Scratch, cached, materialize, run_together
 from cartloom.sources.files import read_files, write_files
 from cartloom.sources.filesystem import path_exists
 from cartloom.sources.inputs import SCHEMAS
@@ -23,26 +23,35 @@ from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
 
 
-def save_responses(warehouse: Warehouse, responses: DataFrame, folder: str) -> DataFrame:
+def save_responses(
+    warehouse: Warehouse, responses: DataFrame, folder: str, judged: DataFrame | None = None
+) -> DataFrame:
     """Write each page's last good response into the folder, unchanged, and list the files.
 
-    Responses that failed are listed in the table ``intake.failed_responses``.
+    Responses that failed are listed in the table ``intake.failed_responses``. The few that failed
+    or were superseded are excluded by id, so the bodies need no shuffle. A caller that has stored
+    the result of ``judge_responses`` can pass it as ``judged``.
     """
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.materialize(intake.judge_responses(responses))
-        chosen = intake.responses_to_save(judged)
-        files = chosen.join(responses.select("response_id", "body"), "response_id")
-        saved, _ = run_together(
+        judged = judged or scratch.materialize(intake.judge_responses(responses))
+        chosen = materialize(intake.responses_to_save(judged))
+        unwanted = judged.join(chosen, "response_id", "left_anti").select("response_id")
+        wanted = responses.join(scratch.materialize(unwanted), "response_id", "left_anti")
+        run_together(
             warehouse.spark,
-            lambda: write_files(files, folder),
+            lambda: write_files(wanted.select(intake.response_file_name(), "body"), folder),
             lambda: warehouse.replace(tables.FAILED_RESPONSES, judged.dropna(subset="failure")),
         )
-    return saved.select(chosen.columns)
+    return chosen
 
 
-def route_files(files: DataFrame, landing: str) -> DataFrame:
-    """Copy each JSON file to ``<landing>/raw/<entity>/`` under its own name, and list them."""
-    return write_files(intake.route(files), f"{landing}/raw", folder="entity")
+def route_files(files: DataFrame, landing: str, by_day: bool = False) -> DataFrame:
+    """Copy each JSON file to ``<landing>/raw/<entity>/`` under its own name, and list them.
+
+    ``by_day`` puts them in a folder ``dt=<pull day>`` there, which keeps every folder small.
+    """
+    routed = intake.route(files, by_day)
+    return write_files(routed, f"{landing}/raw", *intake.landing_folders(by_day))
 
 
 def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -70,7 +79,8 @@ def stage_landing_area(warehouse: Warehouse, landing: str, strict: bool = False)
     """``stage_files`` for all three entities, from everything under ``<landing>/raw/<entity>/``."""
 
     def stage(entity: str) -> None:
-        files = read_files(warehouse.spark, f"{landing}/raw/{entity}")
+        folder = f"{landing}/raw/{entity}"
+        files = read_files(warehouse.spark, folder, subfolders=intake.DAY_FOLDER)
         stage_files(warehouse, entity, files, strict)
 
     run_together(warehouse.spark, *(partial(stage, entity) for entity in tables.ENTITIES))
@@ -105,9 +115,8 @@ def _load_files(
         converted = scratch.materialize(intake.convert_files(files, entity))
 
         def report(table: tables.Table, rows: DataFrame) -> None:
-            if merge and warehouse.exists(table):
-                earlier = warehouse.read(table, only=converted.select("file_name").distinct())
-                warehouse.merge(table, changes_between(earlier, rows, table.keys))
+            if merge:
+                warehouse.replace_part(table, rows, converted.select("file_name").distinct())
             else:
                 warehouse.replace(table, rows)
 

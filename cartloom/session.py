@@ -37,20 +37,32 @@ def build_session(
     """The running session, or a new one with the recommended settings, which no result needs."""
     recommended = {} if SparkSession.getActiveSession() else SETTINGS
     builder = SparkSession.builder.config(map={**recommended, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    allow_repeated_json_keys(spark)
+    return spark
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count; by default Spark rejects the whole text.
+
+    This is the one setting that results depend on. The readers of JSON input make sure of it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that goes with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartloom-"))
+        made = tempfile.mkdtemp(prefix="cartloom-")
+        file_system(spark, made).deleteOnExit(hadoop_path(spark, made))
+        context.setCheckpointDir(made)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

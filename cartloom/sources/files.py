@@ -1,7 +1,9 @@
-"""Whole files as rows of (file_name, body), read and written by the executors.
+"""Whole files as rows of (file_name, body), listed, read and written by the executors.
 
 Spark's own writers choose their file names, but here the name carries the pull's time and must be
-kept. So tasks write through Arrow's file systems: local, HDFS, S3, GCS and Azure.
+kept. Its readers skip empty files and names that start with a dot or an underscore, but here none
+may vanish. So tasks go through Arrow's file systems: local, HDFS, S3, GCS and Azure. The functions
+that they run are self-contained, so that executors do not need this package installed.
 """
 
 from __future__ import annotations
@@ -11,99 +13,204 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.session import materialize
-from cartloom.sources.filesystem import file_system, hadoop_path, path_exists, qualified_uri
+from cartloom.session import Scratch, allow_repeated_json_keys, materialize
+from cartloom.sources.filesystem import file_system, hadoop_path, qualified_uri
 from cartloom.sources.inputs import file_stream
 from cartloom.sources.literals import literal_rows
 
-UPLOADS_PER_TASK = 8
+TRANSFERS_PER_TASK = 8
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "uri string, path string, is_folder boolean, size_bytes bigint, saved_at timestamp_ntz"
+_DRAFT = r"/\.[0-9a-f]{32}\.draft\z"
 
-# Characters that cannot be part of a name on every file system. The percent sign comes first
-# because it starts the escapes of the others.
-_ESCAPED = "%/\\:\0"
+# What no file name can hold, and a name that would lead out of its folder, with their escapes.
+_ESCAPES = {"2F": "/", "00": "\0", "2E": ".", "3A": ":"}
+_AFTER_PERCENT = f"(?=(25)*({'|'.join(_ESCAPES)}))"
 
 
-def write_files(files: DataFrame, root: str, folder: str | None = None) -> DataFrame:
-    """Write each body to ``root/[folder/]file_name`` and return the rows without their bodies.
+def list_files(spark: SparkSession, *folders: str, subfolders: str | None = None) -> DataFrame:
+    """The files in those of the folders that exist, with their sizes and UTC times, but no bodies.
 
-    ``folder`` names a column. A file appears whole or not at all and takes the place of one with
-    the same name, so retried tasks and reruns are harmless. Names come from the data and are
-    escaped so that none can lead out of the root.
+    Subfolders whose names start with ``subfolders`` are listed too, each by a task of its own.
+    """
+    uris = [(_arrow_uri(spark, folder), None) for folder in folders]
+    listed = _list(literal_rows(spark, "uri string, path string", uris))
+    name = F.substring_index("path", "/", -1)
+    if subfolders:
+        listed = materialize(listed)
+        inner = listed.where(F.col("is_folder") & name.startswith(subfolders))
+        listed = listed.union(_list(_dealt(inner)))
+    files = listed.where(~F.col("is_folder") & ~F.col("path").rlike(_DRAFT))
+    return files.select(_unescape(name).alias("file_name"), "size_bytes", "saved_at", "uri", "path")
+
+
+def with_bodies(listed: DataFrame) -> DataFrame:
+    """Read the listed files. One that has gone since it was listed has a null body."""
+    allow_repeated_json_keys(listed.sparkSession)
+    read = listed.drop("uri", "path").withColumn("body", F.lit(b""))
+    kept, transfers = read.columns[:-1], TRANSFERS_PER_TASK
+
+    def download(batches):
+        from concurrent.futures import ThreadPoolExecutor
+        from functools import cache
+
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        store_at = cache(lambda uri: FileSystem.from_uri(uri)[0])
+
+        def get(uri: str, path: str) -> bytes | None:
+            try:
+                with store_at(uri).open_input_stream(path, compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        with ThreadPoolExecutor(transfers) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), 4 * transfers):
+                    few = batch.slice(start, 4 * transfers)
+                    bodies = pool.map(get, few["uri"].to_pylist(), few["path"].to_pylist())
+                    yield few.select(kept).append_column("body", pa.array(bodies, pa.binary()))
+
+    files = _dealt(listed).mapInArrow(download, read.schema.toNullable())
+    return files.withColumn("body", F.col("body").cast("string"))
+
+
+def read_files(
+    spark: SparkSession, *folders: str, prefix: str = "", subfolders: str | None = None
+) -> DataFrame:
+    """The name and body of each file of ``list_files`` whose name starts with the prefix."""
+    listed = list_files(spark, *folders, subfolders=subfolders).drop("size_bytes", "saved_at")
+    return with_bodies(listed.where(F.col("file_name").startswith(prefix)))
+
+
+def write_files(files: DataFrame, root: str, *folders: Column) -> DataFrame:
+    """Write each file to ``root/[folders/]file_name`` and return the rows without their bodies.
+
+    Rows of ``list_files`` are copied by the file system, without being read. A file appears whole
+    or not at all and takes the place of one with the same name, so retried tasks and reruns are
+    harmless. Names come from the data; they are kept but for the few in ``_ESCAPES``.
     """
     spark = files.sparkSession
     file_system(spark, root).mkdirs(hadoop_path(spark, root))
-    uri = re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, root))
-    manifest = files.drop("body").schema
-    kept, uploads = manifest.names, UPLOADS_PER_TASK
+    uri = _arrow_uri(spark, root)
+    manifest = files.drop("body", "uri", "path").schema
+    kept, transfers = manifest.names, TRANSFERS_PER_TASK
+    content = ["body"] if "body" in files.columns else ["uri", "path"]
 
-    # Self-contained, so that executors do not need this package installed.
-    def write(batches):
+    def upload(batches):
         import uuid
         from concurrent.futures import ThreadPoolExecutor
+        from functools import cache
 
-        from pyarrow.fs import FileSystem
+        from pyarrow.fs import FileSystem, copy_files
 
         target, base = FileSystem.from_uri(uri)
         puts_are_atomic = target.type_name in ("s3", "gcs")
-
-        def put(directory: str, name: str, body: bytes) -> None:
-            path = f"{directory}/{name}"
-            draft = path if puts_are_atomic else f"{directory}/.{uuid.uuid4().hex}.draft"
-            with target.open_output_stream(draft, compression=None) as stream:
-                stream.write(body)
+        store_at, make_once = cache(FileSystem.from_uri), cache(target.create_dir)
+
+        def put(file: dict) -> None:
+            directory = f"{base}/{file['_folder']}".rstrip("/")
+            path = draft = f"{directory}/{file['_name']}"
+            if not puts_are_atomic:
+                make_once(directory)
+                draft = f"{directory}/.{uuid.uuid4().hex}.draft"
+            if "body" in file:
+                with target.open_output_stream(draft, compression=None) as stream:
+                    stream.write(file["body"])
+            elif (source := store_at(file["uri"])[0]).equals(target):
+                target.copy_file(file["path"], draft)
+            else:
+                copy_files(file["path"], draft, source, target)
             if draft != path:
                 target.move(draft, path)
 
-        with ThreadPoolExecutor(1 if target.type_name == "local" else uploads) as pool:
+        with ThreadPoolExecutor(1 if target.type_name == "local" else transfers) as pool:
             for batch in batches:
-                directories = [f"{base}/{f}".rstrip("/") for f in batch["_folder"].to_pylist()]
-                for directory in () if puts_are_atomic else set(directories):
-                    target.create_dir(directory)
-                names, bodies = batch["_name"].to_pylist(), batch["body"].to_pylist()
-                list(pool.map(put, directories, names, bodies))
+                list(pool.map(put, batch.select(["_folder", "_name", *content]).to_pylist()))
                 yield batch.select(kept)
 
+    files = files if "body" in content else _dealt(files)
+    holds_colons = not uri.startswith(("hdfs:", "viewfs:"))
     placed = files.withColumns(
         {
-            "body": F.col("body").cast("binary"),
-            "_folder": _escape(F.col(folder)) if folder else F.lit(""),
-            "_name": _escape(F.col("file_name")),
+            "_folder": F.concat_ws("/", *(_escape(folder, holds_colons) for folder in folders)),
+            "_name": _escape(F.col("file_name"), holds_colons),
+            **{name: F.col(name).cast("binary") for name in content if name == "body"},
         }
     )
-    return materialize(placed.mapInArrow(write, manifest))
+    return materialize(placed.mapInArrow(upload, manifest))
+
+
+class Inbox:
+    """A folder in which files arrive, and the ``register`` folder that remembers which have.
+
+    ``look`` adds new files to the register, and the stream follows the register. A file must be
+    complete when it appears under its name; it is taken once, however old its time is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, register: str):
+        self._spark, self._folder, self._register = spark, folder, register
+        self._schema = list_files(spark, folder).schema.toDDL()
+        file_system(spark, register).mkdirs(hadoop_path(spark, register))
+
+    def look(self, files_per_entry: int = 1000) -> None:
+        """Register the files that have arrived since the last look."""
+        known = self._spark.read.schema(self._schema).parquet(self._register)
+        with Scratch(self._spark) as scratch:
+            present = list_files(self._spark, self._folder)
+            new = scratch.materialize(present.join(known, "path", "left_anti"))
+            if not new.isEmpty():
+                writer = new.write.option("maxRecordsPerFile", files_per_entry)
+                writer.mode("append").parquet(self._register)
+
+    def stream(self, entries_per_batch: int = 100) -> DataFrame:
+        """The registered files as a stream of (file_name, saved_at, body)."""
+        listed = file_stream(self._spark, self._schema, entries_per_batch).parquet(self._register)
+        return with_bodies(listed.drop("size_bytes"))
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, path))
+
 
+def _dealt(listed: DataFrame) -> DataFrame:
+    """Names are too small for Spark to spread by itself, but each stands for a transfer."""
+    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
 
-def read_files(spark: SparkSession, *folders: str, pattern: str = "*") -> DataFrame:
-    """The files in those of the folders that exist. Spark skips hidden and zero-byte files."""
-    present = [folder for folder in folders if path_exists(spark, folder)]
-    if not present:
-        return literal_rows(spark, "file_name string, body string")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present)
-    return files.select(*_name_and_body())
 
+def _list(folders: DataFrame) -> DataFrame:
+    """What each folder holds. A row names one by its ``uri``, or by a ``path`` in that store."""
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that a folder has and gets, each with the UTC time at which it was saved."""
-    files = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(folder)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    saved_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    return files.select(*_name_and_body(), saved_at.alias("saved_at"))
+    def entries(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSelector, FileSystem, FileType
 
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            store, top = FileSystem.from_uri(folder["uri"])
+            found = store.get_file_info(FileSelector(folder["path"] or top, allow_not_found=True))
+            columns = {
+                "uri": pa.repeat(folder["uri"], len(found)),
+                "path": pa.array([entry.path for entry in found], pa.string()),
+                "is_folder": pa.array([e.type == FileType.Directory for e in found], pa.bool_()),
+                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                "saved_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+            }
+            yield from pa.table(columns).to_batches(10_000)
 
-def _name_and_body() -> list[Column]:
-    return [
-        _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    ]
+    return folders.select("uri", "path").mapInArrow(entries, _LISTING)
 
 
-def _escape(name: Column) -> Column:
-    for character in _ESCAPED:
-        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+def _escape(name: Column, holds_colons: bool) -> Column:
+    """A percent sign is escaped only where it would otherwise read as the start of an escape."""
+    name = F.regexp_replace(name, f"%{_AFTER_PERCENT}", "%25")
+    for code in ("2F", "00") if holds_colons else ("2F", "00", "3A"):
+        name = F.replace(name, F.lit(_ESCAPES[code]), F.lit(f"%{code}"))
     return F.regexp_replace(name, r"\A\.(?=\.?\z)", "%2E")
 
 
 def _unescape(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    for code, character in _ESCAPES.items():
+        name = F.replace(name, F.lit(f"%{code}"), F.lit(character))
+    return F.regexp_replace(name, f"%25{_AFTER_PERCENT}", "%")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cartloom.sources.filesystem import path_exists, size_in_bytes
+from cartloom.session import allow_repeated_json_keys
+from cartloom.sources.filesystem import path_exists
 from cartloom.tables import ENTITIES
 
 # The records of each entity, under the names that the service uses in its JSON.
@@ -51,13 +52,7 @@ SCHEMAS = {
     ),
 }
 
-# The tables that hold JSON text, and the column that is unique in each.
-JSON_TEXT_KEYS = {
-    "fetched_files": "file_name",
-    "api_responses": "response_id",
-    "model_replies": "reply_id",
-}
-JSON_BYTES_PER_CORE = 8 * 2**20
+JSON_TEXT_TABLES = ("fetched_files", "api_responses", "model_replies")
 
 FILES_PER_BATCH = 1000
 
@@ -68,17 +63,10 @@ def has_input(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table. Its schema is declared, so no job runs to infer it.
-
-    JSON text compresses so well that one Parquet row group can hold minutes of parsing. A table of
-    such text that is too small to give every core a share of its own is therefore dealt out.
-    """
-    location = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(location)
-    cores = spark.sparkContext.defaultParallelism
-    if name in JSON_TEXT_KEYS and size_in_bytes(spark, location) < cores * JSON_BYTES_PER_CORE:
-        return rows.repartition(cores, JSON_TEXT_KEYS[name])
-    return rows
+    """One input table. Its schema is declared, so no job runs to infer it."""
+    if name in JSON_TEXT_TABLES:
+        allow_repeated_json_keys(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_landed(spark: SparkSession, folder: str, *entities: str) -> dict[str, DataFrame]:
@@ -90,6 +78,8 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One input table as a stream of the Parquet files that it has and gets."""
+    if name in JSON_TEXT_TABLES:
+        allow_repeated_json_keys(spark)
     reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -9,9 +9,10 @@ from cartloom import tables
 from cartloom.errors import BadInput
 from cartloom.operators import intake, loads, staging
 from cartloom.plans import landing
-from cartloom.sources.files import read_files
+from cartloom.queries.landing import landing_archive_superseded
+from cartloom.sources.files import list_files, read_files
 from cartloom.sources.inputs import read_landed
-from tests.helpers import assert_same, cart, files, frame, tuples
+from tests.helpers import assert_same, cart, files, frame, shop_folder, tuples
 
 
 def contents(folder: Path) -> dict[str, bytes]:
@@ -159,3 +160,51 @@ def test_staging_without_the_archivable_files_gives_the_same_tables(spark, data_
     for entity, records in landed.items():
         kept = records.join(archived, "source_file", "left_anti")
         assert_same(staging.stage(entity, kept), staging.stage(entity, records))
+
+
+def test_the_archivable_files_are_written_to_their_list(spark, tmp_path):
+    carts = [cart(1, 7, [(1, 1)], file="a"), cart(1, 7, [(1, 2)], file="b")]
+    landing_archive_superseded(spark, shop_folder(tmp_path, raw_carts=carts))
+    assert tuples(spark.table("intake.files_to_archive")) == [("carts", "a")]
+
+
+def test_routed_files_lie_at_their_target_paths_and_read_back_by_name(spark, tmp_path):
+    bodies = {"carts_50%.json": "1", "carts_10:00.json": "2", "carts_%25 +[*].json": ""}
+    routed = landing.route_files(files(spark, bodies), str(tmp_path))
+    paths = {row.file_name: tmp_path / row.target_path for row in routed.collect()}
+    assert {name: path.read_text() for name, path in paths.items()} == bodies
+    assert dict(tuples(read_files(spark, f"{tmp_path}/raw/carts"))) == bodies
+
+
+def test_empty_and_hidden_files_are_routed_quarantined_and_fail_strict_staging(
+    spark, warehouse, tmp_path
+):
+    bodies = {"carts_1.json": b"", "carts_2.json": b"[]", "_x.json": b"[]", ".y_1.json": b"\xff"}
+    (tmp_path / "in").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "in" / name).write_bytes(body)
+    landing.route_files(list_files(spark, f"{tmp_path}/in"), f"{tmp_path}/area")
+    assert {Path(path).name: body for path, body in contents(tmp_path / "area").items()} == bodies
+
+    with pytest.raises(BadInput):
+        landing.stage_landing_area(warehouse, f"{tmp_path}/area", strict=True)
+    unreadable = warehouse.read(tables.unreadable_files("carts"))
+    assert tuples(unreadable) == [("carts_1.json", "malformed", "")]
+
+
+def test_numbers_in_text_columns_stay_as_written(spark, warehouse):
+    body = r"""[{"id": 1.0, "phone": 1e2, "email": "\"lat\": 1.50,", "username": -0,
+        "address": {"number": 2.50, "zipcode": 100,
+                    "geolocation": {"lat": -37.3150, "long": 8.25}}}]"""
+    landing.stage_files(warehouse, "users", files(spark, {"users_1.json": body}), strict=True)
+    columns = ("phone", "email", "username", "street_number", "zipcode", "geo_lat", "geo_long")
+    assert tuples(warehouse.read(tables.STG_USERS), *columns) == [
+        ("1e2", '"lat": 1.50,', "-0", 3, "100", "-37.3150", "8.25")
+    ]
+
+
+def test_values_that_should_be_objects_are_reported(spark):
+    body = '[{"id": 1, "rating": "good"}, 7, null, {"rating": null}, {"rating": {}}]'
+    converted = intake.convert_files(files(spark, {"products_1.json": body}), "products")
+    failures = intake.conversion_failures(converted).drop("file_name")
+    assert tuples(failures) == [(0, "rating", "good"), (1, "$", "7")]

@@ -1,21 +1,33 @@
 """Properties of the physical plans that large and skewed inputs depend on."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartloom import tables
-from cartloom.operators import customers, loads, staging
+from cartloom.operators import customers, history, loads, staging
 from cartloom.operators.joins import among, lookup
 from cartloom.operators.ranking import with_total_before
-from cartloom.plans.refresh import replace_staged
+from cartloom.plans import landing
+from cartloom.plans.refresh import apply_batch, full_refresh, replace_staged
 from cartloom.queries import predictions, quality, reports
 from cartloom.session import materialize
-from cartloom.sources import inputs
-from cartloom.sources.inputs import read_landed
+from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.literals import literal_rows
-from tests.helpers import final_plan, settings, tuples
+from cartloom.sources.warehouse import Warehouse
+from tests.helpers import (
+    cart,
+    final_plan,
+    frame,
+    jobs_run_by,
+    landed,
+    product,
+    settings,
+    tuples,
+    user,
+)
 
 # No side fits a broadcast, and a partition of some kilobytes already counts as large.
 AS_IF_HUGE = {
@@ -75,13 +87,11 @@ def test_the_user_summary_scans_the_order_lines_once(spark, odd_folder):
     assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
 
 
-def test_json_text_is_shuffled_only_if_its_table_is_small(spark, odd_folder, monkeypatch):
-    def plan():
-        return final_plan(inputs.read_input(spark, str(odd_folder), "fetched_files"))
-
-    assert "Exchange" in plan()
-    monkeypatch.setattr(inputs, "JSON_BYTES_PER_CORE", 1)
-    assert "Exchange" not in plan()
+def test_no_body_is_shuffled_on_its_way_to_a_file(spark, warehouse, odd_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(landing, "write_files", lambda files, _: plans.append(final_plan(files)))
+    landing.save_responses(warehouse, read_input(spark, str(odd_folder), "api_responses"), "unused")
+    assert "BroadcastHashJoin" in plans[0] and "partitioning" not in plans[0]
 
 
 def test_a_load_day_is_filtered_in_the_scan(spark, odd_folder):
@@ -99,6 +109,74 @@ def test_a_batch_looks_only_at_its_span_of_cart_ids(spark, warehouse, odd_folder
     assert "GreaterThanOrEqual(cart_id,5), LessThanOrEqual(cart_id,9)" in plan
 
 
+def many_carts(spark, cart_id: str, product_id: str):
+    return spark.range(ROWS, numPartitions=16).selectExpr(
+        f"{cart_id} AS id",
+        "id % 50 AS user_id",
+        "'2026-01-01' AS date_text",
+        f"array(struct({product_id} AS product_id, 1L AS quantity)) AS products",
+        "md5(string(id)) AS source_file",
+    )
+
+
+def test_a_batch_reads_only_the_ranges_that_it_touches(spark, warehouse, monkeypatch):
+    shop = landed(spark, products=[product(0), product(1)], users=[user(7)])
+    full_refresh(warehouse, shop | {"carts": many_carts(spark, "id * id", "id % 2")})
+    scan, scanned = Warehouse._scan, []
+
+    def noting_scans(self, table, schema, *folders):
+        parts = [f.partition("/")[2] or "all" for f in folders if f.startswith("snapshot")]
+        scanned.extend((table.name, part) for part in parts if table.sorted_by)
+        return scan(self, table, schema, *folders)
+
+    monkeypatch.setattr(Warehouse, "_scan", noting_scans)
+    old_and_new = [cart(4, 7, [(0, 1), (1, 1)], file="x"), cart(ROWS**2, 7, [(1, 1)], file="x")]
+    apply_batch(warehouse, landed(spark, carts=old_and_new))
+    names = ("order_items", "stg_carts")
+    assert sorted(scanned) == [(name, f"id_range={n}") for name in names for n in (0, 5)]
+
+    scanned.clear()
+    apply_batch(warehouse, landed(spark, products=[product(1, 3.0, file="x")]))
+    assert scanned == [("stg_carts", "all")]
+    revenue = tuples(warehouse.read(tables.REVENUE_BY_CATEGORY), "total_orders", "total_revenue")
+    assert revenue == [(ROWS + 1, 2.0 * ROWS + 6)]
+
+
+def test_a_day_takes_few_jobs(spark, warehouse, data_dir):
+    shop = read_landed(spark, str(data_dir / "sf0.01"))
+    day = loads.last_load_day(shop)
+    full_refresh(warehouse, loads.loaded_before(shop, day))
+    assert jobs_run_by(spark, lambda: apply_batch(warehouse, loads.loaded_on(shop, day))) <= 52
+
+
+def test_a_cart_with_a_third_of_the_lines_meets_its_newest_file_in_many_tasks(spark):
+    carts = many_carts(spark, "if(id % 3 = 0, 0, id)", "id")
+    with settings(spark, AS_IF_HUGE):
+        lines = staging.stage_carts_marking_removals(carts)
+        by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("task")
+        tasks = by_task.agg(F.count("is_removed").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == ROWS
+    assert max(task.rows for task in tasks) < ROWS / 10
+
+
+def test_a_product_gets_a_new_span_only_when_its_terms_change(spark):
+    def pulled(id, month, price):
+        loaded_at = datetime(2024 + month // 12, month % 12 + 1, 5)
+        record = product(id, price, file=f"{month:02}", title=f"Mark {month}")
+        return record | {"loaded_at": loaded_at}
+
+    records = [pulled(1, month, 1.0) for month in range(24)]
+    records += [pulled(2, month, 2.0 if month == 5 else None) for month in range(24)]
+    versions = frame(spark, "raw_products", records)
+    spans = history.month_spans("products", versions, ["price", "category"])
+    assert tuples(spans.selectExpr("product_id", "month(since)", "year(until)", "price")) == [
+        (1, 1, 10_000, 1.0),
+        (2, 1, 2024, None),
+        (2, 6, 2024, 2.0),
+        (2, 7, 10_000, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [

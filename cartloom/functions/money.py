@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,0)"
+LARGEST = 1e16
 _PER_DOLLAR = Decimal(10**18)
 _PER_HALF_CENT = Decimal(5 * 10**15)
 _PER_MILLIONTH = Decimal(10**12)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
-from cartloom.operators.joins import stack
+from cartloom.operators.joins import among, join_null_safe, lookup, stack
 from cartloom.operators.loads import Landed, all_entities
 from cartloom.operators.ranking import first_per_key
 from cartloom.sources.literals import literal_rows
@@ -32,15 +34,22 @@ ROW_IDENTITY = {
     "category": "string",
 }
 
+_FLOATING = ("double", "float")
+
 
 @dataclass(frozen=True)
 class Check:
-    """A named rule about a column. Any function from a table to its failing rows can be one."""
+    """A named rule about a column. Any function from a table to its failing rows can be one.
+
+    The function also gets the tables in ``also_reads``. ``severity`` is the status of a breach.
+    """
 
     table: Table
     column: str
     name: str
-    failing_rows: Callable[[DataFrame], DataFrame]
+    failing_rows: Callable[..., DataFrame]
+    also_reads: tuple[Table, ...] = ()
+    severity: str = "fail"
 
     def labels(self) -> list[Column]:
         """Constant columns that say which check a result belongs to."""
@@ -48,6 +57,7 @@ class Check:
             F.lit(self.table.name).alias("table_name"),
             F.lit(self.column).alias("column_name"),
             F.lit(self.name).alias("check_name"),
+            F.lit(self.severity).alias("severity"),
         ]
 
 
@@ -66,6 +76,15 @@ def satisfies(table: Table, column: str, name: str, condition: str) -> Check:
     return Check(table, column, name, lambda rows: rows.where(~F.expr(condition)))
 
 
+def refers_to(table: Table, column: str, parent: Table) -> Check:
+    """Every value in the column, null aside, is in the parent table's column of that name."""
+
+    def dangling(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        return lookup(rows.dropna(subset=column), parents.select(column), column, "left_anti")
+
+    return Check(table, column, "relationship", dangling, (parent,))
+
+
 def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations of non-null values that occur more than once, with their ``copies``."""
     counted = rows.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("copies"))
@@ -132,7 +151,9 @@ def run_checks(read: Reader, checks: Iterable[Check]) -> DataFrame:
     """
     checks = list(checks)
     results = [
-        check.failing_rows(read(check.table)).agg(*check.labels(), F.count("*").alias("failures"))
+        check.failing_rows(*map(read, (check.table, *check.also_reads))).agg(
+            *check.labels(), F.count("*").alias("failures")
+        )
         for check in checks
         if check.name != "not_null"
     ]
@@ -142,8 +163,8 @@ def run_checks(read: Reader, checks: Iterable[Check]) -> DataFrame:
             for check in own
         ]
         results.append(read(table).agg(F.array(*counts).alias("all")).select(F.inline("all")))
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return stack(results).withColumn("status", status)
+    status = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
+    return stack(results).withColumn("status", status).drop("severity")
 
 
 def rows_with_nulls(read: Reader, checks: Iterable[Check]) -> DataFrame:
@@ -175,11 +196,15 @@ def _not_null_by_table(checks: Iterable[Check]) -> dict[Table, list[Check]]:
 
 
 def compare_rows(
-    expected: DataFrame, actual: DataFrame, columns: Sequence[str] | None = None
+    expected: DataFrame,
+    actual: DataFrame,
+    columns: Sequence[str] | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """The value combinations that two tables hold a different number of times.
 
     Only ``columns`` are compared, by default those of the expected table. Null equals null.
+    With a ``tolerance``, a missing row and a surplus one cancel if no double differs by more.
     """
     columns = list(columns or expected.columns)
     is_expected = F.col("_expected")
@@ -191,7 +216,63 @@ def compare_rows(
         F.count_if(is_expected).alias("expected_rows"),
         F.count_if(~is_expected).alias("actual_rows"),
     )
-    return counted.where(F.col("expected_rows") != F.col("actual_rows"))
+    different = counted.where(F.col("expected_rows") != F.col("actual_rows"))
+    doubles = [name for name, kind in different.dtypes if kind in _FLOATING]
+    return _beyond(different, doubles, tolerance) if tolerance and doubles else different
+
+
+def _beyond(different: DataFrame, doubles: Sequence[str], tolerance: float) -> DataFrame:
+    """The differences that are left once the near misses have cancelled.
+
+    Among rows that agree in all other columns, the missing and the surplus ones are paired off in
+    the order of their doubles.
+    """
+    columns = different.columns[:-2]
+    others = [name for name in columns if name not in doubles]
+    surplus = F.col("actual_rows") - F.col("expected_rows")
+    singles = different.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs(surplus))))
+    turn = F.row_number().over(Window.partitionBy(*others, surplus > 0).orderBy(*doubles))
+    pairs = (
+        singles.withColumn("_turn", turn)
+        .groupBy(*others, "_turn")
+        .agg(F.collect_list(F.struct(*columns)).alias("_pair"))
+    )
+    first, second = F.get("_pair", 0), F.get("_pair", 1)
+    close = (_within(first[name], second[name], tolerance) for name in doubles)
+    unmatched = pairs.where(~reduce(and_, close, second.isNotNull()))
+    return among(different, unmatched.select(F.inline("_pair")))
+
+
+def column_differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 0.0
+) -> DataFrame:
+    """For each column outside the keys: the matched, added and removed rows, and those that differ.
+
+    Rows match on their keys, null matching null. Doubles are equal within the absolute tolerance.
+    """
+    values = dict(new.drop(*keys).dtypes)
+    named = {"_old": old, "_new": new}
+    sides = [rows.select(*keys, F.struct(*values).alias(side)) for side, rows in named.items()]
+    was, now = F.col("_old"), F.col("_new")
+    matched = was.isNotNull() & now.isNotNull()
+
+    def counts(name: str) -> Column:
+        exact = was[name].eqNullSafe(now[name])
+        same = _within(was[name], now[name], tolerance) if values[name] in _FLOATING else exact
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(matched).alias("matched_rows"),
+            F.count_if(was.isNull()).alias("added_rows"),
+            F.count_if(now.isNull()).alias("removed_rows"),
+            F.count_if(matched & ~same).alias("differing_rows"),
+        )
+
+    totals = join_null_safe(*sides, keys, "full").agg(F.array(*map(counts, values)).alias("all"))
+    return totals.select(F.inline("all"))
+
+
+def _within(first: Column, second: Column, tolerance: float) -> Column:
+    return first.eqNullSafe(second) | F.coalesce(F.abs(first - second) <= tolerance, F.lit(False))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -226,8 +307,13 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def exact_total(column: str) -> Column:
-    """The sum of a column of dollars, free of floating-point drift and not rounded."""
-    return money.to_dollars(F.sum(money.amount(column)))
+    """The sum of a column of dollars, free of floating-point drift and not rounded.
+
+    Values too large for exact amounts have no cents to lose, and are added as doubles.
+    """
+    fits = F.abs(column) < money.LARGEST
+    exact = money.to_dollars(F.sum(money.amount(F.when(fits, F.col(column)).when(~fits, 0.0))))
+    return exact + F.zeroifnull(F.sum(F.when(~fits, F.col(column))))
 
 
 def reconcile_revenue(cart_records: DataFrame, read: Reader) -> DataFrame:

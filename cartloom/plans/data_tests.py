@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from cartloom.operators.checks import (
     carts_with_several_users,
     compare_rows,
     not_null,
+    refers_to,
     run_checks,
     satisfies,
     unique,
@@ -48,8 +49,19 @@ CHECKS = (
     not_null(tables.USER_FEATURES, "favorite_category"),
 )
 
+
+def _warnings(*checks: Check) -> tuple[Check, ...]:
+    return tuple(replace(check, severity="warn") for check in checks)
+
+
+RELATIONSHIP_CHECKS = _warnings(
+    refers_to(tables.STG_CARTS, "product_id", tables.STG_PRODUCTS),
+    refers_to(tables.STG_CARTS, "user_id", tables.STG_USERS),
+)
+
 # Rules whose breach distorts the reports, but is no reason to stop the daily job.
-ADVISORY_CHECKS = (
+ADVISORY_CHECKS = _warnings(
+    *RELATIONSHIP_CHECKS,
     satisfies(tables.STG_PRODUCTS, "price", "positive", "price > 0"),
     satisfies(tables.STG_PRODUCTS, "rating", "zero_to_five", "rating BETWEEN 0 AND 5"),
     unique(tables.STG_USERS, "email"),
@@ -79,13 +91,23 @@ class Verdict:
             raise ChecksFailed("; ".join(self.failures))
 
 
-def run_data_tests(warehouse: Warehouse, checks: tuple[Check, ...] = CHECKS) -> Verdict:
-    """Run all checks and fixture tests. The checks' results go to ``monitoring.check_results``."""
-    _, broken = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.CHECK_RESULTS, run_checks(warehouse.read, checks)),
-        lambda: failing_fixture_tests(warehouse.spark),
-    )
+def run_data_tests(
+    warehouse: Warehouse, checks: tuple[Check, ...] = CHECKS, reuse: bool = False
+) -> Verdict:
+    """Run all checks and fixture tests. The checks' results go to ``monitoring.check_results``.
+
+    With ``reuse``, stored results of the same checks stand if no table has changed since.
+    """
+    read = {table for check in checks for table in (check.table, *check.also_reads)}
+    stamp = {str(table): warehouse.revision(table) for table in read}
+    stamp["checks"] = [f"{check.name} on {check.table}.{check.column}" for check in checks]
+
+    def check_tables() -> None:
+        if not (reuse and warehouse.built_from(tables.CHECK_RESULTS) == stamp):
+            warehouse.replace(tables.CHECK_RESULTS, run_checks(warehouse.read, checks), stamp)
+
+    spark = warehouse.spark
+    _, broken = run_together(spark, check_tables, lambda: failing_fixture_tests(spark))
     results = warehouse.read(tables.CHECK_RESULTS)
     failures = [
         f"{row.check_name} on {row.table_name}.{row.column_name}: {row.failures}"
@@ -96,7 +118,7 @@ def run_data_tests(warehouse: Warehouse, checks: tuple[Check, ...] = CHECKS) ->
 
 def run_advisory_checks(warehouse: Warehouse) -> DataFrame:
     """One row per advisory check, with the status pass or warn."""
-    return run_checks(warehouse.read, ADVISORY_CHECKS).replace("fail", "warn", "status")
+    return run_checks(warehouse.read, ADVISORY_CHECKS)
 
 
 def failing_fixture_tests(spark: SparkSession) -> list[str]:

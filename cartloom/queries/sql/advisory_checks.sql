@@ -3,6 +3,10 @@ results(table_name, column_name, check_name, failures) AS (
   SELECT 'stg_products', 'price', 'positive', count(*) FROM products WHERE price <= 0
   UNION ALL SELECT 'stg_products', 'rating', 'zero_to_five', count(*)
   FROM products WHERE rating < 0 OR rating > 5
+  UNION ALL SELECT 'stg_carts', 'product_id', 'relationship', count(product_id)
+  FROM lines ANTI JOIN products USING (product_id)
+  UNION ALL SELECT 'stg_carts', 'user_id', 'relationship', count(user_id)
+  FROM lines ANTI JOIN users USING (user_id)
   UNION ALL SELECT 'stg_users', 'email', 'unique', count(*)
   FROM (SELECT email FROM users GROUP BY ALL HAVING count(email) > 1)
   UNION ALL SELECT 'stg_carts', 'cart_id, product_id', 'unique', count(cart_id + product_id)

@@ -4,11 +4,14 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom.errors import ChecksFailed
 from cartloom.operators import business, checks, monitors, ownership
-from cartloom.plans import data_tests
+from cartloom.plans import data_tests, monitoring
+from cartloom.queries.predictions import prediction_coverage_check
+from cartloom.queries.quality import data_test_suite
 from cartloom.sources.literals import literal_rows
-from cartloom.tables import STG_USERS
-from tests.helpers import cart, landed, tuples
+from cartloom.tables import INCIDENTS, STG_USERS
+from tests.helpers import cart, landed, shop_folder, tuples
 
 
 def test_unique_ignores_nulls_and_not_null_accepts_empty_text(spark):
@@ -46,6 +49,46 @@ def test_rows_are_compared_as_multisets_on_the_expected_columns(spark):
     assert tuples(checks.compare_rows(expected, actual)) == [(1, 2, 1), (3, 0, 1)]
 
 
+def test_doubles_within_the_tolerance_cancel_one_for_one(spark):
+    schema = "name string, value double"
+    expected = [("a", 0.3), ("a", 0.3), ("a", 5.0), ("b", 1.0), ("c", None), (None, 2.0)]
+    actual = [("a", 0.1 + 0.2)] * 2 + [("a", 5.001), ("b", 1.1), ("c", 0.0)] + [(None, 2.001)] * 2
+    sides = (literal_rows(spark, schema, rows) for rows in (expected, actual))
+    assert tuples(checks.compare_rows(*sides, tolerance=0.01), "name", "value") == [
+        (None, 2.001),
+        ("b", 1.0),
+        ("b", 1.1),
+        ("c", None),
+        ("c", 0.0),
+    ]
+
+
+def test_columns_are_compared_by_key_and_swapping_sides_swaps_added_and_removed(spark):
+    schema = "id int, price double, name string"
+    old_rows = [(None, 1.0, "a"), (1, 1.0, None), (2, None, "b"), (3, 0.0, "")]
+    old = literal_rows(spark, schema, old_rows)
+    new = literal_rows(spark, schema, [(None, 1.01, "A"), (1, 1.02, None), (2, 0.0, "b")])
+    forward = checks.column_differences(old, new, ["id"], 0.0101)
+    backward = checks.column_differences(new, old, ["id"], 0.0101)
+    assert tuples(forward) == [("name", 3, 0, 1, 1), ("price", 3, 0, 1, 2)]
+    assert tuples(backward) == [("name", 3, 1, 0, 1), ("price", 3, 1, 0, 2)]
+
+
+def test_monitoring_again_adds_no_incident_twice(spark, warehouse):
+    carts = [cart(1, 1, [], file=f"carts_2026010{day}", day=day) for day in (1, 4)]
+    no_lines = literal_rows(spark, "cart_date date, category string")
+    for _ in range(2):
+        monitoring.record_incidents(warehouse, landed(spark, carts=carts), no_lines)
+    gap = ("carts", date(2026, 1, 2), date(2026, 1, 3), 2)
+    assert tuples(warehouse.read(INCIDENTS)) == [("freshness", *gap), ("volume", *gap)]
+
+
+@pytest.mark.parametrize("query", [data_test_suite, prediction_coverage_check])
+def test_a_validation_raises_to_its_caller_if_asked_to(spark, tmp_path, query):
+    with pytest.raises(ChecksFailed):
+        query(spark, shop_folder(tmp_path, raw_carts=[cart(1, None, [(1, 1)])]), fail=True)
+
+
 def test_volume_verdicts(spark):
     volumes = [2] * 7 + [3, 4, 0, 20]
     carts = [

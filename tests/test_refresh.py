@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from cartloom import tables
-from cartloom.errors import BuildFailed
-from cartloom.plans.derivations import DERIVATIONS, Derivation
-from cartloom.plans.refresh import apply_batch, full_refresh
+from cartloom.errors import BadInput, BuildFailed
+from cartloom.plans.derivations import DERIVATIONS, ONE_OFF, Derivation
+from cartloom.plans.refresh import apply_batch, control_totals, full_refresh
 from cartloom.sources.warehouse import Warehouse
 from tests import odd_shop
 from tests.helpers import assert_tables_as_stated, cart, dying_on, landed, product, tuples, user
@@ -126,3 +126,20 @@ def test_a_failed_table_stops_only_those_that_depend_on_it(spark, warehouse):
     unwritten = {t: status for t, status in failure.value.statuses.items() if status != "written"}
     assert unwritten == {str(summary): "failed", "ml.user_features": "skipped"}
     assert warehouse.exists(tables.REVENUE_BY_CATEGORY)
+
+
+def test_a_one_off_build_writes_no_totals_and_can_still_take_a_batch(spark, warehouse):
+    full_refresh(warehouse, small_shop(spark), ONE_OFF)
+    assert not warehouse.exists(tables.LINE_TOTALS)
+    apply_batch(warehouse, landed(spark, carts=[cart(3, 8, [(2, 1)])]))
+    assert tuples(warehouse.read(tables.USER_FEATURES), "total_orders") == [(1,), (2,)]
+
+
+def test_an_absurd_price_is_named_if_it_is_sold_and_harmless_if_not(spark, warehouse):
+    shop = small_shop(spark) | landed(spark, products=[product(1, 2.0), product(5, 1e20)])
+    full_refresh(warehouse, shop)
+    totals = dict(tuples(control_totals(warehouse), "table_name", "control_total"))
+    assert totals["stg_products"] == 1e20
+    with pytest.raises(BuildFailed, match=r"product 2 sells 1 at 1e\+17") as failure:
+        apply_batch(warehouse, landed(spark, products=[product(2, 1e17)]))
+    assert isinstance(failure.value.__cause__, BadInput)

@@ -6,7 +6,9 @@ follow work on those rows only, so they grow with the days covered and not with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.dates import load_day
@@ -15,29 +17,92 @@ from cartloom.operators.joins import join_null_safe, stack
 from cartloom.operators.loads import Landed, all_entities
 from cartloom.session import materialize
 
+UNUSUAL_SIZES = ("empty", "doubled", "tenfold")
 
-def volume_anomalies(landed: Landed, history_days: int = 7) -> DataFrame:
-    """Each entity's records per pull day, judged against the median of the days before."""
-    daily = (
+
+def daily_volumes(landed: Landed) -> DataFrame:
+    """Each entity's landed ``records`` per pull day."""
+    return (
         all_entities(landed, lambda records: records.select("source_file"))
         .groupBy("entity", "source_file")
         .count()
         .groupBy("entity", pull_day(F.col("source_file")).alias("pull_day"))
         .agg(F.sum("count").alias("records"))
     )
+
+
+def volume_anomalies(landed: Landed, history_days: int = 7) -> DataFrame:
+    """Each entity's records per pull day, judged against the median of the days before."""
     before = Window.partitionBy("entity").orderBy("pull_day").rowsBetween(-history_days, -1)
     history = F.sort_array(F.collect_list("records").over(before))
     median = F.when(F.array_size(history) == history_days, F.get(history, history_days // 2))
+    every_day = _on_calendar(daily_volumes(landed), list(landed), "pull_day").fillna({"records": 0})
+    return every_day.withColumn("baseline", median).withColumn("verdict", _size_verdict())
+
+
+def pull_volumes(pages: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """From ``page_outcomes``: each pull's records and lost pages per entity, requested or not."""
+    own = F.col("endpoint") == F.col("entity")
+    return (
+        pages.withColumn("entity", F.explode(F.lit(list(entities))))
+        .groupBy("entity", F.col("run_started_at").cast("date").alias("pull_day"), "run_started_at")
+        .agg(
+            F.zeroifnull(F.sum(F.when(own, F.col("records")))).alias("records"),
+            F.count_if(own & F.col("records").isNull()).alias("lost_pages"),
+        )
+    )
+
+
+def pull_alerts(volumes: DataFrame, history_days: int = 7) -> DataFrame:
+    """Each entity's days of pulls, judged against its latest earlier days that had any records.
+
+    ``volumes`` are ``pull_volumes``; rows without a ``run_started_at`` serve as history only. A day
+    raises an ``alert`` if its size is unusual, a page is lost, or the day before it had no records.
+    """
+    pulled = F.col("run_started_at").isNotNull()
+    days = volumes.groupBy("entity", "pull_day").agg(
+        F.sum(F.when(pulled, F.col("records"))).alias("records"),
+        F.sum("lost_pages").alias("lost_pages"),
+        F.sum("records").alias("volume"),
+    )
+    filled = F.col("volume") > 0
+    filled_days = Window.partitionBy("entity", filled).orderBy("pull_day")
+    latest = filled_days.rowsBetween(1 - history_days, 0)
+    known = F.struct("pull_day", F.percentile("volume", 0.5).over(latest).alias("median"))
+    all_days = Window.partitionBy("entity").orderBy("pull_day")
+    earlier = all_days.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(filled, F.col("known")), ignorenulls=True).over(earlier)
+    compared = days.withColumn("known", known).select(
+        "entity",
+        "pull_day",
+        "records",
+        "lost_pages",
+        last["median"].alias("baseline"),
+        F.datediff("pull_day", last["pull_day"]).alias("gap_days"),
+    )
+    unusual = F.col("verdict").isin(*UNUSUAL_SIZES)
+    alert = unusual | (F.col("lost_pages") > 0) | (F.zeroifnull("gap_days") > 1)
+    judged = compared.dropna(subset="records").withColumn("verdict", _size_verdict())
+    return judged.withColumn("alert", alert)
+
+
+def days_without_pull(alerts: DataFrame) -> DataFrame:
+    """The days in the gaps of ``pull_alerts``, as the stale days of ``freshness_anomalies``."""
+    back = F.explode(F.sequence(F.lit(1), F.col("gap_days") - 1)).alias("back")
+    missed = alerts.where(F.col("gap_days") > 1).select("entity", "pull_day", back)
+    stale = missed.select("entity", F.date_sub("pull_day", "back").alias("check_day"))
+    return stale.distinct().withColumn("is_stale", F.lit(True))
+
+
+def _size_verdict() -> Column:
     records, baseline = F.col("records"), F.col("baseline")
-    verdict = (
+    return (
         F.when(records == 0, "empty")
         .when(baseline.isNull() | (baseline == 0), "no_baseline")
         .when(records >= 10 * baseline, "tenfold")
         .when(records >= 2 * baseline, "doubled")
         .otherwise("normal")
     )
-    every_day = _on_calendar(daily, list(landed), "pull_day").fillna({"records": 0})
-    return every_day.withColumn("baseline", median).withColumn("verdict", verdict)
 
 
 def freshness_anomalies(landed: Landed) -> DataFrame:
@@ -103,7 +168,7 @@ def dimension_anomalies(lines: DataFrame, history_days: int = 14, sigmas: int =
 
 def incidents(volume: DataFrame, freshness: DataFrame, dimension: DataFrame) -> DataFrame:
     """The three monitors' findings, with those on consecutive days merged into one incident."""
-    unusual_size = F.col("verdict").isin("empty", "doubled", "tenfold")
+    unusual_size = F.col("verdict").isin(*UNUSUAL_SIZES)
     by_monitor = {
         "volume": volume.where(unusual_size).select("entity", "pull_day"),
         "freshness": freshness.where("is_stale").select("entity", "check_day"),

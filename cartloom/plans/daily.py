@@ -9,19 +9,23 @@ from __future__ import annotations
 import logging
 import re
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartloom.plans import landing, modelling
+from cartloom.functions.dates import to_the_second
+from cartloom.operators.intake import judge_responses
+from cartloom.plans import landing, modelling, monitoring
 from cartloom.plans.data_tests import run_data_tests
+from cartloom.plans.derivations import ONE_OFF
 from cartloom.plans.refresh import rebuild_derived, update_derived
 from cartloom.session import run_together
-from cartloom.sources.files import read_files
-from cartloom.sources.filesystem import names_in
+from cartloom.sources.files import list_files, read_files
 from cartloom.sources.journal import Journal
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
@@ -31,13 +35,18 @@ log = logging.getLogger(__name__)
 
 ATTEMPTS = 2
 
+# The runs in the order in which they landed their files, and how many of those have been staged.
+_LANDINGS = "monitoring/_landings"
+_STAGINGS = "monitoring/_stagings"
+
 
 @dataclass(frozen=True)
 class DailyRun:
     """One day's run over that day's responses from the shop's service.
 
-    With ``incremental``, the stored tables take in only the files of this run and of earlier runs
-    that stopped before staging, and end up as a rebuild from the whole landing area leaves them.
+    With ``incremental``, the stored tables take in only the files that runs have landed since the
+    last staging, and end up as a rebuild from the whole landing area leaves them. A ``monitored``
+    run stores the pulls' sizes, gaps and lost pages for alerting, and a lost page fails its tests.
     """
 
     warehouse: Warehouse
@@ -47,6 +56,8 @@ class DailyRun:
     scoring: bool = False
     strict: bool = False
     incremental: bool = False
+    monitored: bool = False
+    by_day: bool = False
     retry_delay_seconds: float = 300
 
     def __post_init__(self) -> None:
@@ -60,6 +71,7 @@ class DailyRun:
             "landing": self.land,
             "build_staging": self.build_staging,
             "build_business": self.build_business,
+            **({"monitor": self.monitor} if self.monitored else {}),
             "test": self.test,
         }
         if self.scoring:
@@ -90,35 +102,52 @@ class DailyRun:
         return literal_rows(self.warehouse.spark, schema, rows)
 
     def fetch(self) -> None:
-        """Save the good responses as files in a folder of this run's own."""
-        landing.save_responses(self.warehouse, self.responses, self._fetched_by(self.run_id))
+        """Note how each response fared, and save the good ones in a folder of this run's own."""
+        outcomes = uuid.uuid4().hex
+        judge_responses(self.responses).write.parquet(f"{self._fetches.folder}/{outcomes}")
+        self._fetches.append({"outcomes": outcomes})
+        folder = self._fetched_by(self.run_id)
+        landing.save_responses(self.warehouse, self.responses, folder, self._judged())
 
     def land(self) -> None:
-        """Copy this run's files to their entities' folders."""
-        files = read_files(self.warehouse.spark, self._fetched_by(self.run_id))
-        landing.route_files(files, self.landing_root)
+        """Copy this run's files to their entities' folders, and note that they are there."""
+        files = list_files(self.warehouse.spark, self._fetched_by(self.run_id))
+        landing.route_files(files, self.landing_root, self.by_day)
+        if self.monitored:
+            monitoring.record_pulls(self.warehouse, self._judged())
+        self.warehouse.journal(_LANDINGS).append({"run": self.run_id})
 
     def build_staging(self) -> None:
         """Bring the staged tables up to date with the landed files."""
         warehouse, spark = self.warehouse, self.warehouse.spark
-        progress = warehouse.journal("monitoring/_staged_runs")
-        runs = names_in(spark, self._fetched_by(""))
+        landings, progress = warehouse.journal(_LANDINGS), warehouse.journal(_STAGINGS)
+        staged = (progress.latest() or {"landings": 0})["landings"]
+        waiting = [note["run"] for note in landings.notes(after=staged)]
         if self.incremental and all(map(warehouse.exists, STAGED.values())):
-            staged = set((progress.latest() or {"runs": []})["runs"]) - {self.run_id}
-            folders = [self._fetched_by(run_id) for run_id in runs if run_id not in staged]
+            folders = sorted(set(map(self._fetched_by, waiting)))
             run_together(spark, *(partial(self._merge, entity, folders) for entity in ENTITIES))
         else:
             landing.stage_landing_area(warehouse, self.landing_root, self.strict)
-        progress.append({"runs": runs})
+        progress.append({"landings": staged + len(waiting)})
 
     def build_business(self) -> None:
         """Bring the business and feature tables up to date with the staged ones."""
-        build = update_derived if self.incremental else rebuild_derived
-        build(self.warehouse)
+        if self.incremental:
+            update_derived(self.warehouse)
+        else:
+            rebuild_derived(self.warehouse, ONE_OFF)
+
+    def monitor(self) -> None:
+        """Store what the volume, freshness and category monitors find; no finding stops the run."""
+        monitoring.judge_pulls(self.warehouse)
 
     def test(self) -> None:
-        """Fail if any data test does; the tables stay for inspection."""
-        run_data_tests(self.warehouse).raise_if_failed()
+        """Fail on a failed data test or a lost page; the tables stay for inspection."""
+        verdict = run_data_tests(self.warehouse, reuse=True)
+        lost = self.monitored and monitoring.lost_on_the_days_of(self.warehouse, self._judged())
+        if lost:
+            verdict.failures.append(f"pages without a good response: {lost}")
+        verdict.raise_if_failed()
 
     def predict(self) -> None:
         """Score all users with the saved model, training one only if there is none."""
@@ -137,8 +166,16 @@ class DailyRun:
     def _journal(self) -> Journal:
         return self.warehouse.journal(f"monitoring/_runs/{self.run_id}")
 
+    @property
+    def _fetches(self) -> Journal:
+        return self.warehouse.journal(f"intake/responses/{self.run_id}")
+
+    def _judged(self) -> DataFrame:
+        outcomes = self._fetches.latest()["outcomes"]
+        return self.warehouse.spark.read.parquet(f"{self._fetches.folder}/{outcomes}")
+
     def _merge(self, entity: str, folders: list[str]) -> None:
-        files = read_files(self.warehouse.spark, *folders, pattern=f"{entity}_*")
+        files = read_files(self.warehouse.spark, *folders, prefix=f"{entity}_")
         landing.merge_files(self.warehouse, entity, files, self.strict)
 
     def _attempt(self, name: str, task: Callable[[], object]) -> None:
@@ -165,3 +202,17 @@ class DailyRun:
                 "error": None if error is None else f"{type(error).__name__}: {error}",
             }
         )
+
+
+def split_into_pulls(responses: DataFrame) -> dict[str, DataFrame]:
+    """The responses of each pull, oldest first, under an id for the run that takes it in.
+
+    The id holds the pull's start and its last response, so a second pull of the day, or a late
+    retry within a pull, gets a new run while a finished run is never repeated.
+    """
+    started = to_the_second(F.col("run_started_at"))
+    pulls = sorted(responses.groupBy(started).agg(F.max("response_id")).collect())
+    return {
+        f"{re.sub('[-:]', '', start).replace(' ', '_')}-{last}": responses.where(started == start)
+        for start, last in pulls
+    }

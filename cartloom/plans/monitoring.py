@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartloom.operators import monitors
+from cartloom.operators import intake, monitors
 from cartloom.operators.loads import Landed
-from cartloom.session import run_together
+from cartloom.session import Scratch, run_together
 from cartloom.sources.warehouse import Warehouse
-from cartloom.tables import INCIDENTS
+from cartloom.tables import (
+    ENTITIES,
+    INCIDENTS,
+    LOST_PAGES,
+    ORDER_ITEMS,
+    PULL_ALERTS,
+    PULL_INCIDENTS,
+    PULL_VOLUMES,
+)
 
 
 def record_incidents(warehouse: Warehouse, landed: Landed, order_lines: DataFrame) -> None:
@@ -23,3 +32,44 @@ def record_incidents(warehouse: Warehouse, landed: Landed, order_lines: DataFram
         lambda: monitors.dimension_anomalies(order_lines),
     )
     warehouse.replace(INCIDENTS, monitors.incidents(*findings))
+
+
+def start_volume_history(warehouse: Warehouse, landed: Landed) -> None:
+    """Enter the records that were landed before the daily job, to judge its first pulls by."""
+    history = monitors.daily_volumes(landed).dropna(subset="pull_day")
+    no_pull = F.lit(None).cast("timestamp_ntz").alias("run_started_at")
+    no_pages = F.lit(0).cast("bigint").alias("lost_pages")
+    rows = history.select("entity", "pull_day", no_pull, "records", no_pages)
+    warehouse.replace_part(PULL_VOLUMES, rows, warehouse.spark.range(1).select(no_pull))
+
+
+def record_pulls(warehouse: Warehouse, judged: DataFrame) -> None:
+    """Enter the records and lost pages of these responses' pulls, in place of any earlier entry."""
+    with Scratch(warehouse.spark) as scratch:
+        pages = scratch.materialize(intake.page_outcomes(judged))
+        pulls = pages.select("run_started_at").distinct()
+        lost = pages.where(F.col("records").isNull()).drop("records", "failures")
+        volumes = monitors.pull_volumes(pages, ENTITIES)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_part(PULL_VOLUMES, volumes, pulls),
+            lambda: warehouse.replace_part(LOST_PAGES, lost, pulls),
+        )
+
+
+def judge_pulls(warehouse: Warehouse) -> None:
+    """Replace the alerts on the recorded pulls, and the incidents in them and the order lines."""
+    _, dimension = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(PULL_ALERTS, monitors.pull_alerts(warehouse.read(PULL_VOLUMES))),
+        lambda: monitors.dimension_anomalies(warehouse.read(ORDER_ITEMS)),
+    )
+    alerts = warehouse.read(PULL_ALERTS)
+    incidents = monitors.incidents(alerts, monitors.days_without_pull(alerts), dimension)
+    warehouse.replace(PULL_INCIDENTS, incidents)
+
+
+def lost_on_the_days_of(warehouse: Warehouse, responses: DataFrame) -> int:
+    """How many pages are recorded as lost on the days of these responses' pulls."""
+    days = responses.select(F.col("run_started_at").cast("date").alias("pull_day")).distinct()
+    return warehouse.read(PULL_VOLUMES, only=days).agg(F.sum("lost_pages")).first()[0] or 0

@@ -11,11 +11,11 @@ from cartloom import tables
 from cartloom.errors import ChecksFailed
 from cartloom.functions.dates import to_the_second
 from cartloom.operators import reports
-from cartloom.plans import modelling
+from cartloom.plans import modelling, monitoring
 from cartloom.plans.daily import DailyRun
 from cartloom.plans.refresh import control_totals
 from cartloom.queries.common import new_warehouse
-from cartloom.sources.inputs import read_input
+from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.warehouse import Warehouse
 
 
@@ -28,13 +28,21 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """As ``daily_run``, but the last pull is merged into the tables built from the earlier ones."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, for_batches=True)
     earlier, last = _split_off_last_pull(read_input(spark, folder, "api_responses"))
-    _run(warehouse, "earlier", earlier, stop_after="build_business")
+    _run(warehouse, "earlier", earlier, stop_after="build_business", incremental=True)
     _run(warehouse, "last", last, incremental=True)
     return _table_report(warehouse)
 
 
+def daily_run_monitored(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job with its monitors; give each entity's pull days and which need an alert."""
+    warehouse = new_warehouse(spark)
+    monitoring.start_volume_history(warehouse, read_landed(spark, folder))
+    _run(warehouse, "daily", read_input(spark, folder, "api_responses"), monitored=True)
+    return warehouse.read(tables.PULL_ALERTS)
+
+
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Run two days, stop the second after staging and restart it; give the user summary."""
     warehouse = new_warehouse(spark)

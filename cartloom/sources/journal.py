@@ -36,9 +36,9 @@ class Journal:
         count = len(self)
         return self._read(count) if count else None
 
-    def notes(self) -> list[dict]:
-        """All notes, oldest first."""
-        return [self._read(number + 1) for number in range(len(self))]
+    def notes(self, after: int = 0) -> list[dict]:
+        """All notes but the first ``after``, oldest first."""
+        return [self._read(number + 1) for number in range(after, len(self))]
 
     def append(self, note: dict) -> None:
         """Add a note by writing it under a hidden name and renaming it."""

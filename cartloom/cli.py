@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartloom import tables
-from cartloom.errors import BadInput, CartloomError, NotStored
+from cartloom.errors import BadInput, CartloomError, ChecksFailed, NotStored
 from cartloom.ml.evaluation import Evaluation
 from cartloom.operators import loads
+from cartloom.operators.business import naming_overflows
 from cartloom.plans import dashboard, landing, modelling, monitoring, refresh
-from cartloom.plans.daily import DailyRun
+from cartloom.plans.daily import DailyRun, split_into_pulls
 from cartloom.plans.data_tests import run_advisory_checks, run_data_tests
 from cartloom.plans.derivations import DERIVATIONS, Derivation
+from cartloom.plans.releases import Releases
 from cartloom.queries.catalog import all_queries
+from cartloom.queries.common import order_lines
 from cartloom.session import build_session
-from cartloom.sources.files import read_files, stream_files
+from cartloom.sources.files import Inbox, list_files
 from cartloom.sources.filesystem import path_exists
-from cartloom.sources.inputs import read_input, read_landed, stream_input
+from cartloom.sources.inputs import has_input, read_input, read_landed, stream_input
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import ingest, monitors
 from cartloom.streaming.tables import follow_files, keep_tables_current
@@ -30,6 +35,8 @@ from cartloom.streaming.tables import follow_files, keep_tables_current
 log = logging.getLogger("cartloom")
 
 SHOWN_ROWS = 25
+SECONDS_BETWEEN_LOOKS = 30
+DAILY_CHOICES = ("scoring", "strict", "incremental", "monitored", "by_day", "retry_delay_seconds")
 WATCHERS = {"arrivals": monitors.count_arrivals, "owners": monitors.alert_on_second_owners}
 
 
@@ -54,37 +61,38 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
-    rows = all_queries()[options.name](build_session(), options.input)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(SHOWN_ROWS)
+    spark = build_session()
+    with naming_overflows(lambda: order_lines(spark, options.input)):
+        _deliver(all_queries()[options.name](spark, options.input), options.output)
 
 
 def _daily(options: argparse.Namespace) -> None:
-    """Run, or resume, the daily job for the responses of one day."""
+    """Run, or resume, the daily job for each pull of one day."""
     warehouse = _warehouse(options)
-    responses = read_input(warehouse.spark, options.input, "api_responses")
-    job = DailyRun(
-        warehouse,
-        options.landing,
-        options.day.isoformat(),
-        responses.where(F.col("run_started_at").cast("date") == options.day),
-        scoring=options.scoring,
-        strict=options.strict,
-        incremental=options.incremental,
-        retry_delay_seconds=options.retry_delay,
-    )
+    spark, folder = warehouse.spark, options.input
+    responses = read_input(spark, folder, "api_responses")
+    pulls = split_into_pulls(responses.where(F.col("run_started_at").cast("date") == options.day))
+    if not pulls:
+        raise BadInput(f"there is no pull of {options.day}")
+    history = [entity for entity in tables.ENTITIES if has_input(spark, folder, f"raw_{entity}")]
+    if options.monitored and history and not warehouse.exists(tables.PULL_VOLUMES):
+        monitoring.start_volume_history(warehouse, read_landed(spark, folder, *history))
+
+    choices = {name: getattr(options, name) for name in DAILY_CHOICES}
+    jobs = [DailyRun(warehouse, options.landing, *pull, **choices) for pull in pulls.items()]
     try:
-        job.run()
+        # A pull that fails its tests must not keep the day's later pulls out of the tables.
+        for last_task in ("build_business", None):
+            for job in jobs:
+                job.run(last_task)
     finally:
-        job.task_log().show(SHOWN_ROWS, truncate=60)
+        _show({f"run {job.run_id}": job.task_log() for job in jobs})
 
 
 def _land(options: argparse.Namespace) -> None:
     """Copy a folder of fetched JSON files into the landing area, by entity."""
-    files = read_files(build_session(), _existing(options.files))
-    routed = landing.route_files(files, options.landing).groupBy("entity")
+    files = list_files(build_session(), _existing(options.files))
+    routed = landing.route_files(files, options.landing, options.by_day).groupBy("entity")
     routed.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).show(SHOWN_ROWS)
 
 
@@ -107,6 +115,16 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh.control_totals(warehouse).show(truncate=False)
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Build and test all tables apart from production, and release them only if all pass."""
+    spark = build_session()
+    stage = partial(refresh.full_refresh, landed=read_landed(spark, options.input), derived=())
+    attempt = Releases(spark, options.releases).attempt(stage)
+    _show({attempt.warehouse.root: attempt.report()})
+    if not attempt.released:
+        raise ChecksFailed("nothing was released")
+
+
 def _load(options: argparse.Namespace) -> None:
     """Merge the records that arrived on one day into all tables."""
     warehouse = _warehouse(options)
@@ -125,15 +143,12 @@ def _stream(options: argparse.Namespace) -> None:
 def _follow(options: argparse.Namespace) -> None:
     """Do as the stream command does, but straight from a folder of arriving JSON files."""
     warehouse = _warehouse(options)
-    files = stream_files(warehouse.spark, _existing(options.files))
-    follow_files(warehouse, files, _with_predictions(warehouse), options.every).awaitTermination()
+    _on_arrivals(options, partial(follow_files, warehouse, derived=_with_predictions(warehouse)))
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the records of arriving JSON files to the raw layer, each once."""
-    warehouse = _warehouse(options)
-    files = stream_files(warehouse.spark, _existing(options.files))
-    ingest.ingest_files(warehouse, files, options.every).awaitTermination()
+    _on_arrivals(options, partial(ingest.ingest_files, _warehouse(options)))
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -188,8 +203,11 @@ def _score(options: argparse.Namespace) -> None:
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Show the dashboard's panels."""
-    _show(dashboard.panels(_warehouse(options)))
+    """Show the dashboard's panels, and optionally store them whole as tables for SQL."""
+    warehouse = _warehouse(options)
+    if options.publish:
+        dashboard.publish(warehouse)
+    _show(dashboard.panels(warehouse))
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -197,7 +215,7 @@ def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     for table in filter(warehouse.exists, tables.ALL_TABLES):
         warehouse.register(table)
-    warehouse.spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(warehouse.spark.sql(options.statement), options.output)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -209,6 +227,23 @@ def _compact(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _on_arrivals(options: argparse.Namespace, start: Callable[..., StreamingQuery]) -> None:
+    """Run a stream over the files in a folder, looking for new ones for as long as it runs."""
+    register = f"{options.warehouse}/intake/arrivals{options.command.__name__}"
+    inbox = Inbox(build_session(), _existing(options.files), register)
+    inbox.look()
+    stream = start(inbox.stream(), every=options.every)
+    while not stream.awaitTermination(SECONDS_BETWEEN_LOOKS):
+        inbox.look()
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=80)
+
+
 def _existing(folder: str) -> str:
     """A mistyped folder must not pass for an empty one and so empty the tables."""
     if not path_exists(build_session(), folder):
@@ -246,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": "the root folder of the tables",
         "landing": "the root folder of the raw JSON files",
         "files": "a folder of fetched JSON files",
+        "releases": "the root folder of the attempted and released builds",
     }
 
     def command(run, *needed_folders: str) -> argparse.ArgumentParser:
@@ -259,15 +295,22 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "input")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement")
+    for question in (query, sql):
+        question.add_argument("--output", help="a new folder for the whole result as Parquet")
 
     daily = command(_daily, "input", "warehouse", "landing")
     daily.add_argument("--day", required=True, type=date.fromisoformat, help="the day of the pull")
     daily.add_argument("--scoring", action="store_true", help="score users if the tests pass")
     daily.add_argument("--incremental", action="store_true", help="read only this day's files")
-    daily.add_argument("--retry-delay", type=float, default=300, help="seconds before the retry")
+    daily.add_argument("--monitored", action="store_true", help="store alerts; fail on lost pages")
+    daily.add_argument(
+        "--retry-delay", dest="retry_delay_seconds", type=float, default=300, help="before a retry"
+    )
 
-    command(_land, "files", "landing")
+    for routing in (daily, command(_land, "files", "landing")):
+        routing.add_argument("--by-day", action="store_true", help="land in dt=<pull day> folders")
     for staging in (daily, command(_build, "landing", "warehouse")):
         staging.add_argument("--strict", action="store_true", help="fail on bad files and values")
 
@@ -285,7 +328,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
 
     command(_monitor, "input", "warehouse")
-    for run in (_test, _train, _evaluate, _score, _dashboard, _compact):
+    command(_release, "input", "releases")
+    for run in (_test, _train, _evaluate, _score, _compact):
         command(run, "warehouse")
-    command(_sql, "warehouse").add_argument("statement")
+    panels = command(_dashboard, "warehouse")
+    panels.add_argument("--publish", action="store_true", help="store the panels as tables")
     return parser

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartloom import tables
 from cartloom.operators import reports
+from cartloom.operators.joins import stack
 from cartloom.plans.modelling import stored_predictions
+from cartloom.session import run_together
 from cartloom.sources.warehouse import Warehouse
 
 
@@ -18,3 +23,32 @@ def panels(warehouse: Warehouse) -> dict[str, DataFrame]:
         "top_customers": reports.top_customers(warehouse.read(tables.USER_PURCHASE_SUMMARY)),
         "predictions": reports.prediction_report(stored_predictions(warehouse)),
     }
+
+
+def publish(warehouse: Warehouse) -> None:
+    """Store each panel as the table ``dashboard.<name>``, for readers who have only SQL."""
+    writes = (
+        partial(warehouse.replace, tables.PANELS[name], rows)
+        for name, rows in panels(warehouse).items()
+    )
+    run_together(warehouse.spark, *writes)
+
+
+def published_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all published panels in one shape, with null for what a panel lacks."""
+    shared_names = {
+        **dict.fromkeys(("favorite_category", "actual_category"), "category"),
+        **dict.fromkeys(("total_revenue", "total_spend"), "amount"),
+    }
+    return stack(
+        warehouse.read(table).withColumnsRenamed(shared_names).withColumn("section", F.lit(name))
+        for name, table in tables.PANELS.items()
+    ).select(
+        "section",
+        "user_id",
+        "category",
+        "amount",
+        "total_orders",
+        "predicted_category",
+        "prediction_confidence",
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.ml import metrics, replies
 from cartloom.operators import reports
-from cartloom.plans import direct, modelling
-from cartloom.queries.common import reported
+from cartloom.plans import dashboard, direct, modelling, refresh
+from cartloom.plans.derivations import ONE_OFF
+from cartloom.queries.common import new_warehouse, reported
 from cartloom.sources.inputs import has_input, read_input, read_landed
 from cartloom.sources.literals import literal_rows
 
@@ -32,6 +33,16 @@ def dashboard_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.prediction_report(scored)
 
 
+def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the tables, store the predictions and the four panels for SQL, and read those back."""
+    warehouse = new_warehouse(spark)
+    refresh.full_refresh(warehouse, read_landed(spark, folder), ONE_OFF)
+    if has_input(spark, folder, "model_replies"):
+        modelling.store_replies(warehouse, read_input(spark, folder, "model_replies"))
+    dashboard.publish(warehouse)
+    return dashboard.published_rows(warehouse)
+
+
 def prediction_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Users by actual favourite and by the category last predicted for them."""
     return metrics.confusion_counts(_judged(spark, folder))

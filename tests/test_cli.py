@@ -44,6 +44,8 @@ def test_the_jobs_build_on_each_other_and_report_failures(spark, odd_folder, tmp
     for command in (["train"], ["score"], ["monitor", source], ["dashboard"]):
         assert main([*command, target]) == 0
     assert "predicted_category" in capsys.readouterr().out
+    parsed = "actual_category, predicted_category, prediction_confidence, predictions"
+    assert main(["sql", target, f"select {parsed} from ml.user_interest_predictions"]) == 0
     assert main(["evaluate", target]) == 0
     assert "avg_item_spend" in capsys.readouterr().out
     assert main(["compact", target]) == 0
@@ -62,6 +64,12 @@ def test_a_folder_of_json_files_becomes_tables_for_sql(spark, tmp_path, capsys):
     assert main(["sql", target, question]) == 0
     assert "Ann Lee: 7.5" in capsys.readouterr().out
 
+    assert main(["dashboard", target, "--publish"]) == 0
+    output = f"--output={tmp_path}/out"
+    assert main(["sql", target, "select * from dashboard.overview", output]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "revenue_label") == [("$7.50",)]
+    assert spark.table("dashboard.predictions").isEmpty()
+
 
 def test_a_file_is_ingested_however_long_ago_it_was_saved(spark, warehouse, tmp_path):
     arrivals = {"carts": SKIPPED_TIME, "users": datetime(2020, 1, 1)}
@@ -71,6 +79,16 @@ def test_a_file_is_ingested_however_long_ago_it_was_saved(spark, warehouse, tmp_
     assert dict(tuples(ingest.raw_records(warehouse), "entity", "loaded_at")) == arrivals
 
 
+def test_empty_and_hidden_arrivals_are_quarantined_once(spark, warehouse, tmp_path):
+    save(tmp_path / "files", "users")
+    for name in ("carts_1.json", "_x.json"):
+        (tmp_path / "files" / name).touch()
+    for _ in range(2):
+        assert main(["ingest", f"--files={tmp_path}/files", f"--warehouse={warehouse.root}"]) == 0
+    rejected = [("_x.json", "bad_name", ""), ("carts_1.json", "malformed", "")]
+    assert tuples(ingest.quarantined_files(warehouse)) == rejected
+
+
 def test_watching_the_arrivals(spark, warehouse, odd_folder):
     folders = f"--input={odd_folder}", f"--warehouse={warehouse.root}"
     assert main(["watch", "arrivals", *folders]) == 0

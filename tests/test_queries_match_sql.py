@@ -11,6 +11,7 @@ from tests.helpers import assert_same, side_by_side, stated
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
+SORTED = ("dashboard_category_report", "dashboard_top_customers", "dashboard_prediction_report")
 
 
 @pytest.fixture(scope="module", params=["supplied", "odd", "empty"])
@@ -32,4 +33,4 @@ def results(spark, folder):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(results, folder, name):
-    assert_same(results[name].result(), stated(folder, name), ordered=name.startswith("dashboard"))
+    assert_same(results[name].result(), stated(folder, name), ordered=name in SORTED)

@@ -230,7 +230,8 @@ def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")]
     extras += map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-    extras += (t[flag] for t in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+    for token in spec["added_tokens"]:
+        extras += map(token.get, ("single_word", "lstrip", "rstrip"))
     kind = (model["type"], splitter.get("type"), splitter.get("use_regex", True))
     if kind != ("BPE", "ByteLevel", True) or any(extras):
         raise ValueError("the file does not describe a plain byte-level BPE tokenizer")

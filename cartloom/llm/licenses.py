@@ -11,7 +11,6 @@ that it cannot avoid all of the template's longest words.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -20,13 +19,13 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.columns import let, shifted, text_of, trimmed, with_fields, words_of
 from cartloom.llm.license_templates import TEMPLATES, Template
-from cartloom.sources.literals import literal_rows
+from cartloom.sources.literals import literal_array, literal_rows
 
 # What ends a sentence, a line and a paragraph. A line of comment marks alone counts as blank.
 _BREAKS = (r"(?<=[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
 # Runs of letters and digits. The last 0 of a version such as 2.0 is skipped.
 _WORD = r"(?!(?<=\d\.)0\b)[\p{L}\p{N}]+"
-_CATALOGUE = "array<struct<license: string, family: string, bigrams: array<string>>>"
+_ENTRY = "struct<license: string, family: string, bigrams: array<string>>"
 _SLACK = 1e-9
 
 
@@ -44,9 +43,9 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     entries = _prepare(docs.sparkSession, templates)
-    catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
+    catalogue = literal_array(entries, _ENTRY)
     anchors = {word for entry in entries for word in _anchors(entry["bigrams"], threshold)}
-    anchor_words = F.from_json(F.lit(json.dumps(sorted(anchors))), "array<string>")
+    anchor_words = literal_array(sorted(anchors), "string")
     text = text_of()
 
     def has_anchor(passage: Column) -> Column:

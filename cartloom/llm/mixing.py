@@ -22,6 +22,7 @@ from cartloom.errors import BadInput
 from cartloom.llm.columns import let, text_of, unused_name, words_of
 from cartloom.operators.joins import join_null_safe
 from cartloom.session import Scratch, materialize
+from cartloom.sources.literals import literal_array
 
 # One job evaluates all the midpoints that this many steps of bisection could ask for.
 _STEPS_PER_JOB = 8
@@ -33,7 +34,7 @@ class MixTarget:
     """The mix is flattened until it reaches ``entropy_bits`` or a source reaches ``max_epochs``.
 
     Without ``entropy_bits``, the target lies the fraction ``flatten`` of the way from the natural
-    mix's entropy to that of equal weights. ``budget`` is in tokens, by default as many as there are.
+    mix's entropy to that of equal weights. ``budget`` is in tokens, by default the corpus's own.
     """
 
     entropy_bits: float | None = None
@@ -89,7 +90,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
     doc_key, full = _doc_key(own["seed"]), own["full_epochs"]
     turn = _block_turn(doc_key, own, full)
-    within_block = (doc_key < own["stop_key"]) | ((doc_key == own["stop_key"]) & own["stop_is_read"])
+    stop = own["stop_key"]
+    within_block = (doc_key < stop) | ((doc_key == stop) & own["stop_is_read"])
     once_more = (turn < own["stop_turn"]) | ((turn == own["stop_turn"]) & within_block)
     readings = full + F.coalesce(once_more.cast("bigint"), F.lit(0))
 
@@ -138,7 +140,7 @@ def _with_quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def _bisect(sources: DataFrame, target: MixTarget) -> tuple[float, float, float]:
-    """The least exponent that overshoots no target, the sum of the sizes' powers, and the budget."""
+    """The least exponent that overshoots no target, the sizes' summed powers, and the budget."""
     trials = _try_exponents(sources, 0.0, 1.0)
     if not trials:
         return 1.0, 1.0, 0.0
@@ -164,7 +166,7 @@ def _bisect(sources: DataFrame, target: MixTarget) -> tuple[float, float, float]
 def _try_exponents(sources: DataFrame, low: float, high: float) -> list[Row]:
     """The mix at evenly spaced exponents. However many sources there are, none is collected."""
     size, exponent, steps = F.col("n_tokens"), F.col("exponent"), 2**_STEPS_PER_JOB
-    spaced = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda n: low + (high - low) * n / steps)
+    spaced = literal_array((low + (high - low) * n / steps for n in range(steps + 1)), "double")
     power = F.pow(size, exponent)
     nats = F.ln(F.sum(power)) - F.sum(power * F.ln(power)) / F.sum(power)
     trials = (

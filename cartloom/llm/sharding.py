@@ -45,7 +45,9 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", seed: in
     return with_positions(dealt, "shard", [F.xxhash64(as_text, F.lit(seed)), as_text], "slot")
 
 
-def moved_rows(assigned: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def moved_rows(
+    assigned: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0
+) -> DataFrame:
     """The assigned rows that another set of shards puts elsewhere, with their ``new_shard``."""
     reassigned = assigned.withColumn("new_shard", shard_of(F.col(key), shards, seed))
     return reassigned.where(F.col("new_shard") != F.col("shard"))

@@ -30,7 +30,7 @@ _SALTS = 1024
 
 @dataclass(frozen=True)
 class SimHash:
-    """Texts link if the fingerprints of their word shingles differ in at most ``max_distance`` bits.
+    """Texts link if the fingerprints of their shingles differ in at most ``max_distance`` bits.
 
     ``segments`` and ``tile_size`` change only the work. Two segments of 32 bits keep the buckets
     small up to tens of billions of documents. A fuller bucket is cut into tiles for several tasks.
@@ -171,7 +171,8 @@ def _around(distinct: DataFrame, segments: int, radius: int) -> DataFrame:
     """
     ball = []
     for segment in range(segments):
-        places = [1 << bit for bit in range(64 * segment // segments, 64 * (segment + 1) // segments)]
+        first, end = 64 * segment // segments, 64 * (segment + 1) // segments
+        places = [1 << bit for bit in range(first, end)]
         flips = [sum(chosen) for n in range(radius + 1) for chosen in combinations(places, n)]
         ball += [f"({segment}, {_signed(sum(places))}L, {_signed(flip)}L)" for flip in flips]
     steps = F.inline(F.expr(f"array({', '.join(ball)})")).alias("segment", "mask", "flip")

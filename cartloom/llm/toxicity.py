@@ -192,7 +192,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     def least_pair_hash(words: Column) -> Column:
         return F.array_min(F.zip_with(words, shifted(words, 1), lambda a, b: F.xxhash64(a, b)))
 
-    labelled = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text")).join(sample, "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
+    labelled = texts.join(sample, "doc_id")
     families = labelled.withColumn("family", let(words_of(F.col("text")), least_pair_hash))
     order = [F.xxhash64("text")]
     return first_per_key(families, ["family", "toxic"], order).select("text", "toxic")

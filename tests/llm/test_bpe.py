@@ -38,7 +38,8 @@ def test_any_ids_decode_as_in_the_tokenizers_library(vocabulary, library, ids):
 
 def test_equal_ranks_merge_from_the_left_at_every_tree_width(vocabulary, library):
     texts = [unit * n for unit in ("a", "-", "ha") for n in (*range(1, 20), 255, 256, 257, 30_001)]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library_ids(library, t) for t in texts]
+    expected = [library_ids(library, text) for text in texts]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_special_strings_can_be_ordinary_text(vocabulary):

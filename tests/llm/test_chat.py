@@ -41,7 +41,8 @@ def test_ids_and_mask_worked_out_by_hand(vocabulary, learn_end_turn):
     turns = [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Hello there"}]
     ids, mask = (column.to_pylist()[0] for column in chat.assemble(pa.array([turns])))
     begin, opens, closes, end = range(50_257, 50_261)
-    assert ids == [begin, opens, 7220, closes, 17250, end, opens, 562, 10167, closes, 15496, 612, end]
+    user, assistant = [7220, closes, 17250], [562, 10167, closes, 15496, 612]
+    assert ids == [begin, opens, *user, end, opens, *assistant, end]
     assert mask == [False] * 10 + [True, True, learn_end_turn]
 
 
@@ -57,7 +58,7 @@ def test_content_cannot_forge_a_turn(spark, chat):
 def test_odd_rows_have_a_defined_order_and_read_back_whole(spark, chat):
     texts = [*ODD_TEXTS, prose(1, 30_000), "<", "\\s>"]
     rows = [(1, n, "assistant", text) for n, text in enumerate(texts)]
-    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a")]
+    rows += [(2, None, "user", "last"), *((2, 5, "user", text) for text in "baa")]
     rows += [(2, -1, None, None), (None, 0, "user", "nobody's")]
     nameless, first, second = formatted(spark, chat, rows[::-1])
     assert [turn.text for turn in first.turns] == [text or "" for text in texts]

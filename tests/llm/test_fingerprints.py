@@ -31,7 +31,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         for trial in range(TRIALS)
         for side, weights in enumerate(pair)
     ]
-    docs = spark.createDataFrame(rows, "kind int, trial int, side int, w array<struct<t long, w double>>")
+    schema = "kind int, trial int, side int, w array<struct<term bigint, weight double>>"
+    docs = spark.createDataFrame(rows, schema)
     signed = weighted_signatures(docs, ["kind", "trial", "side"], F.col("w"))
     pairs = signed.groupBy("kind", "trial").agg(F.collect_list("signature").alias("both"))
     rates = pairs.groupBy("kind").agg(F.avg(likeness(F.col("both")[0], F.col("both")[1])))

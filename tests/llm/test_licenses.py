@@ -18,7 +18,8 @@ NOTICES = {
 
 
 def bigrams(text):
-    words = re.findall(r"[^\W_]+", re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licenc", "licens")))
+    plain = re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licenc", "licens"))
+    words = re.findall(r"[^\W_]+", plain)
     return set(zip(words, words[1:]))
 
 
@@ -51,7 +52,8 @@ def test_pruning_loses_no_match(spark, threshold):
 
 def test_every_template_is_recognised_in_a_comment_block(spark):
     def as_comment(text):
-        return "".join(f" * {line}\n" for line in text.upper().replace("LICENS", "LICENC").split("\n"))
+        lines = text.upper().replace("LICENS", "LICENC").split("\n")
+        return "".join(f" * {line}\n" for line in lines)
 
     rows = by_id(scan_licenses(documents(spark, [as_comment(t.text) for t in TEMPLATES])))
     assert [rows[n][2:5] for n in range(len(TEMPLATES))] == [(*t[:2], 1.0) for t in TEMPLATES]
@@ -68,7 +70,8 @@ def test_a_notice_is_located_at_the_end_of_a_long_text_and_look_alikes_are_left_
 
 def test_own_templates_and_ties(spark):
     templates = [Template(name, "restricted", "For house use only") for name in ("B", "A")]
-    assert scan_licenses(documents(spark, ["for house use, only"]), templates).first().license == "A"
+    tied = scan_licenses(documents(spark, ["for house use, only"]), templates)
+    assert tied.first().license == "A"
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(documents(spark, []), [Template("C", "restricted", "Mine")])
 

@@ -16,7 +16,8 @@ LONGEST = 9
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = [source for source, count in DOCS.items() for _ in range(count)]
-    return documents(spark, ["w " * (n % (LONGEST + 1)) for n in range(len(sources))], source=sources)
+    texts = ["w " * (n % (LONGEST + 1)) for n in range(len(sources))]
+    return documents(spark, texts, source=sources)
 
 
 def entropy(plan):
@@ -39,14 +40,15 @@ def test_the_mix_meets_its_entropy_and_every_source_its_quota(docs):
         assert set(times.values()) <= {math.floor(source.epochs), math.ceil(source.epochs)}
         assert len(times) == source.n_docs or source.epochs < 1
         assert all(0 < row.progress <= 1 for row in own)
-    assert sorted(apply_mix(docs.repartition(5), planned).collect(), key=str) == sorted(rows, key=str)
+    assert Counter(apply_mix(docs.repartition(5), planned).collect()) == Counter(rows)
 
     blocks = defaultdict(lambda: defaultdict(set))
     for row in sorted(rows, key=lambda row: row.progress):
         if row.source == "code":
             blocks[row.epoch][row.progress].add(row.doc_id)
     first, second = (list(blocks[epoch].values()) for epoch in (0, 1))
-    assert len(first) == 10 and first != second and sorted(first, key=min) == sorted(second, key=min)
+    assert len(first) == 10 and first != second
+    assert sorted(first, key=min) == sorted(second, key=min)
 
 
 def test_the_repetition_limit_holds_the_exponent_back(docs):

@@ -46,10 +46,10 @@ def test_each_rule_sets_its_own_bit(spark):
 
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
-    ledger = spark.createDataFrame(
-        [(0, 100), (1, 5), (1, 7), (5, 3), (4, 60), (512, 30)], "failure_bits bigint, n_words bigint"
-    )
-    kept = [quality.apply_policy(ledger, p).where("kept").count() for p in (quality.BASE, quality.WEB)]
+    entries = [(0, 100), (1, 5), (1, 7), (5, 3), (4, 60), (512, 30)]
+    ledger = spark.createDataFrame(entries, "failure_bits bigint, n_words bigint")
+    policies = (quality.BASE, quality.WEB)
+    kept = [quality.apply_policy(ledger, policy).where("kept").count() for policy in policies]
     assert kept == [3, 2]
 
     next_version = quality.Policy("web", 2, ("too_short", "symbol_heavy", "shouting"))
@@ -69,5 +69,6 @@ def test_the_query_matches_its_statement_and_the_labels(spark, corpus_folder):
         duck.execute(f"CREATE VIEW documents AS FROM '{corpus_folder}/documents.parquet'")
         assert sorted(rows.values()) == sorted(duck.execute(sql.QUALITY_LEDGER).fetchall())
         labels = duck.execute(f"SELECT doc_id, quality FROM '{corpus_folder}/labels.parquet'")
-        agreed = [rows[n].kept == bool(good) for n, good in labels.fetchall() if rows[n].n_words >= 20]
+        judged = [(rows[doc_id], bool(good)) for doc_id, good in labels.fetchall()]
+    agreed = [row.kept == good for row, good in judged if row.n_words >= 20]
     assert sum(agreed) / len(agreed) == pytest.approx(1, abs=0.01)

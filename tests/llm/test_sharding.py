@@ -61,7 +61,8 @@ def test_a_hot_key_is_spread_over_tasks_and_still_gets_gapless_slots(spark):
 def test_written_shards_hold_every_row_and_moves_can_be_listed(spark, tmp_path):
     assigned = assign_shards(documents(spark, ["text"] * 90), 2)
     write_shards(assigned, str(tmp_path / "shards"))
-    assert by_id(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns)) == by_id(assigned)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert by_id(written.select(assigned.columns)) == by_id(assigned)
     assert {row.new_shard for row in moved_rows(assigned, 3).collect()} == {2}
 
 

@@ -11,7 +11,8 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 def fingerprint_by_hand(text, size=3):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - size + 1, 1) if words else 0)
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[n : n + size]), 42) for n in starts], "u8")
+    shingles = (b" ".join(words[start : start + size]) for start in starts)
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -62,7 +63,8 @@ def test_the_index_connects_what_all_pairs_do_with_few_links(spark, distance, se
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
 
     settings = simhash.SimHash(max_distance=distance, segments=segments, tile_size=16)
-    links, pairs = simhash.spanning_links(distinct, settings).collect(), close_pairs(prints, distance)
+    links = simhash.spanning_links(distinct, settings).collect()
+    pairs = close_pairs(prints, distance)
     assert components(prints, links) == components(prints, pairs)
     assert len(links) <= 8 * len(prints)
 

@@ -21,7 +21,7 @@ def viterbi(model, text):
     """The count and log probability of the best segmentation, over the whole text at once."""
     data, best = model.normalize(text or "").encode(), [(0.0, 0)]
     for end in range(1, len(data) + 1):
-        scores = {start: model.pieces.get(data[start:end]) for start in range(max(end - 48, 0), end)}
+        scores = {at: model.pieces.get(data[at:end]) for at in range(max(end - 48, 0), end)}
         best.append(min((best[at][0] - s, best[at][1] + 1) for at, s in scores.items() if s))
     return best[-1][1], -best[-1][0]
 
@@ -37,7 +37,8 @@ def test_a_true_unigram_file_counts_as_sentencepiece_does(tmp_path):
         return bytes([number << 3 | 2, len(payload)]) + payload
 
     def piece(text, score, kind=1):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        numbers = b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        return field(1, field(1, text.encode()) + numbers)
 
     # A made-up vocabulary, written as a model file with byte fallback and no normalisation.
     scores = {"▁": -2.1, "a": -2.3, "b": -2.9, "ab": -3.2, "ba": -3.1, "▁ab": -4.4, "bab": -7.7}
@@ -58,7 +59,7 @@ def test_odd_and_long_rows(spark, model):
     assert rows[0][2:] == rows[1][2:] == (0, 0.0)
 
 
-def test_the_query_is_close_to_the_vocabularys_own_merges(spark, model, corpus_folder, corpus_texts):
+def test_the_query_is_close_to_the_files_own_merges(spark, model, corpus_folder, corpus_texts):
     result = queries.unigram_token_counts(spark, corpus_folder)
     assert "Exchange" not in plan_of(result)
     rows = by_id(result)

@@ -26,13 +26,15 @@ def model(spark):
 
 
 def test_insults_are_found_in_any_case_and_anywhere_in_a_text(spark, model):
-    toxic = [INSULTS, f"{prose(900, 80)}, {INSULTS.upper()}!", prose(901, 50_000) + f" {INSULTS}" * 40]
+    toxic = [INSULTS, f"{prose(900, 80)}, {INSULTS.upper()}!"]
+    toxic.append(prose(901, 50_000) + f" {INSULTS}" * 40)
     clean = [prose(900, 80), prose(901, 50_000), prose(777, 60), *ODD_TEXTS]
     docs = documents(spark, toxic + clean)
     rows = toxicity.classify(docs, model).orderBy("doc_id").collect()
     assert [row.predicted for row in rows] == [1] * len(toxic) + [0] * len(clean)
     assert all(0 <= row.score <= 1 for row in rows)
-    assert [row.text for row in toxicity.drop_toxic(docs, model).orderBy("doc_id").collect()] == clean
+    kept = toxicity.drop_toxic(docs, model).orderBy("doc_id")
+    assert [row.text for row in kept.collect()] == clean
 
 
 def test_a_score_depends_on_the_text_alone_and_survives_storing_the_model(spark, model):
@@ -40,14 +42,15 @@ def test_a_score_depends_on_the_text_alone_and_survives_storing_the_model(spark,
     texts = ["quixwy", "vern", "", "quixwy", None]
     rows = toxicity.classify(documents(spark, texts).coalesce(1), stored).collect()
     alone = toxicity.classify(documents(spark, ["vern"]), model).first()
-    assert (rows[0].score, rows[1].score, rows[2].score) == (rows[3].score, alone.score, rows[4].score)
+    assert [row.score for row in rows[:3]] == [rows[3].score, alone.score, rows[4].score]
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 0), (1, 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels, expected):
     docs = documents(spark, [prose(1, 9), prose(2, 9)])
     model = toxicity.train(docs, spark.createDataFrame(labels, LABELS))
-    assert [r.score for r in toxicity.classify(docs, model).collect()] == pytest.approx([expected] * 2)
+    scores = [row.score for row in toxicity.classify(docs, model).collect()]
+    assert scores == pytest.approx([expected] * 2)
 
 
 def test_no_more_examples_than_the_bound_are_used(spark):

@@ -24,7 +24,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, a few common and most rare."""
     chance = random.Random(seed)
     syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    made = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(made)
 
 
 def words_in(text: str | None) -> list[str]:
@@ -34,7 +35,8 @@ def words_in(text: str | None) -> list[str]:
 def documents(spark, texts, ids=None, **columns):
     """Rows of doc_id and text, by default numbered from 0, and any other columns as text."""
     table = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64())}
-    table |= {name: pa.array(cells, pa.string()) for name, cells in {"text": texts, **columns}.items()}
+    for name, cells in {"text": texts, **columns}.items():
+        table[name] = pa.array(cells, pa.string())
     return spark.createDataFrame(pa.table(table))
 
 

@@ -8,6 +8,7 @@ A merge changes three leaves and their ancestors, so n bytes take O(n log n) ste
 from __future__ import annotations
 
 import json
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -116,16 +117,16 @@ class ByteBpe:
             if width <= _WIDEST_IN_STEP:
                 rows = self._merge_in_step(rows)
             else:
-                rows = np.array([self._merge(row.tolist()) for row in rows])
+                rows = np.array([self._merge(array("q", row.tobytes())) for row in rows])
             left = rows != _GONE
             encoded.append(lists_of(rows[left].astype(np.int32), left.sum(axis=1)))
         return pa.concat_arrays(encoded).take(found_at)
 
-    def _merge(self, ids: list[int]) -> list[int]:
+    def _merge(self, ids: array) -> array:
         """Merge one pre-token, given as byte ids padded to one more than a power of two."""
         width = len(ids) - 1
-        before, after = list(range(-1, width)), list(range(1, width + 2))
-        tree = [_NO_MERGE * width] * (2 * width)
+        before, after = array("q", range(-1, width)), array("q", range(1, width + 2))
+        tree = array("q", [_NO_MERGE * width]) * (2 * width)
 
         def update(at: int) -> None:
             node = width + at

@@ -70,11 +70,8 @@ def likeness(first: Column, second: Column) -> Column:
 
 def as_hex(signature: Column) -> Column:
     """A signature as text, eight lower-case hex digits per place."""
-    return F.lower(F.hex(F.aggregate(signature, F.lit(b""), _append_bytes)))
-
-
-def _append_bytes(so_far: Column, value: Column) -> Column:
-    return F.concat(so_far, F.unhex(F.lpad(F.hex(value.bitwiseAND(0xFFFFFFFF)), 8, "0")))
+    places = F.transform(signature, lambda n: F.lpad(F.hex(n.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+    return F.lower(F.concat_ws("", places))
 
 
 def _sample(place: int, seed: int) -> str:

@@ -81,7 +81,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``epoch`` counts a document's readings from 0 and ``source_weight`` is its source's weight.
     Sorting by ``progress``, which runs from 0 to 1 for every source, gives the order for training:
     block by block, with the sources interleaved. A source meets its quota to within half a
-    document, where rows equal in id and text count as one and are read together.
+    document, where rows equal in id and text count as one and are read together. A source that
+    the plan does not know is not read.
     """
     name = unused_name(docs, "_plan")
     own = F.col(name)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm.numbering import with_positions
+from cartloom.sources.literals import literal_array
 
 # A number of equal shards, counted from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
@@ -30,7 +31,7 @@ def shard_of(key: Column, shards: Shards, seed: int = 0) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(hashed, shard), 12) + 0.5) / 2.0**52
         return F.struct((weight / -F.ln(uniform)).alias("bid"), shard.alias("shard"))
 
-    bids = F.zip_with(F.lit(list(weights)), F.lit([float(w) for w in weights.values()]), bid)
+    bids = F.zip_with(literal_array(weights, "int"), literal_array(weights.values(), "double"), bid)
     return F.array_max(bids)["shard"]
 
 

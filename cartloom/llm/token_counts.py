@@ -26,6 +26,7 @@ SCORE_STEP = 2.0**-16
 
 _SPACE_MARK = "▁"
 _DEAD = -1
+_FEW_BRANCHES = 4
 
 
 class UnigramModel:
@@ -57,7 +58,8 @@ class UnigramModel:
                 states.setdefault(piece[:end], len(states))
             for pair in zip(piece, piece[1:]):
                 self._within_piece[pair] = True
-        self._step = Lookup({states[s[:-1]] << 8 | s[-1]: n for s, n in states.items() if s}, _DEAD)
+        self._steps = {states[s[:-1]] << 8 | s[-1]: number for s, number in states.items() if s}
+        self._step = Lookup(self._steps, _DEAD)
         costs = [-self.pieces.get(state, -math.inf) for state in states]
         self._worth = np.array([*costs, math.inf]) + 1j
 
@@ -93,7 +95,7 @@ class UnigramModel:
         at, nodes = offsets[:-1], np.zeros(len(pre_tokens), np.int64)
         forward = np.zeros(1, complex)
         states, starts = np.zeros((1, 0), np.int64), np.zeros((1, 0), complex)
-        while len(growing):
+        while len(growing) > _FEW_BRANCHES:
             edges, nodes = np.unique(nodes << 8 | data[at], return_inverse=True)
             parents, last_bytes = edges >> 8, edges[:, None] & 255
             states = np.hstack([np.zeros((len(forward), 1), np.int64), states])[parents]
@@ -107,8 +109,19 @@ class UnigramModel:
             ends = at + 1 == offsets[growing + 1]
             terminal[growing[ends]] = forward[nodes[ends]]
             growing, nodes, at = growing[~ends], nodes[~ends], at[~ends] + 1
+        for branch, node, start in zip(growing, nodes, at):
+            suffixes = [(0, forward[node]), *zip(states[node].tolist(), starts[node])]
+            terminal[branch] = self._follow(suffixes, data[start : offsets[branch + 1]].tobytes())
         return terminal
 
+    def _follow(self, suffixes: list[tuple[int, complex]], rest: bytes) -> complex:
+        """The same steps down one of the last branches, too few to be worth array operations."""
+        for byte in rest:
+            stepped = ((self._steps.get(state << 8 | byte), start) for state, start in suffixes)
+            suffixes = [(state, start) for state, start in stepped if state]
+            suffixes.append((0, min(start + self._worth[state] for state, start in suffixes)))
+        return suffixes[-1][1]
+
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_tokens`` and ``log_probability``, of each whole text's likeliest segmentation.

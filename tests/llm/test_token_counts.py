@@ -53,7 +53,7 @@ def test_a_true_unigram_file_counts_as_sentencepiece_does(tmp_path):
 
 
 def test_odd_and_long_rows(spark, model):
-    texts = [*ODD_TEXTS, prose(1, 5000)]
+    texts = [*ODD_TEXTS, prose(1, 5000), "ab" * 20_000, "ab" * 9 + "out"]
     rows = by_id(count_tokens(documents(spark, texts), model))
     assert [rows[n][2:] for n in range(len(texts))] == [viterbi(model, text) for text in texts]
     assert rows[0][2:] == rows[1][2:] == (0, 0.0)

@@ -7,13 +7,15 @@ counts as empty, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm import bpe, mixing, quality, simhash, toxicity
 from cartloom.llm.corpus import read_table, tokenizer_file
 from cartloom.llm.queries import BPE_FILE, toxicity_model
-from cartloom.session import Scratch
+from cartloom.session import Scratch, build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns beside the whole ``document``, which no operator's result can replace."""
     return docs.select(F.struct("*").alias("document"), *needed)
+
+
+def main() -> None:
+    """Run the pipeline as a job of its own, with ``python`` or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,10 @@
+import pytest
+
+from cartloom.errors import BadInput
 from cartloom.operators import business, categories, customers, staging
+from cartloom.queries.warehouse import revenue_by_category
 from cartloom.sources.literals import literal_rows
-from tests.helpers import cart, landed, product, tuples, user
+from tests.helpers import cart, landed, product, shop_folder, tuples, user
 
 # A worked example: three products in two categories, bought in two carts.
 PRODUCTS = [
@@ -83,3 +87,9 @@ def test_an_unknown_buyer_is_summarised_without_a_name_and_has_no_features(spark
     summary, staged = summary_and_users(spark, [product(1)], carts, users)
     assert tuples(summary, "user_id", "full_name") == [(1, "Ann Lee"), (2, None), (3, None)]
     assert tuples(business.user_features(summary, staged), "user_id") == [(1,), (2,)]
+
+
+def test_revenue_too_large_to_sum_names_its_product(spark, tmp_path):
+    folder = shop_folder(tmp_path, raw_products=[*PRODUCTS[:2], product(20, 1e17)], raw_carts=CARTS)
+    with pytest.raises(BadInput, match="product 20 "):
+        revenue_by_category(spark, folder)

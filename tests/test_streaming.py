@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartloom import tables
-from cartloom.ml.model import scored_users
 from cartloom.plans import direct, modelling
 from cartloom.plans.derivations import DERIVATIONS, leading_to
 from cartloom.plans.refresh import control_totals, full_refresh
@@ -126,5 +125,5 @@ def test_streamed_predictions_equal_scoring_in_one_batch(spark, warehouse, inbox
     assert_same(features, stated(inbox, "user_features"))
     streamed = modelling.stored_predictions(warehouse)
     at_once = materialize(modelling.load_model(warehouse).score(features))
-    assert_same(streamed, scored_users(at_once))
+    assert_same(streamed, at_once)
     assert (leaver,) not in tuples(streamed, "user_id")

@@ -9,7 +9,7 @@ exactly one value, so a single pass both validates and parses.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,25 +88,35 @@ def quote_fragile_numbers(text: Column, schema: StructType) -> Column:
 
     A variant keeps a number's value only, so -37.3150 would come back as -37.315 and 1e2 as 100.0.
     """
-    names = "|".join(_text_keys(schema))
-    key = rf'("(?:{names})"\s*:\s*)'
-    return F.regexp_replace(text, rf"{key}({_FRAGILE_NUMBER})(?=\s*[,}}])", '$1"$2"')
+    pattern = rf"({_text_key_pattern(schema)})({_FRAGILE_NUMBER})(?=\s*[,}}])"
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
+def fragile_elements(text: Column, schema: StructType) -> Column:
+    """The texts of an array's elements if a text key has an object or list in any; else none.
+
+    A variant sorts an object's keys, so only for these rare arrays is a second parse needed.
+    """
+    is_nested = text.rlike(rf"{_text_key_pattern(schema)}[{{\[]")
+    return F.coalesce(F.when(is_nested, F.from_json(text, "array<string>")), F.array())
 
 
-def with_conformed(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+def with_conformed(rows: DataFrame, column: str, written: str, schema: StructType) -> DataFrame:
     """Replace a variant column by ``typed``, its value in the declared schema, and ``misfits``.
 
     A value that does not fit is null on its own, and is listed in ``misfits`` as (field, value),
-    where the field ``$`` is the record itself.
+    where the field ``$`` is the record itself. The column ``written`` may hold the variant's text.
+
     The variant is walked once, into the same shape with text for leaves; it is consulted again
     only for the few texts whose meaning depends on whether they were quoted.
     """
     value, raw = F.col(column), F.col("_raw")
+    top = _Place(value, F.col(written))
     return (
         rows.withColumn("_raw", F.try_variant_get(value, "$", _with_text_leaves(schema)))
-        .withColumn("typed", _conform(_Place(value), raw, schema))
-        .withColumn("misfits", _misfits(_Place(value), raw, F.col("typed"), schema))
-        .drop(column, "_raw")
+        .withColumn("typed", _conform(top, raw, schema))
+        .withColumn("misfits", _misfits(top, raw, F.col("typed"), schema))
+        .drop(column, written, "_raw")
     )
 
 
@@ -115,14 +125,15 @@ class _Place:
     """A position inside a variant: a path in which each ``[]`` stands for one of the indices."""
 
     root: Column
+    written: Column
     field: str = ""
     indices: tuple[Column, ...] = ()
 
     def member(self, name: str) -> _Place:
-        return _Place(self.root, f"{self.field}.{name}".lstrip("."), self.indices)
+        return replace(self, field=f"{self.field}.{name}".lstrip("."))
 
     def element(self, index: Column) -> _Place:
-        return _Place(self.root, f"{self.field}[]", (*self.indices, index))
+        return replace(self, field=f"{self.field}[]", indices=(*self.indices, index))
 
     @property
     def path(self) -> str | Column:
@@ -147,7 +158,12 @@ def _conform(place: _Place, raw: Column, schema: DataType) -> Column:
     if isinstance(schema, ArrayType):
         return F.transform(raw, lambda e, i: _conform(place.element(i), e, schema.elementType))
     convert = {StringType(): _text, LongType(): _whole_number, DoubleType(): _real_number}[schema]
-    return convert(raw, _kind_at(place.root, place.path))
+    converted = convert(raw, _kind_at(place.root, place.path))
+    if schema != StringType() or place.indices:
+        return converted
+    # The comparison rules out the first value of a repeated key, which is the one found here.
+    in_order = F.get_json_object(place.written, place.path)
+    return F.when(F.to_json(F.try_parse_json(in_order)) == raw, in_order).otherwise(converted)
 
 
 def _misfits(place: _Place, raw: Column, typed: Column, schema: DataType) -> Column:
@@ -172,6 +188,11 @@ def _misfits(place: _Place, raw: Column, typed: Column, schema: DataType) -> Col
     return itself(typed, raw)
 
 
+def _text_key_pattern(schema: StructType) -> str:
+    names = "|".join(_text_keys(schema))
+    return rf'"(?:{names})"\s*:\s*'
+
+
 def _text_keys(schema: DataType) -> list[str]:
     """The names of the text leaves at any depth of a schema."""
     if isinstance(schema, ArrayType):

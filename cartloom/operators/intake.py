@@ -128,18 +128,27 @@ def validate_files(files: DataFrame) -> DataFrame:
     return parse_files(files).withColumns(counts).drop("records")
 
 
-def split_records(files: DataFrame, text: Column | None = None) -> DataFrame:
+def split_records(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """A row with ``record_index`` and ``record`` per record, and one per unusable file.
 
     Only the rows of unusable files keep a ``body``, along with the ``reason`` for rejecting it.
+    Given the records' schema, values under its text keys keep their written form: numbers by being
+    quoted, and objects by way of the record's text in ``written``.
     """
-    unusable = F.col("records").isNull()
+    body, unusable = F.col("body"), F.col("records").isNull()
+    text = json_values.quote_fragile_numbers(body, schema) if schema else body
+    written = json_values.fragile_elements(body, schema) if schema else F.array()
     judged = parse_files(files, text).withColumns(
-        {"body": F.when(unusable, F.col("body")), "reason": F.when(unusable, F.col("status"))}
+        {
+            "body": F.when(unusable, body),
+            "reason": F.when(unusable, F.col("status")),
+            "both": F.arrays_zip(F.col("records").alias("record"), written.alias("written")),
+        }
     )
-    elements = F.posexplode_outer("records").alias("record_index", "record")
-    split = judged.select(*files.columns, "reason", elements)
-    return split.where(F.col("reason").isNotNull() | F.col("record_index").isNotNull())
+    elements = F.posexplode_outer("both").alias("record_index", "element")
+    split = judged.select(*files.columns, "reason", elements).select("*", "element.*")
+    present = F.col("reason").isNotNull() | F.col("record_index").isNotNull()
+    return split.drop("element").where(present)
 
 
 def convert_files(files: DataFrame, entity: str) -> DataFrame:
@@ -149,10 +158,10 @@ def convert_files(files: DataFrame, entity: str) -> DataFrame:
     """
     schema = StructType.fromDDL(JSON_SCHEMAS[entity])
     own_files = files.where(file_names.belongs_to(F.col("file_name"), [entity]))
-    as_written = json_values.quote_fragile_numbers(F.col("body"), schema)
-    split = split_records(own_files.select("file_name", "body"), as_written)
+    split = split_records(own_files.select("file_name", "body"), schema)
     landed_names = F.col("typed").cast(StructType.fromDDL(RECORD_SCHEMAS[entity]))
-    return json_values.with_conformed(split, "record", schema).withColumn("typed", landed_names)
+    conformed = json_values.with_conformed(split, "record", "written", schema)
+    return conformed.withColumn("typed", landed_names)
 
 
 def typed_records(converted: DataFrame) -> DataFrame:

@@ -203,6 +203,17 @@ def test_numbers_in_text_columns_stay_as_written(spark, warehouse):
     ]
 
 
+def test_objects_in_text_columns_keep_the_order_of_their_keys(spark, warehouse):
+    body = """[null, {"id": 1, "title": {"b":1,"a":2}, "category": [{"d":"x","c":[]}]},
+        {"id": 2, "title": {"z":1}, "title": {"y":1}, "category": "{ }"}]"""
+    landing.stage_files(warehouse, "products", files(spark, {"products_1.json": body}), strict=True)
+    assert tuples(warehouse.read(tables.STG_PRODUCTS), "product_id", "title", "category") == [
+        (None, None, None),
+        (1, '{"b":1,"a":2}', '[{"d":"x","c":[]}]'),
+        (2, '{"y":1}', "{ }"),
+    ]
+
+
 def test_values_that_should_be_objects_are_reported(spark):
     body = '[{"id": 1, "rating": "good"}, 7, null, {"rating": null}, {"rating": {}}]'
     converted = intake.convert_files(files(spark, {"products_1.json": body}), "products")

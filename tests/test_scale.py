@@ -18,6 +18,7 @@ from cartloom.sources.inputs import read_input, read_landed
 from cartloom.sources.literals import literal_rows
 from cartloom.sources.warehouse import Warehouse
 from tests.helpers import (
+    AS_IF_HUGE,
     cart,
     final_plan,
     frame,
@@ -29,14 +30,6 @@ from tests.helpers import (
     user,
 )
 
-# No side fits a broadcast, and a partition of some kilobytes already counts as large.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-}
 ROWS = 120_000
 
 

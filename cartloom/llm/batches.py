@@ -16,7 +16,7 @@ CHUNK_BYTES = 4 * 2**20
 def in_chunks(
     compute: Callable[[pa.Array], Sequence],
     column: Column,
-    schema: str,
+    schema: StructType | str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A struct column, whose fields ``compute`` gives as arrays for a chunk of the column.
@@ -24,7 +24,7 @@ def in_chunks(
     A chunk holds at most ``chunk_bytes``, or else a single value, so a worker's memory does not
     depend on the session's Arrow batch size.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = struct.names
 
     @F.arrow_udf(struct)
@@ -32,6 +32,8 @@ def in_chunks(
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 yield pa.StructArray.from_arrays(list(compute(chunk)), names)
+            # Workers outlive their tasks, and Arrow would keep all memory that it has ever used.
+            pa.default_memory_pool().release_unused()
 
     return over_batches(column)
 

@@ -15,9 +15,10 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartloom.llm.batches import chunks, in_chunks, lists_of
 from cartloom.llm.columns import let, shifted, text_of, with_fields, words_of
@@ -231,18 +232,23 @@ def _log_count_ratios(examples: DataFrame, training: Training, scratch: Scratch)
 
 
 def _with_vectors(examples: DataFrame, sizes: Sequence[int], ratios: dict) -> DataFrame:
-    """Add ``features``: each text's values for the chosen n-grams, times their ratios."""
+    """Add ``features``: each text's values for the chosen n-grams, times their ratios.
+
+    The vectors are built in the layout in which Spark ML stores sparse ones, so that no second
+    Python worker is needed to convert them.
+    """
     ngrams, chosen, scale = _Ngrams(sizes), [*ratios], np.array([*ratios.values()])
 
-    def sparse_chunk(texts: pa.Array) -> list[pa.Array]:
+    def vector_chunk(texts: pa.Array) -> list[pa.Array]:
         rows, columns, values = ngrams.features(texts, chosen)
         lengths = np.bincount(rows, minlength=len(texts))
-        return [lists_of(columns, lengths), lists_of(values * scale[columns], lengths)]
-
-    @F.udf(VectorUDT())
-    def as_vector(sparse):
-        return SparseVector(len(chosen), sparse["columns"], sparse["values"])
-
-    schema = "columns array<bigint>, values array<double>"
-    sparse = in_chunks(sparse_chunk, F.col("text"), schema, _CHUNK_BYTES)
-    return examples.withColumn("features", as_vector(sparse))
+        sparse = [
+            np.zeros(len(texts), np.int8),
+            np.full(len(texts), len(chosen), np.int32),
+            lists_of(columns.astype(np.int32), lengths),
+            lists_of(values * scale[columns], lengths),
+        ]
+        return [pa.StructArray.from_arrays(sparse, ["type", "size", "indices", "values"])]
+
+    schema = StructType().add("features", VectorUDT())
+    return with_fields(examples, in_chunks(vector_chunk, F.col("text"), schema, _CHUNK_BYTES))

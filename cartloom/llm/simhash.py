@@ -151,13 +151,12 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each component's first document, with all its columns."""
-    identity = F.struct("doc_id", _text_hash())
     name = unused_name(docs, "_identity")
     firsts = near_duplicates(docs, settings).where("is_first")
-    wanted = firsts.select(F.struct("doc_id", "text_hash").alias(name))
+    wanted = firsts.select(F.concat_ws("/", "text_hash", "doc_id").alias(name))
     # Repeats of a row are dropped before the shuffle, and the join needs no second one.
-    once = docs.withColumn(name, identity).dropDuplicates([name])
-    return once.join(wanted, name).drop(name)
+    identified = docs.withColumn(name, F.concat_ws("/", _text_hash(), "doc_id"))
+    return identified.dropDuplicates([name]).join(wanted, name).drop(name)
 
 
 def _text_hash() -> Column:

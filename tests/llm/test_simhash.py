@@ -1,11 +1,15 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cartloom.llm import queries, simhash
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
+from tests.helpers import settings
+from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose
 
 
 def fingerprint_by_hand(text, size=3):
@@ -62,8 +66,8 @@ def test_the_index_connects_what_all_pairs_do_with_few_links(spark, distance, se
     prints = {value - 2**63: value for value in values}
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
 
-    settings = simhash.SimHash(max_distance=distance, segments=segments, tile_size=16)
-    links = simhash.spanning_links(distinct, settings).collect()
+    index = simhash.SimHash(max_distance=distance, segments=segments, tile_size=16)
+    links = simhash.spanning_links(distinct, index).collect()
     pairs = close_pairs(prints, distance)
     assert components(prints, links) == components(prints, pairs)
     assert len(links) <= 8 * len(prints)
@@ -90,6 +94,19 @@ def test_copies_nulls_and_repeated_rows(spark):
     )
 
 
+def test_without_broadcasts_copies_stay_spread_and_texts_are_shuffled_once(spark):
+    text = F.when(F.col("id") % 3 == 0, "a copy").otherwise(F.col("id").cast("string"))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, fixed_plan | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        grouped = simhash.near_duplicates(docs)
+        found = grouped.select("component_id", F.spark_partition_id()).collect()
+        plan = plan_of(simhash.drop_near_duplicates(docs))
+    assert Counter(component for component, _ in found)[0] == 3000
+    assert max(Counter(task for _, task in found).values()) < 900
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*_identity", plan)) == 2
+
+
 def test_the_query_matches_brute_force(spark, corpus_folder, corpus_texts):
     prints = {doc_id: fingerprint_by_hand(text) for doc_id, text in corpus_texts.items()}
     smallest = components(prints, close_pairs(prints))

@@ -6,7 +6,7 @@ every sentence, line and paragraph is compared as well as the whole text.
 
 Two bounds spare most comparisons and lose no match. To reach a coefficient t, a passage must have
 between t / (2 - t) and (2 - t) / t times the template's bigrams. It must also share so many of them
-that it cannot avoid all of the template's longest words.
+that it cannot avoid all of the longest, which are the least likely to occur by chance.
 """
 
 from __future__ import annotations
@@ -44,15 +44,16 @@ def scan_licenses(
         raise ValueError("the threshold must be above 0 and at most 1")
     entries = _prepare(docs.sparkSession, templates)
     catalogue = literal_array(entries, _ENTRY)
-    anchors = {word for entry in entries for word in _anchors(entry["bigrams"], threshold)}
-    anchor_words = literal_array(sorted(anchors), "string")
+    longest = {bigram for entry in entries for bigram in _anchors(entry["bigrams"], threshold)}
+    anchors = literal_array(sorted(longest), "string")
     text = text_of()
 
     def has_anchor(passage: Column) -> Column:
-        return F.arrays_overlap(_normal_words(passage), anchor_words)
+        return F.arrays_overlap(_bigrams(passage), anchors)
 
     def best_match(passage: Column) -> Column:
-        return let(_bigrams(passage), lambda own: _likest(passage, own, catalogue, threshold))
+        distinct = F.array_distinct(_bigrams(passage))
+        return let(distinct, lambda own: _likest(passage, own, catalogue, threshold))
 
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
     suspects = F.when(has_anchor(text), F.filter(passages, has_anchor)).otherwise(F.array())
@@ -61,31 +62,27 @@ def scan_licenses(
     return with_fields(docs, let(listed, _summary))
 
 
-def _normal_words(text: Column) -> Column:
-    return words_of(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _WORD)
-
-
 def _bigrams(text: Column) -> Column:
     def paired(words: Column) -> Column:
         return F.zip_with(trimmed(words, 1), shifted(words, 1), lambda a, b: F.concat_ws(" ", a, b))
 
-    return F.array_distinct(let(_normal_words(text), paired))
+    return let(words_of(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _WORD), paired)
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' bigrams, made by the same expression as those of the documents."""
     rows = literal_rows(spark, "license string, family string, text string", templates)
-    prepared = rows.select("license", "family", _bigrams(text_of()).alias("bigrams")).collect()
+    bigrams = F.array_distinct(_bigrams(text_of())).alias("bigrams")
+    prepared = rows.select("license", "family", bigrams).collect()
     if not all(template.bigrams for template in prepared):
         raise ValueError("a template needs at least two words")
     return [template.asDict() for template in prepared]
 
 
 def _anchors(bigrams: Sequence[str], threshold: float) -> list[str]:
-    """Words of which any passage that matches these bigrams holds at least one."""
+    """Some of a template's bigrams, of which any passage that matches it holds at least one."""
     needed = max(math.ceil(len(bigrams) * threshold / (2 - threshold) - _SLACK), 1)
-    longest = sorted((max(bigram.split(), key=len) for bigram in bigrams), key=len, reverse=True)
-    return longest[: len(bigrams) - needed + 1]
+    return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - needed + 1]
 
 
 def _likest(passage: Column, own: Column, catalogue: Column, threshold: float) -> Column:

@@ -190,6 +190,9 @@ def encode(
     merged once. ``packed`` gives the ids as little-endian unsigned 32-bit integers in a binary
     column, as training files hold them. ``with_decoded`` adds the text that the ids decode to,
     which costs less here than in a pass of its own.
+
+    Every row gives one row, repeated or not, so no rows give none. Columns named like the results
+    are replaced, and all others pass through, nulls included.
     """
 
     def encode_chunk(texts: pa.Array) -> list:

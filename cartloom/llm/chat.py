@@ -134,6 +134,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, max_turns: int = 25
     a sequence of its own, so that no task or row has to hold all of it. Turns are ordered by
     number, null last, then by role and text. Repeated rows are repeated turns, a null role or text
     is empty, the rows without a conv_id are one conversation, and other columns are ignored.
+    No text is cut, however long, and no rows give none.
     """
     contents = (F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *contents)

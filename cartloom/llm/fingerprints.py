@@ -53,7 +53,8 @@ def weighted_signatures(
     terms all have one signature. Rows that share a key, null included, are one document in which a
     term has its greatest weight, so repeated rows change nothing. Other columns are ignored.
 
-    Each task reduces a document's terms to its minima, so only signatures are shuffled.
+    All terms of a text take part, however long it is, and no rows give none. Each task reduces a
+    document's terms to its minima, so only signatures are shuffled.
     """
     terms = term_counts(text_of()) if terms is None else terms
     weighted = docs.select(F.struct(*keys), F.inline_outer(terms)).toDF("key", "term", "weight")

@@ -38,7 +38,10 @@ def scan_licenses(
     each matched licence once, likest first, with the ``start`` (from 0) and ``length`` in code
     points of its likest passage. Ties go to the smaller licence id, then to the shorter passage.
     Without a match, as for a null or empty text, the list is empty and the other three are null.
-    Nothing is shuffled: the templates are a constant of the plan.
+
+    Texts are scanned whole and nothing is shuffled: the templates are a constant of the plan. Every
+    row gives one row, repeated or not, so no rows give none. Columns named like the results are
+    replaced, and all others pass through, nulls included.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -82,7 +82,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Sorting by ``progress``, which runs from 0 to 1 for every source, gives the order for training:
     block by block, with the sources interleaved. A source meets its quota to within half a
     document, where rows equal in id and text count as one and are read together. A source that
-    the plan does not know is not read.
+    the plan does not know is not read. Null and empty texts are read with their blocks, at no cost.
+    No rows give none. Columns named like the results are replaced, and all others pass through.
     """
     name = unused_name(docs, "_plan")
     own = F.col(name)

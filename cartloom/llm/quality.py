@@ -75,7 +75,9 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     - ``n_repeat_words``: the words in any window of eight that occurs twice or more
     - ``n_stutters``: the words that equal the word before
 
-    A null or empty text measures 0 throughout, and fails only the rules on length.
+    A null or empty text measures 0 throughout, and fails only the rules on length. A long one is
+    measured whole. Every row gives one row, repeated or not, so no rows give none. Columns named
+    like the results are replaced, and all others pass through, nulls included.
     """
     measured = with_fields(docs, let(words_of(text_of()), lambda w: _measure(text_of(), w)))
     bits = (fails(measured).cast("bigint") * BITS[name] for name, fails in RULES.items())

@@ -40,6 +40,7 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", seed: in
 
     Slots follow a hash of the key, which shuffles each shard reproducibly. Rows with the same key,
     null included, share a shard and take neighbouring slots. No shard passes through one task.
+    No rows give none. Columns named like the results are replaced; all others pass through unread.
     """
     dealt = rows.withColumn("shard", shard_of(F.col(key), shards, seed)).drop("slot")
     as_text = F.col(key).cast("string")

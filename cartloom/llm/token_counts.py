@@ -128,6 +128,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     Among equally likely ones the shortest counts. A null or empty text has no tokens and log
     probability 0. A character that no piece covers takes a token per byte. Nothing is shuffled.
+
+    Every row gives one row, repeated or not, so no rows give none. Columns named like the results
+    are replaced, and all others pass through, nulls included.
     """
     schema = "n_tokens bigint, log_probability double"
     return with_fields(docs, in_chunks(model.count, F.make_valid_utf8(text_of()), schema))

@@ -118,7 +118,11 @@ def score(model: ToxicityModel) -> Column:
 
 
 def classify(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, and ``predicted``: 1 from the threshold on, else 0. Nothing is shuffled."""
+    """Add ``score``, and ``predicted``: 1 from the threshold on, else 0. Nothing is shuffled.
+
+    Texts are scored whole, and a null one as empty. Every row gives one row, repeated or not, so no
+    rows give none. Columns named like the results are replaced, and all others pass through.
+    """
     scored = with_fields(docs, F.struct(score(model).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

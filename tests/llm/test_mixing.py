@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cartloom.errors import BadInput
 from cartloom.llm import queries
 from cartloom.llm.mixing import MixTarget, apply_mix, mix_sources, plan_mix
+from tests.helpers import AS_IF_HUGE, settings
 from tests.llm.texts import documents, plan_of, runs_python, words_in
 
 DOCS = {"web": 2000, "books": 600, None: 300, "code": 100}
@@ -73,6 +74,16 @@ def test_a_lone_source_and_one_without_tokens_are_read_once(spark):
     assert Counter(mix_sources(docs).select(docs.columns).collect()) == Counter(docs.collect())
 
 
+def test_a_hot_source_stays_spread_when_the_plan_is_too_large_to_broadcast(spark):
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5000).cast("string"))
+    ids = spark.range(120_000, numPartitions=16)
+    docs = ids.select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), source.alias("source"))
+    with settings(spark, AS_IF_HUGE):
+        mixed = mix_sources(docs, MixTarget(flatten=0)).withColumn("task", F.spark_partition_id())
+        sizes = [row["count"] for row in mixed.groupBy("task").count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 12_000
+
+
 def test_the_query_keeps_the_budget_and_shuffles_no_text(spark, corpus_folder, corpus_texts):
     result = queries.source_mix(spark, corpus_folder)
     assert "Exchange hashpartitioning" not in plan_of(result) and not runs_python(result)

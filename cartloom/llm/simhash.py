@@ -23,9 +23,12 @@ from cartloom.llm.columns import let, text_of, unused_name, words_of
 from cartloom.operators.components import contract_to_stars
 from cartloom.operators.joins import lookup
 from cartloom.session import materialize
+from cartloom.sources.literals import literal_array
 
 # Copies of one text are joined to their group under up to this many different keys.
 _SALTS = 1024
+# A bucket holds the fingerprints that have these bits under this mask.
+_BUCKET = ["mask", "bits"]
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,8 @@ class SimHash:
     """Texts link if the fingerprints of their shingles differ in at most ``max_distance`` bits.
 
     ``segments`` and ``tile_size`` change only the work. Two segments of 32 bits keep the buckets
-    small up to tens of billions of documents. A fuller bucket is cut into tiles for several tasks.
+    small up to tens of billions of documents. A bucket that overflows a tile is indexed again by
+    its other bits, and what is still that full is cut into tiles for several tasks.
     """
 
     shingle_words: int = 3
@@ -82,22 +86,24 @@ def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFr
     Each task boils the pairs that it has verified down to a spanning forest, so a crowd of near
     copies does not give all its pairs.
     """
-    bucket = ["segment", "bits"]
     entries = _around(distinct, settings.segments, 0)
     probes = _around(distinct, settings.segments, settings.max_distance // settings.segments)
 
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
-    crowded = materialize(sizes.where(F.col("tiles") > 1))
+    crowded = _crowded(entries, settings.tile_size)
+    entries = _narrowed(entries, crowded, settings.max_distance)
+    probes = _narrowed(probes, crowded, settings.max_distance)
+    still_crowded = _crowded(entries.where("is_narrowed"), settings.tile_size)
+
     n_tiles = F.coalesce("tiles", F.lit(1))
     tiles = (
-        entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"))
+        entries.join(still_crowded, _BUCKET, "left")
+        .groupBy(*_BUCKET, F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     matches = (
-        probes.join(crowded, bucket, "left")
+        probes.join(still_crowded, _BUCKET, "left")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .join(tiles, [*bucket, "tile"])
+        .join(tiles, [*_BUCKET, "tile"])
         .where(F.col("members") != F.array("fingerprint"))
     )
 
@@ -117,8 +123,8 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
     Rows equal in id and text are one document, told from others with that id by ``text_hash``.
     ``is_first`` marks one document per component: that with the smallest id, null last, and then
-    the smallest text hash. A component without any id has a null one. Texts without words link
-    like any others, and other columns are ignored.
+    the smallest text hash. A component without any id has a null one. Texts are read whole, and
+    null or wordless ones link like any others. Other columns are ignored, and no rows give none.
 
     Copies collapse into one fingerprint before the search, and get their answer by a salted join.
     """
@@ -150,7 +156,10 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each component's first document, with all its columns."""
+    """One row of each component's first document, with all its columns, whatever their names.
+
+    Of rows equal in id and text, any one stays.
+    """
     name = unused_name(docs, "_identity")
     firsts = near_duplicates(docs, settings).where("is_first")
     wanted = firsts.select(F.concat_ws("/", "text_hash", "doc_id").alias(name))
@@ -173,14 +182,42 @@ def _around(distinct: DataFrame, segments: int, radius: int) -> DataFrame:
         first, end = 64 * segment // segments, 64 * (segment + 1) // segments
         places = [1 << bit for bit in range(first, end)]
         flips = [sum(chosen) for n in range(radius + 1) for chosen in combinations(places, n)]
-        ball += [f"({segment}, {_signed(sum(places))}L, {_signed(flip)}L)" for flip in flips]
-    steps = F.inline(F.expr(f"array({', '.join(ball)})")).alias("segment", "mask", "flip")
+        ball += [f"({_signed(sum(places))}L, {_signed(flip)}L)" for flip in flips]
+    steps = F.inline(F.expr(f"array({', '.join(ball)})")).alias("mask", "flip")
     own = F.col("fingerprint").bitwiseAND(F.col("mask"))
     nearby = own.bitwiseXOR(F.col("flip"))
     return (
         distinct.select("fingerprint", steps)
         .where(nearby <= own)
-        .select("fingerprint", "segment", nearby.alias("bits"))
+        .select("fingerprint", "mask", nearby.alias("bits"))
+    )
+
+
+def _crowded(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that would fill more than one tile, with the number of ``tiles``."""
+    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    return materialize(sizes.where(F.col("tiles") > 1))
+
+
+def _narrowed(rows: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Move the rows of crowded buckets into narrower ones, one for each part of their other bits.
+
+    There is one part more than bits may differ, so a close pair agrees on a whole part.
+    """
+    count = max_distance + 1
+    parts = [_signed(sum(1 << bit for bit in range(first, 64, count))) for first in range(count)]
+    is_narrowed, mask, part = F.col("tiles").isNotNull(), F.col("mask"), F.col("part")
+    own_parts = F.when(is_narrowed, literal_array(parts, "bigint")).otherwise(F.array(F.lit(0)))
+    more_bits = F.col("fingerprint").bitwiseAND(part).bitwiseAND(F.bitwise_not(mask))
+    return (
+        rows.join(crowded, _BUCKET, "left")
+        .withColumn("part", F.explode(own_parts))
+        .select(
+            "fingerprint",
+            mask.bitwiseOR(part).alias("mask"),
+            F.col("bits").bitwiseOR(more_bits).alias("bits"),
+            is_narrowed.alias("is_narrowed"),
+        )
     )
 
 

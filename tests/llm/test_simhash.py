@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -73,6 +74,18 @@ def test_the_index_connects_what_all_pairs_do_with_few_links(spark, distance, se
     assert len(links) <= 8 * len(prints)
 
 
+def test_a_bucket_with_nearly_all_fingerprints_is_searched_whole(spark):
+    crowd = np.random.default_rng(1).integers(-(2**31), 2**31, 30_000) << 32
+    values = np.unique([*crowd, *(crowd[:500] ^ (1 << 3 | 1 << 40 | 1 << 53))])
+    pairs = [
+        (value, near)
+        for at, value in enumerate(values)
+        for near in values[:at][np.bitwise_count((values[:at] ^ value).view(np.uint64)) <= 3]
+    ]
+    links = simhash.spanning_links(spark.createDataFrame(pa.table({"fingerprint": values})))
+    assert components(values, links.collect()) == components(values, pairs)
+
+
 def test_copies_nulls_and_repeated_rows(spark):
     long, other = prose(1, 3000), prose(2, 300)
     rows = [(9, long), (4, long + " more"), (6, long.upper()), (None, long), (3, None), (2, " ")]

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 
 def in_chunks(

@@ -179,7 +179,9 @@ def fit(features: DataFrame, settings: Settings = Settings()) -> InterestModel:
         seed=settings.seed,
     )
     with cached(examples):
-        return replace(unfitted, forest=learner.fit(examples))
+        # The copy leaves the training summary behind. That holds the session, which cannot be sent
+        # to tasks once any job in it has observed metrics, as every merge does.
+        return replace(unfitted, forest=learner.fit(examples).copy())
 
 
 def scored_users(predictions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartloom.errors import ChecksFailed
@@ -150,6 +151,12 @@ def test_one_label_is_always_predicted_and_none_never(spark):
     assert predictions(nobody, features) == [(1, None, None), (5, None, None)]
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark):
+    features = buyers(spark, [(1, 2.0, "a", "Leeds")])
+    features.observe(Observation(), F.count("*")).collect()
+    assert predictions(model.fit(features), features) == [(1, "a", 1.0)]
+
+
 def test_labels_that_share_a_city_input_are_all_predicted(spark):
     labels = range(model.CITY_INPUTS + 4)
     features = buyers(spark, [(n, n // 50, f"c{n // 50}", None) for n in range(50 * len(labels))])

@@ -17,7 +17,8 @@ _SMALLEST_RANGE = 4096
 def range_starts(rows: DataFrame, column: str) -> list[int]:
     """Where each range but the first starts. Their number grows with the root of the rows'."""
     fractions = literal_array([n / MOST_RANGES for n in range(MOST_RANGES)], "double")
-    quantiles, count = rows.agg(F.percentile_approx(column, fractions), F.count(column)).first()
+    sketch = F.percentile_approx(column, fractions, accuracy=2 * MOST_RANGES)
+    quantiles, count = rows.agg(sketch, F.count(column)).first()
     ranges = min(math.ceil(math.sqrt(count / _SMALLEST_RANGE)), MOST_RANGES)
     return sorted({quantiles[n * MOST_RANGES // ranges] for n in range(1, ranges)})
 

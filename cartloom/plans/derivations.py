@@ -59,10 +59,10 @@ class Derivation:
     edition: str = ""
 
     def rebuild(self, warehouse: Warehouse) -> None:
-        """Replace the table with one built from the stored inputs."""
-        inputs = list(map(warehouse.read, self.inputs))
-        ids = inputs[0] if self.table.sorted_by else None
-        warehouse.replace(self.table, self.build(*inputs), self._stamp(warehouse), ids)
+        """Replace the table with one built from the stored inputs, in the first one's ranges."""
+        rows = self.build(*map(warehouse.read, self.inputs))
+        starts = warehouse.range_starts(self.inputs[0]) if self.table.sorted_by else None
+        warehouse.replace(self.table, rows, self._stamp(warehouse), starts)
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Bring the table in line with its inputs by the least work that is safe."""

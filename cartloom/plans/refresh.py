@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartloom import tables
 from cartloom.errors import BuildFailed
 from cartloom.functions import money
+from cartloom.functions.ranges import range_starts
 from cartloom.operators import staging
 from cartloom.operators.business import naming_overflows
 from cartloom.operators.checks import exact_total
@@ -62,8 +63,8 @@ def update_derived(warehouse: Warehouse, derived: Iterable[Derivation] = DERIVAT
 def replace_staged(warehouse: Warehouse, entity: str, records: DataFrame) -> None:
     """Make the entity's staged table hold the newest versions among these records."""
     table = STAGED[entity]
-    ids = records.select(F.col("id").alias(table.sorted_by)) if table.sorted_by else None
-    warehouse.replace(table, staging.stage(entity, records), ids=ids)
+    starts = range_starts(records, "id") if table.sorted_by and warehouse.ranged else None
+    warehouse.replace(table, staging.stage(entity, records), starts=starts)
 
 
 def merge_staged(

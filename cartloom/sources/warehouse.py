@@ -71,6 +71,10 @@ class Warehouse:
         """What the last writer recorded about its inputs; empty if nothing."""
         return self._current(table)["built_from"] if self.exists(table) else {}
 
+    def range_starts(self, table: Table) -> list[int] | None:
+        """Where the table's ranges start; None if it is not partitioned."""
+        return self._current(table).get("range_starts")
+
     def read(
         self,
         table: Table,
@@ -120,17 +124,16 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         built_from: dict | None = None,
-        ids: DataFrame | None = None,
+        starts: list[int] | None = None,
     ) -> None:
         """Make these rows the whole table.
 
-        It is partitioned into ranges if ``ids`` is given: rows that are cheap to read and whose
-        values in the table's ``sorted_by`` column are spread as the table's are.
+        Given ``range_starts`` for its ``sorted_by`` column, it is partitioned into those ranges.
         """
         version = {
             "revision": self.revision(table) + 1,
             "schema": rows.schema.toNullable().json(),
-            **self._write_snapshot(table, rows, ids if self.ranged else None),
+            **self._write_snapshot(table, rows, starts),
             "change_sets": [],
             "last_merge": None,
             "built_from": built_from or {},
@@ -166,8 +169,9 @@ class Warehouse:
         sizes = [size_in_bytes(self.spark, self._location(table, f)) for f in (snapshot, *pending)]
         if sum(sizes[1:]) >= rewrite_share * sizes[0]:
             rows = self.read(table, bookkeeping=True)
-            ids = None if version.get("range_starts") is None else rows
-            folded = {**self._write_snapshot(table, rows, ids), "change_sets": []}
+            is_ranged = self.range_starts(table) is not None
+            starts = range_starts(rows, table.sorted_by) if is_ranged else None
+            folded = {**self._write_snapshot(table, rows, starts), "change_sets": []}
         else:
             changes = self._scan(table, _change_schema(version), *pending).drop(BEFORE)
             final = _in_order(table, _last_changes(table, changes))
@@ -224,7 +228,7 @@ class Warehouse:
 
     def _touched_by(self, keys: DataFrame, table: Table, version: dict) -> tuple[list[str], Column]:
         """The snapshot's folders that can hold these keys, and a filter for a scan to push down."""
-        value, starts, seen = F.col(table.sorted_by), version.get("range_starts"), Observation()
+        value, starts, seen = F.col(table.sorted_by), self.range_starts(table), Observation()
         keys.observe(
             seen,
             F.min(value).alias("least"),
@@ -242,8 +246,7 @@ class Warehouse:
         in_span = value.between(found["least"], found["greatest"])
         return folders, in_span | (value.isNull() & F.lit(found["has_null"]))
 
-    def _write_snapshot(self, table: Table, rows: DataFrame, ids: DataFrame | None) -> dict:
-        starts = None if ids is None else range_starts(ids, table.sorted_by)
+    def _write_snapshot(self, table: Table, rows: DataFrame, starts: list[int] | None) -> dict:
         if starts is None:
             folder = self._write(table, "snapshot", _in_order(table, rows))
         else:

@@ -81,8 +81,8 @@ def _daily(options: argparse.Namespace) -> None:
     choices = {name: getattr(options, name) for name in DAILY_CHOICES}
     jobs = [DailyRun(warehouse, options.landing, *pull, **choices) for pull in pulls.items()]
     try:
-        # A pull that fails its tests must not keep the day's later pulls out of the tables.
-        for last_task in ("build_business", None):
+        # A pull that fails its tests must not keep later pulls out of the tables and the alerts.
+        for last_task in ("monitor" if options.monitored else "build_business", None):
             for job in jobs:
                 job.run(last_task)
     finally:

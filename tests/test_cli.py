@@ -6,7 +6,7 @@ from cartloom import tables
 from cartloom.cli import main
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming import ingest
-from tests.helpers import assert_same, assert_tables_as_stated, stated, tuples
+from tests.helpers import assert_same, assert_tables_as_stated, cart, shop_folder, stated, tuples
 from tests.odd_shop import SKIPPED_TIME
 
 # One pull of a shop that is made up for the tests.
@@ -89,6 +89,19 @@ def test_empty_and_hidden_arrivals_are_quarantined_once(spark, warehouse, tmp_pa
     assert tuples(ingest.quarantined_files(warehouse)) == rejected
 
 
+def test_a_folder_of_arriving_files_is_followed(spark, warehouse, tmp_path):
+    for entity in PULL:
+        save(tmp_path / "files", entity)
+    assert main(["follow", f"--files={tmp_path}/files", f"--warehouse={warehouse.root}"]) == 0
+    assert tuples(warehouse.read(tables.USER_FEATURES), "user_id", "total_spend") == [(7, 7.5)]
+
+
+def test_a_release_that_fails_its_checks_fails_the_command(spark, tmp_path, capsys):
+    folder = shop_folder(tmp_path / "input", raw_carts=[cart(1, None, [(1, 1)])])
+    assert main(["release", f"--input={folder}", f"--releases={tmp_path}/builds"]) == 1
+    assert "skipped" in capsys.readouterr().out
+
+
 def test_watching_the_arrivals(spark, warehouse, odd_folder):
     folders = f"--input={odd_folder}", f"--warehouse={warehouse.root}"
     assert main(["watch", "arrivals", *folders]) == 0

@@ -1,4 +1,4 @@
-"""The standard wording of common licences: one-line notices, file headers and short full texts."""
+"""The standard wording of common licences: notices, titles, file headers and short full texts."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ class Template(NamedTuple):
     text: str
 
 
+# What stands for a text that reserves its rights and grants none.
+RESERVATION = "All-Rights-Reserved"
+
 # A notice is one of these openings followed by one of a licence's names.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
@@ -23,12 +26,20 @@ _LICENSES = {
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
+    "Artistic-1.0-Perl": ("permissive",),
+    "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
+    "EPL-2.0": ("copyleft", "the Eclipse Public License 2.0"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GPLv3"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, version 1.3"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0"),
     "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0"),
@@ -37,7 +48,27 @@ _LICENSES = {
     "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "CC0-1.0": ("public domain", "CC0 1.0 Universal"),
     "Unlicense": ("public domain",),
-    "All-Rights-Reserved": ("restricted",),
+    RESERVATION: ("restricted",),
+}
+
+# The headings of the licences whose full texts are too long to keep here.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0-Perl": 'The "Artistic License"\n\nPreamble',
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
 }
 
 # The elements of a Creative Commons id, as its long name spells them.
@@ -106,14 +137,14 @@ _PASSAGES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("All-Rights-Reserved", "All rights reserved."),
+    (RESERVATION, "All rights reserved."),
 )
 
 
 def _standard_templates() -> tuple[Template, ...]:
-    wordings = list(_PASSAGES)
+    wordings = [*_PASSAGES, *_TITLES.items()]
     for license_id, (_, *names) in _LICENSES.items():
-        if license_id != "All-Rights-Reserved":
+        if license_id != RESERVATION:
             wordings.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         if "GPL" in license_id:
             name, version = names[0].split(", ")

@@ -2,7 +2,8 @@
 
 Texts are normalised to words, and compared by the Dice coefficient of their sets of word bigrams:
 twice the shared bigrams over the sum of both sizes. A notice is a small part of its document, so
-every sentence, line and paragraph is compared as well as the whole text.
+every clause, sentence, line and paragraph is compared as well as the whole text, and so is every
+run of as many paragraphs as some template has.
 
 Two bounds spare most comparisons and lose no match. To reach a coefficient t, a passage must have
 between t / (2 - t) and (2 - t) / t times the template's bigrams. It must also share so many of them
@@ -12,20 +13,23 @@ that it cannot avoid all of the longest, which are the least likely to occur by
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm.columns import let, shifted, text_of, trimmed, with_fields, words_of
-from cartloom.llm.license_templates import TEMPLATES, Template
+from cartloom.llm.license_templates import RESERVATION, TEMPLATES, Template
 from cartloom.sources.literals import literal_array, literal_rows
 
-# What ends a sentence, a line and a paragraph. A line of comment marks alone counts as blank.
-_BREAKS = (r"(?<=[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
+# A clause also starts behind the subject of "... is licensed", which differs from notice to notice.
+_CLAUSE_END = r"[.!?;]\s+|\s[-–—]+\s|\s\(|,\ssee\s|\s(?:is|are)\s(?=\w+ed\s)|\n"
+# A line of comment marks alone counts as blank.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+_BREAKS = (_CLAUSE_END, r"(?<=[.!?])\s+", r"\n", _PARAGRAPH_END)
 # Runs of letters and digits. The last 0 of a version such as 2.0 is skipped.
 _WORD = r"(?!(?<=\d\.)0\b)[\p{L}\p{N}]+"
-_ENTRY = "struct<license: string, family: string, bigrams: array<string>>"
+_ENTRY = "struct<license: string, family: string, bigrams: array<string>, paragraphs: int>"
 _SLACK = 1e-9
 
 
@@ -36,7 +40,8 @@ def scan_licenses(
 
     A passage matches its likest template if their coefficient reaches ``threshold``. The list has
     each matched licence once, likest first, with the ``start`` (from 0) and ``length`` in code
-    points of its likest passage. Ties go to the smaller licence id, then to the shorter passage.
+    points of its likest passage. Ties go to the smaller licence id, the fuller wording and then the
+    shorter passage. "All rights reserved" opens many a free licence, so it is the best only alone.
     Without a match, as for a null or empty text, the list is empty and the other three are null.
 
     Texts are scanned whole and nothing is shuffled: the templates are a constant of the plan. Every
@@ -49,6 +54,7 @@ def scan_licenses(
     catalogue = literal_array(entries, _ENTRY)
     longest = {bigram for entry in entries for bigram in _anchors(entry["bigrams"], threshold)}
     anchors = literal_array(sorted(longest), "string")
+    widths = sorted({entry["paragraphs"] for entry in entries} - {1})
     text = text_of()
 
     def has_anchor(passage: Column) -> Column:
@@ -59,7 +65,8 @@ def scan_licenses(
         return let(distinct, lambda own: _likest(passage, own, catalogue, threshold))
 
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
-    suspects = F.when(has_anchor(text), F.filter(passages, has_anchor)).otherwise(F.array())
+    anchored = F.array_union(F.filter(passages, has_anchor), _runs(text, widths, has_anchor))
+    suspects = F.when(has_anchor(text), anchored).otherwise(F.array())
     matches = F.filter(F.transform(suspects, best_match), lambda match: match.isNotNull())
     listed = let(F.sort_array(matches), lambda ordered: _first_per_license(ordered, text))
     return with_fields(docs, let(listed, _summary))
@@ -72,11 +79,43 @@ def _bigrams(text: Column) -> Column:
     return let(words_of(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _WORD), paired)
 
 
+def _runs(text: Column, widths: Sequence[int], has_anchor: Callable[[Column], Column]) -> Column:
+    """The runs of so many paragraphs that hold an anchor, as they stand in the text.
+
+    A bigram lies within two neighbouring paragraphs, so only those pairs are searched.
+    """
+
+    def of_pieces(pieces: Column) -> Column:
+        def starts(width: Column) -> Column:
+            last = F.size(pieces) / 2 - width
+            return F.filter(F.sequence(F.lit(0), last.cast("int")), lambda at: last >= 0)
+
+        def run(at: Column, width: Column) -> Column:
+            return F.concat_ws("", F.slice(pieces, 2 * at + 1, 2 * width - 1))
+
+        def around(pairs: Column) -> Column:
+            def of_width(width: Column) -> Column:
+                found = F.filter(
+                    starts(width), lambda at: F.array_max(F.slice(pairs, at + 1, width - 1))
+                )
+                return F.transform(found, lambda at: run(at, width))
+
+            return F.flatten(F.transform(literal_array(widths, "int"), of_width))
+
+        two = F.lit(2)
+        return let(F.transform(starts(two), lambda at: has_anchor(run(at, two))), around)
+
+    paragraphs, gaps = F.split(text, _PARAGRAPH_END), words_of(text, _PARAGRAPH_END)
+    return let(F.flatten(F.zip_with(paragraphs, gaps, lambda a, b: F.array(a, b))), of_pieces)
+
+
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' bigrams, made by the same expression as those of the documents."""
     rows = literal_rows(spark, "license string, family string, text string", templates)
     bigrams = F.array_distinct(_bigrams(text_of())).alias("bigrams")
-    prepared = rows.select("license", "family", bigrams).collect()
+    parts = F.filter(F.split(text_of(), _PARAGRAPH_END), lambda part: part.rlike(_WORD))
+    paragraphs = F.size(parts).alias("paragraphs")
+    prepared = rows.select("license", "family", bigrams, paragraphs).collect()
     if not all(template.bigrams for template in prepared):
         raise ValueError("a template needs at least two words")
     return [template.asDict() for template in prepared]
@@ -102,6 +141,7 @@ def _likest(passage: Column, own: Column, catalogue: Column, threshold: float) -
             (-dice(template, F.size(F.array_intersect(own, template["bigrams"])))).alias("order"),
             template["license"].alias("license"),
             template["family"].alias("family"),
+            (-F.size(template["bigrams"])).alias("brevity"),
             F.length(passage).alias("length"),
             passage.alias("passage"),
         )
@@ -127,7 +167,8 @@ def _first_per_license(ordered: Column, text: Column) -> Column:
 
 
 def _summary(matches: Column) -> Column:
-    best = F.get(matches, 0)
+    grants = F.filter(matches, lambda match: match["license"] != RESERVATION)
+    best = F.get(F.concat(grants, matches), 0)
     return F.struct(
         best["license"].alias("license"),
         best["family"].alias("license_family"),

@@ -15,6 +15,7 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": "All-Rights-Reserved",
 }
+OF_SEVERAL_PARAGRAPHS = [template for template in TEMPLATES if "\n\n" in template.text]
 
 
 def bigrams(text):
@@ -27,6 +28,11 @@ def matches_by_hand(text, threshold):
     """Each licence's best coefficient, from comparing every passage with every template."""
     templates = [(template.license, bigrams(template.text)) for template in TEMPLATES]
     passages = [text, *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text), *text.split("\n\n")]
+    passages += re.split(r"[.!?;]\s+|\s-+\s|\s\(|,\ssee\s|\s(?:is|are)\s(?=\w+ed\s)|\n", text)
+    paragraphs = text.split("\n\n")
+    for width in {template.text.count("\n\n") + 1 for template in TEMPLATES}:
+        starts = range(len(paragraphs) - width + 1)
+        passages += [" ".join(paragraphs[at : at + width]) for at in starts]
     found = {}
     for own in map(bigrams, passages):
         order, name = min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in templates)
@@ -44,9 +50,14 @@ def test_pruning_loses_no_match(spark, threshold):
         words = [word for word in chance.choice(TEMPLATES).text.split() if chance.random() > 0.08]
         return " ".join([*words, prose(chance.random(), chance.randint(0, 3))])
 
+    def among_paragraphs(template):
+        words = [word for word in template.text.split(" ") if chance.random() > 0.04]
+        return "\n\n".join([prose(1, 200), " ".join(words), damaged(), prose(2, 200)])
+
     texts = [f"{prose(n, 20)}\n{damaged()}\n\n{damaged()}" for n in range(150)]
+    texts += map(among_paragraphs, OF_SEVERAL_PARAGRAPHS * 3)
     rows = by_id(scan_licenses(documents(spark, texts), threshold=threshold))
-    found = [{match.license: match.dice for match in rows[n].license_matches} for n in range(150)]
+    found = [{match.license: match.dice for match in rows[n].license_matches} for n in sorted(rows)]
     assert found == [matches_by_hand(text, threshold) for text in texts] and any(found)
 
 
@@ -68,6 +79,38 @@ def test_a_notice_is_located_at_the_end_of_a_long_text_and_look_alikes_are_left_
     assert all(row[2:] == (None, None, None, []) for row in rows.values())
 
 
+def test_a_licence_of_several_paragraphs_is_located_anywhere_in_a_longer_text(spark):
+    filler = "\n\n".join(prose(n, 40) for n in range(30))
+    cases = [
+        (template.license, template.text.replace("\n\n", "\n#\n\n"), layout)
+        for template in OF_SEVERAL_PARAGRAPHS
+        for layout in ("{0}\n\n{1}", "{1}\n\n{0}\n\n{1}", "{1}\n\n{0}")
+    ]
+    texts = [layout.format(wording, filler) for _, wording, layout in cases]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    for n, (name, wording, _) in enumerate(cases):
+        best = rows[n].license_matches[0]
+        assert (best.license, best.dice) == (name, 1.0)
+        assert texts[n][best.start : best.start + best.length] == wording
+
+
+def test_a_notice_is_found_inside_a_sentence_unless_that_denies_it(spark):
+    sentences = {
+        "This project is licensed under the MIT License - see the LICENSE file for more.": "MIT",
+        "All maps on this site are released under CC BY-SA 4.0 (ask us first).": "CC-BY-SA-4.0",
+        "This small project is not licensed under the MIT License, sad to say.": None,
+    }
+    rows = by_id(scan_licenses(documents(spark, list(sentences))))
+    assert {row.text: row.license for row in rows.values()} == sentences
+
+
+def test_a_grant_outranks_the_reservation_of_rights_before_it(spark):
+    text = "Copyright 2020 Somebody. All rights reserved.\n\nNow released under the MIT License."
+    row = scan_licenses(documents(spark, [text])).first()
+    assert [match.license for match in row.license_matches] == ["All-Rights-Reserved", "MIT"]
+    assert (row.license, row.license_family, row.dice) == ("MIT", "permissive", 8 / 9)
+
+
 def test_own_templates_and_ties(spark):
     templates = [Template(name, "restricted", "For house use only") for name in ("B", "A")]
     tied = scan_licenses(documents(spark, ["for house use, only"]), templates)

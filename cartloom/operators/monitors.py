@@ -146,9 +146,12 @@ def dimension_anomalies(lines: DataFrame, history_days: int = 14, sigmas: int =
         .groupBy("cart_date", "category")
         .agg(F.count("*").alias("line_count"))
     )
-    dates = counts.agg(F.collect_set("cart_date")).scalar()
-    categories = counts.select("category").distinct().withColumn("dates", dates)
-    grid = categories.select(F.explode("dates").alias("cart_date"), "category")
+    # The dates meet the categories by way of their years, of which four digits allow only 10,000.
+    dates = counts.select("cart_date", F.year("cart_date").alias("year")).distinct()
+    years = dates.agg(F.collect_set("year")).scalar()
+    categories = counts.select("category").distinct().withColumn("years", years)
+    by_year = categories.select("category", F.explode("years").alias("year"))
+    grid = by_year.join(dates, "year").select("cart_date", "category")
     padded = join_null_safe(grid, counts, grid.columns, "left").fillna({"line_count": 0})
 
     n = history_days

@@ -24,11 +24,15 @@ def folder(request, data_dir, odd_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
+def results(request, spark, folder):
+    """The results of the queries whose tests are selected, computed side by side."""
+
     def run(name):
         return QUERIES[name](spark, str(folder)).toArrow()
 
-    return side_by_side({name: partial(run, name) for name in STATED})
+    selected = (item for item in request.session.items if item.path == request.path)
+    names = [item.callspec.params["name"] for item in selected]
+    return side_by_side({name: partial(run, name) for name in names})
 
 
 @pytest.mark.parametrize("name", STATED)

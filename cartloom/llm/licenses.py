@@ -91,12 +91,12 @@ def _runs(text: Column, widths: Sequence[int], has_anchor: Callable[[Column], Co
             return F.filter(F.sequence(F.lit(0), last.cast("int")), lambda at: last >= 0)
 
         def run(at: Column, width: Column) -> Column:
-            return F.concat_ws("", F.slice(pieces, 2 * at + 1, 2 * width - 1))
+            return F.concat_ws("", _stretch(pieces, 2 * at, 2 * width - 1))
 
         def around(pairs: Column) -> Column:
             def of_width(width: Column) -> Column:
                 found = F.filter(
-                    starts(width), lambda at: F.array_max(F.slice(pairs, at + 1, width - 1))
+                    starts(width), lambda at: F.array_max(_stretch(pairs, at, width - 1))
                 )
                 return F.transform(found, lambda at: run(at, width))
 
@@ -109,6 +109,11 @@ def _runs(text: Column, widths: Sequence[int], has_anchor: Callable[[Column], Co
     return let(F.flatten(F.zip_with(paragraphs, gaps, lambda a, b: F.array(a, b))), of_pieces)
 
 
+def _stretch(items: Column, start: Column, count: Column) -> Column:
+    """One or more items from ``start`` on. ``slice`` would copy the whole array at every call."""
+    return F.transform(F.sequence(start, start + count - 1), lambda at: F.get(items, at))
+
+
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' bigrams, made by the same expression as those of the documents."""
     rows = literal_rows(spark, "license string, family string, text string", templates)

@@ -94,6 +94,12 @@ def test_a_licence_of_several_paragraphs_is_located_anywhere_in_a_longer_text(sp
         assert texts[n][best.start : best.start + best.length] == wording
 
 
+def test_a_licence_is_found_behind_very_many_paragraphs(spark):
+    lead, template = "word\n\n" * 100_000, OF_SEVERAL_PARAGRAPHS[0]
+    (match,) = scan_licenses(documents(spark, [lead + template.text])).first().license_matches
+    assert match == (*template[:2], 1.0, len(lead), len(template.text))
+
+
 def test_a_notice_is_found_inside_a_sentence_unless_that_denies_it(spark):
     sentences = {
         "This project is licensed under the MIT License - see the LICENSE file for more.": "MIT",

@@ -100,10 +100,11 @@ def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFr
         .groupBy(*_BUCKET, F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
+    # Spark sizes the probes as if each fingerprint gave one row, and would broadcast them all.
     matches = (
         probes.join(still_crowded, _BUCKET, "left")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .join(tiles, [*_BUCKET, "tile"])
+        .join(tiles.hint("merge"), [*_BUCKET, "tile"])
         .where(F.col("members") != F.array("fingerprint"))
     )
 
@@ -140,11 +141,12 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
     stars = contract_to_stars(spanning_links(distinct, settings)).toDF("fingerprint", "centre")
     placed = distinct.join(stars, "fingerprint", "left")
     placed = materialize(placed.withColumn("centre", F.coalesce("centre", "fingerprint")))
-    firsts = placed.groupBy("centre").agg(F.min("first").alias("first"))
+    # All sides of these joins have about a row per document, so none is worth a broadcast.
+    firsts = placed.groupBy("centre").agg(F.min("first").alias("first")).hint("merge")
     answers = lookup(placed.drop("first"), firsts, "centre").withColumn("salt", F.explode("salts"))
     return (
         printed.select("*", salt)
-        .join(answers, ["fingerprint", "salt"])
+        .join(answers.hint("merge"), ["fingerprint", "salt"])
         .select(
             "doc_id",
             "text_hash",

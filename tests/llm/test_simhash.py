@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cartloom.llm import queries, simhash
-from tests.helpers import settings
+from cartloom.session import materialize
+from tests.helpers import final_plan, settings
 from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose
 
 
@@ -125,3 +126,11 @@ def test_the_query_matches_brute_force(spark, corpus_folder, corpus_texts):
     smallest = components(prints, close_pairs(prints))
     expected = [(doc_id, f"{prints[doc_id]:016x}", smallest[doc_id]) for doc_id in sorted(prints)]
     assert sorted(queries.simhash_components(spark, corpus_folder).collect()) == expected
+
+
+def test_neither_probes_nor_documents_are_broadcast(spark):
+    distinct = materialize(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")))
+    search = final_plan(simhash.spanning_links(distinct))
+    assert not re.search(r"BroadcastHashJoin.*Inner", search)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id % 1500) AS text")
+    assert "Broadcast" not in final_plan(simhash.near_duplicates(docs))

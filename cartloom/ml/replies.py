@@ -39,7 +39,9 @@ def scored_users(replies: DataFrame, features: DataFrame, *by: str) -> DataFrame
     """
     last = first_per_key(replies, ["user_id", *by], [F.desc("reply_id")])
     actual = features.withColumnRenamed("favorite_category", "actual_category")
-    return lookup(parse_replies(last), actual, "user_id")
+    # Once their variants are dropped, Spark takes the parsed replies for a small fraction of
+    # their size and would broadcast them, though they grow with the users as the features do.
+    return lookup(parse_replies(last).hint("merge"), actual, "user_id")
 
 
 def coverage_by_run(replies: DataFrame) -> DataFrame:

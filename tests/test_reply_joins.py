@@ -2,6 +2,7 @@
 
 from cartloom import tables
 from cartloom.plans import direct, modelling
+from cartloom.queries import predictions
 from cartloom.sources.inputs import read_input, read_landed
 from tests.helpers import final_plan
 
@@ -12,3 +13,8 @@ def test_replies_are_stored_without_a_broadcast(spark, warehouse, odd_folder, mo
     monkeypatch.setattr(warehouse, "replace", lambda _, rows: plans.append(final_plan(rows)))
     modelling.store_replies(warehouse, read_input(spark, str(odd_folder), "model_replies"))
     assert "Broadcast" not in plans[0]
+
+
+def test_model_versions_are_compared_without_broadcasting_their_replies(spark, odd_folder):
+    plan = final_plan(predictions.prediction_global_metrics(spark, str(odd_folder)))
+    assert "SortMergeJoin [~user_id" in plan

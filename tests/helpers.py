@@ -161,3 +161,17 @@ def jobs_run_by(spark, action: Callable[[], object]) -> int:
     before = scheduler.numTotalJobs()
     action()
     return scheduler.numTotalJobs() - before
+
+
+def shuffles_of(rows: DataFrame) -> list[list[int]]:
+    """For each shuffle by which the rows were really computed, the bytes in each partition."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            found.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return found

@@ -1,33 +1,56 @@
 """What each buyer bought: computed from the order lines, or from their stored totals.
 
-Every aggregate combines in each task before its shuffle, and distinct counts are shuffled by the
-counted value, so the guest account's lines never end up in one task.
+A busy account's lines are shuffled by cart or combined in each task first, so the guest account's
+never end up in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
 from cartloom.operators.line_totals import of_kind
 from cartloom.operators.ranking import first_per_key
 
+# A user with more than this share of all trade is spread over the tasks.
+BUSY_SHARE = 0.002
 
-def user_purchase_summary(lines: DataFrame, users: DataFrame) -> DataFrame:
+
+def user_purchase_summary(
+    lines: DataFrame, users: DataFrame, carts: DataFrame | None = None
+) -> DataFrame:
     """``user_totals`` with each buyer's name."""
-    return with_names(user_totals(lines), users)
+    return with_names(user_totals(lines, carts), users)
 
 
-def user_totals(lines: DataFrame) -> DataFrame:
+def user_totals(lines: DataFrame, carts: DataFrame | None = None) -> DataFrame:
     """What each buyer bought. Lines without a user form one row, which has no favourite.
 
     ``total_items_purchased`` counts lines rather than units, and ``avg_order_value`` divides the
     spend after it has been rounded to cents.
+
+    In a large shop a task sees few lines of any one user, so sums formed before the shuffle would
+    outweigh the lines. These are therefore brought together first: by user, or by cart for a busy
+    user. The busy ones are looked up right away, in one pass over ``user_id``. If the lines are
+    not stored, give the ``carts`` that they come from for that pass; no figure depends on it.
     """
-    return _figures(totals_with_favorite(lines, "user_id", {"total_orders": "cart_id"}))
+    is_busy = _is_busy(lines if carts is None else carts)
+    gathered = lines.withColumn("spread", F.when(is_busy, F.col("cart_id"))).repartition(
+        "user_id", "spread"
+    )
+    in_cart = Window.partitionBy("user_id", "spread", "cart_id").orderBy("cart_id")
+    opens_order = (F.row_number().over(in_cart) == 1) & F.col("cart_id").isNotNull()
+    parts = (
+        gathered.withColumn("opens_order", opens_order)
+        .withColumn("amount", money.line_amount())
+        .groupBy("user_id", "category")
+        .agg(F.lit(True).alias("is_category"), F.count_if("opens_order").alias("orders"), *_sums())
+    )
+    orders = F.zeroifnull(F.sum("orders")).alias("total_orders")
+    return _figures(_fold(parts, "user_id", [orders]))
 
 
 def with_names(totals: DataFrame, users: DataFrame) -> DataFrame:
@@ -78,15 +101,7 @@ def totals_with_favorite(lines: DataFrame, key: str, distincts: Mapping[str, str
     parts = (
         lines.withColumn("amount", money.line_amount())
         .groupingSets(sets, key, "category", *counted)
-        .agg(
-            (F.grouping("category") == 0).alias("is_category"),
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("items"),
-            F.sum("amount").alias("amount"),
-            F.count("amount").alias("amount_values"),
-            F.min("cart_date").alias("first_date"),
-            F.max("cart_date").alias("last_date"),
-        )
+        .agg((F.grouping("category") == 0).alias("is_category"), *_sums())
     )
     return _fold(parts, key, [F.count(column).alias(name) for name, column in distincts.items()])
 
@@ -107,6 +122,23 @@ def totals_from(line_totals: DataFrame) -> DataFrame:
     return _figures(_fold(parts, "user_id", [orders]))
 
 
+def _is_busy(trade: DataFrame) -> Column:
+    """True for the missing user, those over ``BUSY_SHARE`` of these rows, and maybe a few more."""
+    (frequent,) = trade.dropna(subset="user_id").freqItems(["user_id"], BUSY_SHARE).first()
+    return F.col("user_id").isNull() | F.col("user_id").isin(frequent)
+
+
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("items"),
+        F.sum("amount").alias("amount"),
+        F.count("amount").alias("amount_values"),
+        F.min("cart_date").alias("first_date"),
+        F.max("cart_date").alias("last_date"),
+    ]
+
+
 def _fold(parts: DataFrame, key: str, distincts: Iterable[Column]) -> DataFrame:
     """One row per key from its categories' sums and the rows that carry its counts and dates."""
 

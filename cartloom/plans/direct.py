@@ -25,13 +25,14 @@ def order_lines(landed: Landed) -> DataFrame:
 def purchase_summary(landed: Landed) -> DataFrame:
     """The rows of ``business.user_purchase_summary``."""
     users = staging.stage("users", landed["users"], through="last_name")
-    return customers.user_purchase_summary(order_lines(landed), users)
+    return customers.user_purchase_summary(order_lines(landed), users, landed["carts"])
 
 
 def features(landed: Landed) -> DataFrame:
     """The rows of ``ml.user_features``."""
     users = staging.stage("users", landed["users"], through="city")
-    return business.user_features(customers.user_totals(order_lines(landed)), users)
+    totals = customers.user_totals(order_lines(landed), landed["carts"])
+    return business.user_features(totals, users)
 
 
 def labels(landed: Landed) -> DataFrame:

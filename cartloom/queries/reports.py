@@ -45,7 +45,7 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's purchase figures alone, for readers who may not see the user records."""
-    return customers.user_totals(order_lines(spark, folder))
+    return customers.user_totals(order_lines(spark, folder), read_input(spark, folder, "raw_carts"))
 
 
 def favorite_category(spark: SparkSession, folder: str) -> DataFrame:

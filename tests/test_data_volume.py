@@ -1,10 +1,11 @@
 """How much the builds shuffle and write for each order line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from cartloom import tables
-from cartloom.operators import categories
-from tests.helpers import shuffles_of
+from cartloom.operators import categories, customers
+from tests.helpers import AS_IF_HUGE, settings, shuffles_of, tuples
 
 LINES = 120_000
 
@@ -26,6 +27,20 @@ def bytes_per_line(rows):
     return sum(map(sum, shuffles_of(rows))) / LINES
 
 
+def test_user_totals_shuffle_little_more_than_the_lines(spark):
+    assert bytes_per_line(customers.user_totals(scattered_lines(spark))) < 50
+
+
+@pytest.mark.parametrize("guest", ["-1", "NULL"])
+def test_an_account_with_a_third_of_the_lines_stays_spread(spark, guest):
+    lines = scattered_lines(spark, f"if(id % 3 = 0, {guest}, id % 3000)")
+    with settings(spark, AS_IF_HUGE):
+        totals = customers.user_totals(lines)
+        largest = max(shuffles_of(totals), key=sum)
+    assert max(largest) < sum(largest) / 10
+    assert tuples(totals.where(f"user_id <=> {guest}"), "total_orders") == [(LINES // 3,)]
+
+
 def test_counted_ids_are_shuffled_without_sums(spark):
     assert bytes_per_line(categories.totals(scattered_lines(spark))) < 28
 

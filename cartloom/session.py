@@ -30,6 +30,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes. A cart line takes about 5 of them in Parquet and 20 in a
+# shuffle, but over 100 in a sort, so tasks of the default sizes would need gigabytes and spill.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+CART_BYTES_PER_PARTITION = 4 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,6 +59,21 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def size_tasks_for_carts(spark: SparkSession, stored_bytes: int) -> None:
+    """Make more carts give more tasks instead of larger ones. No result depends on this.
+
+    Task sizes that the session has set stay as they are. Shuffles are only ever widened, and
+    adaptive execution merges the partitions of the small ones again.
+    """
+    for key, size in TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
+    width = spark.conf.get(SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    needed = stored_bytes // CART_BYTES_PER_PARTITION
+    if needed > int(width):
+        spark.conf.set(SHUFFLE_WIDTH, needed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach: ``spark.checkpoint.dir``.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cartloom.session import allow_repeated_json_keys
-from cartloom.sources.filesystem import path_exists
+from cartloom.session import allow_repeated_json_keys, size_tasks_for_carts
+from cartloom.sources.filesystem import path_exists, size_in_bytes
 from cartloom.tables import ENTITIES
 
 # The records of each entity, under the names that the service uses in its JSON.
@@ -64,8 +64,7 @@ def has_input(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Its schema is declared, so no job runs to infer it."""
-    if name in JSON_TEXT_TABLES:
-        allow_repeated_json_keys(spark)
+    _prepare_session(spark, folder, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -78,8 +77,7 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One input table as a stream of the Parquet files that it has and gets."""
-    if name in JSON_TEXT_TABLES:
-        allow_repeated_json_keys(spark)
+    _prepare_session(spark, folder, name)
     reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
@@ -92,3 +90,11 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
     """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options)
+
+
+def _prepare_session(spark: SparkSession, folder: str, name: str) -> None:
+    if name in JSON_TEXT_TABLES:
+        allow_repeated_json_keys(spark)
+    if name == "raw_carts":
+        path = f"{folder}/{name}.parquet"
+        size_tasks_for_carts(spark, size_in_bytes(spark, path) if path_exists(spark, path) else 0)

@@ -13,7 +13,7 @@ from cartloom.errors import BadInput
 from cartloom.functions.file_names import pull_day
 from cartloom.operators import intake
 from cartloom.operators.changes import CHANGE
-from cartloom.operators.joins import join_null_safe, stack
+from cartloom.operators.joins import stack
 from cartloom.plans.refresh import merge_staged, replace_staged
 from cartloom.session import Scratch, cached, materialize, run_together
 from cartloom.sources.files import read_files, write_files
@@ -103,8 +103,11 @@ def upsert_files(warehouse: Warehouse, entity: str, files: DataFrame) -> DataFra
     changes = warehouse.changes_since(table, revision)
     if changes is None:
         return merged.withColumn("action", F.lit("inserted"))
-    marked = join_null_safe(merged, changes.select(*table.keys, CHANGE), table.keys, "left")
-    return marked.select(*merged.columns, F.coalesce(CHANGE, F.lit("kept")).alias("action"))
+    # The change set holds its rows whole, so the table need not be joined to it to be marked.
+    has_changed = warehouse.revision(table) > revision
+    kept = warehouse.read(table, bookkeeping=True, without_last_merge=has_changed)
+    changed = changes.select(*merged.columns, F.col(CHANGE).alias("action"))
+    return stack([kept.withColumn("action", F.lit("kept")), changed])
 
 
 def _load_files(

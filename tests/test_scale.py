@@ -20,6 +20,7 @@ from cartloom.sources.warehouse import Warehouse
 from tests.helpers import (
     AS_IF_HUGE,
     cart,
+    files,
     final_plan,
     frame,
     jobs_run_by,
@@ -183,3 +184,17 @@ def test_a_product_gets_a_new_span_only_when_its_terms_change(spark):
 )
 def test_grids_and_as_of_lookups_need_no_cross_join(spark, odd_folder, query):
     assert not re.search("Cartesian|NestedLoop", final_plan(query(spark, str(odd_folder))))
+
+
+def test_an_upsert_marks_its_rows_with_one_join(spark, warehouse):
+    replace_staged(warehouse, "carts", frame(spark, "raw_carts", [cart(1, 7, [(1, 1), (2, 1)])]))
+    lines = '[{"productId": 2, "quantity": 5}, {"productId": 3, "quantity": 6}]'
+    body = f'[{{"id": 1, "userId": 7, "products": {lines}}}]'
+    batch = files(spark, {"carts_20260501_000000_000000.json": body})
+    shown = ("product_id", "quantity", "action")
+
+    merged = landing.upsert_files(warehouse, "carts", batch)
+    assert tuples(merged, *shown) == [(1, 1, "kept"), (2, 5, "updated"), (3, 6, "inserted")]
+    assert final_plan(merged).count("Join ") == 1
+    again = landing.upsert_files(warehouse, "carts", batch)
+    assert tuples(again, *shown) == [(1, 1, "kept"), (2, 5, "kept"), (3, 6, "kept")]

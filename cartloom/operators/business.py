@@ -18,10 +18,19 @@ BOUGHT = ("cart_id", "user_id", "cart_date", "product_id", "quantity")
 SHOWN = ("title", "category", "price")
 
 
-def order_items(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Cart lines priced with their product's newest version. Unknown products drop out."""
-    catalogue = products.select("product_id", *SHOWN)
-    return lookup(cart_lines, catalogue, "product_id").select(_order_line(F.col, F.col))
+def order_items(cart_lines: DataFrame, products: DataFrame, part: str | None = None) -> DataFrame:
+    """Cart lines priced with their product's newest version. Unknown products drop out.
+
+    Lines that are partitioned by product and a column ``part`` are priced where they lie. The
+    products then need that column too, with a row for each of their parts.
+    """
+    if part is None:
+        priced = lookup(cart_lines, products.select("product_id", *SHOWN), "product_id")
+    else:
+        # A task hashes its share of the products, which spares it a second sort of the lines.
+        catalogue = products.select("product_id", part, *SHOWN).hint("shuffle_hash")
+        priced = cart_lines.join(catalogue, ["product_id", part])
+    return priced.select(_order_line(F.col, F.col))
 
 
 def order_item_pairs(line_pairs: DataFrame, product_pairs: DataFrame) -> DataFrame:

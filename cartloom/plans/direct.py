@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators import business, customers, staging
+from cartloom.operators import business, customers, skew, staging
 from cartloom.operators.loads import Landed
+from cartloom.tables import STG_CARTS
 
 
 def catalogue(landed: Landed) -> DataFrame:
@@ -18,8 +19,29 @@ def catalogue(landed: Landed) -> DataFrame:
 
 
 def order_lines(landed: Landed) -> DataFrame:
-    """The rows of ``business.order_items``."""
-    return business.order_items(staging.stage("carts", landed["carts"]), catalogue(landed))
+    """The rows of ``business.order_items``, staged and priced in one shuffle of the lines.
+
+    All versions of a line share its product, so they can be compared where they meet that product.
+    A best seller's lines are cut into parts by cart. That cannot spread the lines of a busy cart,
+    so those are staged first. The busy products and carts are looked up right away.
+    """
+    versions, products = staging.flat_cart_lines(landed["carts"]), catalogue(landed)
+    best_sellers, busy_carts = skew.busy_ids(versions, "product_id", "cart_id")
+    in_busy_cart = skew.is_among("cart_id", busy_carts)
+    # Null keeps the part from being a constant, which Spark would drop from the keys of the join.
+    is_split = skew.is_among("product_id", [*best_sellers, None])
+    gathered = (
+        versions.where(~in_busy_cart)
+        .withColumn("part", skew.part_by("cart_id", is_split))
+        .repartition("product_id", "part")
+    )
+    lines = staging.newest(gathered, [*STG_CARTS.keys, "part"])
+    copies = products.withColumn("part", skew.every_part(is_split))
+    priced = business.order_items(lines, copies, "part")
+    if not busy_carts:
+        return priced
+    rest = staging.newest(versions.where(in_busy_cart), STG_CARTS.keys)
+    return priced.union(business.order_items(rest, products))
 
 
 def purchase_summary(landed: Landed) -> DataFrame:

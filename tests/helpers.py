@@ -10,7 +10,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cartloom.queries import sql
 from cartloom.sources import inputs
@@ -149,6 +149,31 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_of(action: Callable[[], object]) -> str:
+    """The physical plans of all that an action writes, and of the rows that it returns, if any."""
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
+        result = action()
+    frames = [call.args[0]._df for call in spy.call_args_list]
+    frames += [result] if isinstance(result, DataFrame) else []
+    return "\n".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
+
+
+def generated_shop(spark, cart_id="id DIV 6", product_id="pmod(hash(id DIV 2), 900)"):
+    """120,000 cart records of one line, by default two versions of each, and 800 products."""
+    loaded_at = "TIMESTAMP_NTZ '2026-01-05' + make_ym_interval(0, int(id % 3)) AS loaded_at"
+    carts = spark.range(120_000, numPartitions=8).selectExpr(
+        f"bigint({cart_id}) AS id",
+        "id % 50 AS user_id",
+        "'2026-01-01' AS date_text",
+        f"array(struct(bigint({product_id}) AS product_id, id % 7 AS quantity)) AS products",
+        "concat('carts_', id % 5) AS source_file",
+        loaded_at,
+    )
+    products = [product(number, number / 4, f"category {number % 4}") for number in range(800)]
+    return landed(spark, products=products) | {"carts": carts}
+
+
 def shop_folder(folder: Path, **rows: list[dict]) -> str:
     """Write all input tables; those that are not given are empty."""
     write(folder, {name: rows.get(name, []) for name in SCHEMAS})

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
+from cartloom.operators import skew
 from cartloom.operators.line_totals import of_kind
 from cartloom.operators.ranking import first_per_key
 
-# A user with more than this share of all trade is spread over the tasks.
-BUSY_SHARE = 0.002
-
 
 def user_purchase_summary(
     lines: DataFrame, users: DataFrame, carts: DataFrame | None = None
@@ -36,18 +34,22 @@ def user_totals(lines: DataFrame, carts: DataFrame | None = None) -> DataFrame:
     outweigh the lines. These are therefore brought together first: by user, or by cart for a busy
     user. The busy ones are looked up right away, in one pass over ``user_id``. If the lines are
     not stored, give the ``carts`` that they come from for that pass; no figure depends on it.
+    A busy user's carts form a fixed number of parts, so one more shuffle finishes every user.
     """
-    is_busy = _is_busy(lines if carts is None else carts)
-    gathered = lines.withColumn("spread", F.when(is_busy, F.col("cart_id"))).repartition(
-        "user_id", "spread"
-    )
+    (busy,) = skew.busy_ids(lines if carts is None else carts, "user_id")
+    spread = skew.part_by("cart_id", skew.is_among("user_id", [*busy, None]))
+    gathered = lines.withColumn("spread", spread).repartition("user_id", "spread")
     in_cart = Window.partitionBy("user_id", "spread", "cart_id").orderBy("cart_id")
     opens_order = (F.row_number().over(in_cart) == 1) & F.col("cart_id").isNotNull()
+    added = [F.sum(c).alias(c) for c in ("orders", "lines", "items", "amount", "amount_values")]
     parts = (
         gathered.withColumn("opens_order", opens_order)
         .withColumn("amount", money.line_amount())
+        .groupBy("user_id", "spread", "category")
+        .agg(F.count_if("opens_order").alias("orders"), *_sums())
+        .repartition("user_id")
         .groupBy("user_id", "category")
-        .agg(F.lit(True).alias("is_category"), F.count_if("opens_order").alias("orders"), *_sums())
+        .agg(F.lit(True).alias("is_category"), *added, *_date_span())
     )
     orders = F.zeroifnull(F.sum("orders")).alias("total_orders")
     return _figures(_fold(parts, "user_id", [orders]))
@@ -122,10 +124,8 @@ def totals_from(line_totals: DataFrame) -> DataFrame:
     return _figures(_fold(parts, "user_id", [orders]))
 
 
-def _is_busy(trade: DataFrame) -> Column:
-    """True for the missing user, those over ``BUSY_SHARE`` of these rows, and maybe a few more."""
-    (frequent,) = trade.dropna(subset="user_id").freqItems(["user_id"], BUSY_SHARE).first()
-    return F.col("user_id").isNull() | F.col("user_id").isin(frequent)
+def _date_span() -> list[Column]:
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
 
 
 def _sums() -> list[Column]:
@@ -150,8 +150,7 @@ def _fold(parts: DataFrame, key: str, distincts: Iterable[Column]) -> DataFrame:
         *[F.sum(of_categories(F.col(c))).alias(c) for c in ("lines", "amount", "amount_values")],
         F.count("category").alias("categories"),
         F.min(of_categories(category_preference(F.col("items"))))["category"].alias("favorite"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        *_date_span(),
     )
 
 

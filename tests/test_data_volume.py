@@ -31,6 +31,10 @@ def test_user_totals_shuffle_little_more_than_the_lines(spark):
     assert bytes_per_line(customers.user_totals(scattered_lines(spark))) < 50
 
 
+def test_user_totals_shuffle_their_sums_once(spark):
+    assert len(shuffles_of(customers.user_totals(scattered_lines(spark)))) == 2
+
+
 @pytest.mark.parametrize("guest", ["-1", "NULL"])
 def test_an_account_with_a_third_of_the_lines_stays_spread(spark, guest):
     lines = scattered_lines(spark, f"if(id % 3 = 0, {guest}, id % 3000)")

@@ -14,11 +14,12 @@ adds its changed lines to them, so nobody's earlier purchases are aggregated aga
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
 from cartloom.operators.joins import stack
+from cartloom.operators.skew import busy_ids, is_among
 from cartloom.tables import LINE_TOTALS
 
 _COUNTED = {
@@ -30,9 +31,16 @@ _COUNTED = {
 
 
 def of_lines(lines: DataFrame) -> DataFrame:
-    """The totals of these order lines, in two passes over them."""
-    signed = lines.withColumns({"sign": F.lit(1), "held": F.lit(1)})
-    return _together(_spend(signed), _counts(signed))
+    """The totals of these stored order lines, whose columns are read several times.
+
+    In a large shop a task sees few lines of any one user, so sums formed before the shuffle would
+    outweigh the lines. Only those of busy users, looked up right away, and of categories combine.
+    """
+    (busy,) = busy_ids(lines, "user_id")
+    signed, is_busy = lines.withColumn("sign", F.lit(1)), is_among("user_id", busy)
+    combining = {"user_id": signed.where(is_busy), "category": signed}
+    counts = [_count(combining[owner], kind) for kind, (owner, _) in _COUNTED.items()]
+    return _together(_spend(combining["user_id"]), _by_user(signed.where(~is_busy)), *counts)
 
 
 def gains(signed_lines: DataFrame, their_carts: DataFrame) -> DataFrame:
@@ -50,23 +58,58 @@ def of_kind(kind: str, value: Column | str) -> Column:
     return F.when(F.col("kind") == kind, F.col(value) if isinstance(value, str) else value)
 
 
+def _by_user(signed: DataFrame) -> DataFrame:
+    """The users' three kinds of rows from one shuffle of their lines, which all have sign 1."""
+    in_cart = Window.partitionBy("user_id", "cart_id").orderBy("cart_id")
+    opens_order = (F.row_number().over(in_cart) == 1) & F.col("cart_id").isNotNull()
+    is_dated = F.col("cart_date").isNotNull()
+    kinds = F.array(F.lit("spend"), F.when(is_dated, "day"), F.when(opens_order, "user_orders"))
+    cells = (
+        signed.repartition("user_id")
+        .withColumn("kinds", kinds)
+        .withColumn("kind", F.explode("kinds"))
+        .dropna(subset="kind")
+        .withColumns({c: of_kind("spend", c) for c in ("category", "quantity", "unit_price")})
+        .withColumn("cart_date", of_kind("day", "cart_date"))
+    )
+    return _sums(cells, "kind", "user_id", "category", "cart_date")
+
+
+def _count(lines: DataFrame, kind: str) -> DataFrame:
+    """The rows of one counted kind, from all the lines of their owners.
+
+    Carts are marked as bits in words of 64 ids, so neighbouring carts share a shuffled row.
+    """
+    owner, counted = _COUNTED[kind]
+    known = lines.dropna(subset=counted).withColumn("kind", F.lit(kind))
+    if counted != "cart_id":
+        return known.groupBy("kind", owner, counted).count()
+    marks = F.bit_or(F.expr("shiftleft(1L, int(cart_id & 63))")).alias("marks")
+    words = known.groupBy("kind", owner, F.shiftright("cart_id", 6)).agg(marks)
+    return words.groupBy("kind", owner).agg(F.sum(F.bit_count("marks")).alias("count"))
+
+
 def _spend(signed: DataFrame) -> DataFrame:
+    return _sums(signed, "user_id", "category").withColumn("kind", F.lit("spend"))
+
+
+def _sums(signed: DataFrame, *keys: str) -> DataFrame:
     """Each sum comes with its number of values, which tells a sum of 0 from a sum of nothing."""
     sign = F.col("sign")
+    has_units, has_price = F.col("units").isNotNull(), F.col("unit_price").isNotNull()
     terms = {
         "count": sign,
         "items": F.col("units"),
-        "item_values": F.when(F.col("units").isNotNull(), sign),
+        "item_values": F.when(has_units, sign),
         "amount": money.line_amount(quantity="units"),
-        "amount_values": F.when(F.col("revenue").isNotNull(), sign),
+        "amount_values": F.when(has_units & has_price, sign),
         "prices": money.line_amount(quantity="sign"),
-        "price_values": F.when(F.col("unit_price").isNotNull(), sign),
+        "price_values": F.when(has_price, sign),
     }
     return (
         signed.withColumn("units", sign * F.col("quantity"))
-        .groupBy("user_id", "category")
+        .groupBy(*keys)
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .withColumn("kind", F.lit("spend"))
     )
 
 
@@ -91,7 +134,7 @@ def _counts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _together(spend: DataFrame, counts: DataFrame) -> DataFrame:
+def _together(spend: DataFrame, *others: DataFrame) -> DataFrame:
     sums = spend.drop(*LINE_TOTALS.keys).columns
     filled = (F.coalesce(name, F.lit(0)).alias(name) for name in sums)
-    return stack([spend, counts]).select(*LINE_TOTALS.keys, *filled)
+    return stack([spend, *others]).select(*LINE_TOTALS.keys, *filled)

@@ -7,7 +7,8 @@ independent of row order, repeats and the way records are cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cartloom.functions.money import finite
 from cartloom.operators.changes import winning_changes
 from cartloom.operators.joins import among, join_null_safe
 from cartloom.operators.ranking import first_per_key
+from cartloom.operators.skew import busy_ids, is_among
 from cartloom.tables import STAGED
 
 
@@ -99,6 +101,30 @@ def stage(entity: str, records: DataFrame, through: str | None = None) -> DataFr
     return newest(FLATTEN[entity](records), STAGED[entity].keys, through)
 
 
+def stage_cart_history(records: DataFrame, in_id_ranges: bool = False) -> DataFrame:
+    """The rows of ``stage`` for carts, by a way that pays off for more than a small batch."""
+    step = partial(newest, keys=STAGED["carts"].keys)
+    return cart_by_cart(flat_cart_lines(records), step, in_id_ranges)
+
+
+def cart_by_cart(
+    versions: DataFrame, step: Callable[[DataFrame], DataFrame], in_id_ranges: bool = False
+) -> DataFrame:
+    """The rows of ``step(versions)``, for a step that treats each ``cart_id`` on its own.
+
+    A cart's lines travel side by side, where their shared user, date and file compress well. No
+    scan sorts them, and the step needs no shuffle of its own. Busy carts, looked up right away,
+    are left for the step to spread line by line. With ``in_id_ranges`` each task gets neighbouring
+    carts, at the cost of one more scan.
+    """
+    (busy,) = busy_ids(versions, "cart_id")
+    is_busy = is_among("cart_id", busy)
+    others = versions.where(~is_busy)
+    gather = others.repartitionByRange if in_id_ranges else others.repartition
+    rows = step(gather("cart_id"))
+    return rows.union(step(versions.where(is_busy))) if busy else rows
+
+
 def stage_whole_carts(records: DataFrame) -> DataFrame:
     """Staged cart lines where a cart's newest file replaces it whole, so dropped lines go."""
     return stage("carts", among(records, _newest_files(records)))

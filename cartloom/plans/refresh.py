@@ -64,7 +64,11 @@ def replace_staged(warehouse: Warehouse, entity: str, records: DataFrame) -> Non
     """Make the entity's staged table hold the newest versions among these records."""
     table = STAGED[entity]
     starts = range_starts(records, "id") if table.sorted_by and warehouse.ranged else None
-    warehouse.replace(table, staging.stage(entity, records), starts=starts)
+    if entity == "carts":
+        lines = staging.stage_cart_history(records, in_id_ranges=bool(starts))
+        warehouse.replace(table, lines, starts=starts, gathered=True)
+    else:
+        warehouse.replace(table, staging.stage(entity, records), starts=starts)
 
 
 def merge_staged(

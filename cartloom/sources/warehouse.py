@@ -125,15 +125,17 @@ class Warehouse:
         rows: DataFrame,
         built_from: dict | None = None,
         starts: list[int] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Make these rows the whole table.
 
         Given ``range_starts`` for its ``sorted_by`` column, it is partitioned into those ranges.
+        That takes a shuffle, unless the rows are ``gathered`` so that each task holds few ranges.
         """
         version = {
             "revision": self.revision(table) + 1,
             "schema": rows.schema.toNullable().json(),
-            **self._write_snapshot(table, rows, starts),
+            **self._write_snapshot(table, rows, starts, gathered),
             "change_sets": [],
             "last_merge": None,
             "built_from": built_from or {},
@@ -246,12 +248,15 @@ class Warehouse:
         in_span = value.between(found["least"], found["greatest"])
         return folders, in_span | (value.isNull() & F.lit(found["has_null"]))
 
-    def _write_snapshot(self, table: Table, rows: DataFrame, starts: list[int] | None) -> dict:
+    def _write_snapshot(
+        self, table: Table, rows: DataFrame, starts: list[int] | None, gathered: bool = False
+    ) -> dict:
         if starts is None:
             folder = self._write(table, "snapshot", _in_order(table, rows))
         else:
             placed = rows.withColumn(_RANGE, range_of(F.col(table.sorted_by), starts))
-            ordered = placed.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, table.sorted_by)
+            together = placed if gathered else placed.hint("rebalance", _RANGE)
+            ordered = together.sortWithinPartitions(_RANGE, table.sorted_by)
             folder = self._write(table, "snapshot", ordered, _RANGE)
             location = self._location(table, folder)
             # Without rows no partition is written, but SQL needs a file to take the columns from.

@@ -7,6 +7,7 @@ size is bounded by the calendar however often a key occurs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,8 +164,12 @@ def month_spans(entity: str, records: DataFrame, columns: Sequence[str]) -> Data
 
     The columns must be given in their staged order. A span lasts until one of them changes.
     """
-    keys = STAGED[entity].keys
     versions = staging.FLATTEN[entity](records, F.last_day(load_day()).alias("since"))
+    spans = partial(_spans, keys=STAGED[entity].keys, columns=columns)
+    return staging.cart_by_cart(versions, spans) if entity == "carts" else spans(versions)
+
+
+def _spans(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     monthly = staging.newest(versions, [*keys, "since"], through=columns[-1])
     months = Window.partitionBy(*keys).orderBy("since")
     version = F.struct(*staging.precedence(monthly.columns, [*keys, "since"]))

@@ -35,6 +35,8 @@ SETTINGS = {
 TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # By default the lines of a best seller stay in one task of a join until they fill 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
 }
 SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 CART_BYTES_PER_PARTITION = 4 * 2**20

@@ -7,7 +7,7 @@ from tests.helpers import generated_shop, shuffles_of
 
 def test_the_spans_of_cart_lines_take_one_shuffle(spark):
     spans = history.month_spans("carts", generated_shop(spark)["carts"], ["user_id", "quantity"])
-    assert len(shuffles_of(spans)) == 1
+    assert len(shuffles_of(spans.selectExpr("quantity", "year(until)"))) == 1
 
 
 def test_a_join_splits_a_best_seller_at_twice_the_size_of_a_task(spark):

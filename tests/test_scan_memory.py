@@ -15,6 +15,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
     "name",
     [
         "data_test_suite",
+        "check_not_null_rows",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

@@ -18,6 +18,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
         "check_not_null_rows",
         "warehouse_full_refresh",
         "dashboard_prediction_report",
+        "revenue_reconciliation",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

@@ -19,6 +19,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
         "warehouse_full_refresh",
         "dashboard_prediction_report",
         "revenue_reconciliation",
+        "category_revenue_trend",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

@@ -21,6 +21,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
         "revenue_reconciliation",
         "category_revenue_trend",
         "user_purchase_summary",
+        "user_totals",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

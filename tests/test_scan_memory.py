@@ -24,6 +24,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
         "user_totals",
         "dashboard_top_customers",
         "interest_model_class_metrics",
+        "interest_model_confusion_matrix",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

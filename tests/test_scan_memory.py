@@ -25,6 +25,7 @@ AFTER_THE_SCAN = r"- (\w+) .*\n(?:.*- (?:Project|Filter) .*\n)*.*- Generate inli
         "dashboard_top_customers",
         "interest_model_class_metrics",
         "interest_model_confusion_matrix",
+        "interest_model_feature_importance",
     ],
 )
 def test_scanned_lines_go_straight_into_a_shuffle(spark, odd_folder, name):

@@ -26,6 +26,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return facts.join(other, same_id, how).drop("_other")
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables with one row per key, such as per user, without holding either in memory.
+
+    Spark takes a few columns of a wide, compressed table for a small fraction of their size, and
+    would send millions of rows through the driver into every task. So the sides are merged.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

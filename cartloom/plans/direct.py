@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators import business, customers, skew, staging
+from cartloom.operators.joins import join_one_to_one
 from cartloom.operators.loads import Landed
 from cartloom.tables import STG_CARTS
 
@@ -61,4 +62,4 @@ def labels(landed: Landed) -> DataFrame:
     """``user_id`` and ``favorite_category`` of ``features``, without counting orders or money."""
     known = landed["users"].select(F.col("id").alias("user_id")).distinct()
     favorites = customers.favorite_categories(order_lines(landed))
-    return favorites.join(known, "user_id").select("user_id", "favorite_category")
+    return join_one_to_one(favorites, known, "user_id").select("user_id", "favorite_category")

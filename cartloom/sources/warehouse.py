@@ -252,7 +252,7 @@ class Warehouse:
         self, table: Table, rows: DataFrame, starts: list[int] | None, gathered: bool = False
     ) -> dict:
         if starts is None:
-            folder = self._write(table, "snapshot", _in_order(table, rows))
+            folder = self._write(table, "snapshot", _in_order(table, rows, *table.grouped_by))
         else:
             placed = rows.withColumn(_RANGE, range_of(F.col(table.sorted_by), starts))
             together = placed if gathered else placed.hint("rebalance", _RANGE)
@@ -276,8 +276,8 @@ class Warehouse:
             self.register(table)
 
 
-def _in_order(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+def _in_order(table: Table, rows: DataFrame, *first: str) -> DataFrame:
+    return rows.sortWithinPartitions(*first, table.sorted_by) if table.sorted_by else rows
 
 
 def _last_changes(table: Table, changes: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ class Table:
     ``keys`` identify a row, null being a value like any other. ``bookkeeping`` columns are stored
     so that later batches can be merged, and are hidden from ordinary readers. ``sorted_by`` names
     a key that rises over time; rows are laid out by it, so a batch reads only its own part.
+    A table that takes no batches is sorted by ``grouped_by`` first. Neighbouring rows then share
+    those values, which compress well in its files and in the shuffles of whatever reads them.
     """
 
     layer: str
@@ -19,6 +21,7 @@ class Table:
     keys: tuple[str, ...]
     bookkeeping: tuple[str, ...] = ()
     sorted_by: str | None = None
+    grouped_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -28,7 +31,13 @@ STG_PRODUCTS = Table("staging", "stg_products", ("product_id",), ("source_file",
 STG_USERS = Table("staging", "stg_users", ("user_id",), ("source_file",))
 STG_CARTS = Table("staging", "stg_carts", ("cart_id", "product_id"), ("source_file",), "cart_id")
 
-ORDER_ITEMS = Table("business", "order_items", ("cart_id", "product_id"), sorted_by="cart_id")
+ORDER_ITEMS = Table(
+    "business",
+    "order_items",
+    ("cart_id", "product_id"),
+    sorted_by="cart_id",
+    grouped_by=("category", "unit_price"),
+)
 USER_PURCHASE_SUMMARY = Table("business", "user_purchase_summary", ("user_id",))
 REVENUE_BY_CATEGORY = Table("business", "revenue_by_category", ("category",), ("totals",))
 # Sums between the order lines and the two tables above, which let a batch add to those.

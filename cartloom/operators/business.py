@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.errors import BadInput
 from cartloom.operators.changes import AFTER, BEFORE
-from cartloom.operators.joins import lookup
+from cartloom.operators.joins import join_one_to_one, lookup
 
 # What an order line takes from its cart line, and what it shows of its product.
 BOUGHT = ("cart_id", "user_id", "cart_date", "product_id", "quantity")
@@ -60,7 +60,7 @@ def _order_line(line: Callable[[str], Column], product: Callable[[str], Column])
 
 def user_features(summary: DataFrame, users: DataFrame) -> DataFrame:
     """The model's inputs and label for every buyer who has a user record."""
-    return summary.join(users.select("user_id", "city"), "user_id").select(
+    return join_one_to_one(summary, users.select("user_id", "city"), "user_id").select(
         "user_id",
         "total_orders",
         "total_items_purchased",

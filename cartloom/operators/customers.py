@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions import money
 from cartloom.operators import skew
+from cartloom.operators.joins import join_one_to_one
 from cartloom.operators.line_totals import of_kind
 from cartloom.operators.ranking import first_per_key
 
@@ -58,7 +59,7 @@ def user_totals(lines: DataFrame, carts: DataFrame | None = None) -> DataFrame:
 def with_names(totals: DataFrame, users: DataFrame) -> DataFrame:
     """Add each buyer's ``full_name``, which is null if a part of it or the user is missing."""
     full_name = F.concat("first_name", F.lit(" "), "last_name").alias("full_name")
-    named = totals.join(users.select("user_id", full_name), "user_id", "left")
+    named = join_one_to_one(totals, users.select("user_id", full_name), "user_id", "left")
     return named.select("user_id", "full_name", *totals.columns[1:])
 
 

@@ -36,24 +36,39 @@ def user_totals(lines: DataFrame, carts: DataFrame | None = None) -> DataFrame:
     user. The busy ones are looked up right away, in one pass over ``user_id``. If the lines are
     not stored, give the ``carts`` that they come from for that pass; no figure depends on it.
     A busy user's carts form a fixed number of parts, so one more shuffle finishes every user.
+    Only those parts take it category by category; any other user is a single row by then.
     """
     (busy,) = skew.busy_ids(lines if carts is None else carts, "user_id")
-    spread = skew.part_by("cart_id", skew.is_among("user_id", [*busy, None]))
+    is_split = skew.is_among("user_id", [*busy, None])
+    spread = skew.part_by("cart_id", is_split)
     gathered = lines.withColumn("spread", spread).repartition("user_id", "spread")
     in_cart = Window.partitionBy("user_id", "spread", "cart_id").orderBy("cart_id")
     opens_order = (F.row_number().over(in_cart) == 1) & F.col("cart_id").isNotNull()
-    added = [F.sum(c).alias(c) for c in ("orders", "lines", "items", "amount", "amount_values")]
+    added = [F.sum(c).alias(c) for c in ("total_orders", "lines", "amount", "amount_values")]
+    carried = [*added, *_date_span()]
+    best = F.min(category_preference(F.col("items")))["category"]
     parts = (
         gathered.withColumn("opens_order", opens_order)
         .withColumn("amount", money.line_amount())
         .groupBy("user_id", "spread", "category")
-        .agg(F.count_if("opens_order").alias("orders"), *_sums())
-        .repartition("user_id")
+        .agg(F.count_if("opens_order").alias("total_orders"), *_sums())
+        .groupBy("user_id", "spread", F.when(is_split, F.col("category")).alias("unfinished"))
+        .agg(
+            best.alias("category"),
+            F.sum(F.when(is_split, F.col("items"))).alias("items"),
+            F.count("category").alias("categories"),
+            *carried,
+        )
+    )
+    totals = (
+        parts.repartition("user_id")
         .groupBy("user_id", "category")
-        .agg(F.lit(True).alias("is_category"), *added, *_date_span())
+        .agg(F.sum("items").alias("items"), F.max("categories").alias("categories"), *carried)
+        .groupBy("user_id")
+        .agg(best.alias("favorite"), F.sum("categories").alias("categories"), *carried)
     )
-    orders = F.zeroifnull(F.sum("orders")).alias("total_orders")
-    return _figures(_fold(parts, "user_id", [orders]))
+    counts = {name: F.zeroifnull(name) for name in ("total_orders", "categories")}
+    return _figures(totals.withColumns(counts))
 
 
 def with_names(totals: DataFrame, users: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ REWRITE_SHARE = 0.2
 
 _REVISION = "_revision"
 _RANGE = "id_range"
+# A file of a large shop holds so many different ids that a dictionary costs more than it saves.
+_PLAIN_IDS = {f"parquet.enable.dictionary#{c}": False for c in ("cart_id", "user_id", "product_id")}
 # Tables are written from several threads, but views cannot safely be replaced at the same time.
 _CATALOG_LOCK = threading.Lock()
 
@@ -266,7 +268,7 @@ class Warehouse:
 
     def _write(self, table: Table, kind: str, rows: DataFrame, *partitions: str) -> str:
         folder = f"{kind}-{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*partitions)
+        writer = rows.write.options(**_PLAIN_IDS).partitionBy(*partitions)
         writer.parquet(self._location(table, folder), compression="zstd")
         return folder
 

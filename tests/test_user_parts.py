@@ -1,9 +1,15 @@
 """Only busy accounts carry their categories through the last shuffle of the user totals."""
 
+import re
+
 import pytest
 
 from cartloom.operators import customers, line_totals
-from tests.helpers import assert_same, shuffles_of
+from cartloom.queries.catalog import all_queries
+from tests.helpers import assert_same, plans_of, shop_folder, shuffles_of
+
+# The step whose rows go into the shuffle that brings each user's parts together.
+BEFORE_THE_LAST_SHUFFLE = r"hashpartitioning\(user_id#\w+, \d+\), REPARTITION_BY_COL.*\n(.*)"
 
 
 def order_lines(spark, categories, user_id="pmod(hash(id), 3000)"):
@@ -29,3 +35,15 @@ def test_busy_and_ordinary_accounts_agree_with_their_line_totals(spark, categori
     user_id = "CASE id % 5 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE pmod(hash(id), 20000) END"
     lines = order_lines(spark, categories, user_id)
     assert_same(customers.user_totals(lines), customers.totals_from(line_totals.of_lines(lines)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "revenue_reconciliation",
+    ],
+)
+def test_favourites_are_chosen_before_the_last_shuffle(spark, tmp_path, name):
+    plans = plans_of(lambda: all_queries()[name](spark, shop_folder(tmp_path)))
+    (step,) = re.findall(BEFORE_THE_LAST_SHUFFLE, plans)
+    assert "min(struct(fewer" in step

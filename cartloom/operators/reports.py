@@ -17,12 +17,24 @@ PREDICTION_REPORT = (
 
 
 def sales(lines: DataFrame, *keys: str) -> DataFrame:
-    """Orders, customers, lines and the exact revenue ``amount`` per group, or overall."""
-    return lines.groupBy(*keys).agg(
-        F.count_distinct("cart_id").alias("total_orders"),
-        F.count_distinct("user_id").alias("unique_customers"),
-        F.count("*").alias("lines"),
-        F.sum(money.line_amount()).alias("amount"),
+    """Orders, customers, lines and the exact revenue ``amount`` per group, or overall.
+
+    A task holds an entry for each cart and user that it sees. To keep wide sums out of those, the
+    lines are only counted there, per quantity and price, and valued after the shuffle.
+    """
+    is_sale, is_cart, is_user = (F.col("place") == place for place in range(3))
+    values = F.posexplode(F.array("quantity", "cart_id", "user_id")).alias("place", "value")
+    counted = (
+        lines.select(*keys, "unit_price", values)
+        .withColumn("unit_price", F.when(is_sale, F.col("unit_price")))
+        .groupBy("value", "unit_price", "place", *keys)
+        .agg(F.count_if(is_sale).alias("lines"))
+    )
+    return counted.groupBy(*keys).agg(
+        F.count(F.when(is_cart, F.col("value"))).alias("total_orders"),
+        F.count(F.when(is_user, F.col("value"))).alias("unique_customers"),
+        F.zeroifnull(F.sum("lines")).alias("lines"),
+        F.sum(F.col("lines") * money.line_amount("value")).alias("amount"),
     )
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # An id is busy if it has more rows than one of PARTS equal parts of the table, and over FEW_ROWS.
 PARTS = 500
 FEW_ROWS = 10_000
+# A part grows with the table and a task must not, so over MANY_ROWS an id is busy at any share.
+MANY_ROWS = 100_000
+# The ids that are kept count of, enough to find any with a 2,000th of the rows.
+_CANDIDATES = 10_000
 # The share of rows that is counted. A busy id still has hundreds of them.
 _COUNTED_SHARE = 0.03
 
@@ -21,11 +25,11 @@ def busy_ids(rows: DataFrame, *columns: str) -> list[list[int | None]]:
     depend on them.
     """
     sketches = [
-        F.struct(F.call_function("approx_top_k", F.col(c), F.lit(PARTS)), F.count(c))
+        F.struct(F.call_function("approx_top_k", F.col(c), F.lit(_CANDIDATES)), F.count(c))
         for c in columns
     ]
     total, *found = rows.sample(_COUNTED_SHARE, seed=1).agg(F.count("*"), *sketches).first()
-    most = max(total / PARTS, FEW_ROWS * _COUNTED_SHARE)
+    most = min(max(total / PARTS, FEW_ROWS * _COUNTED_SHARE), MANY_ROWS * _COUNTED_SHARE)
     counts = [dict(commonest) | {None: total - named} for commonest, named in found]
     return [[item for item, count in column.items() if count > most] for column in counts]
 

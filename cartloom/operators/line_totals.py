@@ -31,16 +31,15 @@ _COUNTED = {
 
 
 def of_lines(lines: DataFrame) -> DataFrame:
-    """The totals of these stored order lines, whose columns are read several times.
+    """The totals of these stored order lines, in two passes after one over ``user_id``.
 
     In a large shop a task sees few lines of any one user, so sums formed before the shuffle would
     outweigh the lines. Only those of busy users, looked up right away, and of categories combine.
     """
     (busy,) = busy_ids(lines, "user_id")
     signed, is_busy = lines.withColumn("sign", F.lit(1)), is_among("user_id", busy)
-    combining = {"user_id": signed.where(is_busy), "category": signed}
-    counts = [_count(combining[owner], kind) for kind, (owner, _) in _COUNTED.items()]
-    return _together(_spend(combining["user_id"]), _by_user(signed.where(~is_busy)), *counts)
+    combined = _sums(_count(lines, is_busy), *LINE_TOTALS.keys)
+    return _together(combined, _by_user(signed.where(~is_busy)))
 
 
 def gains(signed_lines: DataFrame, their_carts: DataFrame) -> DataFrame:
@@ -75,18 +74,41 @@ def _by_user(signed: DataFrame) -> DataFrame:
     return _sums(cells, "kind", "user_id", "category", "cart_date")
 
 
-def _count(lines: DataFrame, kind: str) -> DataFrame:
-    """The rows of one counted kind, from all the lines of their owners.
+def _count(lines: DataFrame, is_busy: Column) -> DataFrame:
+    """Parts of all the categories' and busy users' rows, each standing for ``sign`` lines or carts.
 
-    Carts are marked as bits in words of 64 ids, so neighbouring carts share a shuffled row.
+    Carts are marked as bits in words of 64 ids, so neighbouring carts share a shuffled row. Spend
+    is only counted here, per quantity and price, so that no row has to carry wide sums.
     """
-    owner, counted = _COUNTED[kind]
-    known = lines.dropna(subset=counted).withColumn("kind", F.lit(kind))
-    if counted != "cart_id":
-        return known.groupBy("kind", owner, counted).count()
-    marks = F.bit_or(F.expr("shiftleft(1L, int(cart_id & 63))")).alias("marks")
-    words = known.groupBy("kind", owner, F.shiftright("cart_id", 6)).agg(marks)
-    return words.groupBy("kind", owner).agg(F.sum(F.bit_count("marks")).alias("count"))
+    word = F.shiftright("cart_id", 6)
+    of_all = {"product": "product_id", "category_orders": word}
+    of_busy = of_all | {"spend": "quantity", "day": F.unix_date("cart_date"), "user_orders": word}
+    values = F.when(is_busy, F.array(*of_busy.values())).otherwise(F.array(*of_all.values()))
+    kinds, place, value = list(of_busy), F.col("place"), F.col("value")
+
+    def is_for(*names: str) -> Column:
+        return place.isin([kinds.index(name) for name in names])
+
+    mark = F.when(is_for("category_orders", "user_orders"), F.expr("1L << int(cart_id & 63)"))
+    parts = (
+        lines.select("*", F.posexplode(values).alias("place", "value"))
+        .where(value.isNotNull() | is_for("spend"))
+        .groupBy(
+            "place",
+            F.when(~is_for(*of_all), F.col("user_id")).alias("user_id"),
+            F.when(is_for(*of_all, "spend"), F.col("category")).alias("category"),
+            F.when(is_for("spend"), F.col("unit_price")).alias("unit_price"),
+            "value",
+        )
+        .agg(F.coalesce(F.bit_count(F.bit_or(mark)), F.count("*")).alias("sign"))
+    )
+    return parts.withColumn("kind", F.lit(kinds)[place]).withColumns(
+        {
+            "product_id": of_kind("product", value),
+            "quantity": of_kind("spend", value),
+            "cart_date": F.date_from_unix_date(of_kind("day", value)),
+        }
+    )
 
 
 def _spend(signed: DataFrame) -> DataFrame:

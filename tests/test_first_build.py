@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from cartloom import tables
 from cartloom.operators import line_totals, staging
 from cartloom.plans.refresh import replace_staged
-from tests.helpers import assert_same, generated_shop, plans_of, shuffles_of
+from cartloom.session import materialize
+from tests.helpers import (
+    AS_IF_HUGE,
+    assert_same,
+    final_plan,
+    generated_shop,
+    plans_of,
+    settings,
+    shuffles_of,
+)
 
 
 def stored_lines(spark, user_id="pmod(hash(id DIV 3), 3000)"):
@@ -52,3 +61,31 @@ def test_the_first_totals_shuffle_little_more_than_the_lines(spark):
 def test_the_first_totals_equal_those_of_one_batch(spark, guest):
     lines = stored_lines(spark, f"if(id % 4 = 0, {guest}, nullif(id DIV 6 % 300, 0))")
     assert_same(line_totals.of_lines(lines), as_one_batch(lines))
+
+
+def test_the_first_totals_scan_the_lines_twice(spark):
+    lines = materialize(stored_lines(spark, "if(id % 4 = 0, -1, id % 300)"))
+    assert final_plan(line_totals.of_lines(lines)).count("FileScan") == 2
+
+
+def test_the_first_totals_of_a_busy_account_stay_spread(spark):
+    lines = stored_lines(spark, "if(id % 2 = 0, -1, id % 3000)")
+    with settings(spark, AS_IF_HUGE):
+        shuffles = shuffles_of(line_totals.of_lines(lines))
+    assert all(max(shuffle) < sum(shuffle) / 10 for shuffle in shuffles)
+
+
+@pytest.mark.parametrize(
+    "odd",
+    [
+        lambda lines: lines.union(lines),
+        lambda lines: lines.limit(0),
+        lambda lines: lines.replace(3, None, "product_id").replace(2, -5, "quantity"),
+        lambda lines: lines.withColumn("quantity", F.lit(None).cast("bigint")),
+        lambda lines: lines.withColumn("unit_price", F.col("unit_price") / 7),
+    ],
+    ids=["repeated", "empty", "null product and returns", "no quantities", "long prices"],
+)
+def test_the_first_totals_of_odd_lines_equal_those_of_one_batch(spark, odd):
+    lines = odd(stored_lines(spark, "if(id % 4 < 2, nullif(id % 4, 0), id DIV 6 % 300)"))
+    assert_same(line_totals.of_lines(lines), as_one_batch(lines))

@@ -64,9 +64,12 @@ def differs_in(columns: Sequence[str]) -> Column:
 
 def signed_rows(changes: DataFrame) -> DataFrame:
     """New rows with ``sign`` 1 and the rows they replace with ``sign`` -1, for updating sums."""
-    came = changes.where(F.col(CHANGE) != DELETED).drop(CHANGE, BEFORE)
-    went = changes.where(F.col(CHANGE) != INSERTED).select(f"{BEFORE}.*")
-    return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
+    came, change = F.col("sign") == 1, F.col(CHANGE)
+    sides = changes.withColumn("sign", F.explode(F.lit([1, -1])))
+    held = sides.where(F.when(came, change != DELETED).otherwise(change != INSERTED))
+    columns = changes.drop(CHANGE, BEFORE).columns
+    values = [F.when(came, F.col(c)).otherwise(F.col(BEFORE)[c]).alias(c) for c in columns]
+    return held.select(*values, "sign")
 
 
 def _fields(side: str, columns: Sequence[str]) -> Column:

@@ -120,10 +120,11 @@ def _line_total_changes(warehouse: Warehouse, changes: Changes, scratch: Scratch
     """Add the changed order lines to the totals, once for both the users and the categories.
 
     Of the fact table, only the carts in which a line came, went or moved are read. A new price or
-    quantity moves none.
+    quantity moves none. Those carts are listed once, to choose both the ranges and the lines.
     """
     moved = changes[ORDER_ITEMS].where(differs_in(["user_id", "category"]))
-    their_carts = warehouse.read(ORDER_ITEMS, only=moved.select("cart_id"))
+    cart_ids = scratch.materialize(moved.select("cart_id").distinct())
+    their_carts = warehouse.read(ORDER_ITEMS, only=cart_ids)
     gains = scratch.materialize(line_totals.gains(signed_rows(changes[ORDER_ITEMS]), their_carts))
     stored = warehouse.read(LINE_TOTALS, only=gains.select(*LINE_TOTALS.keys))
     return additions(stored, gains, LINE_TOTALS.keys, "count")

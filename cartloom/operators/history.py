Count the carts and users of rebuild_as_of in one shuffle

Symptom: rebuild_as_of shuffled 724 MB for 50 MB of input, at 10 times sf0.1.
Evidence: 496 MB of that served the distinct counts. Each cart and user was shuffled once per span of months, with wide sums that it never used, and then again for a window that merged its spans.
Fix: A span becomes a set of months, which one aggregation unites per category and id, first within each task, so a busy id stays spread. Units are summed per price and valued after that shuffle. A history of any length works, and no broadcast is added.
Effect: at 1 GB of input CPU 1682 -> 827 s, shuffle 8.73 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 671 -> 504 MB; at 6 GB of input CPU 8962 -> 4551 s, shuffle 56.41 -> 25.50 GB, spill 0.32 -> 0.02 GB, read 5.99 -> 5.99 GB, longest task 51 -> 13 s, peak JVM execution memory of a task 1980 -> 1846 MB; with hot keys, at 1 GB of input CPU 1624 -> 1036 s, shuffle 8.47 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import money
@@ -19,6 +19,9 @@ from cartloom.operators import staging
 from cartloom.operators.joins import lookup, stack
 from cartloom.tables import STAGED
 
+# A set of month ends is a bigint with a bit for each, so a longer history is cut into periods.
+_PERIOD_MONTHS = 60
+
 
 def price_history(product_records: DataFrame) -> DataFrame:
     """The periods, by pull day, in which each product kept its price and category."""
@@ -97,7 +100,7 @@ def category_revenue_by_month_end(product_records: DataFrame, cart_records: Data
     Instead of one rebuild per month, every version of an order line gets the span of month ends
     [since, until) at which it was current. Spans are aggregated, and only the few aggregated rows
     are spread over their months. A line is thus met once per change of its product's price or
-    category, not once per month.
+    category, or per five years, not once per month.
     """
     lines = month_spans("carts", cart_records, ["user_id", "quantity"])
     products = month_spans("products", product_records, ["price", "category"]).select(
@@ -114,41 +117,15 @@ def category_revenue_by_month_end(product_records: DataFrame, cart_records: Data
     lasts = F.col("since") < F.col("until")
     order_lines = lookup(lines, products, "product_id").withColumns(shared_span).where(lasts)
 
-    span = ["category", "since", "until"]
-    parts = order_lines.groupingSets(
-        [span, [*span, "cart_id"], [*span, "user_id"]], *span, "cart_id", "user_id"
-    ).agg(
-        (F.grouping("cart_id") + F.grouping("user_id") == 2).alias("is_sum"),
-        F.sum("quantity").alias("items"),
-        F.sum(money.line_amount()).alias("amount"),
-    )
-    # A cart or user counts once at a time: each of its spans starts where the earlier ones end.
-    earlier = (
-        Window.partitionBy("category", "cart_id", "user_id", "is_sum")
-        .orderBy("since", "until")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_sum = F.col("is_sum")
-    uncovered = F.greatest("since", F.when(~is_sum, F.max("until").over(earlier)))
-    per_span = (
-        parts.withColumn("since", uncovered)
-        .where(lasts)
-        .groupBy(*span)
-        .agg(
-            F.count("cart_id").alias("orders"),
-            F.count("user_id").alias("customers"),
-            F.sum(F.when(is_sum, F.col("items"))).alias("items"),
-            F.sum(F.when(is_sum, F.col("amount"))).alias("amount"),
-        )
-    )
-
     arrivals = stack(records.select("loaded_at") for records in (product_records, cart_records))
-    month_ends = arrivals.agg(F.collect_set(F.last_day(load_day()))).scalar()
-    as_of = F.col("as_of")
+    month_ends = arrivals.agg(F.sort_array(F.collect_set(F.last_day(load_day())))).scalar()
+    number = F.col("number")
     return (
-        per_span.withColumn("month_ends", month_ends)
-        .withColumn("as_of", F.explode("month_ends"))
-        .where((as_of >= F.col("since")) & (as_of < F.col("until")))
+        _totals_by_months(_with_months(order_lines, month_ends))
+        .withColumn("month_ends", month_ends)
+        .select("*", F.posexplode("month_ends").alias("number", "as_of"))
+        .where(F.col("period") == _period(number))
+        .where(F.bit_get("months", number % _PERIOD_MONTHS) == 1)
         .groupBy("as_of", "category")
         .agg(
             F.sum("orders").alias("total_orders"),
@@ -169,6 +146,55 @@ def month_spans(entity: str, records: DataFrame, columns: Sequence[str]) -> Data
     return staging.cart_by_cart(versions, spans) if entity == "carts" else spans(versions)
 
 
+def _with_months(spans: DataFrame, month_ends: Column) -> DataFrame:
+    """A row for each ``period`` that a span reaches, with the set of its ``months`` in there.
+
+    Months are numbered by their place in the sorted ``month_ends``. A span whose ``until`` is none
+    of them is still current, and lasts through the last one.
+    """
+    place = {c: F.array_position(month_ends, F.col(c)) - 1 for c in ("since", "until")}
+    end = F.when(place["until"] >= 0, place["until"]).otherwise(F.size(month_ends))
+    periods = F.sequence(_period(F.col("start")), _period(F.col("end") - 1))
+
+    def months_before(name: str) -> Column:
+        count = F.greatest(F.col(name) - F.col("period") * _PERIOD_MONTHS, F.lit(0))
+        one = F.lit(1).cast("bigint")
+        return F.call_function("shiftleft", one, F.least(count, F.lit(_PERIOD_MONTHS))) - 1
+
+    return (
+        spans.withColumns({"start": place["since"], "end": end})
+        .withColumn("period", F.explode(periods))
+        .withColumn("months", months_before("end") - months_before("start"))
+    )
+
+
+def _period(month_number: Column) -> Column:
+    return F.call_function("div", month_number, F.lit(_PERIOD_MONTHS))
+
+
+def _totals_by_months(order_lines: DataFrame) -> DataFrame:
+    """Per category and set of months: the carts, users and sales that count in just those months.
+
+    A cart or user counts in the union of its lines' months. Tasks unite their own lines first, so
+    one shuffle is enough and a busy id stays spread. Units are summed per price and set of months
+    and valued afterwards, so the many rows of ids carry no wide sums.
+    """
+    place, key = F.col("place"), F.col("key")
+    keys = F.posexplode(F.array("months", "cart_id", "user_id")).alias("place", "key")
+    cells = order_lines.select("*", keys).withColumns(
+        {name: F.when(place == 0, F.col(name)) for name in ("unit_price", "quantity")}
+    )
+    parts = cells.groupBy("category", "period", "unit_price", "place", "key").agg(
+        F.bit_or("months").alias("months"), F.sum("quantity").alias("quantity")
+    )
+    return parts.groupBy("category", "period", "months").agg(
+        F.count(F.when(place == 1, key)).alias("orders"),
+        F.count(F.when(place == 2, key)).alias("customers"),
+        F.sum("quantity").alias("items"),
+        F.sum(money.line_amount()).alias("amount"),
+    )
+
+
 def _spans(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     monthly = staging.newest(versions, [*keys, "since"], through=columns[-1])
     months = Window.partitionBy(*keys).orderBy("since")
